@@ -55,9 +55,17 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
             assert a == b or close, f"{name} is {a!r} instead of {b!r} in {found}, expected {wanted}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql_name: str, ordered_by: Sequence[str] = ()) -> None:
-    """Assert that a result equals that of a SQL file, and lists the ``ordered_by`` columns in the same order."""
-    actual, expected = rows_of(frame), expected_rows(data_dir, sql_name)
-    assert_same_rows(actual, expected)
-    for name in ordered_by:
-        assert [row[name] for row in actual] == [row[name] for row in expected], f"not ordered by {name}"
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql_name: str) -> None:
+    """Assert that a result holds the rows that a SQL file gives on a data folder."""
+    assert_same_rows(rows_of(frame), expected_rows(data_dir, sql_name))
+
+
+def tuples_of(frame: DataFrame, *names: str) -> list[tuple]:
+    """Return some columns (default: all) of a DataFrame as tuples, in an order that depends on content only."""
+    return sorted(map(tuple, (frame.select(*names) if names else frame).collect()), key=repr)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run a DataFrame, and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]

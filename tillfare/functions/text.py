@@ -39,6 +39,15 @@ def title_case(text: str) -> str:
     return f"IF({matches(text, _ALREADY_TITLE_CASE)}, {text}, array_join({capitalised}, ''))"
 
 
+def fingerprint(texts: Iterable[str]) -> str:
+    """Sixteen bytes of SHA-256 that stand for a row of non-null texts.
+
+    Among a trillion distinct rows, the chance that any two share a fingerprint is about 1e-15.
+    """
+    delimited = ", ".join(f"string(octet_length({text})), {text}" for text in texts)
+    return f"unhex(left(sha2(concat_ws(':', {delimited}), 256), 32))"
+
+
 def header_name(text: str) -> str:
     """A CSV header cell as a column name: `` Month/Year`` becomes ``month_year``, ``%`` ``percent``."""
     return f"replace(translate(lower(trim(coalesce({text}, ''))), ' /', '__'), '%', 'percent')"

@@ -38,6 +38,13 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return check_rows(count_copies(rows, keys), {f"repeated {', '.join(keys)}": "copies > 1"})
 
 
+def check_unique_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Count the repeats in a whole-number column. Runs of 64 numbers are shuffled as one word of bits."""
+    bits = {"repeats": f"count({name}) - bit_count(bit_or(shiftleft(1L, int({name} & 63))))"}
+    words = rows.groupBy(*columns({"word": f"shiftright({name}, 6)"})).agg(*columns(bits))
+    return tally(words, {f"repeated {name}": "sum(repeats)"})
+
+
 def check_cells(rows: DataFrame, table: Table) -> DataFrame:
     """Count the offenders against a declared table's not-null and length rules."""
     nulls = {f"null {field.name}": f"{field.name} IS NULL" for field in table.fields if not field.nullable}

@@ -5,7 +5,9 @@ from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillfare.operators.sizing import fits_broadcast
 from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Snapshot, Store
 
@@ -21,8 +23,13 @@ def partitions_of(rows: DataFrame, partition: str) -> set[str]:
 
 
 def not_yet_stored(snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the rows whose key the table does not hold."""
-    return rows.join(snapshot.read(table), list(keys), "left_anti") if table in snapshot else rows
+    """Return the rows whose key the table does not hold. For a small batch, the table is not shuffled."""
+    if table not in snapshot:
+        return rows
+    stored, offered = snapshot.read(table).select(*keys), rows.select(*keys)
+    if not fits_broadcast(stored) and fits_broadcast(offered):
+        stored = stored.join(F.broadcast(offered), list(keys), "left_semi")
+    return rows.join(stored, list(keys), "left_anti").select(rows.columns)
 
 
 def merge(

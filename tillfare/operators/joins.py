@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.functions.sql import name_list, quoted
-from tillfare.operators.sizing import fits_broadcast
+from tillfare.operators.sizing import estimated_bytes, fits_broadcast, spread
 from tillfare.session import shuffle_width
 
 HOT_KEY_ROWS = 10_000
@@ -54,16 +54,16 @@ def join_to_one(
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
 
-def for_each_case(rows: DataFrame, cases: DataFrame) -> DataFrame:
+def for_each_case(rows: DataFrame, cases: DataFrame, max_listed_bytes: int = 1 << 20) -> DataFrame:
     """Repeat every row once per planning case, such as a policy or a run, adding the case's columns.
 
-    Cases within the broadcast limit travel as one array, which each task unpacks next to its own rows, so
-    nothing is shuffled. More cases than that are sent to blocks of rows through a shuffle.
+    Cases of up to ``max_listed_bytes`` travel as one array, which each task unpacks next to its own rows, so
+    nothing is shuffled. More cases than that meet each block of rows in a shuffle.
     """
-    if fits_broadcast(cases):
+    if estimated_bytes(cases) <= max_listed_bytes:
         listed = cases.coalesce(1).selectExpr("collect_list(struct(*))").scalar()
         return rows.withColumn("_cases", listed).selectExpr(*map(quoted, rows.columns), "inline(_cases)")
     blocks = shuffle_width(rows.sparkSession)
-    blocked = rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {blocks}) AS int) AS _block")
+    blocked = rows.selectExpr("*", f"pmod(spark_partition_id(), {blocks}) AS _block")
     sent = cases.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block")
-    return blocked.join(sent, "_block").drop("_block")
+    return spread(blocked, "_block").join(sent, "_block").drop("_block")

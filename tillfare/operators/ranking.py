@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillfare.functions.numbers import percent
 from tillfare.functions.sql import all_of, name_list
+from tillfare.sources.scratch import checkpoint
 
 # Ways to turn a value's position into a rank.
 RANK = "rows_before + 1"
@@ -86,8 +87,8 @@ def ranked_sql(source: str, rankings: Mapping[str, Ranking]) -> str:
 
 
 def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
-    """Add one column per ranking."""
-    return rows.sparkSession.sql(ranked_sql("{rows}", rankings), rows=rows)
+    """Add one column per ranking. The rows are read several times, so they are checkpointed first."""
+    return rows.sparkSession.sql(ranked_sql("{rows}", rankings), rows=checkpoint(rows))
 
 
 def top_k(rows: DataFrame, k: int, value: str, ties: Sequence[str]) -> DataFrame:

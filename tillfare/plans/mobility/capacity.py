@@ -169,7 +169,8 @@ def lever_sensitivity(outlook: DataFrame, policies: DataFrame, months: int = 12)
         "emissions_change": "emissions_index",
     }
     levers = scenarios.choose_policies(policies, LEVERS).selectExpr("*", f"explode(array({literals(LEVERS)})) AS lever")
-    alone = levers.selectExpr("scenario", "lever", *named({name: f"IF(lever = '{name}', {name}, 0D)" for name in LEVERS}))
+    others_at_zero = {name: f"IF(lever = '{name}', {name}, 0D)" for name in LEVERS}
+    alone = levers.selectExpr("scenario", "lever", *named(others_at_zero))
 
     unchanged = outlook.selectExpr("*", *named(dict.fromkeys(FACTORS, "1D") | dict.fromkeys(LEVERS, "0D")))
     neutral_columns = {f"neutral_{outcome}": outcome for outcome in effects.values()}
@@ -177,7 +178,7 @@ def lever_sensitivity(outlook: DataFrame, policies: DataFrame, months: int = 12)
     neutral = _outcomes(unchanged, *inputs).selectExpr(*inputs, *named(neutral_columns))
     state = _outcomes(for_each_case(neutral, alone), "scenario", "lever", *neutral_columns)
     # Subtracting row by row keeps a small effect from drowning in the rounding of two large sums.
-    changes = {name: f"coalesce(sum({outcome} - neutral_{outcome}), 0D) / {months}" for name, outcome in effects.items()}
+    changes = {name: f"coalesce(sum({value} - neutral_{value}), 0D) / {months}" for name, value in effects.items()}
     with_every_lever = state.unionByName(alone.select("scenario", "lever"), allowMissingColumns=True)
     return with_every_lever.groupBy("scenario", "lever").agg(*columns(changes))
 

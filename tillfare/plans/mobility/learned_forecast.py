@@ -83,7 +83,9 @@ def train_and_test(reports: DataFrame, store: Store) -> DataFrame:
     model = fit_linear(examples.where("NOT held_out"), list(_FEATURES), "move")
 
     forecast = f"greatest(expm1(log1p(naive_trips) + {model.expression()}), 0D) AS predicted_trips"
-    held_out = examples.where("held_out").selectExpr("license_class", "month_year", "actual_trips", "naive_trips", forecast)
+    held_out = examples.where("held_out").selectExpr(
+        "license_class", "month_year", "actual_trips", "naive_trips", forecast
+    )
     errors = {
         "reports": "count(*)",
         "model_mae": "avg(abs(predicted_trips - actual_trips))",

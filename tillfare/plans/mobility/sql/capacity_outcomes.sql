@@ -19,10 +19,10 @@ cases AS (
 ),
 inputs AS (
     SELECT planned.*,
-           coalesce(nullif(run.demand_factor, 'nan'), past.demand_factor, 1) AS f_demand,
-           coalesce(nullif(run.vehicle_factor, 'nan'), past.vehicle_factor, 1) AS f_vehicles,
-           coalesce(nullif(run.driver_factor, 'nan'), past.driver_factor, 1) AS f_drivers,
-           coalesce(nullif(run.minutes_factor, 'nan'), past.minutes_factor, 1) AS f_minutes
+           coalesce(IF(isnan(run.demand_factor), NULL, run.demand_factor), past.demand_factor, 1) AS f_demand,
+           coalesce(IF(isnan(run.vehicle_factor), NULL, run.vehicle_factor), past.vehicle_factor, 1) AS f_vehicles,
+           coalesce(IF(isnan(run.driver_factor), NULL, run.driver_factor), past.driver_factor, 1) AS f_drivers,
+           coalesce(IF(isnan(run.minutes_factor), NULL, run.minutes_factor), past.minutes_factor, 1) AS f_minutes
     FROM (SELECT *, unnest((SELECT list(cases) FROM cases), recursive := true)
           FROM demand_forecast JOIN latest_ratios USING (license_class)) AS planned
     LEFT JOIN run_factors AS run ON run.run_id = IF(kind = 'run', trial, NULL) AND run.month_of_year = month(month_year)

@@ -1,3 +1,4 @@
 -- uses: monthly_panel
-SELECT sum(trips_per_day)::BIGINT AS total_trips, avg(COLUMNS('^(trips_per_day|unique_.*|farebox_per_day)$')) AS 'avg_\1'
+SELECT sum(trips_per_day)::BIGINT AS total_trips,
+       avg(COLUMNS('^(trips_per_day|unique_.*|farebox_per_day)$')) AS 'avg_\1'
 FROM monthly_panel

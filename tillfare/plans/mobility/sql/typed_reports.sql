@@ -8,7 +8,8 @@ WITH stripped AS (
        OR regexp_full_match(month_year, '[0-9]{4}-(0?[1-9]|1[0-2])') AND month_year NOT LIKE '0000%'
 ),
 numbers AS (
-    SELECT try_strptime(month_year, '%Y-%m')::DATE AS month_year, nullif(license_class, '') AS license_class, loaded_date,
+    SELECT try_strptime(month_year, '%Y-%m')::DATE AS month_year, nullif(license_class, '') AS license_class,
+           loaded_date,
            [number FOR number IN [try_cast(regexp_extract(
                COLUMNS(* EXCLUDE (month_year, license_class, loaded_date)),
                '^ *([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?) *$', 1

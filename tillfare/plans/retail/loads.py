@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import percent
 from tillfare.functions.sql import columns, named
-from tillfare.functions.text import is_blank
+from tillfare.functions.text import fingerprint, is_blank
 from tillfare.operators.dedupe import count_copies, first_per_key
 from tillfare.operators.incremental import load_pending, merge, not_yet_stored
 from tillfare.plans.retail import cleaning
@@ -34,6 +34,8 @@ LOAD_LOG = "load_log"
 
 ORDER_MONTH = year_month("order_date")
 
+_FINGERPRINT = fingerprint(LINE_COLUMNS)
+
 
 def _batch_orders(staged: DataFrame) -> DataFrame:
     return cleaning.clean_orders(staged, per=["loaded_date"])
@@ -71,12 +73,12 @@ def upsert_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
 
 
 def _unseen_lines(snapshot: Snapshot, staged: DataFrame, *tables: str) -> DataFrame:
-    """Return the distinct valid lines that are in none of the tables. ``raw`` is a line's identity."""
+    """Return the distinct valid lines that are in none of the tables, known by their raw text's ``fingerprint``."""
     distinct = staged.groupBy(*LINE_COLUMNS).agg(F.expr("min(loaded_date) AS received_date"))
     usable = distinct.where(f"IF({cleaning.LINE_FAULT} IS NULL, received_date, NULL) IS NOT NULL")
-    lines = usable.selectExpr(*named(cleaning.LINE_VALUES), "received_date", f"{cleaning.LINE_CELLS} AS raw")
+    lines = usable.selectExpr(*named(cleaning.LINE_VALUES), "received_date", f"{_FINGERPRINT} AS fingerprint")
     for table in tables:
-        lines = not_yet_stored(snapshot, table, lines, ["raw"])
+        lines = not_yet_stored(snapshot, table, lines, ["fingerprint"])
     return lines
 
 
@@ -86,7 +88,7 @@ def _append_lines(draft: Draft, staged_orders: DataFrame, staged_lines: DataFram
     arrivals = draft.read(ORDERS).select("order_id", "loaded_date")
     matched = cleaning.join_orders(candidates, arrivals, staged_lines, "left")
     booked_date = "IF(loaded_date IS NULL, NULL, greatest(received_date, loaded_date)) AS booked_date"
-    lines = materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "raw"))
+    lines = materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "fingerprint"))
     run_together(
         draft.spark,
         lambda: draft.append(BOOKED_LINES, lines.where("booked_date IS NOT NULL")),
@@ -101,7 +103,7 @@ def append_lines(staging: Staging, store: Store, runs: int = 1) -> None:
 
 def received_lines(snapshot: Snapshot) -> DataFrame:
     """Return all lines that :func:`append_lines` has taken in; waiting ones have no ``booked_date``."""
-    return snapshot.read(BOOKED_LINES).unionByName(snapshot.read(WAITING_LINES)).drop("raw")
+    return snapshot.read(BOOKED_LINES).unionByName(snapshot.read(WAITING_LINES)).drop("fingerprint")
 
 
 def _settle_ledger(entries: DataFrame) -> DataFrame:
@@ -115,8 +117,8 @@ def _settle_ledger(entries: DataFrame) -> DataFrame:
 
 
 def _refresh_kpi(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame) -> None:
-    unseen = _unseen_lines(draft, staged_lines, SEEN_LINES).select("raw", "order_id", *SUBTOTALS)
-    new_lines = draft.append(SEEN_LINES, unseen).drop("raw")
+    unseen = _unseen_lines(draft, staged_lines, SEEN_LINES).select("fingerprint", "order_id", *SUBTOTALS)
+    new_lines = draft.append(SEEN_LINES, unseen).drop("fingerprint")
     versions = _batch_orders(staged_orders).select("order_id", "order_date", "customer_name", "loaded_date")
     entries = versions.unionByName(new_lines, allowMissingColumns=True)
     touched = merge(draft, ORDER_LEDGER, entries, ["order_id"], _settle_ledger, f"coalesce({ORDER_MONTH}, 'waiting')")

@@ -23,7 +23,6 @@ from tillfare.plans.retail.definitions import (
     quadrant,
 )
 from tillfare.plans.retail.schema import PRODUCT
-from tillfare.sources.scratch import checkpoint
 
 _ORDERS = {"order_count": "count(*)"}
 _MARGIN = {"profit_margin_pct": MARGIN}
@@ -117,7 +116,7 @@ def _products(lines: DataFrame) -> DataFrame:
 
 def sales_by_product(lines: DataFrame) -> DataFrame:
     """Report every product's totals and margin, with its dense rank by sales."""
-    ranked = with_ranks(checkpoint(_products(lines)), revenue_rank=Ranking("total_sales", DENSE_RANK))
+    ranked = with_ranks(_products(lines), revenue_rank=Ranking("total_sales", DENSE_RANK))
     return ranked.orderBy(F.desc("total_sales"))
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE replay AS (
            0::DOUBLE AS demanded, 0::DOUBLE AS sold, 0::DOUBLE AS held
     FROM (SELECT *, unnest(range(10, 101)) AS twentieths FROM sales_history WHERE period = 1)
     UNION ALL
-    SELECT category, sub_category, twentieths, period + 1, remaining + greatest(0, twentieths / 20 * outlook - remaining),
+    SELECT category, sub_category, twentieths, period + 1,
+           remaining + greatest(0, twentieths / 20 * outlook - remaining),
            wanted, least(stock, wanted), remaining
     FROM (SELECT *, stock - least(stock, wanted) AS remaining
           FROM replay JOIN sales_history USING (category, sub_category, period))

@@ -13,7 +13,7 @@ WITH RECURSIVE months AS (
                  ending_inventory + replenishment_order AS stock,
                  coming.expected_units * inventory_cover AS target,
                  greatest(0, present.expected_units * (1 + demand_change)
-                             * coalesce(nullif(demand_factor, 'nan'), 1)) AS wanted
+                             * coalesce(IF(isnan(demand_factor), NULL, demand_factor), 1)) AS wanted
           FROM months
           JOIN retail_policies USING (scenario)
           JOIN demand_profile AS present USING (category, sub_category)

@@ -16,6 +16,7 @@ from tillfare.operators.constraints import (
     check_many_to_one,
     check_rows,
     check_unique,
+    check_unique_numbers,
     enforce,
     key_relation,
 )
@@ -87,7 +88,7 @@ def enforce_table_rules(orders: DataFrame, lines: DataFrame) -> None:
     enforce(
         check_cells(orders, CLEANED_ORDERS),
         check_cells(lines, CLEANED_DETAILS),
-        check_unique(lines, CLEANED_DETAILS.key),
+        check_unique_numbers(lines, *CLEANED_DETAILS.key),
         check_many_to_one(lines, orders, "order_id"),
     )
 

@@ -13,6 +13,7 @@ from tillfare.functions.labels import band_of
 from tillfare.functions.numbers import MONEY_TOTAL, percent, ratio
 from tillfare.functions.sql import columns, named
 from tillfare.operators.joins import join_to_one
+from tillfare.operators.sizing import spread_small_scan
 from tillfare.sources.scratch import checkpoint
 
 # The least overall score of each grade.
@@ -29,7 +30,7 @@ _SCORED = {"profitability_score": "margin_pct", "quality_score": "-return_rate_p
 def _shipments(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     prices = part.selectExpr("p_partkey AS l_partkey", "p_retailprice")
     promises = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderdate", "o_orderpriority")
-    priced = join_to_one(lineitem, prices, ["l_partkey"], "left")
+    priced = join_to_one(spread_small_scan(lineitem), prices, ["l_partkey"], "left", keys_like=lineitem)
     joined = join_to_one(priced, promises, ["l_orderkey"], "left", keys_like=lineitem)
     # Money is made decimal before it is summed, so that totals do not depend on the order of the rows.
     revenue = "try_cast(l_extendedprice AS decimal(14,2)) * (1 - try_cast(l_discount AS decimal(3,2)))"
@@ -85,9 +86,8 @@ def scorecards(
     }
     attributed = _shipments(lineitem, orders, part).selectExpr("*", _ENTITIES).where("entity_id IS NOT NULL")
     figures = attributed.groupBy("entity_type", "entity_id").agg(*columns(measures))
-    names = part.selectExpr("'product' AS entity_type", "CAST(p_partkey AS string) AS entity_id", "p_name AS name").union(
-        supplier.selectExpr("'supplier'", "CAST(s_suppkey AS string)", "s_name")
-    )
+    products = part.selectExpr("'product' AS entity_type", "CAST(p_partkey AS string) AS entity_id", "p_name AS name")
+    names = products.union(supplier.selectExpr("'supplier'", "CAST(s_suppkey AS string)", "s_name"))
     labelled = figures.join(names, ["entity_type", "entity_id"], "left").selectExpr(
         "entity_type", "entity_id", "coalesce(name, entity_id) AS entity_name", *measures
     )

@@ -136,10 +136,18 @@ class Store:
         version = draft.version + 1
         content = json.dumps({"version": version, "tables": draft.tables, "notes": draft.notes})
         try:
-            files.create_text(self.spark, f"{self.root}/{_VERSIONS}/{version:010d}.json", content)
+            files.create_text(self.spark, self._version_file(version), content)
         except FileExistsError as taken:
             raise ConcurrentUpdateError(f"Version {version} of {self.root} exists already") from taken
 
+    def compact(self, table: str, partition: str | None = None) -> None:
+        """Rewrite a table that many appends have split into small files, keeping its ``partition`` rule."""
+        with self.update() as draft:
+            if partition:
+                draft.replace_partitions(table, draft.read(table), partition, draft.partitions(table))
+            else:
+                draft.replace(table, draft.read(table).hint("rebalance"))
+
     def superseded_folders(self) -> list[str]:
         """List data folders of which the newest version uses nothing. Ask only while no job is writing."""
         newest = self.snapshot()
@@ -151,7 +159,15 @@ class Store:
             unused += [folder for folder in written if folder not in in_use]
         return unused
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/{_VERSIONS}/{version:010d}.json"
+
     def _newest(self) -> dict[str, Any]:
-        folder = f"{self.root}/{_VERSIONS}"
-        versions = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        return json.loads(files.read_text(self.spark, f"{folder}/{versions[-1]}")) if versions else {}
+        # Versions count up without gaps. A stream makes too many to list, so the last is found by search.
+        version, stride = 0, 1
+        while stride:
+            if files.exists(self.spark, self._version_file(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        return json.loads(files.read_text(self.spark, self._version_file(version))) if version else {}

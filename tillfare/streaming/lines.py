@@ -1,7 +1,6 @@
 """Streams of order lines: cleaning them, running totals, and their defect rate."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillfare.functions.dates import week_start, year_month
 from tillfare.functions.numbers import MONEY_TOTAL, percent

@@ -1,79 +1,55 @@
 """Streaming jobs bound to a data folder.
 
 Each takes ``(spark, data_dir)``, streams the folder's tables into a new store until it has caught up, and
-returns the result. To keep a job running, or to resume it later, build it with a store of your own.
+returns the result. To keep a job running, or to resume it later, use ``folder_jobs`` with your own store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfare.plans.inbox.files import INBOX_FILES, INBOX_SCHEMA
-from tillfare.plans.mobility.schema import COLUMNS, STG_MOBILITY
-from tillfare.plans.retail.cleaning import clean_orders
-from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, read_orders
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Store
-from tillfare.sources.tables import staging_schema, stream_table
 from tillfare.streaming import inbox, lines, mobility, orders
+from tillfare.streaming.folder_jobs import folder_job
 
 
-def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, STG_DETAILS, staging_schema(LINE_COLUMNS))
-
-
-def _order_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, STG_ORDERS, staging_schema(ORDER_COLUMNS))
-
-
-def _fixed_orders(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return materialize(clean_orders(read_orders(spark, data_dir)).select("order_id", *names))
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> Store:
+    return folder_job(job, data_dir, Store.scratch(spark, job)).catch_up()
 
 
 def inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and archive the delivered retail files, and return one row per file."""
-    files = stream_table(spark, data_dir, INBOX_FILES, INBOX_SCHEMA)
-    return inbox.ingested_files(inbox.ingest(files, Store.scratch(spark, "inbox-stream")).catch_up())
+    return inbox.ingested_files(_caught_up(spark, data_dir, "inbox-ingest"))
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, standardise and deduplicate the order lines."""
-    job = lines.clean_lines(_line_stream(spark, data_dir), Store.scratch(spark, "line-stream"))
-    return job.catch_up().read(lines.VALID_LINES)
+    return _caught_up(spark, data_dir, "clean-lines").read(lines.VALID_LINES)
 
 
 def order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest valid version of every order."""
-    job = orders.order_upsert(_order_stream(spark, data_dir), Store.scratch(spark, "order-stream"))
-    return orders.current_orders(job.catch_up())
+    return orders.current_orders(_caught_up(spark, data_dir, "order-upsert"))
 
 
 def orphan_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the lines whose order did not arrive within seven days."""
-    store = Store.scratch(spark, "orphan-stream")
-    job = orders.orphan_alerts(_line_stream(spark, data_dir), _order_stream(spark, data_dir), store)
-    return orders.overdue_lines(job.catch_up())
+    return orders.overdue_lines(_caught_up(spark, data_dir, "orphan-alerts"))
 
 
 def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly sales by category."""
-    dated, store = _fixed_orders(spark, data_dir, "order_date"), Store.scratch(spark, "sales-stream")
-    job = lines.monthly_category_sales(_line_stream(spark, data_dir), dated, store)
-    return job.catch_up().read(lines.CATEGORY_SALES)
+    return _caught_up(spark, data_dir, "category-sales").read(lines.CATEGORY_SALES)
 
 
 def customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's spend and tier."""
-    buyers, store = _fixed_orders(spark, data_dir, "order_date", "customer_name"), Store.scratch(spark, "tier-stream")
-    return lines.customer_tiers(_line_stream(spark, data_dir), buyers, store).catch_up().read(lines.CUSTOMERS)
+    return _caught_up(spark, data_dir, "customer-tiers").read(lines.CUSTOMERS)
 
 
 def quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weekly defect rate of the order lines."""
-    job = lines.quality_monitor(_line_stream(spark, data_dir), Store.scratch(spark, "quality-stream"))
-    return job.catch_up().read(lines.WEEKLY_QUALITY)
+    return _caught_up(spark, data_dir, "quality-monitor").read(lines.WEEKLY_QUALITY)
 
 
 def mobility_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly mobility totals over the current reports."""
-    staged = stream_table(spark, data_dir, STG_MOBILITY, staging_schema(COLUMNS))
-    job = mobility.monthly_totals(staged, Store.scratch(spark, "mobility-stream"))
-    return job.catch_up().read(mobility.MONTHLY_TOTALS)
+    return _caught_up(spark, data_dir, "mobility-totals").read(mobility.MONTHLY_TOTALS)
