@@ -1,5 +1,6 @@
 """Comparing Spark's results with DuckDB's."""
 
+import re
 from collections.abc import Sequence
 from math import isclose
 from pathlib import Path
@@ -69,3 +70,8 @@ def executed_plan(frame: DataFrame) -> str:
     """Run a DataFrame, and return the physical plan that adaptive execution ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
+def scanned_tables(frame: DataFrame) -> list[str]:
+    """Run a DataFrame, and name the catalog table of every scan that it made."""
+    return re.findall(r"FileScan parquet [\w.]+\.(\w+)\[", executed_plan(frame))

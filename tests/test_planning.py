@@ -19,6 +19,7 @@ from tillfare.plans.retail import inventory
 from tillfare.plans.retail import queries as retail
 from tillfare.plans.retail.cleaning import materialize_clean
 from tillfare.plans.retail.schema import Staging
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.tables import read_table
 
 
@@ -43,7 +44,8 @@ def manifest(store):
 @pytest.fixture(scope="module")
 def retail_inputs(spark, awkward_dir):
     planning = [read_table(spark, awkward_dir, name) for name in ("retail_policies", "run_factors")]
-    return *materialize_clean(Staging.from_folder(spark, awkward_dir)), *planning
+    with Workspace(spark) as work:
+        yield *materialize_clean(Staging.from_folder(spark, awkward_dir), work), *planning
 
 
 @pytest.fixture(scope="module")

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import line, order, write_folder
-from tests.comparing import assert_matches_sql, executed_plan, tuples_of
+from tests.comparing import assert_matches_sql, executed_plan, scanned_tables, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError
 from tillfare.operators.constraints import enforce
 from tillfare.plans.retail import audits, changes, cleaning, layout, views, warehouse
 from tillfare.plans.retail.quarantine import check_balance
 from tillfare.plans.retail.schema import Staging
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.tables import read_table
 
 NOON = datetime(2025, 1, 1, 12)
@@ -50,6 +51,8 @@ def test_rebuild_publishes_everything_and_views_follow_the_tables(spark, staging
         assert spark.catalog.getTable(f"{schema}.{name}").description
     assert all(column.description for column in spark.catalog.listColumns(f"{schema}.cleaned_details"))
     assert set(tuples_of(spark.table(f"{schema}.cleaned_orders"), "etl_loaded_at")) == {(NOON,)}
+    for ranked in ("vw_customer_segments", "vw_product_performance"):
+        assert scanned_tables(spark.table(f"{schema}.{ranked}")).count("cleaned_details") == 1
 
     warehouse.load_clean_tables(stage([order("B")], [line("B", "42")]), store)
     for table in (warehouse.CLEANED_ORDERS, warehouse.CLEANED_DETAILS):
@@ -131,9 +134,12 @@ def test_the_export_gives_a_line_one_number(staging, awkward_dir, store):
 
 
 def test_the_clustered_layout_serves_filters_and_the_join(spark, staging, stage, tmp_path, schema, no_broadcast):
-    layout.write_clustered(stage([order("OLD")], [line("OLD")]), str(tmp_path), schema)
-    orders, lines = map(spark.table, layout.write_clustered(staging, str(tmp_path), schema))
-    assert orders.where("order_id = 'OLD'").isEmpty()
+    with Workspace(spark) as work:
+        for staged in (stage([order("OLD")], [line("OLD")]), staging):
+            clean = warehouse.clean_table_rows(staged, work)
+            orders, lines = map(spark.table, layout.write_clustered(*clean, str(tmp_path), schema))
+        for stored, rows in zip((orders, lines), clean):
+            assert tuples_of(stored, *rows.columns) == tuples_of(rows)
 
     one_month = lines.where("year_month = '2018-12' AND category = 'Furniture'")
     assert "InMemoryFileIndex(1 paths)" in executed_plan(one_month)

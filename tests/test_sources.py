@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import tuples_of
 from tillfare.errors import ConcurrentUpdateError
 from tillfare.session import run_together
-from tillfare.sources import csv_files, scratch
+from tillfare.sources import csv_files, files, scratch
 
 
 def test_a_failed_update_publishes_nothing(spark, store):
@@ -74,6 +74,15 @@ def test_scratch_results_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_draft_clears_its_intermediate_rows_and_nothing_else(spark, store):
+    lasting = scratch.materialize(spark.range(3))
+    with store.update() as draft:
+        intermediate = draft.work.materialize(lasting)
+        draft.replace("a", intermediate)
+    assert not any(files.exists(spark, path) for path in intermediate.inputFiles())
+    assert tuples_of(store.read("a")) == tuples_of(lasting)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

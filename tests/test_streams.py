@@ -96,6 +96,8 @@ def test_invalid_orders_are_quarantined(awkward_dir, store):
     assert tuples_of(store.read(orders.QUARANTINE), "reason", "cells") == sorted(invalid, key=repr)
 
 
-def test_a_stream_without_files_leaves_empty_tables(tmp_path, store):
+def test_a_missing_table_fails_and_an_empty_one_leaves_empty_results(tmp_path, store):
+    with pytest.raises(FileNotFoundError, match="stg_details"):
+        folder_job("clean-lines", str(tmp_path), store)
     (tmp_path / "stg_details.parquet").mkdir()
     assert folder_job("clean-lines", str(tmp_path), store).catch_up().read(lines.VALID_LINES).isEmpty()

@@ -1,5 +1,6 @@
 """The command line: one command for each job that a scheduler would start."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from inspect import getmembers, isfunction
@@ -22,6 +23,7 @@ from tillfare.plans.retail.cleaning import materialize_clean
 from tillfare.plans.retail.schema import Staging, read_orders
 from tillfare.plans.supply_chain import queries as supply_chain_queries
 from tillfare.session import get_session
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Store
 from tillfare.sources.tables import read_table
 from tillfare.streaming import queries as stream_queries
@@ -84,7 +86,9 @@ def _retail_export(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retail_layout(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the clean retail tables partitioned, bucketed and sorted."""
-    tables = layout.write_clustered(_retail_input(spark, args), args.output, args.schema)
+    with Workspace(spark) as work:
+        orders, lines = retail_warehouse.clean_table_rows(_retail_input(spark, args), work)
+        tables = layout.write_clustered(orders, lines, args.output, args.schema)
     return layout.rows_per_month(*map(spark.table, tables))
 
 
@@ -100,9 +104,10 @@ def _retail_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the inventory what-if and write its results."""
     policies = _planning_table(spark, args.policies, inventory.standard_policies(spark))
     runs = _planning_table(spark, args.run_factors, scenarios.single_run(spark, inventory.FACTORS))
-    orders, lines = materialize_clean(_retail_input(spark, args))
     store = Store(spark, args.output)
-    return inventory.run_scenario_job(orders, lines, policies, runs, store, args.months, args.scenarios)
+    with Workspace(spark) as work:
+        orders, lines = materialize_clean(_retail_input(spark, args), work)
+        return inventory.run_scenario_job(orders, lines, policies, runs, store, args.months, args.scenarios)
 
 
 def _mobility_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -196,6 +201,8 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and print the start of its result if it has one."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillfare").setLevel(logging.INFO)
     result = args.run(spark or get_session(), args)
     if result is not None:
         result.show(truncate=40)

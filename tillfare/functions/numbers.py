@@ -10,7 +10,7 @@ _AT_MOST_ZERO = r"-[0-9]++(?:\.[0-9]++)?|0++(?:\.0++)?"
 # Up to ten whole digits, unless the cents would round up into an eleventh.
 _FITS_MONEY = r"-?(?!0*+9{10}\.99[5-9])0*[0-9]{1,10}(?:\.[0-9]++)?"
 _ANY_NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
-_MEASURE_LIMIT = 1e12
+_MEASURE_DIGITS = 12
 
 
 def is_plain_number(text: str) -> str:
@@ -40,10 +40,9 @@ def is_positive_int(text: str) -> str:
 
 def parse_measure(text: str) -> str:
     """Read a double of magnitude below 1e12; anything else, such as ``-``, ``NaN`` or ``1d``, is null."""
-    value = f"try_cast({text} AS double)"
-    short = matches(text, r"[0-9]{1,11}+(?:\.[0-9]++)?")
-    in_range = f"{matches(text, _ANY_NUMBER)} AND abs({value}) < {_MEASURE_LIMIT}"
-    return f"CASE WHEN {short} OR ({in_range}) THEN {value} END"
+    value = f"try_cast(IF({matches(text, _ANY_NUMBER)}, {text}, NULL) AS double)"
+    # Spark parses the text once only if no use of the value is conditional.
+    return f"({value} * IF(abs({value}) < 1e{_MEASURE_DIGITS}, 1D, NULL))"
 
 
 def parse_percent(text: str) -> str:
@@ -54,10 +53,11 @@ def parse_percent(text: str) -> str:
 def parse_count(text: str) -> str:
     """Read a measure that may carry thousands commas as a bigint, halves going away from zero."""
     bare = f"replace({text}, ',', '')"
-    # The decimal cast keeps every digit for rounding; tiny values avoid it, as their exponent is unbounded.
-    rounded = f"CAST(try_cast(trim({bare}) AS decimal(13,0)) AS bigint)"
-    general = f"CASE abs({parse_measure(bare)}) < 0.1 WHEN true THEN 0L WHEN false THEN {rounded} END"
-    return f"IF({matches(bare, '[0-9]{1,12}+')}, try_cast({bare} AS bigint), {general})"
+    # This cast overflows to null at the limit. Tiny values must avoid it, as their exponent is unbounded.
+    exact = f"try_cast({bare} AS decimal(38,{38 - _MEASURE_DIGITS}))"
+    rounded = f"IF(abs(try_cast({bare} AS double)) < 0.1, 0, CAST(round({exact}) AS bigint))"
+    is_whole = matches(bare, f"[0-9]{{1,{_MEASURE_DIGITS}}}+")
+    return f"CASE WHEN {is_whole} THEN CAST({bare} AS bigint) WHEN {matches(bare, _ANY_NUMBER)} THEN {rounded} END"
 
 
 def ratio(numerator: str, denominator: str, places: int = 2, precision: int = 22) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.operators.sizing import fits_broadcast
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Snapshot, Store
 
 # Replaying a whole history of daily batches divides it among this many runs.
@@ -49,7 +48,7 @@ def merge(
     if table not in draft:
         draft.append(table, combine(arrivals), partition)
         return draft.partitions(table)
-    arrivals = materialize(combine(arrivals))
+    arrivals = draft.work.materialize(combine(arrivals))
     affected = draft.read(table).join(arrivals, list(keys), "left_semi")
     touched = partitions_of(affected.unionByName(arrivals), partition)
     draft.replace_partitions(table, combine(draft.read(table, touched).unionByName(arrivals)), partition, touched)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType
 
 from tillfare.functions.sql import name_list, quoted
 from tillfare.operators.sizing import estimated_bytes, fits_broadcast, spread
@@ -24,6 +25,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key_hash for key_hash, _ in hottest.take(_MOST_HOT_KEYS)]
 
 
+def _repeatable_hash(rows: DataFrame) -> str:
+    """A number that scatters rows, even equal ones, and that a retried task gives each row again.
+
+    It comes from the row's task and exact numbers. Random numbers or positions would depend on row order.
+    """
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType | DecimalType | DateType)]
+    return f"hash({', '.join(['spark_partition_id()', *map(quoted, exact)])})"
+
+
 def join_to_one(
     many: DataFrame,
     one: DataFrame,
@@ -48,8 +58,7 @@ def join_to_one(
 
     slices = _SLICES_PER_PARTITION * shuffle_width(many.sparkSession)
     is_hot = f"xxhash64({name_list(keys)}) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})"
-    # Dealing by task rather than by content also splits rows that are all alike.
-    dealt = many.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {slices}), 0) AS _slice")
+    dealt = many.selectExpr("*", f"IF({is_hot}, pmod({_repeatable_hash(many)}, {slices}), 0) AS _slice")
     copied = one.selectExpr("*", f"explode(IF({is_hot}, sequence(0, {slices - 1}), array(0))) AS _slice")
     return dealt.join(copied, [*keys, "_slice"], how).drop("_slice")
 
@@ -61,8 +70,10 @@ def for_each_case(rows: DataFrame, cases: DataFrame, max_listed_bytes: int = 1 <
     nothing is shuffled. More cases than that meet each block of rows in a shuffle.
     """
     if estimated_bytes(cases) <= max_listed_bytes:
-        listed = cases.coalesce(1).selectExpr("collect_list(struct(*))").scalar()
-        return rows.withColumn("_cases", listed).selectExpr(*map(quoted, rows.columns), "inline(_cases)")
+        listed = cases.coalesce(1).selectExpr("collect_list(struct(*, true AS _is_case))").scalar()
+        # With plain inline, Spark would copy the subquery into emptiness filters all the way down the plan.
+        unpacked = rows.withColumn("_cases", listed).selectExpr("*", "inline_outer(_cases)")
+        return unpacked.where("_is_case").drop("_cases", "_is_case")
     blocks = shuffle_width(rows.sparkSession)
     blocked = rows.selectExpr("*", f"pmod(spark_partition_id(), {blocks}) AS _block")
     sent = cases.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block")

@@ -28,7 +28,7 @@ _TIE_SLICES = 1024
 
 @dataclass(frozen=True)
 class Ranking:
-    """A rank by the numeric column ``value``, overall or ``within`` groups. Neither may hold nulls."""
+    """A rank by the numeric column ``value``, which may not hold nulls, overall or ``within`` groups."""
 
     value: str
     formula: str = RANK
@@ -36,6 +36,11 @@ class Ranking:
     descending: bool = True
 
 
+def _same(left: str, right: str, keys: Sequence[str]) -> str:
+    # Plain equality would add not-null filters to some branches only, and keep them from sharing a scan.
+    return all_of(f"{left}.{key} <=> {right}.{key}" for key in keys)
+
+
 def positions_sql(counts: str, value: str, within: Sequence[str] = (), descending: bool = False) -> str:
     """SQL that adds ``rows_before``, ``values_before`` and ``rows_total`` to counted values.
 
@@ -63,10 +68,10 @@ def positions_sql(counts: str, value: str, within: Sequence[str] = (), descendin
             FROM in_ranges
             GROUP BY {range_key}
         )
-        SELECT * EXCEPT (_range, _rows, _values, _first_row, _first_value),
+        SELECT in_ranges.* EXCEPT (_range, _rows, _values), rows_total,
                _first_row + _rows AS rows_before,
                _first_value + _values - 1 AS values_before
-        FROM in_ranges JOIN range_starts USING ({range_key})
+        FROM in_ranges JOIN range_starts ON {_same("in_ranges", "range_starts", [*within, "_range"])}
     """
 
 
@@ -78,7 +83,7 @@ def ranked_sql(source: str, rankings: Mapping[str, Ranking]) -> str:
         counts = f"(SELECT {name_list(keys)}, count(*) AS copies FROM dealt GROUP BY ALL)"
         positions = positions_sql(counts, ranking.value, ranking.within, ranking.descending)
         ranks = f"(SELECT {name_list(keys)}, {ranking.formula} AS {name} FROM ({positions})) AS by_{name}"
-        joins.append(f"JOIN {ranks} ON {all_of(f'dealt.{key} <=> by_{name}.{key}' for key in keys)}")
+        joins.append(f"JOIN {ranks} ON {_same('dealt', f'by_{name}', keys)}")
     # Hashing whole rows makes every branch need the same columns, so Spark computes the source only once.
     return f"""
         WITH dealt AS (SELECT *, pmod(xxhash64(*), {_TIE_SLICES}) AS _slice FROM {source})
@@ -91,6 +96,13 @@ def with_ranks(rows: DataFrame, **rankings: Ranking) -> DataFrame:
     return rows.sparkSession.sql(ranked_sql("{rows}", rankings), rows=checkpoint(rows))
 
 
+def with_share_of_total(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a column with each row's percentage of the total of a decimal column."""
+    stored = checkpoint(rows)
+    totalled = stored.withColumn("_total", stored.selectExpr(f"sum({value})").scalar())
+    return totalled.selectExpr("*", f"{percent(value, '_total')} AS {name}").drop("_total")
+
+
 def top_k(rows: DataFrame, k: int, value: str, ties: Sequence[str]) -> DataFrame:
     """Return the ``k`` rows with the highest value, ties going to the lowest ``ties`` columns."""
     return rows.orderBy(F.desc(value), *ties).limit(k)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +33,29 @@ class LinearModel:
         return "(" + " + ".join([f"{self.intercept!r}D", *terms]) + ")"
 
 
-def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    stored = checkpoint(rows.selectExpr(*features, f"CAST({label} AS double) AS label"))
+def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
+    stored = checkpoint(examples)
     if stored.isEmpty():
         return LinearModel(0.0, dict.fromkeys(features, 0.0))
-    vector = array_to_vector(F.expr(f"CAST(array({', '.join(features)}) AS array<double>)"))
-    fitted = estimator.fit(stored.select(vector.alias("features"), "label"))
+    fitted = estimator.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(stored))
     return LinearModel(float(fitted.intercept), dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit least squares in one pass. Without rows, the model predicts 0."""
-    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), rows, features, label)
+    """Fit least squares without iterating. Without rows, the model predicts 0."""
+    examples = rows.selectExpr(*features, f"{label} AS label")
+    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), examples, features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Fit the log-odds of a boolean label. Without rows, the odds are even."""
-    model = _fit(LogisticRegression(regParam=_PENALTY, tol=1e-3), rows, features, label)
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, resolution: float = 0.05) -> LinearModel:
+    """Fit the log-odds of a boolean label. Without rows, the odds are even.
+
+    Rows whose features agree to the ``resolution`` are counted as one weighted example. Every row takes
+    part, but the optimiser's many passes read a table that does not grow with the number of rows.
+    """
+    steps = {name: f"rint({name} / {resolution}D) * {resolution}D" for name in features}
+    examples = rows.groupBy(*columns(steps | {"label": f"CAST({label} AS double)"})).count()
+    model = _fit(LogisticRegression(regParam=_PENALTY, tol=1e-3, weightCol="count"), examples, features)
     return LinearModel(max(-_LARGEST_INTERCEPT, min(model.intercept, _LARGEST_INTERCEPT)), model.weights)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillfare.session import shuffle_width
 
 _SMALLEST_SCAN_TASK_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 512 << 10
+_WORTH_SPREADING_BYTES = 2 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,8 +29,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def spread_small_scan(rows: DataFrame) -> DataFrame:
     """Share costly parsing among all cores if the files are too small to occupy them; else do nothing."""
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK_BYTES // 2:
         return rows.repartition(cores)

@@ -8,7 +8,6 @@ from tillfare.plans.mobility.schema import COLUMNS
 from tillfare.plans.mobility.warehouse import draft_cleaned_csv
 from tillfare.session import run_together
 from tillfare.sources import csv_text
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Store
 
 REFUSED_FILES = "refused_files"
@@ -36,9 +35,9 @@ def clean_files(files: DataFrame, store: Store) -> DataFrame:
     """
     audited = with_header_status(files.where(f"feed = '{MOBILITY_FEED}'"))
     refused = audited.where("status <> 'ok'").selectExpr("file_id", "file_name", "status AS reason", "missing_columns")
-    records = materialize(_records_by_name(audited.where("status = 'ok'")))
-    ragged = records.where("ragged_cells IS NOT NULL").selectExpr("file_id", "record_number", "ragged_cells AS cells")
     with store.update() as draft:
+        records = draft.work.materialize(_records_by_name(audited.where("status = 'ok'")))
+        ragged = records.selectExpr("file_id", "record_number", "ragged_cells AS cells").where("cells IS NOT NULL")
         cleaned, _, _ = run_together(
             store.spark,
             lambda: draft_cleaned_csv(draft, records.where("ragged_cells IS NULL")),

@@ -18,7 +18,7 @@ from tillfare.operators.sizing import spread
 from tillfare.plans.mobility import cleaning, forecast
 from tillfare.plans.mobility.schema import PLANNING_COLUMNS
 from tillfare.session import run_together
-from tillfare.sources.scratch import checkpoint, materialize
+from tillfare.sources.scratch import checkpoint
 from tillfare.sources.store import Draft, Store
 
 SCENARIO_INPUT = "scenario_input"
@@ -188,7 +188,7 @@ def draft_scenario_input(draft: Draft, panel: DataFrame, strict: bool = False) -
 
     ``strict`` fails on a null critical field or a repeated key instead of setting the rows aside.
     """
-    panel = materialize(require_columns(panel, PLANNING_COLUMNS, "The monthly panel"))
+    panel = draft.work.materialize(require_columns(panel, PLANNING_COLUMNS, "The monthly panel"))
     if strict:
         cleaning.refuse_unfit_panel(panel)
     reports, _ = run_together(

@@ -9,7 +9,6 @@ from tillfare.functions.sql import any_of, columns, named
 from tillfare.operators.constraints import check_rows, check_unique, enforce, require_columns
 from tillfare.operators.dedupe import count_copies, undisputed
 from tillfare.operators.joins import join_to_one
-from tillfare.operators.sizing import spread_small_scan
 from tillfare.plans.mobility.schema import (
     COLUMNS,
     CRITICAL_COLUMNS,
@@ -39,7 +38,7 @@ _UNFIT = first_match({"null_critical_field": _INCOMPLETE, "negative_trips": "tri
 
 def typed_reports(staged: DataFrame, *keep: str) -> DataFrame:
     """Type every staged row but those with a malformed month. Junk measures become null; repeats stay."""
-    return spread_small_scan(staged).where(f"NOT {MALFORMED_MONTH}").selectExpr(*named(VALUES), *keep)
+    return staged.where(f"NOT {MALFORMED_MONTH}").selectExpr(*named(VALUES), *keep)
 
 
 def malformed_months(staged: DataFrame, *keep: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Loading the mobility warehouse: profile, clean to CSV, validate, load and publish; or merge revisions."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 
 from tillfare.functions.labels import first_match
@@ -25,6 +27,7 @@ CURRENT_REPORTS = "current_reports"
 
 REPORT_YEAR = "year(month_year)"
 
+_LOG = logging.getLogger(__name__)
 _SAMPLE_SIZE = 5
 _KEY_FAULT = first_match(
     {
@@ -64,6 +67,7 @@ def draft_cleaned_csv(draft: Draft, staged: DataFrame, strict: bool = False) ->
         "duplicates_removed": typed["copies"] - typed["rows"],
         "rows_written": typed["rows"],
     }
+    _LOG.info("Cleaned the mobility reports: %s", draft.notes[CLEANING_REPORT])
     return saved
 
 

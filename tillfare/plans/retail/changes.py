@@ -13,7 +13,7 @@ from tillfare.operators.dedupe import first_per_key
 from tillfare.operators.joins import join_to_one
 from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS
 from tillfare.session import run_together
-from tillfare.sources.scratch import materialize
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Draft, Store
 
 ACCEPTED_REKEYS = "accepted_rekeys"
@@ -43,14 +43,14 @@ def rekey_chains(changes: DataFrame) -> DataFrame:
     return follow_chains(links).toDF("order_id", "final_order_id", "hops", "in_loop")
 
 
-def judge_rekeys(changes: DataFrame, orders: DataFrame) -> DataFrame:
+def judge_rekeys(changes: DataFrame, orders: DataFrame, work: Workspace) -> DataFrame:
     """Return every request to change an id with the ``reason`` to refuse it, or null to accept it."""
     known = orders.selectExpr("order_id", "true AS is_order")
     counting = counting_rekeys(changes).join(known, "order_id", "left")
     # Many requests may want one id, so claims are counted per id before anything is joined on it.
     claims = counting.groupBy("new_order_id").agg(F.expr("count(is_order) AS claims"))
     wanted = claims.join(known.toDF("new_order_id", "is_taken"), "new_order_id", "left")
-    obstacles = materialize(wanted.where("is_taken OR claims > 1"))
+    obstacles = work.materialize(wanted.where("is_taken OR claims > 1"))
     verdict = first_match({"unknown_order": "is_order IS NULL", "id_taken": "is_taken", "id_contested": "claims > 1"})
     verdicts = join_to_one(counting, obstacles, ["new_order_id"], "left").selectExpr(
         "change_id", "true AS counts", f"{verdict} AS verdict"
@@ -83,7 +83,7 @@ def cascade_delete(store: Store, changes: DataFrame) -> None:
 def cascade_rekey(store: Store, changes: DataFrame) -> None:
     """Apply the acceptable id changes to orders and lines in one publication, listing all verdicts."""
     with store.update() as draft:
-        judged = materialize(judge_rekeys(changes, draft.read(CLEANED_ORDERS.name)))
+        judged = draft.work.materialize(judge_rekeys(changes, draft.read(CLEANED_ORDERS.name), draft.work))
         accepted = judged.where("reason IS NULL").select("order_id", "new_order_id")
 
         def rename(rows: DataFrame) -> DataFrame:

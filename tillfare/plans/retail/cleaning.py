@@ -12,7 +12,7 @@ from tillfare.functions.text import any_blank, standard_id, title_case
 from tillfare.operators.dedupe import count_copies, first_per_key
 from tillfare.operators.joins import join_to_one
 from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, ORDER_COLUMNS, Staging
-from tillfare.sources.scratch import materialize
+from tillfare.sources.scratch import Workspace
 
 # Payment modes that are abbreviations, and so stay in upper case.
 ABBREVIATED_PAYMENT_MODES = ("COD", "EMI", "UPI")
@@ -104,15 +104,15 @@ def order_lines(staging: Staging, *order_columns: str) -> DataFrame:
     return join_orders(valid_lines(staging.lines), orders, staging.lines)
 
 
-def materialize_lines(staged: DataFrame, orders: DataFrame) -> DataFrame:
-    """Compute the valid lines of stored clean orders once, ready to be numbered or read repeatedly."""
-    return materialize(join_orders(valid_lines(staged), orders.select("order_id"), staged))
+def clean_lines(staged: DataFrame, orders: DataFrame) -> DataFrame:
+    """Return the valid lines of the given clean orders."""
+    return join_orders(valid_lines(staged), orders.select("order_id"), staged)
 
 
-def materialize_clean(staging: Staging) -> tuple[DataFrame, DataFrame]:
+def materialize_clean(staging: Staging, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """Compute the clean orders and their lines once, for a job that reads them repeatedly."""
-    orders = materialize(clean_orders(staging.orders))
-    return orders, materialize_lines(staging.lines, orders)
+    orders = work.materialize(clean_orders(staging.orders))
+    return orders, work.materialize(clean_lines(staging.lines, orders))
 
 
 def judge_lines(staged: DataFrame, orders: DataFrame) -> DataFrame:

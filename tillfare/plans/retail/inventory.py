@@ -59,7 +59,7 @@ def _step_through(cases: DataFrame) -> DataFrame:
     """Unpack rows with an ``opening`` stock and arrays of ``demands`` and stock ``targets`` into periods."""
     left_over = _left_over("element_at(stock, -1)", "demands[size(stock) - 1]")
     restocked = f"{left_over} + {_reorder(left_over, 'target')}"
-    stocks = f"aggregate(targets, array(opening), (stock, target) -> concat(stock, array({restocked})))"
+    stocks = f"aggregate(targets, array(opening), (stock, target) -> array_append(stock, {restocked}))"
     # The outer variant keeps Spark from computing the arrays a second time just to test them for emptiness.
     unpacked = "posexplode_outer(demands) AS (period, demand_units)"
     periods = cases.selectExpr("*", f"{stocks} AS stocks").selectExpr("*", unpacked)

@@ -13,19 +13,16 @@ from pyspark.sql import DataFrame
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY_TOTAL
 from tillfare.functions.sql import columns
-from tillfare.operators.sizing import estimated_bytes
-from tillfare.plans.retail.cleaning import clean_orders, join_orders, valid_lines
-from tillfare.plans.retail.schema import Staging
+from tillfare.operators.joins import join_to_one
 from tillfare.session import run_together
 from tillfare.sources import files
 from tillfare.sources.catalog import create_schema
-from tillfare.sources.scratch import materialize
 
 CLUSTERED_ORDERS = "clustered_orders"
 CLUSTERED_DETAILS = "clustered_details"
 
 # With three years of months, this makes files of roughly 100 MB.
-_BYTES_PER_BUCKET = 4 << 30
+_LINES_PER_BUCKET = 200_000_000
 
 
 def _write(rows: DataFrame, table: str, folder: str, buckets: int, sort_by: Sequence[str], probe: str) -> None:
@@ -43,20 +40,22 @@ def _write(rows: DataFrame, table: str, folder: str, buckets: int, sort_by: Sequ
     )
 
 
-def write_clustered(staging: Staging, output: str, schema: str, buckets: int | None = None) -> tuple[str, str]:
-    """Replace the two clustered catalog tables, and return their full names.
+def write_clustered(
+    orders: DataFrame, lines: DataFrame, output: str, schema: str, buckets: int | None = None
+) -> tuple[str, str]:
+    """Replace the two clustered catalog tables with stored clean orders and lines; return their full names.
 
     Each run writes a new folder under ``output``, so the files of queries in progress stay in place. By
-    default the number of buckets grows with the staged lines.
+    default the number of buckets grows with the lines.
     """
-    spark = staging.orders.sparkSession
-    buckets = buckets or max(2, ceil(estimated_bytes(staging.lines) / _BYTES_PER_BUCKET))
+    spark = orders.sparkSession
+    buckets = buckets or max(2, ceil(lines.count() / _LINES_PER_BUCKET))
     root = files.absolute(spark, output)
     home, folder = create_schema(spark, schema, root), f"{root}/load-{uuid4().hex[:12]}"
     orders_table, lines_table = f"{home}.{CLUSTERED_ORDERS}", f"{home}.{CLUSTERED_DETAILS}"
 
-    orders = materialize(clean_orders(staging.orders).selectExpr("*", f"{year_month('order_date')} AS year_month"))
-    lines = join_orders(valid_lines(staging.lines), orders.select("order_id", "year_month"), staging.lines)
+    orders = orders.selectExpr("*", f"{year_month('order_date')} AS year_month")
+    lines = join_to_one(lines, orders.select("order_id", "year_month"), ["order_id"])
     order_sort, line_sort = ["state", "customer_name"], ["category", "sub_category", "payment_mode"]
     run_together(
         spark,

@@ -21,7 +21,6 @@ from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAIL
 from tillfare.plans.retail.views import MONTHLY_KPI
 from tillfare.plans.retail.warehouse import load_time
 from tillfare.session import run_together
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Snapshot, Store
 
 ORDERS = "orders"
@@ -88,7 +87,7 @@ def _append_lines(draft: Draft, staged_orders: DataFrame, staged_lines: DataFram
     arrivals = draft.read(ORDERS).select("order_id", "loaded_date")
     matched = cleaning.join_orders(candidates, arrivals, staged_lines, "left")
     booked_date = "IF(loaded_date IS NULL, NULL, greatest(received_date, loaded_date)) AS booked_date"
-    lines = materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "fingerprint"))
+    lines = draft.work.materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "fingerprint"))
     run_together(
         draft.spark,
         lambda: draft.append(BOOKED_LINES, lines.where("booked_date IS NOT NULL")),

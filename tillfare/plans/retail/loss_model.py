@@ -15,7 +15,6 @@ from tillfare.operators.joins import join_to_one
 from tillfare.operators.regression import LinearModel, area_under_roc, fit_logistic
 from tillfare.plans.retail.schema import PRODUCT
 from tillfare.session import run_together
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Snapshot, Store
 
 PRODUCT_HISTORY = "product_history"
@@ -82,10 +81,10 @@ def predict(model: Snapshot, lines: DataFrame) -> DataFrame:
 
 def train_and_test(order_lines: DataFrame, store: Store, held_out_months: int = 6) -> DataFrame:
     """Train on all but the latest months, save the model and its score, and return its held-out predictions."""
-    lines = materialize(order_lines.selectExpr(*_INPUTS, "profit < 0 AS is_loss"))
-    (latest,) = lines.selectExpr(f"coalesce({month_number('max(order_date)')}, 0)").first()
-    is_held_out = f"{month_number('order_date')} > {latest - held_out_months}"
     with store.update() as draft:
+        lines = draft.work.materialize(order_lines.selectExpr(*_INPUTS, "profit < 0 AS is_loss"))
+        (latest,) = lines.selectExpr(f"coalesce({month_number('max(order_date)')}, 0)").first()
+        is_held_out = f"{month_number('order_date')} > {latest - held_out_months}"
         train(draft, lines.where(f"NOT {is_held_out}"))
         predictions = draft.replace(HELD_OUT_PREDICTIONS, predict(draft, lines.where(is_held_out)))
         draft.replace(HELD_OUT_SCORE, area_under_roc(predictions, "loss_probability", "is_loss"))

@@ -38,7 +38,7 @@ from tillfare.plans.retail.schema import (
     read_orders,
 )
 from tillfare.sources.catalog import PREVIEW_SCHEMA
-from tillfare.sources.scratch import checkpoint, materialize, new_folder
+from tillfare.sources.scratch import Workspace, checkpoint, materialize, new_folder
 from tillfare.sources.store import Store
 from tillfare.sources.tables import read_table
 
@@ -178,9 +178,10 @@ def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean tables laid out for filters and joins, and return what each month holds."""
-    staging = Staging.from_folder(spark, data_dir)
-    orders, lines = layout.write_clustered(staging, new_folder(spark, "clustered"), PREVIEW_SCHEMA)
-    return layout.rows_per_month(spark.table(orders), spark.table(lines))
+    with Workspace(spark) as work:
+        orders, lines = warehouse.clean_table_rows(Staging.from_folder(spark, data_dir), work)
+        tables = layout.write_clustered(orders, lines, new_folder(spark, "clustered"), PREVIEW_SCHEMA)
+    return layout.rows_per_month(*map(spark.table, tables))
 
 
 # Dashboard views
@@ -401,10 +402,11 @@ def inventory_cover_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inventory what-if from staging to its output files, and return the scenario summary."""
-    orders, lines = cleaning.materialize_clean(Staging.from_folder(spark, data_dir, verify=True))
-    run_factors = read_table(spark, data_dir, "run_factors")
-    store = Store.scratch(spark, "retail-scenarios")
-    return inventory.run_scenario_job(orders, lines, _policies(spark, data_dir), run_factors, store)
+    staging = Staging.from_folder(spark, data_dir, verify=True)
+    policies, run_factors = _policies(spark, data_dir), read_table(spark, data_dir, "run_factors")
+    with Workspace(spark) as work:
+        orders, lines = cleaning.materialize_clean(staging, work)
+        return inventory.run_scenario_job(orders, lines, policies, run_factors, Store.scratch(spark, "inventory"))
 
 
 # Estimates and learned models

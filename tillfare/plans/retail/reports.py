@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillfare.functions.labels import group_of
 from tillfare.functions.numbers import MONEY_TOTAL, percent
 from tillfare.functions.sql import columns, literal, named
-from tillfare.operators.ranking import DENSE_RANK, Ranking, top_k, with_ranks
+from tillfare.operators.ranking import DENSE_RANK, Ranking, top_k, with_ranks, with_share_of_total
 from tillfare.plans.retail.definitions import (
     BIG_SELLER,
     MARGIN,
@@ -26,8 +26,6 @@ from tillfare.plans.retail.schema import PRODUCT
 
 _ORDERS = {"order_count": "count(*)"}
 _MARGIN = {"profit_margin_pct": MARGIN}
-# The window sees one row per category or payment mode.
-_SALES_SHARE = percent("total_sales", f"CAST(sum(total_sales) OVER () AS {MONEY_TOTAL})")
 
 
 def headline_kpis(order_totals: DataFrame) -> DataFrame:
@@ -94,7 +92,7 @@ def _categories(lines: DataFrame) -> DataFrame:
 
 def sales_by_category(lines: DataFrame) -> DataFrame:
     """Report each category's totals, implied cost, margin and share of sales, best-selling first."""
-    return _categories(lines).selectExpr("*", f"{_SALES_SHARE} AS sales_share_pct").orderBy(F.desc("total_sales"))
+    return with_share_of_total(_categories(lines), "total_sales", "sales_share_pct").orderBy(F.desc("total_sales"))
 
 
 def profit_by_category(lines: DataFrame) -> DataFrame:
@@ -106,8 +104,8 @@ def sales_by_payment(lines: DataFrame) -> DataFrame:
     """Report each payment mode's lines, sales, share of sales and margin, best-selling first."""
     volume = {"transaction_count": "count(*)", "total_sales": SALES}
     modes = lines.groupBy("payment_mode").agg(*columns(volume | _MARGIN))
-    shared = modes.selectExpr("payment_mode", *volume, f"{_SALES_SHARE} AS sales_share_pct", *_MARGIN)
-    return shared.orderBy(F.desc("total_sales"))
+    shared = with_share_of_total(modes, "total_sales", "sales_share_pct")
+    return shared.select("payment_mode", *volume, "sales_share_pct", *_MARGIN).orderBy(F.desc("total_sales"))
 
 
 def _products(lines: DataFrame) -> DataFrame:

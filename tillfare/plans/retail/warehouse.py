@@ -29,7 +29,7 @@ from tillfare.plans.retail.reports import kpi_summary
 from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, ORDER_COLUMNS, Staging
 from tillfare.session import run_together
 from tillfare.sources.catalog import Table
-from tillfare.sources.scratch import checkpoint, materialize
+from tillfare.sources.scratch import Workspace, checkpoint
 from tillfare.sources.store import Draft, Snapshot, Store
 
 STAGING_AUDIT = "staging_audit"
@@ -51,8 +51,19 @@ def load_time(at: datetime | None = None) -> str:
     return f"TIMESTAMP_NTZ'{(at or datetime.now(UTC)).replace(tzinfo=None).isoformat(' ')}'"
 
 
-def _replace(draft: Draft, table: Table, rows: DataFrame, loaded_at: str) -> DataFrame:
-    return draft.replace(table.name, table.conform(rows.selectExpr("*", f"{loaded_at} AS etl_loaded_at")))
+def _stamped(table: Table, rows: DataFrame, loaded_at: str) -> DataFrame:
+    return table.conform(rows.selectExpr("*", f"{loaded_at} AS etl_loaded_at"))
+
+
+def _numbered(stored_lines: DataFrame, loaded_at: str) -> DataFrame:
+    return _stamped(CLEANED_DETAILS, number_rows(stored_lines, "detail_id"), loaded_at)
+
+
+def clean_table_rows(staging: Staging, work: Workspace, at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return the rows of ``cleaned_orders`` and ``cleaned_details``, for a job that stores them its own way."""
+    loaded_at = load_time(at)
+    orders, lines = cleaning.materialize_clean(staging, work)
+    return _stamped(CLEANED_ORDERS, orders, loaded_at), _numbered(lines, loaded_at)
 
 
 def refuse_unloadable_orders(staged: DataFrame) -> None:
@@ -73,14 +84,14 @@ def refuse_unloadable_lines(staged: DataFrame) -> None:
 
 def draft_orders(draft: Draft, staged: DataFrame, loaded_at: str) -> DataFrame:
     """Put the cleaned orders into a draft, and return them as stored."""
-    return _replace(draft, CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at)
+    return draft.replace(CLEANED_ORDERS.name, _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at))
 
 
 def draft_clean_tables(draft: Draft, staging: Staging, loaded_at: str) -> tuple[DataFrame, DataFrame]:
     """Put the cleaned orders and numbered lines into a draft, and return them as stored."""
     orders = draft_orders(draft, staging.orders, loaded_at)
-    lines = number_rows(cleaning.materialize_lines(staging.lines, orders), "detail_id")
-    return orders, _replace(draft, CLEANED_DETAILS, lines, loaded_at)
+    kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
+    return orders, draft.replace(CLEANED_DETAILS.name, _numbered(kept, loaded_at))
 
 
 def enforce_table_rules(orders: DataFrame, lines: DataFrame) -> None:
@@ -150,9 +161,9 @@ def draft_quarantine(draft: Draft, staging: Staging, orders: DataFrame, judged_l
 
 def load_quarantine(staging: Staging, store: Store) -> None:
     """Replace the ``quarantine`` table alone, without loading the clean tables."""
-    orders = materialize(cleaning.clean_orders(staging.orders).select("order_id"))
-    judged = materialize(cleaning.judge_lines(staging.lines, orders).drop(*LINE_COLUMNS))
     with store.update() as draft:
+        orders = draft.work.materialize(cleaning.clean_orders(staging.orders).select("order_id"))
+        judged = draft.work.materialize(cleaning.judge_lines(staging.lines, orders).drop(*LINE_COLUMNS))
         draft_quarantine(draft, staging, orders, judged)
 
 
@@ -178,10 +189,10 @@ def rebuild(staging: Staging, store: Store, schema: str, strict: bool = False, a
 
     with store.update() as draft:
         orders = draft_orders(draft, staging.orders, loaded_at)
-        judged = materialize(cleaning.judge_lines(staging.lines, orders), split_by="kept")
+        judged = draft.work.materialize(cleaning.judge_lines(staging.lines, orders), split_by="kept")
 
         def draft_lines() -> DataFrame:
-            stored = _replace(draft, CLEANED_DETAILS, number_rows(judged.where("kept"), "detail_id"), loaded_at)
+            stored = draft.replace(CLEANED_DETAILS.name, _numbered(judged.where("kept"), loaded_at))
             run_together(
                 spark,
                 lambda: enforce_table_rules(orders, stored),
@@ -207,12 +218,13 @@ def reconcile_export(snapshot: Snapshot) -> DataFrame:
 
 def export_dashboard(staging: Staging, store: Store, at: datetime | None = None) -> DataFrame:
     """Export the two clean tables and four views as one snapshot, and return their reconciliation."""
-    stamp = f"{load_time(at)} AS etl_loaded_at"
+    loaded_at = load_time(at)
     with store.update() as draft:
-        orders = draft.replace("retail_clean_orders", cleaning.clean_orders(staging.orders).selectExpr("*", stamp))
-        kept = cleaning.materialize_lines(staging.lines, orders)
+        cleaned = _stamped(CLEANED_ORDERS, cleaning.clean_orders(staging.orders), loaded_at)
+        orders = draft.replace("retail_clean_orders", cleaned)
+        kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
         # Numbers follow from positions in the files just written, so both exports give a line the same one.
-        lines = CLEANED_DETAILS.conform(number_rows(kept, "detail_id").selectExpr("*", stamp))
+        lines = _numbered(kept, loaded_at)
         joined = join_to_one(lines, orders.select(*ORDER_COLUMNS), ["order_id"], keys_like=kept)
         totals = views.order_totals(orders, kept)
 

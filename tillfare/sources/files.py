@@ -30,6 +30,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def delete_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that it holds."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Return the content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

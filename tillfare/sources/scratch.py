@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.session import is_local
+from tillfare.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,13 +34,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, split_by: str | None = None, reader: SparkSession | None = None) -> DataFrame:
-    """Compute rows once into Parquet. Best for large results: readers prune columns and know the size.
+class Workspace:
+    """A new folder for intermediate rows. As a context manager, it removes that folder again at the end."""
 
-    ``split_by`` keeps each value of that column in its own files. ``reader`` is the session in which to
-    open the result, if not that of the rows.
-    """
-    spark = reader or rows.sparkSession
-    folder = new_folder(spark, "rows")
-    rows.write.parquet(folder, partitionBy=split_by)
-    return spark.read.schema(rows.schema).parquet(folder)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "work")
+
+    def materialize(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Compute rows once into Parquet, keeping each value of the column ``split_by`` in its own files."""
+        folder = f"{self._folder}/{uuid4().hex}"
+        rows.write.parquet(folder, partitionBy=split_by)
+        return self._spark.read.schema(rows.schema).parquet(folder)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        files.delete_folder(self._spark, self._folder)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet that stays. Best for large results: readers prune and know the size."""
+    return Workspace(rows.sparkSession).materialize(rows)

@@ -9,6 +9,7 @@ disturbed; :meth:`Store.superseded_folders` tells a retention job what is no lon
 """
 
 import json
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from tillfare.errors import ConcurrentUpdateError
 from tillfare.sources import csv_files, files, scratch
 
+_LOG = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _WHOLE_TABLE = ""
@@ -64,12 +67,16 @@ class Snapshot:
         return self.read(table).unionByName(rows, allowMissingColumns=True) if table in self else rows
 
 
+@dataclass
 class Draft(Snapshot):
     """The next version while a job writes it. The job reads its own writes; nobody else does.
 
-    ``partition`` is a SQL expression whose values are never null and are fit for folder names.
+    ``partition`` is a SQL expression whose values are never null and are fit for folder names. Rows kept
+    in ``work`` last until the draft is published or abandoned.
     """
 
+    work: scratch.Workspace = field(kw_only=True)
+
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
         self._record(table, rows, file_format, self._write(table, rows, file_format, None))
@@ -131,14 +138,16 @@ class Store:
     @contextmanager
     def update(self) -> Iterator[Draft]:
         """Yield a draft, and publish it if the block ends without an error."""
-        draft = Draft(self.spark, self.root, **self._newest())
-        yield draft
+        with scratch.Workspace(self.spark) as work:
+            draft = Draft(self.spark, self.root, **self._newest(), work=work)
+            yield draft
         version = draft.version + 1
         content = json.dumps({"version": version, "tables": draft.tables, "notes": draft.notes})
         try:
             files.create_text(self.spark, self._version_file(version), content)
         except FileExistsError as taken:
             raise ConcurrentUpdateError(f"Version {version} of {self.root} exists already") from taken
+        _LOG.info("Published version %d of %s: %s", version, self.root, ", ".join(draft.tables))
 
     def compact(self, table: str, partition: str | None = None) -> None:
         """Rewrite a table that many appends have split into small files, keeping its ``partition`` rule."""

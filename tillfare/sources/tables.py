@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.functions.sql import quoted
+from tillfare.sources import files
 
 
 def text_schema(names: Iterable[str]) -> str:
@@ -27,6 +28,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int = 256 << 30
 ) -> DataFrame:
     """Open a table as a stream that takes in new files, about ``batch_bytes`` of them per micro-batch."""
+    if not files.exists(spark, f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # As a glob, the path may name a single file as well as a directory.
     path = f"{data_dir}/{{{name}}}.parquet"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)

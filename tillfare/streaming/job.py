@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillfare.session import shuffle_width
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Store
 
 _LAST_BATCH = "last_micro_batch"
@@ -73,11 +72,12 @@ class StreamJob:
 
     def _publish(self, batch: DataFrame, number: int) -> None:
         # Spark saves a batch's state when the batch is computed, which must happen once, even for a repeat.
-        rows = materialize(batch, reader=self.store.spark)
-        if number > self.store.snapshot().notes.get(_LAST_BATCH, -1):
-            with self.store.update() as draft:
-                self.apply(draft, rows)
-                draft.notes[_LAST_BATCH] = number
+        if number <= self.store.snapshot().notes.get(_LAST_BATCH, -1):
+            batch.write.save(format="noop", mode="append")
+            return
+        with self.store.update() as draft:
+            self.apply(draft, draft.work.materialize(batch))
+            draft.notes[_LAST_BATCH] = number
 
 
 def first_sightings(stream: DataFrame, names: Sequence[str]) -> DataFrame:

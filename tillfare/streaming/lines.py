@@ -12,7 +12,6 @@ from tillfare.plans.retail.cleaning import LINE_CELLS, LINE_FAULT, LINE_VALUES
 from tillfare.plans.retail.definitions import CUSTOMER_TIER, SALES, TOTALS
 from tillfare.plans.retail.schema import LINE_COLUMNS
 from tillfare.session import run_together
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Draft, Store
 from tillfare.streaming.job import StreamJob, first_sightings
 
@@ -91,7 +90,7 @@ def monthly_category_sales(staged: DataFrame, orders: DataFrame, store: Store) -
     def apply(draft: Draft, lines: DataFrame) -> None:
         per_order = lines.where("reason IS NULL").groupBy("order_id", "category").agg(*columns(TOTALS))
         months = orders.selectExpr("order_id", f"{year_month('order_date')} AS year_month")
-        _draft_category_sales(draft, materialize(per_order.join(months, "order_id")))
+        _draft_category_sales(draft, draft.work.materialize(per_order.join(months, "order_id")))
 
     return StreamJob(_new_lines(staged, "order_id", "category", "amount", "profit", "quantity"), store, apply)
 
