@@ -46,10 +46,15 @@ def test_retail_csv_exports_become_a_warehouse_that_takes_changes(spark, run, re
     assert "R-1" in ids and not ids & {"A-1", "A-2"}
 
 
-def test_a_mobility_csv_export_becomes_a_warehouse(spark, run, mobility_csv, awkward_dir, schema):
+def test_a_mobility_csv_export_becomes_a_warehouse_and_a_plan(spark, run, store, mobility_csv, awkward_dir, schema):
     run("mobility-rebuild", *mobility_csv, "--schema", schema)
     assert_matches_sql(spark.table(f"{schema}.monthly_mobility"), awkward_dir, "monthly_panel")
 
+    (cleaned,) = store.snapshot().folders("monthly_cleaned")
+    policies, runs = f"{awkward_dir}/mobility_policies.parquet", f"{awkward_dir}/run_factors.parquet"
+    run("mobility-scenarios", "--csv", cleaned, "--policies", policies, "--run-factors", runs)
+    assert_matches_sql(store.read(scenarios.SCENARIO_SUMMARY), awkward_dir, "capacity_summary")
+
 
 @pytest.mark.parametrize(("command", "scenario"), [("retail-scenarios", "growth"), ("mobility-scenarios", "balanced")])
 def test_scenarios_run_with_the_standard_policies(run, store, awkward_dir, command, scenario):

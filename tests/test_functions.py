@@ -35,6 +35,7 @@ RULES = {
         "McDonald": "Mcdonald",
         "a\tb_c": "A\tB_C",
         "ÉMILE": "Émile",
+        "ßa İZMİR": "ßa İzmir",
         "Ok\n": "Ok\n",
         "": "",
         None: None,

@@ -14,7 +14,7 @@ from tillfare.plans.inbox.files import read_inbox
 from tillfare.plans.mobility import capacity
 from tillfare.plans.mobility import queries as mobility_queries
 from tillfare.plans.mobility import warehouse as mobility_warehouse
-from tillfare.plans.mobility.cleaning import clean_monthly
+from tillfare.plans.mobility.cleaning import clean_monthly, read_panel_csv
 from tillfare.plans.mobility.schema import read_reports, read_reports_csv
 from tillfare.plans.retail import changes, inventory, layout, loads
 from tillfare.plans.retail import queries as retail_queries
@@ -61,10 +61,6 @@ def _retail_input(spark: SparkSession, args: Namespace) -> Staging:
     return Staging.from_csv(spark, *args.csv) if args.csv else Staging.from_folder(spark, args.data, verify=True)
 
 
-def _mobility_input(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_reports_csv(spark, *args.csv) if args.csv else read_reports(spark, args.data, verify=True)
-
-
 def _planning_table(spark: SparkSession, path: str | None, default: DataFrame) -> DataFrame:
     return spark.read.parquet(path) if path else default
 
@@ -112,7 +108,7 @@ def _retail_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _mobility_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile, clean, validate and publish the mobility warehouse."""
-    staged = _mobility_input(spark, args)
+    staged = read_reports_csv(spark, *args.csv) if args.csv else read_reports(spark, args.data, verify=True)
     return mobility_warehouse.rebuild(staged, Store(spark, args.output), args.schema, args.strict)
 
 
@@ -120,7 +116,8 @@ def _mobility_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the capacity what-if and write its results."""
     policies = _planning_table(spark, args.policies, capacity.standard_policies(spark))
     runs = _planning_table(spark, args.run_factors, scenarios.single_run(spark, capacity.FACTORS))
-    panel, store = clean_monthly(_mobility_input(spark, args)), Store(spark, args.output)
+    panel = read_panel_csv(spark, *args.csv) if args.csv else clean_monthly(read_reports(spark, args.data, verify=True))
+    store = Store(spark, args.output)
     return capacity.run_scenario_job(panel, policies, runs, store, args.months, args.scenarios, args.strict)
 
 
@@ -165,7 +162,7 @@ def _folder_or_csv(*files: str) -> ArgumentParser:
 
 def _parser() -> ArgumentParser:
     data = _option("--data", required=True, help="folder of Parquet tables")
-    retail, mobility = _folder_or_csv("ORDERS", "LINES"), _folder_or_csv("REPORTS")
+    retail = _folder_or_csv("ORDERS", "LINES")
     output = _option("--output", required=True, help="folder that holds this job's results")
     schema = _option("--schema", required=True, help="catalog schema to publish in")
     strict = _option("--strict", action="store_true", help="fail on bad values instead of setting them aside")
@@ -184,8 +181,8 @@ def _parser() -> ArgumentParser:
         "retail-layout": (_retail_layout, [retail, output, schema]),
         "retail-changes": (_retail_changes, [data, output, schema]),
         "retail-scenarios": (_retail_scenarios, [retail, output, *planning]),
-        "mobility-rebuild": (_mobility_rebuild, [mobility, output, schema, strict]),
-        "mobility-scenarios": (_mobility_scenarios, [mobility, output, *planning, strict]),
+        "mobility-rebuild": (_mobility_rebuild, [_folder_or_csv("RAW_REPORTS"), output, schema, strict]),
+        "mobility-scenarios": (_mobility_scenarios, [_folder_or_csv("CLEANED_PANEL"), output, *planning, strict]),
         "inbox-retail": (_inbox_retail, [data, output, schema]),
         "inbox-mobility": (_inbox_mobility, [data, output]),
         "load": (_load, [_option("job", choices=DAILY_LOADS), data, output, runs]),

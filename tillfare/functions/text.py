@@ -32,10 +32,12 @@ def title_case(text: str) -> str:
     """Capitalise every run of letters and digits: ``t-SHIRT`` becomes ``T-Shirt``.
 
     Spark's ``initcap`` starts words after spaces only. Most values are in shape already and skip the
-    word-by-word rewrite, which costs several times as much as the test.
+    word-by-word rewrite, which costs several times as much as the test. No letter turns into two, as
+    ``ß`` and ``İ`` otherwise would, so a text that fits its column still fits afterwards.
     """
     pieces = f"regexp_extract_all({text}, r'{_WORDS_AND_GAPS}', 0)"
-    capitalised = f"transform({pieces}, piece -> concat(upper(left(piece, 1)), lower(substr(piece, 2))))"
+    initial = "IF(length(upper(left(piece, 1))) = 1, upper(left(piece, 1)), left(piece, 1))"
+    capitalised = f"transform({pieces}, piece -> concat({initial}, lower(replace(substr(piece, 2), 'İ', 'i'))))"
     return f"IF({matches(text, _ALREADY_TITLE_CASE)}, {text}, array_join({capitalised}, ''))"
 
 

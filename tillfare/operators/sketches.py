@@ -12,6 +12,12 @@ QUANTILE_ACCURACY = 10_000
 # A count is off by at most 0.1% of the rows with this many values tracked.
 _TRACKED_VALUES = 4_096
 _CUT_BITS = 9
+_MOST_PARTIAL_SKETCHES = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Limit the tasks that sketch the rows, without a shuffle, as one task must merge all their sketches."""
+    return rows.coalesce(_MOST_PARTIAL_SKETCHES)
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -24,7 +30,8 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
     tracked = max(_TRACKED_VALUES, 30 * most)
     sketches = ", ".join(f"{literal(name)}, approx_top_k({quoted(name)}, {most}, {tracked})" for name in names)
     return (
-        rows.selectExpr("count(*) AS table_rows", f"map({sketches}) AS sketches")
+        for_sketching(rows)
+        .selectExpr("count(*) AS table_rows", f"map({sketches}) AS sketches")
         .selectExpr("table_rows", "explode(sketches) AS (column_name, entries)")
         .selectExpr("column_name", "table_rows", "inline(entries) AS (value, approx_count)")
         .where(f"value IS NOT NULL AND approx_count >= {cutoff} * table_rows")
@@ -41,7 +48,7 @@ def with_approx_percentile(stored: DataFrame, value: str) -> DataFrame:
     cuts = 2**_CUT_BITS
     shares = ", ".join(f"{cut / cuts}D" for cut in range(1, cuts))
     quantiles = f"percentile_approx(CAST({value} AS double), array({shares}), {QUANTILE_ACCURACY})"
-    summary = stored.selectExpr(f"struct({quantiles} AS cuts, count(*) AS size)").scalar()
+    summary = for_sketching(stored).selectExpr(f"struct({quantiles} AS cuts, count(*) AS size)").scalar()
 
     steps = ", ".join(str(2**bit) for bit in reversed(range(_CUT_BITS)))
     advance = f"IF(_summary.cuts[passed + step - 1] < CAST({value} AS double), passed + step, passed)"

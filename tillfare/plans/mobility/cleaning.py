@@ -1,6 +1,6 @@
 """From staged text to the typed monthly panel, and from the panel to reports fit for planning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.functions.dates import parse_year_month
 from tillfare.functions.labels import all_matches, first_match
@@ -15,6 +15,7 @@ from tillfare.plans.mobility.schema import (
     MONTHLY_MOBILITY,
     PLANNING_COLUMNS,
     REPORT_KEY,
+    read_reports_csv,
 )
 from tillfare.sources.catalog import Field
 
@@ -51,6 +52,12 @@ def clean_monthly(staged: DataFrame) -> DataFrame:
     return typed_reports(staged).distinct()
 
 
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Open a panel that was saved as CSV, its months written as dates. Unreadable cells become null."""
+    values = VALUES | {"month_year": "trunc(try_cast(month_year AS date), 'month')"}
+    return read_reports_csv(spark, path).selectExpr(*named(values)).distinct()
+
+
 def key_problems(panel: DataFrame) -> DataFrame:
     """List the months and classes that are reported more than once or lack critical figures."""
     measures = {

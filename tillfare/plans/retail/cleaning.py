@@ -24,7 +24,8 @@ SMALLEST_TEXT_FIRST = tuple(f"{name} ASC NULLS LAST" for name in ORDER_COLUMNS)
 
 
 def _too_long(limits: Mapping[str, int]) -> str:
-    return any_of(f"length(trim({name})) > {limit}" for name, limit in limits.items())
+    stored = {name: ORDER_KEY if name == "order_id" else f"trim({name})" for name in limits}
+    return any_of(f"length({stored[name]}) > {limit}" for name, limit in limits.items())
 
 
 def _payment_mode(text: str) -> str:

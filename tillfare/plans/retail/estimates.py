@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY
 from tillfare.functions.sql import columns
-from tillfare.operators.sketches import QUANTILE_ACCURACY, frequent_values
+from tillfare.operators.sketches import QUANTILE_ACCURACY, for_sketching, frequent_values
 from tillfare.plans.retail.schema import Staging
 
 MONTHLY_SKETCHES = "monthly_sketches"
@@ -23,7 +23,8 @@ def monthly_sketches(order_totals: DataFrame) -> DataFrame:
         "customers": f"hll_sketch_agg(customer_name, {_SKETCH_BITS})",
         "orders": f"hll_sketch_agg(order_id, {_SKETCH_BITS})",
     }
-    return order_totals.groupBy(F.expr(f"{year_month('order_date')} AS year_month")).agg(*columns(summary))
+    month = F.expr(f"{year_month('order_date')} AS year_month")
+    return for_sketching(order_totals).groupBy(month).agg(*columns(summary))
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
@@ -44,7 +45,8 @@ def line_quantiles(lines: DataFrame) -> DataFrame:
         f"'{measure}', percentile_approx(CAST({measure} AS double), array({shares}), {QUANTILE_ACCURACY})"
         for measure in ("amount", "profit", "quantity")
     )
-    categories = lines.groupBy("category").agg(*columns({"value_count": "count(*)", "found": f"map({sketches})"}))
+    summary = {"value_count": "count(*)", "found": f"map({sketches})"}
+    categories = for_sketching(lines).groupBy("category").agg(*columns(summary))
     return (
         categories.selectExpr("category", "value_count", "explode(found) AS (measure, quantiles)")
         .selectExpr("*", f"explode(map_from_arrays(array{QUANTILE_PERCENTS}, quantiles)) AS (quantile_pct, value)")

@@ -13,6 +13,7 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,7 +29,12 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session on this machine, with one shuffle partition per core."""
-    local = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # Local files are cheap to open, so small ones are worth splitting among the cores too.
+        "spark.sql.files.openCostInBytes": str(256 << 10),
+    }
     return get_session({**local, **(settings or {})})
 
 
