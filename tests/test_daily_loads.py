@@ -41,9 +41,10 @@ def test_a_stop_and_a_replay_change_nothing(spark, awkward_dir, store, stop_befo
     read_input, read_result, sql_name = JOBS[job]
     staged = read_input(spark, awkward_dir)
     job(until(staged, 1), store)
+    first_run = store.snapshot()
     with stop_before_publishing():
         job(staged, store)
-    assert loaded_batches(store) == [str(day(1))]
+    assert store.snapshot() == first_run
 
     job(staged, store)
     job(staged, store)
@@ -58,6 +59,14 @@ def test_batches_that_turn_up_late_are_still_merged(spark, awkward_dir, store):
     assert_matches_sql(store.read(loads.ORDERS), awkward_dir, "last_order_versions")
 
 
+def test_lines_staged_after_the_orders_of_their_day_are_not_lost(spark, awkward_dir, store):
+    staging = Staging.from_folder(spark, awkward_dir)
+    loads.append_lines(Staging(staging.orders, until(staging.lines, 1)), store)
+    assert loaded_batches(store.snapshot(), "stg_details") == {str(day(1))}
+    loads.append_lines(staging, store)
+    assert_matches_sql(loads.received_lines(store.snapshot()), awkward_dir, "received_lines")
+
+
 def test_a_refresh_rewrites_only_the_months_that_it_touches(spark, tmp_path, store):
     orders = [order("STAYS", "05-01-2023"), order("MOVES", "05-02-2023"), order("MOVES", "05-03-2023", loaded=2)]
     lines = [line("STAYS", "10"), line("MOVES", "20"), line("STAYS", "10", loaded=2), line("MOVES", "5", loaded=2)]

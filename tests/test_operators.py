@@ -1,6 +1,7 @@
 """The general operators against plain Spark, NumPy or Python, with an eye on dominating keys."""
 
 import random
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import executed_plan, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError
-from tillfare.operators import constraints, profiling
+from tillfare.operators import constraints, profiling, series
 from tillfare.operators.chains import follow_chains
 from tillfare.operators.dedupe import count_copies, first_per_key, repeat_copies, undisputed
 from tillfare.operators.joins import for_each_case, hot_keys, join_to_one
@@ -118,6 +119,19 @@ def test_top_k_breaks_ties_without_adding_rows(spark):
     assert [row.name for row in top_k(rows, 2, "value", ["name"]).collect()] == ["d", "b"]
 
 
+def test_growth_skips_gaps_and_is_null_after_nothing(spark):
+    totals = spark.createDataFrame([(1, 100), (3, 150), (4, 0), (5, 7)], "month int, sales long")
+    grown = series.with_growth(totals, "month", "sales", "previous", "growth")
+    assert tuples_of(grown, "month", "growth") == [(1, None), (3, Decimal(50)), (4, Decimal(-100)), (5, None)]
+
+
+def test_gaps_are_filled_with_the_median_positive_value_of_their_group(spark):
+    rows = [("a", 1, -2.0), ("a", 2, 4.0), ("a", 4, 8.0), ("b", 4, -2.0)]
+    dense = series.densify(spark.createDataFrame(rows, "key string, month int, price double"), ["key"], "month", 1, 4)
+    filled = series.last_n(series.impute_group_median(dense, ["price"], ["key"]), ["key"], "month", 2)
+    assert tuples_of(filled) == [("a", 3, 6, 2), ("a", 4, 8, 1), ("b", 3, 0, 2), ("b", 4, -2, 1)]
+
+
 def walk(links, source):
     here, hops = source, 0
     while here in links:

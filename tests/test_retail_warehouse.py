@@ -10,7 +10,8 @@ from tests.awkward import line, order, write_folder
 from tests.comparing import assert_matches_sql, executed_plan, scanned_tables, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError
 from tillfare.operators.constraints import enforce
-from tillfare.plans.retail import audits, changes, cleaning, layout, views, warehouse
+from tillfare.plans.retail import audits, changes, cleaning, layout, validation, views, warehouse
+from tillfare.plans.retail.export import export_dashboard
 from tillfare.plans.retail.quarantine import check_balance
 from tillfare.plans.retail.schema import Staging
 from tillfare.sources.scratch import Workspace
@@ -125,7 +126,7 @@ def test_a_session_view_follows_its_input(spark, staging):
 
 
 def test_the_export_gives_a_line_one_number(staging, awkward_dir, store):
-    warehouse.export_dashboard(staging, store)
+    export_dashboard(staging, store)
     export = store.snapshot()
     shared = ("detail_id", "order_id", "amount", "profit", "sub_category", "payment_mode")
     lines, enriched = export.read("retail_clean_lines"), export.read("retail_order_enriched")
@@ -176,7 +177,7 @@ def test_rekeying_explains_every_refusal(spark, staging, awkward_dir, store):
         17: "malformed",
     }
     assert tuples_of(store.read("cleaned_details"), "detail_id", "amount") == numbers
-    warehouse.enforce_table_rules(store.read("cleaned_orders"), store.read("cleaned_details"))
+    validation.enforce_table_rules(store.read("cleaned_orders"), store.read("cleaned_details"))
 
 
 def test_staging_without_a_column_is_refused(staging):

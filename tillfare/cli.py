@@ -16,7 +16,7 @@ from tillfare.plans.mobility import queries as mobility_queries
 from tillfare.plans.mobility import warehouse as mobility_warehouse
 from tillfare.plans.mobility.cleaning import clean_monthly, read_panel_csv
 from tillfare.plans.mobility.schema import read_reports, read_reports_csv
-from tillfare.plans.retail import changes, inventory, layout, loads
+from tillfare.plans.retail import changes, export, inventory, layout, loads
 from tillfare.plans.retail import queries as retail_queries
 from tillfare.plans.retail import warehouse as retail_warehouse
 from tillfare.plans.retail.cleaning import materialize_clean
@@ -77,7 +77,7 @@ def _retail_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retail_export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the dashboard's datasets as one snapshot."""
-    return retail_warehouse.export_dashboard(_retail_input(spark, args), Store(spark, args.output))
+    return export.export_dashboard(_retail_input(spark, args), Store(spark, args.output))
 
 
 def _retail_layout(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -89,7 +89,7 @@ def _retail_layout(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _retail_changes(spark: SparkSession, args: Namespace) -> None:
-    """Apply requested deletions, then id changes, to a rebuilt retail warehouse."""
+    """Apply requested deletions, then id changes, to a retail warehouse. Offer each request once."""
     store, requests = Store(spark, args.output), read_table(spark, args.data, "order_changes")
     changes.cascade_delete(store, requests)
     changes.cascade_rekey(store, requests)

@@ -1,4 +1,6 @@
-"""Reading dates from text, and their calendar parts. Nothing passes through a timestamp."""
+"""Reading dates from text, and their calendar parts. No date passes through a timestamp."""
+
+from datetime import UTC, datetime
 
 from tillfare.functions.sql import literals
 from tillfare.functions.text import matches
@@ -56,3 +58,9 @@ def padded(name: str) -> str:
 def week_start(date: str) -> str:
     """The Monday on or before a date."""
     return f"date_sub({date}, weekday({date}))"
+
+
+def load_time(at: datetime | None = None) -> str:
+    """One fixed moment in UTC, by default the present, for stamping all rows of a load alike."""
+    moment = at or datetime.now(UTC)
+    return f"TIMESTAMP_NTZ'{moment.astimezone(UTC) if moment.tzinfo else moment:%Y-%m-%d %H:%M:%S.%f}'"

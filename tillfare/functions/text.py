@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from tillfare.functions.sql import any_of
 
 _WORDS_AND_GAPS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
-_ALREADY_TITLE_CASE = r"(?:[\p{Lu}0-9][\p{Ll}0-9]*+(?!\p{Lu})|[ &\x27,./-])*+"
+_ALREADY_TITLE_CASE = r"\p{Lu}\p{Ll}*+(?:[ &\x27,./-]++[\p{Lu}0-9][\p{Ll}0-9]*+)*+"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -1,13 +1,15 @@
 """Applying daily batches to stored tables, each exactly once."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.operators.sizing import fits_broadcast
+from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
 
 # Replaying a whole history of daily batches divides it among this many runs.
@@ -55,34 +57,34 @@ def merge(
     return touched
 
 
-def loaded_batches(store: Store) -> list[str]:
-    """Return the ``loaded_date`` of every batch that the store has taken in."""
-    return store.snapshot().notes.get(_LOADED, [])
+def loaded_batches(snapshot: Snapshot, table: str) -> set[str]:
+    """Return the ``loaded_date`` of every batch of a staging table that a store has taken in."""
+    return set(snapshot.notes.get(_LOADED, {}).get(table, []))
 
 
 def _between(first: str, last: str, skipped: set[str]) -> str:
-    gaps = [f"DATE'{day}'" for day in sorted(skipped) if first < day < last]
+    gaps = [f"DATE'{day}'" for day in sorted(skipped) if first <= day <= last]
     span = f"loaded_date >= DATE'{first}' AND loaded_date <= DATE'{last}'"
     return f"{span} AND loaded_date NOT IN ({', '.join(gaps)})" if gaps else span
 
 
-def load_pending(store: Store, staged: Sequence[DataFrame], load: Callable[..., None], runs: int = 1) -> None:
+def load_pending(store: Store, staged: Mapping[str, DataFrame], load: Callable[..., object], runs: int = 1) -> None:
     """Call ``load(draft, *batches)`` for the batches that the store has not taken in, oldest first.
 
-    A batch is all rows of the ``staged`` tables with one ``loaded_date``. The backlog is divided among
-    ``runs`` runs. Each publishes its rows together with the dates it covered, so a stop loses at most the
-    work of one run, and offering a batch again has no effect.
+    A batch is all rows of a ``staged`` table with one ``loaded_date``, and must be complete when it is
+    offered. The backlog is divided among ``runs`` runs. Each publishes its rows together with the dates it
+    covered, so a stop loses at most the work of one run, and offering a batch again has no effect.
     """
-    loaded = set(loaded_batches(store))
-    dates = reduce(DataFrame.unionByName, [table.select("loaded_date") for table in staged])
-    pending = sorted(partitions_of(dates, "loaded_date") - loaded)
-    if not pending and not store.snapshot().version:
+    before = store.snapshot()
+    dates = run_together(store.spark, *[partial(partitions_of, rows, "loaded_date") for rows in staged.values()])
+    offered = dict(zip(staged, dates))
+    pending = sorted({day for table in staged for day in offered[table] - loaded_batches(before, table)})
+    if not pending and not before.version:
         with store.update() as draft:
-            load(draft, *[table.where("false") for table in staged])
+            load(draft, *[rows.where("false") for rows in staged.values()])
 
-    per_run = max(ceil(len(pending) / runs), 1)
-    for start in range(0, len(pending), per_run):
-        days = pending[start : start + per_run]
+    for days in batched(pending, max(ceil(len(pending) / runs), 1)):
         with store.update() as draft:
-            load(draft, *[table.where(_between(days[0], days[-1], loaded)) for table in staged])
-            draft.notes[_LOADED] = sorted({*draft.notes.get(_LOADED, []), *days})
+            loaded = {table: loaded_batches(draft, table) for table in staged}
+            load(draft, *[rows.where(_between(days[0], days[-1], loaded[table])) for table, rows in staged.items()])
+            draft.notes[_LOADED] = {table: sorted(loaded[table] | (offered[table] & set(days))) for table in staged}

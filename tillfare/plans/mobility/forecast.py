@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillfare.functions.numbers import clip, per_at_least_one, per_positive
 from tillfare.functions.sql import columns, named
 from tillfare.operators.scenarios import check_horizon
+from tillfare.operators.series import last_n
 
 # A trend is fitted to this many latest reports, and may change demand by this much a month.
 TREND_REPORTS = 36
@@ -39,7 +40,7 @@ _LATEST = {
 
 def _fitted(reports: DataFrame, window: int, max_slope: float) -> DataFrame:
     """Return each class's latest reports, aged from 1, with the line of log trips on position."""
-    aged = reports.selectExpr("*", f"row_number() OVER ({_PER_CLASS} ORDER BY month_year DESC) AS age")
+    recent = last_n(reports, ["license_class"], "month_year", window)
     line = {
         "points": f"CAST(count(*) OVER ({_PER_CLASS}) AS int)",
         "rise": f"regr_slope(log1p(trips_per_day), -age) OVER ({_PER_CLASS})",
@@ -53,7 +54,7 @@ def _fitted(reports: DataFrame, window: int, max_slope: float) -> DataFrame:
         "slope": f"IF({has_line}, {clip('rise', -max_slope, max_slope)}, 0D)",
         "trend": f"IF({has_line}, expm1(at_age_zero - rise * age), mean_trips)",
     }
-    return aged.where(f"age <= {window}").selectExpr("*", *named(line)).selectExpr("*", *named(derived))
+    return recent.selectExpr("*", *named(line)).selectExpr("*", *named(derived))
 
 
 def trend_fit(reports: DataFrame, window: int = TREND_REPORTS, max_slope: float = MAX_SLOPE) -> DataFrame:

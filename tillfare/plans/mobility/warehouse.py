@@ -11,7 +11,7 @@ from tillfare.operators.dedupe import count_copies, first_per_key
 from tillfare.operators.incremental import load_pending, merge
 from tillfare.operators.profiling import profile_text, profile_typed
 from tillfare.plans.mobility import cleaning, reports
-from tillfare.plans.mobility.schema import COLUMNS, MEASURES, MONTHLY_MOBILITY, REPORT_KEY
+from tillfare.plans.mobility.schema import COLUMNS, MEASURES, MONTHLY_MOBILITY, REPORT_KEY, STG_MOBILITY
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
 
@@ -124,4 +124,4 @@ def merge_revisions(draft: Draft, staged: DataFrame) -> set[str]:
 
 def upsert_revisions(staged: DataFrame, store: Store, runs: int = 1) -> None:
     """Take in the batches that the store has not seen, keeping one current report per month and class."""
-    load_pending(store, [staged], merge_revisions, runs)
+    load_pending(store, {STG_MOBILITY: staged}, merge_revisions, runs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillfare.functions.numbers import clip, median_where
 from tillfare.functions.sql import columns, literals, named
+from tillfare.operators.series import densify, impute_group_median
 from tillfare.operators.sizing import spread
 from tillfare.plans.retail.definitions import PROFIT, SALES, SUBTOTALS
 from tillfare.plans.retail.schema import PRODUCT
@@ -28,26 +29,16 @@ def monthly_baseline(order_lines: DataFrame) -> DataFrame:
     A month without sales borrows the median positive price and cost of its sub-category.
     """
     sums = {"quantity": "sum(quantity)", "sales": SALES, "profit": PROFIT}
-    observed = order_lines.groupBy(*PRODUCT, F.expr("month(order_date) AS month")).agg(*columns(sums))
-    by_month = "map_from_entries(collect_list(struct(month, struct(quantity, sales, profit)))) AS by_month"
-    products = spread(observed, "sub_category").groupBy(*PRODUCT).agg(F.expr(by_month))
-    dense = products.selectExpr("*", "explode(sequence(1, 12)) AS month_of_year").selectExpr(
-        *PRODUCT, "month_of_year", "try_element_at(by_month, month_of_year) AS sold"
-    )
-
-    def filled(money: str) -> str:
-        per_unit = f"CAST({money} AS double) / sold.quantity"
-        typical = f"{median_where(per_unit, f'{per_unit} > 0')} OVER (PARTITION BY sub_category)"
-        return f"coalesce({per_unit}, {typical}, 0D)"
-
-    return dense.selectExpr(
+    observed = order_lines.groupBy(*PRODUCT, F.expr("month(order_date) AS month_of_year")).agg(*columns(sums))
+    months = densify(spread(observed, "sub_category"), PRODUCT, "month_of_year", 1, 12).selectExpr(
         *PRODUCT,
         "month_of_year",
-        *named({name: f"coalesce(sold.{name}, 0)" for name in sums}),
-        f"{filled('sold.sales')} AS asp",
-        f"{filled('sold.sales - sold.profit')} AS unit_cost",
-        "sold IS NULL AS imputed",
+        *named({name: f"coalesce({name}, 0)" for name in sums}),
+        "CAST(sales AS double) / quantity AS asp",
+        "CAST(sales - profit AS double) / quantity AS unit_cost",
+        "quantity IS NULL AS imputed",
     )
+    return impute_group_median(months, ["asp", "unit_cost"], by=["sub_category"])
 
 
 def _with_expected_units(baseline: DataFrame) -> DataFrame:

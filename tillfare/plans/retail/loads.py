@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfare.functions.dates import year_month
+from tillfare.functions.dates import load_time, year_month
 from tillfare.functions.numbers import percent
 from tillfare.functions.sql import columns, named
 from tillfare.functions.text import fingerprint, is_blank
@@ -19,7 +19,6 @@ from tillfare.plans.retail import cleaning
 from tillfare.plans.retail.definitions import SUBTOTALS
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, Staging
 from tillfare.plans.retail.views import MONTHLY_KPI
-from tillfare.plans.retail.warehouse import load_time
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
 
@@ -47,7 +46,7 @@ def _append_orders(draft: Draft, staged: DataFrame) -> None:
 
 def append_new_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
     """Insert the orders whose id is not stored yet. Stored orders never change."""
-    load_pending(store, [staged], _append_orders, runs)
+    load_pending(store, {STG_ORDERS: staged}, _append_orders, runs)
 
 
 def _latest_versions(versions: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def upsert_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
         versions = _batch_orders(batches).selectExpr(*ORDER_COLUMNS, *dates)
         merge(draft, ORDERS, versions, ["order_id"], _latest_versions, ORDER_MONTH)
 
-    load_pending(store, [staged], load, runs)
+    load_pending(store, {STG_ORDERS: staged}, load, runs)
 
 
 def _unseen_lines(snapshot: Snapshot, staged: DataFrame, *tables: str) -> DataFrame:
@@ -97,7 +96,7 @@ def _append_lines(draft: Draft, staged_orders: DataFrame, staged_lines: DataFram
 
 def append_lines(staging: Staging, store: Store, runs: int = 1) -> None:
     """Book new lines whose order is stored. The others wait, and are tried again with every load."""
-    load_pending(store, [staging.orders, staging.lines], _append_lines, runs)
+    load_pending(store, staging.by_name(), _append_lines, runs)
 
 
 def received_lines(snapshot: Snapshot) -> DataFrame:
@@ -129,7 +128,7 @@ def _refresh_kpi(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame
 
 def refresh_monthly_kpi(staging: Staging, store: Store, runs: int = 1) -> None:
     """Bring the stored monthly KPIs up to date, rewriting the months that orders or lines enter or leave."""
-    load_pending(store, [staging.orders, staging.lines], _refresh_kpi, runs)
+    load_pending(store, staging.by_name(), _refresh_kpi, runs)
 
 
 def batch_statistics(staging: Staging) -> DataFrame:
@@ -165,4 +164,4 @@ def log_loads(staging: Staging, store: Store, runs: int = 1, at: datetime | None
         statistics = batch_statistics(Staging(orders, lines))
         draft.append(LOAD_LOG, statistics.selectExpr("*", f"{load_time(at)} AS logged_at"))
 
-    load_pending(store, [staging.orders, staging.lines], load, runs)
+    load_pending(store, staging.by_name(), load, runs)

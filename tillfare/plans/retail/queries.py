@@ -16,6 +16,7 @@ from tillfare.plans.retail import (
     cleaning,
     demand,
     estimates,
+    export,
     inventory,
     layout,
     loads,
@@ -23,6 +24,7 @@ from tillfare.plans.retail import (
     reports,
     segments,
     slices,
+    validation,
     views,
     warehouse,
 )
@@ -72,7 +74,7 @@ def _monthly_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_clean_tables(staging: Staging, label: str) -> Store:
     store = Store.scratch(staging.orders.sparkSession, label)
     with store.update() as draft:
-        warehouse.draft_clean_tables(draft, staging, warehouse.load_time())
+        warehouse.draft_clean_tables(draft, staging)
     return store
 
 
@@ -161,8 +163,8 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean tables, then check them and reconcile them with staging."""
     staging = Staging.from_folder(spark, data_dir)
-    loaded = _stored_clean_tables(staging, "validation").snapshot()
-    return warehouse.post_load_validation(staging, loaded.read(CLEANED_ORDERS.name), loaded.read(CLEANED_DETAILS.name))
+    with Store.scratch(spark, "validation").update() as draft:
+        return validation.post_load_validation(staging, *warehouse.draft_clean_tables(draft, staging))
 
 
 def etl_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +175,7 @@ def etl_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard's six datasets as one snapshot, and return their reconciliation."""
-    return warehouse.export_dashboard(Staging.from_folder(spark, data_dir), Store.scratch(spark, "export"))
+    return export.export_dashboard(Staging.from_folder(spark, data_dir), Store.scratch(spark, "export"))
 
 
 def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +186,7 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.rows_per_month(*map(spark.table, tables))
 
 
-# Dashboard views
+# Dashboard views. These last for the session; warehouse.publish stores the same views over the clean tables.
 
 
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

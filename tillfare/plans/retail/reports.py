@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.functions.labels import group_of
-from tillfare.functions.numbers import MONEY_TOTAL, percent
+from tillfare.functions.numbers import MONEY_TOTAL
 from tillfare.functions.sql import columns, literal, named
 from tillfare.operators.ranking import DENSE_RANK, Ranking, top_k, with_ranks, with_share_of_total
+from tillfare.operators.series import with_growth
 from tillfare.plans.retail.definitions import (
     BIG_SELLER,
     MARGIN,
@@ -63,10 +64,9 @@ def top_customers(order_totals: DataFrame, k: int = 10) -> DataFrame:
 def monthly_trend(order_totals: DataFrame) -> DataFrame:
     """Report each month's totals and its growth over the latest earlier month with sales."""
     months = order_totals.groupBy(F.expr("trunc(order_date, 'month') AS month")).agg(*columns(TOTALS))
-    previous = "lag(total_sales) OVER (ORDER BY month) AS prev_month_sales"
-    growth = percent("total_sales - prev_month_sales", "prev_month_sales")
-    compared = months.selectExpr(*named(MONTH_LABELS), *TOTALS, previous)
-    return compared.selectExpr("*", f"{growth} AS mom_growth_pct").orderBy("year_month")
+    labelled = months.selectExpr(*named(MONTH_LABELS), *TOTALS)
+    grown = with_growth(labelled, "year_month", "total_sales", previous="prev_month_sales", growth="mom_growth_pct")
+    return grown.orderBy("year_month")
 
 
 def quarterly_sales(order_totals: DataFrame) -> DataFrame:

@@ -79,6 +79,10 @@ class Staging:
         require_columns(self.orders, ORDER_COLUMNS, STG_ORDERS)
         require_columns(self.lines, LINE_COLUMNS, STG_DETAILS)
 
+    def by_name(self) -> dict[str, DataFrame]:
+        """Return both tables under their names, orders first."""
+        return {STG_ORDERS: self.orders, STG_DETAILS: self.lines}
+
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, verify: bool = False) -> "Staging":
         """Open a data folder's staging tables. ``verify`` looks in the files for the required columns."""

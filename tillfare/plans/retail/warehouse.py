@@ -4,52 +4,26 @@ New rows go into a draft of the store and are checked there. They replace the pu
 every rule holds, and all tables of a load are replaced together.
 """
 
-from datetime import UTC, datetime
-from functools import reduce
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillfare.functions.numbers import MONEY_TOTAL, is_digits, is_plain_number
-from tillfare.functions.sql import columns, named
-from tillfare.operators.constraints import (
-    check_cells,
-    check_many_to_one,
-    check_rows,
-    check_unique,
-    check_unique_numbers,
-    enforce,
-    key_relation,
-)
-from tillfare.operators.joins import join_to_one
+from tillfare.functions.dates import load_time
+from tillfare.operators.constraints import enforce
 from tillfare.operators.numbering import number_rows
-from tillfare.plans.retail import cleaning, views
+from tillfare.plans.retail import cleaning, validation, views
 from tillfare.plans.retail.audits import staging_audit
 from tillfare.plans.retail.quarantine import QUARANTINE, check_balance, left_out_rows
 from tillfare.plans.retail.reports import kpi_summary
-from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, ORDER_COLUMNS, Staging
+from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, Staging
 from tillfare.session import run_together
 from tillfare.sources.catalog import Table
-from tillfare.sources.scratch import Workspace, checkpoint
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Draft, Snapshot, Store
 
 STAGING_AUDIT = "staging_audit"
 POST_LOAD_VALIDATION = "post_load_validation"
 
-# The exported datasets, each with the column that must add up to the shop's total sales.
-EXPORTED_SALES = {
-    "retail_clean_orders": "NULL",
-    "retail_clean_lines": "amount",
-    "retail_order_enriched": "amount",
-    "retail_monthly_kpi": "total_sales",
-    "retail_customer_segments": "total_spend",
-    "retail_product_performance": "total_sales",
-}
-
-
-def load_time(at: datetime | None = None) -> str:
-    """Return a SQL literal for the given time, by default the present in UTC."""
-    return f"TIMESTAMP_NTZ'{(at or datetime.now(UTC)).replace(tzinfo=None).isoformat(' ')}'"
-
 
 def _stamped(table: Table, rows: DataFrame, loaded_at: str) -> DataFrame:
     return table.conform(rows.selectExpr("*", f"{loaded_at} AS etl_loaded_at"))
@@ -66,94 +40,41 @@ def clean_table_rows(staging: Staging, work: Workspace, at: datetime | None = No
     return _stamped(CLEANED_ORDERS, orders, loaded_at), _numbered(lines, loaded_at)
 
 
-def refuse_unloadable_orders(staged: DataFrame) -> None:
-    """Fail if an order would be left out for a bad date or overlong text."""
-    judged = cleaning.pick_orders(staged).selectExpr(f"{cleaning.ORDER_FAULT} AS fault")
-    enforce(check_rows(judged, {"bad order date": "fault = 'bad_date'", "overlong text": "fault = 'too_long'"}))
-
+def _draft_orders(draft: Draft, staged: DataFrame, loaded_at: str, name: str = CLEANED_ORDERS.name) -> DataFrame:
+    return draft.replace(name, _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at))
 
-def refuse_unloadable_lines(staged: DataFrame) -> None:
-    """Fail if a line would be left out because a well-formed number or a text does not fit its column."""
-    well_formed = f"{is_plain_number('amount')} AND {is_plain_number('profit')} AND {is_digits('quantity')}"
-    faults = {
-        "oversized number": f"fault = 'bad_number' AND {well_formed} AND quantity RLIKE '[1-9]'",
-        "overlong text": "fault = 'too_long'",
-    }
-    enforce(check_rows(staged.selectExpr("*", f"{cleaning.LINE_FAULT} AS fault"), faults))
 
-
-def draft_orders(draft: Draft, staged: DataFrame, loaded_at: str) -> DataFrame:
-    """Put the cleaned orders into a draft, and return them as stored."""
-    return draft.replace(CLEANED_ORDERS.name, _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at))
-
-
-def draft_clean_tables(draft: Draft, staging: Staging, loaded_at: str) -> tuple[DataFrame, DataFrame]:
-    """Put the cleaned orders and numbered lines into a draft, and return them as stored."""
-    orders = draft_orders(draft, staging.orders, loaded_at)
+def draft_clean_tables(
+    draft: Draft,
+    staging: Staging,
+    at: datetime | None = None,
+    names: tuple[str, str] = (CLEANED_ORDERS.name, CLEANED_DETAILS.name),
+) -> tuple[DataFrame, DataFrame]:
+    """Put the cleaned orders and numbered lines into a draft under the two ``names``; return them as stored."""
+    (orders_name, lines_name), loaded_at = names, load_time(at)
+    orders = _draft_orders(draft, staging.orders, loaded_at, orders_name)
     kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
-    return orders, draft.replace(CLEANED_DETAILS.name, _numbered(kept, loaded_at))
-
-
-def enforce_table_rules(orders: DataFrame, lines: DataFrame) -> None:
-    """Fail unless both clean tables meet their not-null, length, unique-key and foreign-key rules."""
-    enforce(
-        check_cells(orders, CLEANED_ORDERS),
-        check_cells(lines, CLEANED_DETAILS),
-        check_unique_numbers(lines, *CLEANED_DETAILS.key),
-        check_many_to_one(lines, orders, "order_id"),
-    )
+    return orders, draft.replace(lines_name, _numbered(kept, loaded_at))
 
 
 def load_orders(staged: DataFrame, store: Store, strict: bool = False, at: datetime | None = None) -> None:
     """Replace ``cleaned_orders``. ``strict`` fails on a bad date or overlong text instead of dropping it."""
     if strict:
-        refuse_unloadable_orders(staged)
+        validation.refuse_unloadable_orders(staged)
     with store.update() as draft:
-        orders = draft_orders(draft, staged, load_time(at))
-        enforce(check_cells(orders, CLEANED_ORDERS), check_unique(orders, CLEANED_ORDERS.key))
+        validation.enforce_order_rules(_draft_orders(draft, staged, load_time(at)))
 
 
 def load_clean_tables(staging: Staging, store: Store, strict: bool = False, at: datetime | None = None) -> None:
     """Replace ``cleaned_orders`` and ``cleaned_details``. ``strict`` fails on values that do not fit."""
     if strict:
-        refuse_unloadable_orders(staging.orders)
-        refuse_unloadable_lines(staging.lines)
+        validation.refuse_unloadable_orders(staging.orders)
+        validation.refuse_unloadable_lines(staging.lines)
     with store.update() as draft:
-        enforce_table_rules(*draft_clean_tables(draft, staging, load_time(at)))
-
-
-def post_load_validation(staging: Staging, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Measure in one row whether stored clean tables are complete, keyed, linked and plausible."""
-
-    def null_cells(rows: DataFrame) -> str:
-        return " + ".join(f"count_if({name} IS NULL)" for name in rows.columns) + " AS null_cells"
-
-    links = {
-        "repeated_order_ids": "count_if(parent_rows > 1)",
-        "orphan_lines": "coalesce(sum(child_rows) FILTER (WHERE parent_rows = 0), 0)",
-    }
-    ranges = {
-        "min_amount": "min(amount)",
-        "max_amount": "max(amount)",
-        "avg_amount": "try_divide(CAST(sum(amount) AS double), count(amount))",
-        "min_profit": "min(profit)",
-        "max_profit": "max(profit)",
-        "min_qty": "min(quantity)",
-        "max_qty": "max(quantity)",
-    }
-    parts = [
-        staging.orders.selectExpr("count(*) AS stg_orders_rows"),
-        staging.lines.selectExpr("count(*) AS stg_details_rows"),
-        orders.selectExpr("count(*) AS cleaned_orders_rows", null_cells(orders)),
-        lines.selectExpr("count(*) AS cleaned_details_rows", null_cells(lines), *named(ranges)),
-        key_relation(lines, orders, "order_id").selectExpr(*named(links)),
-    ]
-    counts = ("stg_orders_rows", "cleaned_orders_rows", "stg_details_rows", "cleaned_details_rows", "null_cells")
-    merged = {name: f"sum({name})" for name in (*counts, *links)} | {name: f"max({name})" for name in ranges}
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).agg(*columns(merged))
-
-
-def draft_quarantine(draft: Draft, staging: Staging, orders: DataFrame, judged_lines: DataFrame) -> None:
+        validation.enforce_table_rules(*draft_clean_tables(draft, staging, at))
+
+
+def _draft_quarantine(draft: Draft, staging: Staging, orders: DataFrame, judged_lines: DataFrame) -> None:
     """Put the quarantine into a draft; fail unless it and the kept rows account for every staged row."""
     quarantine = draft.replace(QUARANTINE.name, QUARANTINE.conform(left_out_rows(staging.orders, judged_lines)))
     enforce(check_balance(staging, orders, judged_lines.where("kept"), quarantine))
@@ -164,7 +85,7 @@ def load_quarantine(staging: Staging, store: Store) -> None:
     with store.update() as draft:
         orders = draft.work.materialize(cleaning.clean_orders(staging.orders).select("order_id"))
         judged = draft.work.materialize(cleaning.judge_lines(staging.lines, orders).drop(*LINE_COLUMNS))
-        draft_quarantine(draft, staging, orders, judged)
+        _draft_quarantine(draft, staging, orders, judged)
 
 
 def publish(snapshot: Snapshot, schema: str) -> None:
@@ -175,74 +96,35 @@ def publish(snapshot: Snapshot, schema: str) -> None:
         QUARANTINE.publish(snapshot, schema)
 
 
+def _draft_checked_lines(draft: Draft, staging: Staging, orders: DataFrame, numbered: DataFrame) -> DataFrame:
+    lines = draft.replace(CLEANED_DETAILS.name, numbered)
+    run_together(
+        draft.spark,
+        lambda: validation.enforce_table_rules(orders, lines),
+        lambda: draft.replace(POST_LOAD_VALIDATION, validation.post_load_validation(staging, orders, lines)),
+    )
+    return lines
+
+
 def rebuild(staging: Staging, store: Store, schema: str, strict: bool = False, at: datetime | None = None) -> DataFrame:
     """Rebuild the warehouse from staging, and return its closing summary.
 
     The audit is published first and by itself, so that it is there to explain a load that fails.
     """
-    spark, loaded_at = store.spark, load_time(at)
+    loaded_at = load_time(at)
     with store.update() as draft:
         draft.replace(STAGING_AUDIT, staging_audit(staging))
     if strict:
-        refuse_unloadable_orders(staging.orders)
-        refuse_unloadable_lines(staging.lines)
+        validation.refuse_unloadable_orders(staging.orders)
+        validation.refuse_unloadable_lines(staging.lines)
 
     with store.update() as draft:
-        orders = draft_orders(draft, staging.orders, loaded_at)
+        orders = _draft_orders(draft, staging.orders, loaded_at)
         judged = draft.work.materialize(cleaning.judge_lines(staging.lines, orders), split_by="kept")
-
-        def draft_lines() -> DataFrame:
-            stored = draft.replace(CLEANED_DETAILS.name, _numbered(judged.where("kept"), loaded_at))
-            run_together(
-                spark,
-                lambda: enforce_table_rules(orders, stored),
-                lambda: draft.replace(POST_LOAD_VALIDATION, post_load_validation(staging, orders, stored)),
-            )
-            return stored
-
-        lines, _ = run_together(spark, draft_lines, lambda: draft_quarantine(draft, staging, orders, judged))
-    publish(store.snapshot(), schema)
-    return kpi_summary(orders, lines)
-
-
-def reconcile_export(snapshot: Snapshot) -> DataFrame:
-    """Return the rows and the total sales of each exported dataset, measured on its files."""
-    measured = [
-        snapshot.read(name).selectExpr(
-            f"'{name}' AS dataset", "count(*) AS row_count", f"CAST(sum({sales}) AS {MONEY_TOTAL}) AS total_sales"
-        )
-        for name, sales in EXPORTED_SALES.items()
-    ]
-    return reduce(DataFrame.unionByName, measured)
-
-
-def export_dashboard(staging: Staging, store: Store, at: datetime | None = None) -> DataFrame:
-    """Export the two clean tables and four views as one snapshot, and return their reconciliation."""
-    loaded_at = load_time(at)
-    with store.update() as draft:
-        cleaned = _stamped(CLEANED_ORDERS, cleaning.clean_orders(staging.orders), loaded_at)
-        orders = draft.replace("retail_clean_orders", cleaned)
-        kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
-        # Numbers follow from positions in the files just written, so both exports give a line the same one.
-        lines = _numbered(kept, loaded_at)
-        joined = join_to_one(lines, orders.select(*ORDER_COLUMNS), ["order_id"], keys_like=kept)
-        totals = views.order_totals(orders, kept)
-
-        def export_customers() -> None:
-            customers = checkpoint(views.CUSTOMER_TOTALS.over(order_totals=totals))
-            draft.replace("retail_customer_segments", views.CUSTOMER_SEGMENTS.over(customer_totals=customers))
-
-        def export_products() -> None:
-            products = checkpoint(views.PRODUCT_TOTALS.over(lines=kept))
-            draft.replace("retail_product_performance", views.PRODUCT_PERFORMANCE.over(product_totals=products))
-
-        run_together(
+        lines, _ = run_together(
             store.spark,
-            export_products,
-            export_customers,
-            lambda: enforce(check_many_to_one(kept, orders, "order_id")),
-            lambda: draft.replace("retail_clean_lines", lines),
-            lambda: draft.replace("retail_order_enriched", views.ORDER_ENRICHED.over(order_lines=joined)),
-            lambda: draft.replace("retail_monthly_kpi", views.MONTHLY_KPI.over(order_totals=totals)),
+            lambda: _draft_checked_lines(draft, staging, orders, _numbered(judged.where("kept"), loaded_at)),
+            lambda: _draft_quarantine(draft, staging, orders, judged),
         )
-    return reconcile_export(store.snapshot())
+    publish(store.snapshot(), schema)
+    return kpi_summary(orders, lines)
