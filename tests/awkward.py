@@ -49,7 +49,7 @@ ORDERS = [
     order("DISPLACED", "01-01-2023"),
     order("DISPLACED", "01-01-2023", loaded=20),
     order("NULL-LAST", None),
-    order("NULL-LAST", "05-01-2023"),
+    order("NULL-LAST", "05-01-2022"),
     order("X" * 20, customer="é" * 100),
     order("X" * 21),
     order("LONG", city="c" * 101),

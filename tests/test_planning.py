@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import line, order, write_folder
-from tests.comparing import assert_same_rows, expected_rows, rows_of, tuples_of
+from tests.comparing import assert_matches_sql, assert_same_rows, expected_rows, rows_of, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError, UnknownScenarioError
 from tillfare.operators import scenarios
 from tillfare.plans.mobility import capacity
@@ -82,6 +82,12 @@ def test_stock_rolls_forward_and_wraps_after_december(spark):
     assert [state[month].demand_units for month in (12, 13, 14)] == pytest.approx([10, 15, 4])
 
 
+def test_past_years_act_like_any_other_runs(spark, awkward_dir, tmp_path):
+    runs = [(*row.values(), None, None, None) for row in expected_rows(awkward_dir, "yearly_demand_factors")]
+    with_those_runs = write_folder(tmp_path, run_factors=runs)
+    assert_matches_sql(retail.history_stress(spark, awkward_dir), with_those_runs, "inventory_metrics")
+
+
 def test_runs_are_summarised_with_interpolated_quantiles(spark):
     rows = [("many", run, value) for run, value in enumerate([1.0, 2.0, None, 3.0, 10.0])] + [("one", 1, 7.0)]
     summary = scenarios.summarize_runs(spark.createDataFrame(rows, "scenario string, run_id long, x double"))

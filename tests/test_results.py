@@ -70,6 +70,7 @@ CASES = [
     Case(retail.first_run_state, "first_run_inventory_state"),
     Case(retail.inventory_metrics, "inventory_metrics"),
     Case(retail.policy_comparison, "policy_comparison"),
+    Case(retail.history_factors, "yearly_demand_factors"),
     Case(retail.inventory_history_replay, "history_replay"),
     Case(retail.inventory_cover_search, "smallest_covers"),
     Case(retail.scenario_job, "inventory_summary"),
@@ -152,7 +153,7 @@ def test_query_matches_its_sql(outcomes, case):
         times = set(take_column(actual, name))
         assert len(times) <= 1 and None not in times
 
-    assert expected
     assert_same_rows(actual, expected)
+    assert list(actual[0]) == list(expected[0])
     for name in case.ordered_by.split():
         assert [row[name] for row in actual] == [row[name] for row in expected]

@@ -1,7 +1,7 @@
 """The command line: one command for each job that a scheduler would start."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from inspect import getmembers, isfunction
 
@@ -175,7 +175,7 @@ def _parser() -> ArgumentParser:
     runs = _option("--runs", type=int, default=1, help="divide the backlog among this many runs")
     every = _option("--every", help="keep running at this interval, such as '1 minute' (default: catch up and stop)")
     commands = {
-        "show": (_show, [_option("query", choices=all_queries(), metavar="QUERY", help="one of %(choices)s"), data]),
+        "show": (_show, [_option("query", choices=all_queries(), metavar="QUERY", help="see below"), data]),
         "retail-rebuild": (_retail_rebuild, [retail, output, schema, strict]),
         "retail-export": (_retail_export, [retail, output]),
         "retail-layout": (_retail_layout, [retail, output, schema]),
@@ -192,6 +192,9 @@ def _parser() -> ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in commands.items():
         choices.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__).set_defaults(run=run)
+    show = choices.choices["show"]
+    show.epilog = "queries:\n" + "\n".join(f"  {name:38}{query.__doc__}" for name, query in all_queries().items())
+    show.formatter_class = RawDescriptionHelpFormatter
     return parser
 
 

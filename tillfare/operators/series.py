@@ -39,3 +39,8 @@ def impute_group_median(series: DataFrame, names: Sequence[str], by: Sequence[st
         typical = f"{median_where(quoted(name), f'{quoted(name)} > 0')} OVER (PARTITION BY {name_list(by)})"
         filled[name] = F.expr(f"coalesce({quoted(name)}, {typical}, 0D)")
     return series.withColumns(filled)
+
+
+def factor_of_usual(value: str, like: Sequence[str]) -> str:
+    """Window expression: a value over its mean among the rows with equal ``like`` columns; 1 if that is 0."""
+    return f"coalesce(try_divide({value}, avg({value}) OVER (PARTITION BY {name_list(like)})), 1D)"

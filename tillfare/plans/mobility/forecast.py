@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tillfare.functions.numbers import clip, per_at_least_one, per_positive
 from tillfare.functions.sql import columns, named
 from tillfare.operators.scenarios import check_horizon
-from tillfare.operators.series import last_n
+from tillfare.operators.series import factor_of_usual, last_n
 
 # A trend is fitted to this many latest reports, and may change demand by this much a month.
 TREND_REPORTS = 36
@@ -131,8 +131,6 @@ def backtest(reports: DataFrame, months: int = 12) -> DataFrame:
 def history_factors(reports: DataFrame) -> DataFrame:
     """Express every report as factors of the usual for its class and calendar month. Trend is not removed."""
     dated = reports.selectExpr("*", "year(month_year) AS run_year", "month(month_year) AS month_of_year")
-    factors = {
-        factor: f"coalesce(try_divide({source}, avg({source}) OVER ({_PER_CLASS}, month_of_year)), 1D)"
-        for factor, source in FACTOR_SOURCES.items()
-    }
+    alike = ("license_class", "month_of_year")
+    factors = {factor: factor_of_usual(source, alike) for factor, source in FACTOR_SOURCES.items()}
     return dated.selectExpr("license_class", "run_year", "month_of_year", *named(factors))

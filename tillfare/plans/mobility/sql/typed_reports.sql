@@ -16,7 +16,9 @@ numbers AS (
            ) AS DOUBLE)] IF abs(number) < 1e12][1]
     FROM stripped
 )
-SELECT month_year, license_class, loaded_date,
-       round(COLUMNS('^(trips_per_day.*|farebox_per_day|unique_.*|vehicles_per_day)$'))::BIGINT,
-       COLUMNS('^(avg|percent)_')
+SELECT month_year, license_class,
+       round(COLUMNS('^(trips_per_day|farebox_per_day|unique_.*|vehicles_per_day)$'))::BIGINT,
+       COLUMNS('^(avg|percent)_'),
+       round(trips_per_day_shared)::BIGINT AS trips_per_day_shared,
+       loaded_date
 FROM numbers

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillfare.functions.numbers import clip, median_where
 from tillfare.functions.sql import columns, literals, named
-from tillfare.operators.series import densify, impute_group_median
+from tillfare.operators.series import densify, factor_of_usual, impute_group_median
 from tillfare.operators.sizing import spread
 from tillfare.plans.retail.definitions import PROFIT, SALES, SUBTOTALS
 from tillfare.plans.retail.schema import PRODUCT
@@ -69,6 +69,19 @@ def product_parameters(baseline: DataFrame) -> DataFrame:
     return product_plans(baseline).select(*PRODUCT, "level", "asp", "unit_cost")
 
 
+def history_factors(order_lines: DataFrame) -> DataFrame:
+    """Turn every past year into a what-if run: each month's units against the usual for that calendar month."""
+    keys = {"run_id": "CAST(year(order_date) AS bigint)", "month_of_year": "month(order_date)"}
+    months = order_lines.groupBy(*columns(keys)).agg(F.expr("sum(quantity) AS units"))
+    return months.selectExpr(*keys, f"{factor_of_usual('units', ['month_of_year'])} AS demand_factor")
+
+
+def monthly_sales(order_lines: DataFrame) -> DataFrame:
+    """Sum dated lines per product and month, once. The result can stand in for the lines in this module."""
+    month = F.expr("trunc(order_date, 'month') AS order_date")
+    return checkpoint(order_lines.groupBy(*PRODUCT, month).agg(*columns(SUBTOTALS)))
+
+
 def sales_histories(order_lines: DataFrame) -> DataFrame:
     """Return one row per product with what it sold, and was expected to sell, in every trading month.
 
@@ -76,8 +89,7 @@ def sales_histories(order_lines: DataFrame) -> DataFrame:
     ``outlooks`` its expected units in the month after each. The baseline pools the years, so ``outlooks``
     and ``level`` are divided by their number.
     """
-    month = F.expr("trunc(order_date, 'month') AS order_date")
-    sales = checkpoint(order_lines.groupBy(*PRODUCT, month).agg(*columns(SUBTOTALS)))
+    sales = monthly_sales(order_lines)
     months = sorted(first_day for (first_day,) in sales.select("order_date").distinct().collect())
     years = max(len({first_day.year for first_day in months}), 1)
     periods = f"CAST(array({literals(map(str, months))}) AS array<date>)"

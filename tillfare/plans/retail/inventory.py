@@ -18,7 +18,7 @@ from tillfare.operators.constraints import check_many_to_one, enforce, require_c
 from tillfare.operators.joins import for_each_case, join_to_one
 from tillfare.plans.retail import demand
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, PRODUCT
-from tillfare.sources.scratch import checkpoint
+from tillfare.sources.scratch import checkpoint, materialize
 from tillfare.sources.store import Store
 
 # The levers of a policy, and the standard policies with their levers in that order.
@@ -146,6 +146,13 @@ def policy_comparison(state: DataFrame) -> DataFrame:
     )
 
 
+def history_stress(order_lines: DataFrame, policies: DataFrame, months: int = 12) -> DataFrame:
+    """Return the run metrics of each policy with every past year as a run, ``run_id`` being the year."""
+    sales = demand.monthly_sales(order_lines)
+    plans = demand.product_plans(demand.monthly_baseline(sales))
+    return run_metrics(monthly_state(plans, policies, materialize(demand.history_factors(sales)), months))
+
+
 def history_replay(histories: DataFrame, policies: DataFrame) -> DataFrame:
     """Show how each policy would have coped with every product's actual monthly sales."""
     cases = for_each_case(histories, scenarios.choose_policies(policies, LEVERS)).selectExpr(

@@ -391,6 +391,16 @@ def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.policy_comparison(_monthly_state(spark, data_dir))
 
 
+def history_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive a table of what-if runs from the shop's past years."""
+    return demand.history_factors(_order_totals(spark, data_dir))
+
+
+def history_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each policy with the demand of every past year as a run."""
+    return inventory.history_stress(_lines(spark, data_dir, "order_date"), _policies(spark, data_dir))
+
+
 def inventory_history_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back-test each policy against every product's actual sales."""
     histories = demand.sales_histories(_lines(spark, data_dir, "order_date"))

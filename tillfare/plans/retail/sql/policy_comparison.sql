@@ -7,7 +7,8 @@ WITH expected AS (
           GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT expected.*,
+SELECT expected.* EXCLUDE (expected_lost_units),
        expected.expected_profit - base.expected_profit AS profit_change,
+       expected.expected_lost_units,
        expected.expected_lost_units - base.expected_lost_units AS lost_units_change
 FROM expected LEFT JOIN (SELECT * FROM expected WHERE scenario = 'baseline') AS base USING (category, sub_category)

@@ -19,7 +19,8 @@ tried AS (
     WHERE period > 1
     GROUP BY category, sub_category, twentieths
 )
-SELECT DISTINCT ON (category, sub_category) *
+SELECT DISTINCT ON (category, sub_category)
+       category, sub_category, inventory_cover, reached, fill_rate_pct, avg_inventory
 FROM tried
 WHERE reached OR inventory_cover = 5
 ORDER BY category, sub_category, inventory_cover
