@@ -14,6 +14,7 @@ from tillfare.operators.chains import follow_chains
 from tillfare.operators.dedupe import count_copies, first_per_key, repeat_copies, undisputed
 from tillfare.operators.joins import for_each_case, hot_keys, join_to_one
 from tillfare.operators.numbering import number_rows
+from tillfare.operators.quantiles import in_ranges
 from tillfare.operators.ranking import DENSE_RANK, PERCENTILE, Ranking, top_k, with_ranks
 from tillfare.sources.catalog import Field, Table
 from tillfare.sources.scratch import materialize
@@ -125,10 +126,11 @@ def test_growth_skips_gaps_and_is_null_after_nothing(spark):
     assert tuples_of(grown, "month", "growth") == [(1, None), (3, Decimal(50)), (4, Decimal(-100)), (5, None)]
 
 
-def test_gaps_are_filled_with_the_median_positive_value_of_their_group(spark):
+@pytest.mark.parametrize("small_groups", [True, False])
+def test_gaps_are_filled_with_the_median_positive_value_of_their_group(spark, small_groups):
     rows = [("a", 1, -2.0), ("a", 2, 4.0), ("a", 4, 8.0), ("b", 4, -2.0)]
     dense = series.densify(spark.createDataFrame(rows, "key string, month int, price double"), ["key"], "month", 1, 4)
-    filled = series.last_n(series.impute_group_median(dense, ["price"], ["key"]), ["key"], "month", 2)
+    filled = series.last_n(series.impute_group_median(dense, ["price"], ["key"], small_groups), ["key"], "month", 2)
     assert tuples_of(filled) == [("a", 3, 6, 2), ("a", 4, 8, 1), ("b", 3, 0, 2), ("b", 4, -2, 1)]
 
 
@@ -177,7 +179,12 @@ def test_all_broken_rules_are_reported_together(spark):
     constraints.enforce(constraints.check_unique(rows, ["id", "name"]))
 
 
-def test_typed_profile_agrees_with_numpy(spark):
+def test_values_that_crowd_together_still_fill_equal_ranges(spark, wide_shuffles):
+    crowded = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, NULL, 1e9 + id / 1e3) AS value", "1L AS copies")
+    assert largest_share(in_ranges(crowded, [])) < 0.15
+
+
+def test_typed_profile_agrees_with_numpy(spark, wide_shuffles):
     chance = random.Random(4)
     values = [chance.choice([0.0, 1e9 + chance.random(), chance.gauss(0, 50)]) for _ in range(1_002)]
     rows = spark.createDataFrame([(value, None) for value in values], "`a.b` double, nothing double")

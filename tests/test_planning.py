@@ -15,7 +15,7 @@ from tillfare.plans.mobility import capacity
 from tillfare.plans.mobility import queries as mobility
 from tillfare.plans.mobility.cleaning import clean_monthly
 from tillfare.plans.mobility.schema import read_reports
-from tillfare.plans.retail import inventory
+from tillfare.plans.retail import demand, inventory
 from tillfare.plans.retail import queries as retail
 from tillfare.plans.retail.cleaning import materialize_clean
 from tillfare.plans.retail.schema import Staging
@@ -67,6 +67,11 @@ def test_a_product_sold_in_one_month_only(spark, tmp_path):
     assert seasons == {month: 2 * (3 if month == 3 else 0.35) for month in range(1, 13)}
 
 
+def test_the_baseline_is_the_same_when_categories_are_many(spark, small_dir, monkeypatch, no_broadcast):
+    monkeypatch.setattr(demand, "FEW_CATEGORIES", 0)
+    assert_matches_sql(retail.monthly_baseline(spark, small_dir), small_dir, "monthly_baseline")
+
+
 def test_stock_rolls_forward_and_wraps_after_december(spark):
     plans = spark.sql(
         "SELECT 'Toys' AS category, 'Kites' AS sub_category, 10D AS level, 5D AS asp, 3D AS unit_cost,"

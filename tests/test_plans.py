@@ -16,7 +16,8 @@ def plan_of(spark, small_dir, no_broadcast, configure):
     return lambda query: query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
 
 
-# Plans with runs have one shuffle more than their data needs: that of the small run table.
+# Plans with runs have one shuffle more than their data needs: that of the small run table. Retail plans
+# start from the checkpointed sums per product and month.
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -27,8 +28,8 @@ def plan_of(spark, small_dir, no_broadcast, configure):
         (retail.headline_kpis, 3),
         (retail.top_customers, 4),
         (retail.monthly_kpi, 5),
-        (retail.demand_profile, 5),
-        (retail.policy_comparison, 5 + 1),
+        (retail.demand_profile, 1),
+        (retail.policy_comparison, 1 + 1),
         (mobility.productivity_kpis, 1),
         (mobility.demand_forecast, 2),
         (mobility.shortfall_risk, 2 + 1),

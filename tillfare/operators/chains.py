@@ -1,16 +1,11 @@
 """Following chains of links to their ends."""
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillfare.operators.joins import HOT_KEY_ROWS, join_to_one
-from tillfare.sources.scratch import checkpoint
+from tillfare.sources.scratch import checkpoint_and_measure
 
-
-def _save_and_count_open(walks: DataFrame) -> tuple[DataFrame, int]:
-    progress = Observation()
-    saved = checkpoint(walks.observe(progress, F.expr("count_if(NOT ended) AS open")))
-    return saved, progress.get["open"]
+_OPEN_WALKS = "count_if(NOT ended)"
 
 
 def _jump(walks: DataFrame, open_walks: int) -> DataFrame:
@@ -37,10 +32,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
     hops. Each pass doubles the distance covered, so chains of n links take about log2(n) passes. If a walk
     can still end, a shorter one on its way ends in the next pass; a pass that ends none leaves only loops.
     """
-    walks, open_walks = _save_and_count_open(links.selectExpr("source", "target", "1L AS hops", "false AS ended"))
+    first_steps = links.selectExpr("source", "target", "1L AS hops", "false AS ended")
+    walks, open_walks = checkpoint_and_measure(first_steps, _OPEN_WALKS)
     while open_walks:
         open_before = open_walks
-        walks, open_walks = _save_and_count_open(_jump(walks, open_walks))
+        walks, open_walks = checkpoint_and_measure(_jump(walks, open_walks), _OPEN_WALKS)
         if open_walks == open_before:
             break
     return walks.selectExpr(

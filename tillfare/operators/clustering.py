@@ -41,11 +41,11 @@ def _standardised(features: Sequence[str], means: Point, scales: Point) -> dict[
 
 
 def _nearest(centres: Sequence[Point]) -> str:
-    options = []
-    for cluster, centre in enumerate(centres):
-        distance = " + ".join(f"pow(_x{axis} - ({value!r}D), 2)" for axis, value in enumerate(centre))
-        options.append(f"named_struct('distance', {distance}, 'cluster', {cluster})")
-    return f"array_min(array({', '.join(options)}))"
+    # As one array the centres are data to the generated code, which is then compiled once for all steps.
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
+    distance = " + ".join(f"pow(_x{axis} - centre[{axis}], 2)" for axis in range(len(centres[0])))
+    option = f"named_struct('distance', {distance}, 'cluster', number)"
+    return f"array_min(transform(array({listed}), (centre, number) -> {option}))"
 
 
 def _step(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point]) -> list[Row]:
@@ -84,7 +84,7 @@ def fit_clusters(
         return ClusterModel(features, origin, origin, [origin])
 
     total = groups.pop()
-    points = rows.selectExpr(*named(_standardised(features, total.mean, total.scale)))
+    points = checkpoint(rows.selectExpr(*named(_standardised(features, total.mean, total.scale))))
     centres = [[(x - mean) * scale for x, mean, scale in zip(g.mean, total.mean, total.scale)] for g in groups]
     earlier = None
     for _ in range(max_steps):

@@ -11,8 +11,7 @@ from tillfare.functions.labels import first_match
 from tillfare.functions.numbers import parse_measure, weighted_mean
 from tillfare.functions.sql import any_of, columns, literal, literals, named, quoted
 from tillfare.operators.dedupe import count_copies
-from tillfare.operators.ranking import positions_sql
-from tillfare.sources.scratch import checkpoint
+from tillfare.operators.quantiles import in_ranges, quantile, with_positions
 
 # Cell texts that exports use for "no value".
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -67,22 +66,10 @@ def _cell_counts(rows: DataFrame, cells: Mapping[str, str]) -> DataFrame:
     return stacked.groupBy("column_name", "cell").agg(*columns(counts))
 
 
-def _interpolated_quantile(share: float) -> str:
-    position = f"({share}D * (rows_total - 1))"
-    below = f"max(value) FILTER (WHERE rows_before <= floor({position}))"
-    above = f"max(value) FILTER (WHERE rows_before <= ceil({position}))"
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
-
-
 def _summarize(counts: DataFrame, names: Sequence[str], extra: Mapping[str, str]) -> DataFrame:
-    """Reduce counted cells, each with its numeric ``value``, to one row per column.
-
-    Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here the values
-    learn their positions side by side, and each quartile is then an ordinary aggregate.
-    """
-    spark = counts.sparkSession
-    counts = checkpoint(counts)
-    every_column = spark.sql(f"SELECT explode(array({literals(names)})) AS column_name")
+    """Reduce counted cells, each with its numeric ``value``, to one row per column, even without cells."""
+    counts = in_ranges(counts, ["column_name"])
+    every_column = counts.sparkSession.sql(f"SELECT explode(array({literals(names)})) AS column_name")
     totals = {
         "total_rows": "coalesce(sum(copies), 0)",
         "duplicate_rows": "coalesce(sum(repeats), 0)",
@@ -94,10 +81,9 @@ def _summarize(counts: DataFrame, names: Sequence[str], extra: Mapping[str, str]
     padded = counts.unionByName(every_column, allowMissingColumns=True)
     per_column = padded.groupBy("column_name").agg(*columns({**totals, **extra}))
 
-    numbers = counts.where("value IS NOT NULL").select("column_name", "value", "copies")
-    positions = spark.sql(positions_sql("{numbers}", "value", ["column_name"]), numbers=numbers)
+    positions = with_positions(counts, ["column_name"])
     spread = {"std": "sqrt(try_divide(sum(copies * pow(value - mean, 2)), sum(copies) - 1))"}
-    spread |= {name: _interpolated_quantile(share) for name, share in QUARTILES.items()}
+    spread |= {name: quantile(share) for name, share in QUARTILES.items()}
     # Both broadcasts hold one row per column.
     centred = positions.join(F.broadcast(per_column.select("column_name", "mean")), "column_name")
     spreads = centred.groupBy("column_name").agg(*columns(spread))

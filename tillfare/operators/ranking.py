@@ -41,12 +41,16 @@ def _same(left: str, right: str, keys: Sequence[str]) -> str:
     return all_of(f"{left}.{key} <=> {right}.{key}" for key in keys)
 
 
-def positions_sql(counts: str, value: str, within: Sequence[str] = (), descending: bool = False) -> str:
+def positions_sql(
+    counts: str, value: str, within: Sequence[str] = (), descending: bool = False, ranges: str | None = None
+) -> str:
     """SQL that adds ``rows_before``, ``values_before`` and ``rows_total`` to counted values.
 
     ``counts`` is a relation with the value, the ``within`` columns and a number of ``copies``. A value may
-    be listed several times.
+    be listed several times. ``ranges`` numbers the ranges in the order of their values; the default suits
+    money and counts, of which a narrow range can only hold few distinct values.
     """
+    ranges = ranges or f"floor(sign({value}) * log1p(abs({value})) * {_RANGES_PER_LOG_UNIT})"
     direction = "DESC" if descending else "ASC"
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     range_key = ", ".join([*within, "_range"])
@@ -57,8 +61,7 @@ def positions_sql(counts: str, value: str, within: Sequence[str] = (), descendin
             SELECT *,
                    sum(copies) OVER ({in_range}) - sum(copies) OVER ({in_range} RANGE CURRENT ROW) AS _rows,
                    dense_rank() OVER ({in_range}) AS _values
-            FROM (SELECT *, floor(sign({value}) * log1p(abs({value})) * {_RANGES_PER_LOG_UNIT}) AS _range
-                  FROM {counts})
+            FROM (SELECT *, {ranges} AS _range FROM {counts})
         ),
         range_starts AS (
             SELECT {range_key},

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.functions.numbers import median_where, percent
-from tillfare.functions.sql import name_list, quoted
+from tillfare.functions.sql import name_list, named
+from tillfare.operators.dedupe import count_copies
+from tillfare.operators.joins import join_to_one
+from tillfare.operators.quantiles import in_ranges, quantile, with_positions
+from tillfare.sources.scratch import checkpoint
 
 
 def last_n(series: DataFrame, keys: Sequence[str], period: str, n: int) -> DataFrame:
@@ -32,13 +36,29 @@ def densify(series: DataFrame, keys: Sequence[str], period: str, first: int, las
     return periods.selectExpr("*", f"try_element_at(_by_period, {period}) AS _found").select(*keys, period, "_found.*")
 
 
-def impute_group_median(series: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Fill the nulls of each named column with the median of its group's positive values, else with 0."""
-    filled = {}
-    for name in names:
-        typical = f"{median_where(quoted(name), f'{quoted(name)} > 0')} OVER (PARTITION BY {name_list(by)})"
-        filled[name] = F.expr(f"coalesce({quoted(name)}, {typical}, 0D)")
-    return series.withColumns(filled)
+def _with_large_group_median(series: DataFrame, name: str, by: Sequence[str]) -> DataFrame:
+    positive = series.selectExpr(*by, f"{name} AS value").where("value > 0")
+    positions = with_positions(in_ranges(count_copies(positive), by), by)
+    return join_to_one(series, positions.groupBy(*by).agg(F.expr(f"{quantile(0.5)} AS _median_{name}")), by, "left")
+
+
+def impute_group_median(
+    series: DataFrame, names: Sequence[str], by: Sequence[str], small_groups: bool = False
+) -> DataFrame:
+    """Fill the nulls of each named column with the median of its group's positive values, else with 0.
+
+    With ``small_groups`` the caller vouches that a group fits in one task, which saves several shuffles.
+    """
+    if small_groups:
+        group = f"OVER (PARTITION BY {name_list(by)})"
+        medians = {f"_median_{name}": f"{median_where(name, f'{name} > 0')} {group}" for name in names}
+        with_medians = series.selectExpr("*", *named(medians))
+    else:
+        with_medians = checkpoint(series)
+        for name in names:
+            with_medians = _with_large_group_median(with_medians, name, by)
+    filled = {name: F.expr(f"coalesce({name}, _median_{name}, 0D)") for name in names}
+    return with_medians.withColumns(filled).select(series.columns)
 
 
 def factor_of_usual(value: str, like: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from tillfare.functions.dates import month_number
 from tillfare.functions.numbers import clip
 from tillfare.functions.sql import named
 from tillfare.operators.regression import fit_linear
-from tillfare.sources.scratch import checkpoint
+from tillfare.sources.scratch import checkpoint_and_measure
 from tillfare.sources.store import Store
 
 HELD_OUT_PREDICTIONS = "held_out_predictions"
@@ -75,10 +75,8 @@ def _examples(series: DataFrame, latest_month: int) -> DataFrame:
 def train_and_test(reports: DataFrame, store: Store) -> DataFrame:
     """Train on all but the latest year, save the model and its errors, and return its forecasts of that year."""
     month = f"{month_number('month_year')} AS month"
-    series = checkpoint(
-        reports.selectExpr("license_class", "month_year", "trips_per_day", month, "log1p(trips_per_day) AS level")
-    )
-    (latest_month,) = series.selectExpr("coalesce(max(month), 0)").first()
+    levels = reports.selectExpr("license_class", "month_year", "trips_per_day", month, "log1p(trips_per_day) AS level")
+    series, latest_month = checkpoint_and_measure(levels, "coalesce(max(month), 0)")
     examples = _examples(series, latest_month)
     model = fit_linear(examples.where("NOT held_out"), list(_FEATURES), "move")
 

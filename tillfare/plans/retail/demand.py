@@ -1,7 +1,7 @@
 """What each product usually sells in each calendar month, and at what price and cost.
 
-Lines are first summed per product and month. One further shuffle, by sub-category, then serves every step:
-a sub-category has at most twelve rows for each category that it appears in.
+Lines are first summed per product and month. A sub-category then has at most twelve rows per category, so
+with any usual number of categories one further shuffle, by sub-category, serves every step.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,16 @@ from tillfare.operators.series import densify, factor_of_usual, impute_group_med
 from tillfare.operators.sizing import spread
 from tillfare.plans.retail.definitions import PROFIT, SALES, SUBTOTALS
 from tillfare.plans.retail.schema import PRODUCT
-from tillfare.sources.scratch import checkpoint
+from tillfare.sources.scratch import checkpoint, checkpoint_and_measure
 
 # The least monthly demand assumed, the season of a month without sales, and the range of other seasons.
 MIN_LEVEL = 0.2
 IDLE_SEASON = 0.35
 SEASON_RANGE = (0.25, 3.0)
 
+# With more categories than this, a sub-category might not fit in one task.
+FEW_CATEGORIES = 1_000
+
 _PER_PRODUCT = f"PARTITION BY {', '.join(PRODUCT)}"
 
 
@@ -29,8 +32,11 @@ def monthly_baseline(order_lines: DataFrame) -> DataFrame:
     A month without sales borrows the median positive price and cost of its sub-category.
     """
     sums = {"quantity": "sum(quantity)", "sales": SALES, "profit": PROFIT}
-    observed = order_lines.groupBy(*PRODUCT, F.expr("month(order_date) AS month_of_year")).agg(*columns(sums))
-    months = densify(spread(observed, "sub_category"), PRODUCT, "month_of_year", 1, 12).selectExpr(
+    summed = order_lines.groupBy(*PRODUCT, F.expr("month(order_date) AS month_of_year")).agg(*columns(sums))
+    observed, categories = checkpoint_and_measure(summed, "approx_count_distinct(category)")
+    small_groups = categories <= FEW_CATEGORIES
+    placed = spread(observed, "sub_category") if small_groups else spread(observed, *PRODUCT)
+    months = densify(placed, PRODUCT, "month_of_year", 1, 12).selectExpr(
         *PRODUCT,
         "month_of_year",
         *named({name: f"coalesce({name}, 0)" for name in sums}),
@@ -38,7 +44,7 @@ def monthly_baseline(order_lines: DataFrame) -> DataFrame:
         "CAST(sales - profit AS double) / quantity AS unit_cost",
         "quantity IS NULL AS imputed",
     )
-    return impute_group_median(months, ["asp", "unit_cost"], by=["sub_category"])
+    return impute_group_median(months, ["asp", "unit_cost"], ["sub_category"], small_groups)
 
 
 def _with_expected_units(baseline: DataFrame) -> DataFrame:

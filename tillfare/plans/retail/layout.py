@@ -9,6 +9,7 @@ from math import ceil
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY_TOTAL
@@ -26,11 +27,9 @@ _LINES_PER_BUCKET = 200_000_000
 
 
 def _write(rows: DataFrame, table: str, folder: str, buckets: int, sort_by: Sequence[str], probe: str) -> None:
+    # Ranges are cut from a sample and end in the table's key, so even one huge order fills many equal files.
     (
-        # Rebalancing gives one file per month and bucket, but splits the bucket of a huge order.
-        rows.selectExpr("*", f"pmod(hash(order_id), {buckets}) AS bucket")
-        .hint("rebalance", "year_month", "bucket")
-        .drop("bucket")
+        rows.repartitionByRange("year_month", F.expr(f"pmod(hash(order_id), {buckets})"), *sort_by)
         .write.partitionBy("year_month")
         .bucketBy(buckets, "order_id")
         .sortBy(*sort_by)
@@ -56,7 +55,8 @@ def write_clustered(
 
     orders = orders.selectExpr("*", f"{year_month('order_date')} AS year_month")
     lines = join_to_one(lines, orders.select("order_id", "year_month"), ["order_id"])
-    order_sort, line_sort = ["state", "customer_name"], ["category", "sub_category", "payment_mode"]
+    order_sort = ["state", "customer_name", "order_id"]
+    line_sort = ["category", "sub_category", "payment_mode", "detail_id"]
     run_together(
         spark,
         lambda: _write(lines, lines_table, f"{folder}/{CLUSTERED_DETAILS}", buckets, line_sort, "sub_category"),

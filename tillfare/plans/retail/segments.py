@@ -9,7 +9,7 @@ from tillfare.functions.numbers import clip
 from tillfare.operators.clustering import ClusterModel, fit_clusters
 from tillfare.plans.retail.definitions import CUSTOMER_TIER, quadrant
 from tillfare.plans.retail.schema import PRODUCT
-from tillfare.sources.scratch import checkpoint
+from tillfare.sources.scratch import checkpoint, checkpoint_and_measure
 from tillfare.sources.store import Store
 
 SEGMENTS = 4
@@ -37,8 +37,8 @@ def saved_model(store: Store) -> ClusterModel:
 
 def customer_clusters(customer_totals: DataFrame, store: Store) -> DataFrame:
     """Segment customers by recency, frequency and spend, and save the model."""
-    customers = checkpoint(customer_totals.select("customer_name", "last_order_date", "order_count", "total_spend"))
-    (latest,) = customers.selectExpr("coalesce(max(unix_date(last_order_date)), 0)").first()
+    figures = customer_totals.select("customer_name", "last_order_date", "order_count", "total_spend")
+    customers, latest = checkpoint_and_measure(figures, "coalesce(max(unix_date(last_order_date)), 0)")
     recency = f"{latest} - unix_date(last_order_date) AS recency_days"
     rows = customers.selectExpr("customer_name", recency, "order_count", "total_spend")
     return _learn(rows, CUSTOMER_FEATURES, CUSTOMER_TIER, store)

@@ -1,9 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillfare.session import is_local
 from tillfare.sources import files
@@ -34,6 +36,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """Checkpoint rows, and compute a SQL aggregate over them on the way instead of in a second job."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, F.expr(f"{aggregate} AS result"))), observation.get["result"]
+
+
 class Workspace:
     """A new folder for intermediate rows. As a context manager, it removes that folder again at the end."""
 
