@@ -56,16 +56,20 @@ def test_only_named_partitions_are_replaced(spark, store):
     assert tuples_of(after.read("a")) == [(0,), (3,), (7,)]
     assert after.partitions("a") == {"0", "1"} and after.folders("a", {"0"}) == before.folders("a", {"0"})
     assert store.superseded_folders() == []
+    with pytest.raises(ValueError, match="outside the partitions being replaced: 0"), store.update() as draft:
+        draft.replace_partitions("a", spark.range(2), "id % 3", {"1"})
 
 
-@pytest.mark.parametrize(("partition", "files"), [(None, 1), ("id % 2", 2)])
-def test_compaction_keeps_the_rows_in_fewer_files(spark, store, partition, files):
+@pytest.mark.parametrize(("partition", "file_count"), [(None, 1), ("id % 2", 2)])
+def test_compaction_keeps_the_rows_in_fewer_files(spark, store, partition, file_count):
     for _ in range(2):
         with store.update() as draft:
             draft.append("a", spark.range(4), partition)
-    before = tuples_of(store.read("a"))
-    store.compact("a", partition)
-    assert (tuples_of(store.read("a")), len(store.read("a").inputFiles())) == (before, files)
+    before = store.snapshot()
+    store.compact("a")
+    after = store.snapshot()
+    assert tuples_of(after.read("a")) == tuples_of(before.read("a"))
+    assert (after.partitions("a"), len(after.read("a").inputFiles())) == (before.partitions("a"), file_count)
 
 
 def test_scratch_results_lie_in_the_shared_folder(spark):

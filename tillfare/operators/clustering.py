@@ -30,8 +30,7 @@ class ClusterModel:
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``cluster``, the number of each row's nearest centre."""
         axes = _standardised(self.features, self.means, self.scales)
-        placed = rows.selectExpr("*", *named(axes))
-        return placed.selectExpr("*", f"{_nearest(self.centres)}.cluster AS cluster").drop(*axes)
+        return _with_nearest(rows.selectExpr("*", *named(axes)), self.centres).drop(*axes, "_distance")
 
 
 def _standardised(features: Sequence[str], means: Point, scales: Point) -> dict[str, str]:
@@ -41,24 +40,28 @@ def _standardised(features: Sequence[str], means: Point, scales: Point) -> dict[
     }
 
 
-def _nearest(centres: Sequence[Point]) -> str:
-    # As one array the centres are data to the generated code, which is then compiled once for all steps.
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres)
-    distance = " + ".join(f"pow(_x{axis} - centre[{axis}], 2)" for axis in range(len(centres[0])))
-    option = f"named_struct('distance', {distance}, 'cluster', number)"
-    return f"array_min(transform(array({listed}), (centre, number) -> {option}))"
+def _with_nearest(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
+    """Add ``cluster``, the number of the nearest centre, and the squared ``_distance`` to it."""
+    distances = {
+        f"_to{number}": " + ".join(f"pow(_x{axis} - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        for number, centre in enumerate(centres)
+    }
+    least = f"least({', '.join(distances)}, double('infinity'))"
+    choices = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(distances))
+    measured = points.selectExpr("*", *named(distances)).selectExpr("*", f"{least} AS _distance")
+    return measured.selectExpr("*", f"CASE _distance {choices} END AS cluster").drop(*distances)
 
 
 def _step(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point]) -> list[Row]:
     """Describe the cluster around each centre, and count the points that ``earlier`` put elsewhere."""
     measures = {
         "mean": f"array({', '.join(f'avg({axis})' for axis in points.columns)})",
-        "moved": "count_if(nearest.cluster <> earlier)",
-        "reach": "max(nearest.distance)",
-        "outlier": f"array({', '.join(f'max_by({axis}, nearest.distance)' for axis in points.columns)})",
+        "moved": "count_if(cluster <> earlier)",
+        "reach": "max(_distance)",
+        "outlier": f"array({', '.join(f'max_by({axis}, _distance)' for axis in points.columns)})",
     }
-    placed = points.selectExpr("*", f"{_nearest(centres)} AS nearest", f"{_nearest(earlier)}.cluster AS earlier")
-    return sorted(placed.groupBy("nearest.cluster").agg(*columns(measures)).collect())
+    before = _with_nearest(points, earlier).selectExpr(*points.columns, "cluster AS earlier")
+    return sorted(_with_nearest(before, centres).groupBy("cluster").agg(*columns(measures)).collect())
 
 
 def fit_clusters(

@@ -28,6 +28,9 @@ _VERSIONS = "_versions"
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
+# The folders of each partition of a table, relative to the store.
+_Folders = dict[str, list[str]]
+
 
 @dataclass
 class Snapshot:
@@ -79,29 +82,35 @@ class Draft(Snapshot):
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Make the rows the table's whole content, and return them as stored."""
-        self._record(table, rows, file_format, self._write(table, rows, file_format, None))
+        self._record(table, rows, file_format, None, self._write(table, rows, file_format, None))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         held = self._folders_by_partition(table)
         added = self._write(table, rows, "parquet", partition)
-        self._record(table, rows, "parquet", held | {name: held.get(name, []) + added[name] for name in added})
+        grown = {name: held.get(name, []) + added[name] for name in added}
+        self._record(table, rows, "parquet", partition, held | grown)
         paths = [f"{self.root}/{folder}" for (folder,) in added.values()]
         return self.spark.read.load(paths, "parquet", rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str, names: Collection[str]) -> None:
         """Put the rows in place of the named partitions. One that gets no rows disappears."""
         kept = {name: held for name, held in self._folders_by_partition(table).items() if name not in names}
-        self._record(table, rows, "parquet", kept | self._write(table, rows, "parquet", partition))
+        written = self._write(table, rows, "parquet", partition)
+        strays = sorted(written.keys() - set(names))
+        if strays:
+            raise ValueError(f"Rows for {table} fall outside the partitions being replaced: {', '.join(strays)}")
+        self._record(table, rows, "parquet", partition, kept | written)
 
-    def _folders_by_partition(self, table: str) -> dict[str, list[str]]:
+    def _folders_by_partition(self, table: str) -> _Folders:
         return dict(self.tables[table]["folders"]) if table in self else {}
 
-    def _record(self, table: str, rows: DataFrame, file_format: str, folders: dict[str, list[str]]) -> None:
-        self.tables[table] = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": folders}
+    def _record(self, table: str, rows: DataFrame, file_format: str, partition: str | None, folders: _Folders) -> None:
+        schema = rows.schema.jsonValue()
+        self.tables[table] = {"format": file_format, "schema": schema, "partition": partition, "folders": folders}
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, partition: str | None) -> dict:
+    def _write(self, table: str, rows: DataFrame, file_format: str, partition: str | None) -> _Folders:
         folder = f"{table}/v{self.version + 1}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         if partition is None:
@@ -149,13 +158,14 @@ class Store:
             raise ConcurrentUpdateError(f"Version {version} of {self.root} exists already") from taken
         _LOG.info("Published version %d of %s: %s", version, self.root, ", ".join(draft.tables))
 
-    def compact(self, table: str, partition: str | None = None) -> None:
-        """Rewrite a table that many appends have split into small files, keeping its ``partition`` rule."""
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have split into small files, keeping its partitions."""
         with self.update() as draft:
-            if partition:
-                draft.replace_partitions(table, draft.read(table), partition, draft.partitions(table))
+            entry, rows = draft.tables[table], draft.read(table)
+            if entry["partition"]:
+                draft.replace_partitions(table, rows, entry["partition"], draft.partitions(table))
             else:
-                draft.replace(table, draft.read(table).hint("rebalance"))
+                draft.replace(table, rows.hint("rebalance"), entry["format"])
 
     def superseded_folders(self) -> list[str]:
         """List data folders of which the newest version uses nothing. Ask only while no job is writing."""
