@@ -74,6 +74,20 @@ def test_incremental_commands_fill_their_output(run, store, awkward_dir, command
     assert_matches_sql(store.read(table), awkward_dir, sql_name)
 
 
+@pytest.mark.parametrize(
+    ("command", "printed"),
+    [
+        ("retail-export", "retail_customer_segments"),
+        ("retail-layout --schema {schema}", "2018-12"),
+        ("inbox-retail --schema {schema}", "'stg_orders': 7"),
+        ("inbox-mobility", "Cab, 5"),
+    ],
+)
+def test_other_commands_print_what_they_stored(run, awkward_dir, schema, capsys, command, printed):
+    run(*command.format(schema=schema).split(), "--data", awkward_dir)
+    assert printed in capsys.readouterr().out
+
+
 def test_show_prints_a_query_and_refuses_unknown_ones(spark, awkward_dir, capsys):
     main(["show", "retail.bad_order_dates", "--data", awkward_dir], spark)
     assert "31-02-2023" in capsys.readouterr().out

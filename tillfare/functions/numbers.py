@@ -63,7 +63,7 @@ def parse_count(text: str) -> str:
 def ratio(numerator: str, denominator: str, places: int = 2, precision: int = 22) -> str:
     """The exact quotient of decimals or integers, halves going away from zero; null if the divisor is 0.
 
-    Spark rounds a wide decimal quotient by itself, and rounding that again can be off in the last place.
+    A wide decimal quotient is rounded by Spark already, and rounding it again can be off in the last place.
     Taking the remainder away first makes the division come out even, one place past those kept.
     """
     step = f"{10 ** -(places + 1):.{places + 1}f}"
