@@ -1,13 +1,13 @@
 """Deleting blocks of lines that an earlier document already holds, by aligning the two documents.
 
 Documents are paired through shared hashes of *rare* lines: those too long to recur by chance. A short line such as
-"Yes." proves nothing, so it is hashed together with the lines after it until the run is long enough. Every holder of
+"Yes." proves nothing, so it is hashed together with its neighbours until the run is long enough. Every holder of
 such an anchor is paired with its first holder only, so a passage in a third of the corpus makes one pair per copy.
 
 Only outlines of line hashes are shuffled. Long documents are aligned section by section, which bounds each pair.
 """
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from functools import partial
 from itertools import accumulate
 
@@ -23,30 +23,38 @@ from tillfare.llm.patience import common_blocks
 from tillfare.operators.joins import join_to_one
 from tillfare.sources.scratch import Workspace
 
-_OUTLINE = pa.struct({"numbers": pa.list_(pa.int32()), "lines": pa.list_(pa.int64()), "anchors": pa.list_(pa.int64())})
-_OUTLINES = "array<struct<numbers: array<int>, lines: array<bigint>, anchors: array<bigint>>>"
+_OUTLINE = pa.struct(dict.fromkeys(("numbers", "lines", "openings", "closings"), pa.list_(pa.int64())))
+_OUTLINES = f"array<struct<{', '.join(f'{name}: array<bigint>' for name in _OUTLINE.names)}>>"
 
 
-def _hash(text: str) -> int:
-    return xxh3_64_intdigest(text.encode()) - (1 << 63)
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) - (1 << 63)
 
 
 def _outline(text: str, min_block_chars: int, section_lines: int) -> list[dict]:
-    """Return the sections of a text: the number, hash and anchor of each line that is not blank."""
+    """Return the sections of a text. Each line that is not blank has its number, its hash and up to two anchors.
+
+    The anchors stand for the shortest long enough runs that the line opens and closes. Any block is a union of such runs.
+    """
     filled = {number: line for number, raw in enumerate(text.split("\n")) if (line := raw.strip())}
     numbers, lines = list(filled), list(filled.values())
     hashes, chars_before = list(map(_hash, lines)), [0, *accumulate(map(len, lines))]
 
-    def anchor(first: int) -> int | None:
-        end = bisect_left(chars_before, chars_before[first] + min_block_chars, first + 1)
+    def opening(first: int) -> int | None:
+        end = bisect_left(chars_before, chars_before[first] + min_block_chars)
         return None if end > len(lines) else hashes[first] if end == first + 1 else _hash("\n".join(lines[first:end]))
 
+    def closing(last: int) -> int | None:
+        first = bisect_right(chars_before, chars_before[last + 1] - min_block_chars) - 1
+        return _hash("\n".join(lines[first : last + 1]), seed=1) if 0 <= first < last else None
+
     sections = []
-    for first in range(0, len(lines), section_lines):
+    for first_line in range(0, len(lines), section_lines):
+        own = range(first_line, first_line + section_lines)
         # The margins belong to the neighbouring sections. They are wide enough for any anchor's run.
-        start, end = max(first - min_block_chars, 0), min(first + section_lines + min_block_chars, len(lines))
-        anchors = [anchor(line) if first <= line < first + section_lines else None for line in range(start, end)]
-        sections.append({"numbers": numbers[start:end], "lines": hashes[start:end], "anchors": anchors})
+        start, end = max(own.start - min_block_chars, 0), min(own.stop + min_block_chars, len(lines))
+        anchors = [[anchor(line) if line in own else None for line in range(start, end)] for anchor in (opening, closing)]
+        sections.append(dict(zip(_OUTLINE.names, [numbers[start:end], hashes[start:end], *anchors])))
     return sections
 
 
@@ -58,15 +66,19 @@ def _aligned_lines(earlier_outlines: pa.Array, later_outlines: pa.Array) -> pa.A
     """Return the numbers of the later lines that lie in common blocks, blank lines inside a block included."""
 
     def align(earlier: dict, later: dict) -> list[int]:
-        numbers, blocks = later["numbers"], common_blocks(earlier["lines"], later["lines"], earlier["anchors"], later["anchors"])
-        return list({line for block in blocks for line in range(numbers[block[0]], numbers[block[-1]] + 1)})
+        numbers, aligned = later["numbers"], set()
+        for anchors in ("openings", "closings"):
+            for block in common_blocks(earlier["lines"], later["lines"], earlier[anchors], later[anchors]):
+                aligned.update(range(numbers[block[0]], numbers[block[-1]] + 1))
+        return sorted(aligned)
 
     pairs = zip(earlier_outlines, later_outlines)
     return pa.array((align(earlier.as_py(), later.as_py()) for earlier, later in pairs), pa.list_(pa.int32()))
 
 
 def _overlapping_pairs(sections: DataFrame, max_documents: int | None, work: Workspace) -> DataFrame:
-    anchors = sections.selectExpr("doc", "section", "explode(array_distinct(array_compact(outline.anchors))) AS anchor")
+    distinct = "array_compact(array_union(outline.openings, outline.closings))"
+    anchors = sections.selectExpr("doc", "section", f"explode({distinct}) AS anchor")
     holders = {"first": "min(struct(doc, section))", "last": "max(doc)"}
     if max_documents is not None:
         holders["last"] = f"IF(count(DISTINCT doc) <= {max_documents}, max(doc), NULL)"
