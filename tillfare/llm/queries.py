@@ -4,12 +4,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfare.llm import bpe, spans, toxicity
+from tillfare.llm import bpe, language, pii, spans, toxicity, warc
 from tillfare.llm.decontamination import find_contamination
 from tillfare.llm.embedding_dedup import near_duplicate_vectors
 from tillfare.llm.line_dedup import delete_repeated_blocks
 from tillfare.llm.minhash import near_duplicates
+from tillfare.llm.pii_examples import template_examples
 from tillfare.llm.secret_scan import PATTERN_KINDS, RANDOM_KIND, find_secrets
+from tillfare.sources.scratch import new_folder
 from tillfare.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -36,6 +38,21 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr("doc_id", *_span_summary(PATTERN_KINDS, f"filter(spans, s -> s.kind != '{RANDOM_KIND}')"))
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in the shared folder, with repeated payloads as revisits, then read and verify every record."""
+    folder = new_folder(spark, "warc")
+    warc.archive_pages(read_table(spark, data_dir, "pages"), folder)
+    columns = ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    records = warc.read_warc(spark, folder, columns, "record_type IN ('response', 'revisit')", verify_digests=True)
+    return records.selectExpr(
+        f"{warc.page_id_of('record_id')} AS page_id",
+        "payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        f"{warc.page_id_of('refers_to')} AS refers_to",
+    )
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings of each label that are linked by a cosine of at least 0.93."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.93, label_col="label")
@@ -46,6 +63,19 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85).drop("n_rows")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the main language of every document, with a quarter of the labels held out to test the predictions."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    labelled = language.with_language(documents, language.train(documents.where(f"NOT {held_out}")))
+    return labelled.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "lang_spans")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in each document: what strict patterns prove, and what boosted trees add."""
+    found = pii.find_pii(read_table(spark, data_dir, "documents"), pii.train(template_examples(spark)))
+    return found.selectExpr("doc_id", *_span_summary(("email", "ip", "card", "phone"), "filter(spans, s -> s.certain)"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out to test the scores."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
