@@ -2,13 +2,17 @@
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.comparing import executed_plan, rows_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, table_rows
 from tillfare.llm import bpe, queries
+from tillfare.llm.pretokens import SPLIT_PATTERN, split_words
 
 TRICKY = ["It's  they'LL\n\n  go \t", "<|endoftext|>", "x\x1c\x85  ٣٤ ²½ 1234567", "a﻿b​ 👩‍👩‍👧", "''s 's"]
 
@@ -31,6 +35,18 @@ def merge_slowly(word: str, ranks: dict) -> list[int]:
     return [ranks[part] for part in parts]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("'''stmdrevllS  \n\t\x1c\x85\u00a0\u3000é漢٣1.!🙂", max_size=40), min_size=1, max_size=30))
+def test_splitting_in_arrays_matches_the_pattern(texts):
+    as_any_other_pattern = f"(?:{SPLIT_PATTERN})"
+    assert split_words(pa.array(texts), SPLIT_PATTERN) == split_words(pa.array(texts), as_any_other_pattern)
+
+
+def test_every_unicode_character_is_split_as_a_tokeniser_would(spark, vocabulary, encode_whole):
+    text = "".join(f"{chr(point)}'s" for point in range(0x34000) if not 0xD800 <= point < 0xE000)
+    assert by_id(bpe.encode(frame(spark, [text]), vocabulary), "token_ids") == {0: encode_whole(text)}
+
+
 def test_ids_match_a_plain_merge_loop(spark, vocabulary):
     found = by_id(bpe.encode(frame(spark, TRICKY), vocabulary), "token_ids")
     for number, text in enumerate(TRICKY):

@@ -65,6 +65,16 @@ class TextBlock:
         """Tell for every byte whether it is in a :func:`byte_class`."""
         return np.frombuffer(self.raw.translate(members), bool)
 
+    def classes(self, classify: Callable[[str], int]) -> np.ndarray:
+        """Give every byte the class, below 256, of its character. Each distinct character is classified once."""
+        ascii_classes = bytes(classify(chr(byte)) for byte in range(128)) + bytes(128)
+        classes, wide = np.frombuffer(self.raw.translate(ascii_classes), np.uint8).copy(), np.flatnonzero(self.data > 127)
+        points = np.frombuffer(self.data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+        distinct = pa.array(points).dictionary_encode()
+        wide_classes = np.array([classify(chr(point)) for point in distinct.dictionary.to_pylist()], np.uint8)
+        classes[wide] = np.repeat(wide_classes[distinct.indices.to_numpy()], 2 + (points > 0x7FF) + (points > 0xFFFF))
+        return classes
+
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the starts and ends of the longest runs of marked bytes. Line feeds may not be marked."""
         edges = np.flatnonzero(np.diff(marked, prepend=False))

@@ -11,7 +11,6 @@ compressed row, since a row per word would shuffle several times the size of the
 
 import base64
 import os
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +19,6 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
@@ -30,10 +28,9 @@ from xxhash import xxh3_64, xxh32_intdigest
 
 from tillfare.functions.sql import quoted
 from tillfare.llm.blocks import in_blocks, offsets_of, valid_text
+from tillfare.llm.pretokens import SPLIT_PATTERN, split_words
 from tillfare.session import shuffle_width
 
-# The split pattern that public 50k byte-level vocabularies were made with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY_BYTES = 32 << 20
 
 # A layout is routed to its block, whose number is never negative; words are routed to -1 minus their bucket.
@@ -80,19 +77,24 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
-def _split_block(task: int, ids: list[int | None], texts: list[str], pattern: str, buckets: int) -> pa.RecordBatch:
-    split, slots = regex.compile(pattern).findall, defaultdict(count().__next__)
-    positions = [np.fromiter(map(slots.__getitem__, split(text)), np.uint32) for text in texts]
-    words = np.array([word.encode() for word in slots], object)
+def _distinct_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct words of some texts, the number of the word at every position, and the words per text."""
+    counts, encoded = [], []
+    for some in in_blocks(texts, pc.binary_length(texts), 1 << 20):
+        words = split_words(some, pattern)
+        counts.append(words.value_lengths())
+        encoded.append(words.flatten().cast(pa.large_binary()).dictionary_encode())
+    unified = pa.chunked_array(encoded).unify_dictionaries().chunks
+    positions = np.concatenate([chunk.indices for chunk in unified]).view(np.uint32)
+    return unified[0].dictionary.to_numpy(zero_copy_only=False), positions, np.concatenate(counts)
+
+
+def _split_block(number: int, ids: list[int | None], texts: list[str], pattern: str, buckets: int) -> pa.RecordBatch:
+    words, positions, counts = _distinct_words(pa.array(texts, pa.large_string()), pattern)
     homes = np.fromiter(map(xxh32_intdigest, words), np.uint32) % buckets
-    layout = {
-        "lengths": _pack([len(document) for document in positions]),
-        "values": _pack(np.concatenate(positions)),
-        "buckets": _pack(homes),
-        "documents": ids,
-    }
+    layout = {"lengths": _pack(counts), "values": _pack(positions), "buckets": _pack(homes), "documents": ids}
     # A block is named after its content, so a task that is run again gives it the same name.
-    name = xxh3_64(repr((task, ids)).encode() + layout["lengths"] + layout["values"] + b"".join(words))
+    name = xxh3_64(repr((number, ids)).encode() + layout["lengths"] + layout["values"] + b"".join(words))
     block = name.intdigest() >> 1
 
     parts = [{"route": block, "block": block, **layout}]
@@ -171,7 +173,7 @@ def encode(
     vocabulary: Vocabulary,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_bytes: int = 16 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Return the integer id and the ``token_ids`` of every row. Other columns are ignored, whatever their names.
 
