@@ -19,6 +19,20 @@ class DataQualityError(ValueError):
         self.violations = dict(violations)
 
 
+class ChangedBatchError(ValueError):
+    """The staged rows of a day are not those that were loaded for it."""
+
+    def __init__(self, table: str, days: Sequence[str]):
+        super().__init__(
+            f"{table} has other rows for {', '.join(days)} than were loaded. "
+            "Stage late rows and corrections under a new loaded_date."
+        )
+
+
+class NotConvergedError(RuntimeError):
+    """A model was still changing when it ran out of steps."""
+
+
 class UnknownScenarioError(ValueError):
     """A requested scenario is not among the policies."""
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 
+from tillfare.errors import NotConvergedError
 from tillfare.functions.sql import columns, named
 from tillfare.sources.scratch import checkpoint
 
@@ -65,12 +66,13 @@ def _step(points: DataFrame, centres: Sequence[Point], earlier: Sequence[Point])
 
 
 def fit_clusters(
-    rows: DataFrame, features: Sequence[str], start: str, k: int, tolerance: float = 0.02, max_steps: int = 100
+    rows: DataFrame, features: Sequence[str], start: str, k: int, tolerance: float = 0.02, max_steps: int = 1000
 ) -> ClusterModel:
     """Fit ``k`` clusters to stored rows, starting from the at most ``k`` groups of the expression ``start``.
 
     Stops once no more than the share ``tolerance`` of the rows is nearer to another cluster's mean than to
-    its own. A missing or emptied cluster restarts from the point farthest from its centre.
+    its own. A missing or emptied cluster restarts from the point farthest from its centre. Fails if that takes
+    more than ``max_steps``.
     """
     values = {f"_x{axis}": f"CAST({feature} AS double)" for axis, feature in enumerate(features)}
     measures = {
@@ -94,11 +96,11 @@ def fit_clusters(
     for _ in range(max_steps):
         clusters = _step(points, centres, earlier or centres)
         if earlier and sum(cluster.moved for cluster in clusters) <= tolerance * total.size:
-            break
+            return ClusterModel(features, total.mean, total.scale, earlier)
         means = [cluster.mean for cluster in clusters]
         widest = max(clusters, key=lambda cluster: cluster.reach)
         if len(clusters) < k and widest.reach > _SAME_POINT:
             earlier, centres = None, [*means, widest.outlier]
         else:
             earlier, centres = centres, means
-    return ClusterModel(features, total.mean, total.scale, earlier or centres)
+    raise NotConvergedError(f"The clusters did not settle within {max_steps} steps")

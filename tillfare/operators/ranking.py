@@ -56,6 +56,8 @@ def positions_sql(
     range_key = ", ".join([*within, "_range"])
     in_range = f"PARTITION BY {range_key} ORDER BY {value} {direction}"
     across_ranges = f"{group} ORDER BY _range {direction}"
+    # Without groups there is one row per range, and the ranges are few.
+    hint = "" if within else "/*+ BROADCAST(range_starts) */"
     return f"""
         WITH in_ranges AS (
             SELECT *,
@@ -71,7 +73,7 @@ def positions_sql(
             FROM in_ranges
             GROUP BY {range_key}
         )
-        SELECT in_ranges.* EXCEPT (_range, _rows, _values), rows_total,
+        SELECT {hint} in_ranges.* EXCEPT (_range, _rows, _values), rows_total,
                _first_row + _rows AS rows_before,
                _first_value + _values - 1 AS values_before
         FROM in_ranges JOIN range_starts ON {_same("in_ranges", "range_starts", [*within, "_range"])}

@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillfare.functions.sql import columns
+from tillfare.operators.quantiles import in_ranges
+from tillfare.operators.ranking import positions_sql
 from tillfare.sources.scratch import checkpoint
 
 # A light penalty keeps the fit defined when features are constant or separate the classes perfectly.
 _PENALTY = 1e-3
 # If all examples are of one class the intercept is infinite; these log-odds are as good as certain.
 _LARGEST_INTERCEPT = 30.0
-_SCORE_STEPS = 10_000
+
+FEATURE_RESOLUTION = 0.05
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,9 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearMo
     return _fit(LinearRegression(solver="normal", regParam=_PENALTY), examples, features)
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, resolution: float = 0.05) -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, resolution: float = FEATURE_RESOLUTION
+) -> LinearModel:
     """Fit the log-odds of a boolean label. Without rows, the odds are even.
 
     Rows whose features agree to the ``resolution`` are counted as one weighted example. Every row takes
@@ -60,11 +65,12 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, resolutio
 
 
 def area_under_roc(rows: DataFrame, probability: str, label: str) -> DataFrame:
-    """Return ``examples`` and ``area_under_roc``. Probabilities equal to four places tie and count half."""
-    counts = {"hits": f"count_if({label})", "misses": f"count_if(NOT {label})"}
-    steps = rows.groupBy(F.expr(f"floor({probability} * {_SCORE_STEPS}) AS step")).agg(*columns(counts))
-    ranked = steps.selectExpr("*", "sum(misses) OVER (ORDER BY step) - misses / 2 AS misses_beaten")
+    """Return ``examples`` and the exact ``area_under_roc``. Equal probabilities tie and count half."""
+    counts = {"hits": f"count_if({label})", "copies": f"count_if(NOT {label})"}
+    values = in_ranges(rows.groupBy(F.expr(f"{probability} AS value")).agg(*columns(counts)), [])
+    # With the misses as a value's copies, the rows before it are the misses that it beats.
+    ranked = rows.sparkSession.sql(positions_sql("{values}", "value", ranges="range"), values=values)
     return ranked.selectExpr(
-        "coalesce(sum(hits + misses), 0) AS examples",
-        "try_divide(sum(hits * misses_beaten), CAST(sum(hits) AS double) * sum(misses)) AS area_under_roc",
+        "coalesce(sum(hits + copies), 0) AS examples",
+        "try_divide(sum(hits * (rows_before + copies / 2)), double(sum(hits)) * sum(copies)) AS area_under_roc",
     )

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillfare.functions.sql import literal, quoted
+from tillfare.functions.sql import columns, literal, quoted
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -13,11 +14,20 @@ QUANTILE_ACCURACY = 10_000
 _TRACKED_VALUES = 4_096
 _CUT_BITS = 9
 _MOST_PARTIAL_SKETCHES = 10_000
+_SKETCHES_PER_MERGE = 500
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """Limit the tasks that sketch the rows, without a shuffle, as one task must merge all their sketches."""
-    return rows.coalesce(_MOST_PARTIAL_SKETCHES)
+def for_sketching(stored: DataFrame) -> DataFrame:
+    """Limit the tasks that sketch stored rows, as one task must merge all their quantile sketches.
+
+    The rows must be stored: on a computed result, the limit would hold for the work that computes it too.
+    """
+    return stored.coalesce(_MOST_PARTIAL_SKETCHES)
+
+
+def merge_group() -> Column:
+    """A key for merging sketches in two levels, so that no task has to merge those of all others."""
+    return F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS _merge_group")
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -28,10 +38,16 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.01)
     cutoff = 0.75 * share
     most = int(1 / cutoff) + 2
     tracked = max(_TRACKED_VALUES, 30 * most)
-    sketches = ", ".join(f"{literal(name)}, approx_top_k({quoted(name)}, {most}, {tracked})" for name in names)
+    partial = {name: f"approx_top_k_accumulate({quoted(name)}, {tracked})" for name in names}
+    sketches = ", ".join(
+        f"{literal(name)}, approx_top_k_estimate(approx_top_k_combine({quoted(name)}, {tracked}), {most})"
+        for name in names
+    )
     return (
-        for_sketching(rows)
-        .selectExpr("count(*) AS table_rows", f"map({sketches}) AS sketches")
+        rows.groupBy(merge_group())
+        .agg(*columns({"_rows": "count(*)", **partial}))
+        .groupBy(F.lit(True))
+        .agg(*columns({"table_rows": "sum(_rows)", "sketches": f"map({sketches})"}))
         .selectExpr("table_rows", "explode(sketches) AS (column_name, entries)")
         .selectExpr("column_name", "table_rows", "inline(entries) AS (value, approx_count)")
         .where(f"value IS NOT NULL AND approx_count >= {cutoff} * table_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY
 from tillfare.functions.sql import columns
-from tillfare.operators.sketches import QUANTILE_ACCURACY, for_sketching, frequent_values
+from tillfare.operators.sketches import QUANTILE_ACCURACY, for_sketching, frequent_values, merge_group
 from tillfare.plans.retail.schema import Staging
 
 MONTHLY_SKETCHES = "monthly_sketches"
@@ -24,7 +24,9 @@ def monthly_sketches(order_totals: DataFrame) -> DataFrame:
         "orders": f"hll_sketch_agg(order_id, {_SKETCH_BITS})",
     }
     month = F.expr(f"{year_month('order_date')} AS year_month")
-    return for_sketching(order_totals).groupBy(month).agg(*columns(summary))
+    merged = summary | {name: f"hll_union_agg({name})" for name in ("customers", "orders")}
+    partial = order_totals.groupBy(month, merge_group()).agg(*columns(summary))
+    return partial.groupBy("year_month").agg(*columns(merged))
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
 
 
 def line_quantiles(lines: DataFrame) -> DataFrame:
-    """Estimate quantiles of amount, profit and quantity per category. Each is a value that occurs."""
+    """Estimate quantiles of stored lines' amount, profit and quantity per category. Each is a value that occurs."""
     shares = ", ".join(f"{percent / 100}D" for percent in QUANTILE_PERCENTS)
     sketches = ", ".join(
         f"'{measure}', percentile_approx(CAST({measure} AS double), array({shares}), {QUANTILE_ACCURACY})"

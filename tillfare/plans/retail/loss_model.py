@@ -12,7 +12,7 @@ from tillfare.functions.dates import month_number
 from tillfare.functions.numbers import clip
 from tillfare.functions.sql import columns, named
 from tillfare.operators.joins import join_to_one
-from tillfare.operators.regression import LinearModel, area_under_roc, fit_logistic
+from tillfare.operators.regression import FEATURE_RESOLUTION, LinearModel, area_under_roc, fit_logistic
 from tillfare.plans.retail.schema import PRODUCT
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
@@ -51,7 +51,7 @@ def _with_features(lines: DataFrame, model: Snapshot, in_history: bool) -> DataF
     return known.selectExpr(*lines.columns, *named(_features(model.notes["loss_rate"], in_history)))
 
 
-def train(draft: Draft, lines: DataFrame) -> None:
+def train(draft: Draft, lines: DataFrame, resolution: float = FEATURE_RESOLUTION) -> None:
     """Learn from stored lines that have ``is_loss``, and put the model into a draft."""
     of_product = {
         "product_lines": "count(*)",
@@ -69,7 +69,7 @@ def train(draft: Draft, lines: DataFrame) -> None:
     draft.notes["loss_rate"] = overall.loss_rate
     examples = _with_features(lines, draft, in_history=True)
     features = [name for name in examples.columns if name not in lines.columns]
-    draft.notes["regression"] = asdict(fit_logistic(examples, features, "is_loss"))
+    draft.notes["regression"] = asdict(fit_logistic(examples, features, "is_loss", resolution))
 
 
 def predict(model: Snapshot, lines: DataFrame) -> DataFrame:
@@ -79,13 +79,18 @@ def predict(model: Snapshot, lines: DataFrame) -> DataFrame:
     return featured.selectExpr(*lines.columns, f"1 / (1 + exp(-{log_odds})) AS loss_probability")
 
 
-def train_and_test(order_lines: DataFrame, store: Store, held_out_months: int = 6) -> DataFrame:
-    """Train on all but the latest months, save the model and its score, and return its held-out predictions."""
+def train_and_test(
+    order_lines: DataFrame, store: Store, held_out_months: int = 6, resolution: float = FEATURE_RESOLUTION
+) -> DataFrame:
+    """Train on all but the latest months, save the model and its score, and return its held-out predictions.
+
+    For training, lines whose features agree to the ``resolution`` count as one weighted example.
+    """
     with store.update() as draft:
         lines = draft.work.materialize(order_lines.selectExpr(*_INPUTS, "profit < 0 AS is_loss"))
         (latest,) = lines.selectExpr(f"coalesce({month_number('max(order_date)')}, 0)").first()
         is_held_out = f"{month_number('order_date')} > {latest - held_out_months}"
-        train(draft, lines.where(f"NOT {is_held_out}"))
+        train(draft, lines.where(f"NOT {is_held_out}"), resolution)
         predictions = draft.replace(HELD_OUT_PREDICTIONS, predict(draft, lines.where(is_held_out)))
         draft.replace(HELD_OUT_SCORE, area_under_roc(predictions, "loss_probability", "is_loss"))
     return predictions
