@@ -165,6 +165,8 @@ FILES = [
     (13, "mobility", "few.csv", day(9), '"Month/Year",\n2020-01,1'),
     (14, "mobility", "mark.csv", day(9), "\ufeff\r\n"),
     (15, "mobility", "none.csv", day(9), None),
+    (17, "orders", "sound.csv", day(9), f"{ORDER_HEADER}\nB-4,02-01-2023,Asha Rao,Goa,Panaji"),
+    (18, "details", "sound.csv", day(2), f"{LINE_HEADER}\nB-4,12.50,5,1,Toys,Kites,UPI"),
     (16, "Orders", "other.csv", day(9), "a,b,c,d,e\n1,2,3,4,5"),
 ]
 
@@ -199,6 +201,42 @@ SHIPMENTS = [
     (4, None, 9, 1.0, 10.0, 0.0, "N", datetime(2020, 3, 1)),
 ]
 
+
+def shipment(
+    number, product=1, supplier=1, dates=(1, 9, 2, 5), quantity=10, defects=1, price=250, freight=100, via="Air"
+):
+    """A wholesaler's shipment. The dates are the day numbers of its order, promise, dispatch and arrival."""
+    days = [None if number is None else day(number) for number in dates]
+    return (number, product, supplier, via, via, *days, quantity, defects, price, freight)
+
+
+LARGEST_INT = 2**31 - 1
+ODD_DATES = [
+    (1, None, 2, 5), (9, 1, 9, 9), (1, 9, 6, 5), (5, 9, None, 4), (5, 9, 1, None), (1, 9, None, None), (1, 9, None, 9)
+]
+SUPPLY_SHIPMENTS = [
+    shipment(1),
+    shipment(2, dates=(40, 45, 41, 60), quantity=30, defects=None, via=" égal "),
+    shipment(3, product=2, dates=(45, 50, 46, 47), quantity=LARGEST_INT, price=LARGEST_INT, defects=-1, via=None),
+    shipment(4, product=3, supplier=2, price=0, defects=9999, via="  "),
+    *[shipment(10 + number, product=6, dates=dates) for number, dates in enumerate(ODD_DATES)],
+    shipment(19, product=6, dates=(-200, -190, -199, -195)),
+    *[shipment(20 + number, product=product) for number, product in enumerate([None, 99, 4])],
+    shipment(23, supplier=99),
+    shipment(24, dates=(None, 9, 2, 5)),
+    shipment(25, quantity=0),
+    shipment(26, price=-1),
+    shipment(27, freight=None),
+]
+SUPPLY_PRODUCTS = [
+    (1, "Rope", " tools", 100, 12, 2),
+    (2, " ", None, LARGEST_INT, 0, 120),
+    (3, None, "Tools", 0, -1, 5),
+    (4, "Wax", "", None, 5, 5),
+    (5, "Rope", "Toys", 10, 5, 0),
+    (6, "Oil", "Toys", 240, 3, 1),
+]
+
 ROWS = {
     "stg_orders": ORDERS,
     "stg_details": LINES,
@@ -218,6 +256,9 @@ ROWS = {
     "orders": [(1, datetime(2020, 1, 1), "1-URGENT"), (2, datetime(2020, 1, 1), "5-LOW"), (3, None, None)],
     "part": [(1, "bolt", 20.0), (2, "gear", 40.0), (3, None, None)],
     "supplier": [(1, "North Works"), (2, None)],
+    "supply_shipments": SUPPLY_SHIPMENTS,
+    "supply_products": SUPPLY_PRODUCTS,
+    "supply_suppliers": [(1, " North Works "), (2, None), (3, "Idle")],
 }
 
 
@@ -260,6 +301,18 @@ _FIELDS = {
     "orders": [("o_orderkey", _LONG), ("o_orderdate", _TIME), ("o_orderpriority", _TEXT)],
     "part": [("p_partkey", _LONG), ("p_name", _TEXT), ("p_retailprice", _DOUBLE)],
     "supplier": [("s_suppkey", _LONG), ("s_name", _TEXT)],
+    "supply_shipments": [
+        *_fields(_LONG, "shipment_id product_id supplier_id"),
+        *_fields(_TEXT, "carrier ship_mode"),
+        *_fields(pa.date32(), "order_date promised_date ship_date delivered_date"),
+        *_fields(pa.int32(), "quantity defective_units unit_price_cents freight_cents"),
+    ],
+    "supply_products": [
+        ("product_id", _LONG),
+        *_fields(_TEXT, "product_name product_type"),
+        *_fields(pa.int32(), "unit_cost_cents stock_units lead_time_days"),
+    ],
+    "supply_suppliers": [("supplier_id", _LONG), ("supplier_name", _TEXT)],
 }
 
 

@@ -1,11 +1,46 @@
-"""Supply-chain reports bound to a data folder: each takes ``(spark, data_dir)`` and returns its result."""
+"""Supply-chain jobs and reports bound to a data folder: each takes ``(spark, data_dir)`` and returns its result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfare.plans.supply_chain.scorecards import scorecards
+from tillfare.plans.supply_chain import facts, replenishment, reports, scorecards
+from tillfare.plans.supply_chain.facts import Wholesaler
+from tillfare.sources.catalog import PREVIEW_SCHEMA
+from tillfare.sources.scratch import Workspace, checkpoint
+from tillfare.sources.store import Store
 from tillfare.sources.tables import read_table
 
 
 def supply_chain_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score products, suppliers and logistics on profitability, quality and delivery."""
-    return scorecards(*[read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "supplier")])
+    tables = ("lineitem", "orders", "part", "supplier")
+    return scorecards.line_item_scorecards(*[read_table(spark, data_dir, name) for name in tables])
+
+
+def shipment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the wholesaler's shipments, and store and publish their fact table."""
+    return facts.load_facts(Wholesaler.from_folder(spark, data_dir), Store.scratch(spark, "facts"), PREVIEW_SCHEMA)
+
+
+def shipment_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report volume, money, quality and delivery overall and by month, product type and ship mode."""
+    with Workspace(spark) as work:
+        stored = work.materialize(facts.shipment_facts(Wholesaler.from_folder(spark, data_dir)))
+        return checkpoint(reports.kpis(stored))
+
+
+def shipment_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the wholesaler's products, suppliers and carriers against its targets."""
+    source = Wholesaler.from_folder(spark, data_dir)
+    return scorecards.shipment_scorecards(facts.shipment_facts(source), source.products, source.suppliers)
+
+
+def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class every product by its revenue and by how steady its demand is."""
+    source = Wholesaler.from_folder(spark, data_dir)
+    return reports.product_segments(facts.shipment_facts(source), source.products)
+
+
+def scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the last 90 days under four stock policies, save the comparisons, and return each product's outcome."""
+    source = Wholesaler.from_folder(spark, data_dir)
+    return replenishment.run_scenario_job(source, Store.scratch(spark, "replenishment"))

@@ -1,36 +1,78 @@
 """Scorecards for products, suppliers and logistics.
 
-A shipment's margin is its discounted price less its parts at catalogue price. It fails on quality if it was
-returned, and is on time if it left within the promised days after its order. Shipments without both dates,
-or dated before their order, say nothing about delivery. Logistics is scored per order priority, the service
-level that a shipment was sent under.
+Profitability, quality and delivery are each scored from 0 to 100 against fixed targets, so equal figures get equal
+scores whoever the peers are. Every row tells how many shipments each of its scores rests on.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillfare.functions.labels import band_of
-from tillfare.functions.numbers import MONEY_TOTAL, percent, ratio
+from tillfare.functions.numbers import clip
 from tillfare.functions.sql import columns, named
 from tillfare.operators.joins import join_to_one
-from tillfare.operators.sizing import spread_small_scan
-from tillfare.sources.scratch import checkpoint
+from tillfare.plans.supply_chain.reports import COUNTS, MONEY, RATES
 
 # The least overall score of each grade.
 GRADES = {"A": 75, "B": 50, "C": 25}
 
-_ENTITIES = """stack(3,
-    'product', CAST(l_partkey AS string),
-    'supplier', CAST(l_suppkey AS string),
-    'logistics', o_orderpriority) AS (entity_type, entity_id)"""
-# Each score, with the figure that it places between the worst and the best of the entity's peers.
-_SCORED = {"profitability_score": "margin_pct", "quality_score": "-return_rate_pct", "delivery_score": "on_time_pct"}
+_ENTITY = ["entity_type", "entity_id"]
+_SCORED = {"profitability_score": "margin_pct", "quality_score": "defect_pct", "delivery_score": "on_time_pct"}
+
+
+@dataclass(frozen=True)
+class Targets:
+    """For each figure, the percentage that scores 0 and the one that scores 100."""
+
+    margin_pct: tuple[float, float] = (0, 40)
+    defect_pct: tuple[float, float] = (10, 0)
+    on_time_pct: tuple[float, float] = (50, 100)
+
+
+def _per_entity(shipments: DataFrame, ids: dict[str, str], measures: dict[str, str]) -> DataFrame:
+    pairs = ", ".join(f"'{entity_type}', string({column})" for entity_type, column in ids.items())
+    attributed = shipments.selectExpr("*", f"stack({len(ids)}, {pairs}) AS (entity_type, entity_id)")
+    return attributed.where("entity_id IS NOT NULL").groupBy(_ENTITY).agg(*columns(measures))
+
+
+def _cards(figures: DataFrame, products: DataFrame, suppliers: DataFrame, targets: Targets) -> DataFrame:
+    """Add the names that the two tables of id and name give, the scores, their mean as far as known, and its grade."""
+    names = products.toDF("id", "name").selectExpr("'product' AS entity_type", "string(id) AS entity_id", "name")
+    names = names.union(suppliers.toDF("id", "name").selectExpr("'supplier'", "string(id)", "name"))
+    scores = {}
+    for score, figure in _SCORED.items():
+        worst, best = getattr(targets, figure)
+        scores[score] = clip(f"100 * ({figure} - ({worst}D)) / ({best - worst}D)", 0, 100)
+    total = " + ".join(f"coalesce({score}, 0)" for score in _SCORED)
+    known = " + ".join(f"int({score} IS NOT NULL)" for score in _SCORED)
+    grade = f"IF(overall_score IS NULL, NULL, {band_of('round(overall_score, 6)', GRADES, 'D')})"
+    entity_name = "coalesce(nullif(trim(name), ''), entity_id) AS entity_name"
+    return (
+        figures.join(names, _ENTITY, "left")
+        .selectExpr(*_ENTITY, entity_name, *figures.drop(*_ENTITY).columns, *named(scores))
+        .selectExpr("*", f"try_divide({total}, {known}) AS overall_score")
+        .selectExpr("*", f"{grade} AS grade")
+    )
+
+
+def shipment_scorecards(
+    facts: DataFrame, products: DataFrame, suppliers: DataFrame, targets: Targets = Targets()
+) -> DataFrame:
+    """Return one row per product, supplier and carrier of the shipment facts, with its figures, scores and grade."""
+    ids = {"product": "product_id", "supplier": "supplier_id", "carrier": "carrier"}
+    totals = _per_entity(facts, ids, COUNTS | MONEY | {"avg_delivery_days": "avg(delivery_days)"})
+    shown = [
+        "shipments", "inspected_shipments", "timed_shipments", "revenue", "profit", *named(RATES), "avg_delivery_days"
+    ]
+    names = products.select("product_id", "product_name"), suppliers.select("supplier_id", "supplier_name")
+    return _cards(totals.selectExpr(*_ENTITY, *shown), *names, targets)
 
 
 def _shipments(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     prices = part.selectExpr("p_partkey AS l_partkey", "p_retailprice")
     promises = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderdate", "o_orderpriority")
-    priced = join_to_one(spread_small_scan(lineitem), prices, ["l_partkey"], "left", keys_like=lineitem)
+    priced = join_to_one(lineitem, prices, ["l_partkey"], "left")
     joined = join_to_one(priced, promises, ["l_orderkey"], "left", keys_like=lineitem)
     # Money is made decimal before it is summed, so that totals do not depend on the order of the rows.
     revenue = "try_cast(l_extendedprice AS decimal(14,2)) * (1 - try_cast(l_discount AS decimal(3,2)))"
@@ -41,54 +83,38 @@ def _shipments(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataF
         "l_suppkey",
         "o_orderpriority",
         f"{revenue} AS revenue",
-        f"{revenue} - {cost} AS margin",
+        f"{revenue} - {cost} AS profit",
         "l_returnflag = 'R' AS returned",
         f"IF({lead_days} >= 0, {lead_days}, NULL) AS lead_days",
     )
 
 
-def _with_scores(figures: DataFrame) -> DataFrame:
-    limits = {f"{end}_{score}": f"{end}({figure})" for score, figure in _SCORED.items() for end in ("min", "max")}
-    # The broadcast holds one row for each of the three entity types.
-    compared = figures.join(F.broadcast(figures.groupBy("entity_type").agg(*columns(limits))), "entity_type")
-    scores = {
-        score: f"IF({figure} = max_{score}, 100.0, "
-        + percent(f"{figure} - min_{score}", f"max_{score} - min_{score}", places=1, precision=4)
-        + ")"
-        for score, figure in _SCORED.items()
-    }
-    total = " + ".join(f"coalesce({score}, 0)" for score in _SCORED)
-    known = " + ".join(f"int({score} IS NOT NULL)" for score in _SCORED)
-    grade = f"IF(overall_score IS NULL, NULL, {band_of('overall_score', GRADES, 'D')})"
-    return (
-        compared.selectExpr(*figures.columns, *named(scores))
-        .selectExpr("*", f"{ratio(total, known, places=1, precision=4)} AS overall_score")
-        .selectExpr("*", f"{grade} AS grade")
-    )
-
-
-def scorecards(
-    lineitem: DataFrame, orders: DataFrame, part: DataFrame, supplier: DataFrame, promised_days: int = 90
+def line_item_scorecards(
+    lineitem: DataFrame,
+    orders: DataFrame,
+    part: DataFrame,
+    supplier: DataFrame,
+    promised_days: int = 90,
+    targets: Targets = Targets(),
 ) -> DataFrame:
-    """Return one row per product, supplier and service level, with its figures, scores and grade.
+    """Return one row per product, supplier and service level of plain order lines, with its figures, scores and grade.
 
-    Scores run from 0 for the worst to 100 for the best of its type. The overall score is the mean of those
-    that are known.
+    A shipment's profit is its discounted price less its parts at catalogue price. It is defective if it was returned,
+    and on time if it left within ``promised_days`` of its order. One without both dates, or dated before its order, is
+    not among the ``timed_shipments``. Logistics is scored per order priority.
     """
     measures = {
         "shipments": "count(*)",
-        "revenue": f"CAST(sum(revenue) AS {MONEY_TOTAL})",
-        "margin": f"CAST(sum(margin) AS {MONEY_TOTAL})",
-        "margin_pct": percent("sum(margin)", "sum(IF(margin IS NULL, NULL, revenue))"),
-        "return_rate_pct": percent("count_if(returned)", "count(returned)", precision=5),
-        "on_time_pct": percent(f"count_if(lead_days <= {promised_days})", "count(lead_days)", precision=5),
-        "avg_lead_days": "avg(lead_days)",
+        "priced_shipments": "count(profit)",
+        "inspected_shipments": "count(returned)",
+        "timed_shipments": "count(lead_days)",
+        "revenue": MONEY["revenue"],
+        "profit": MONEY["profit"],
+        "margin_pct": "try_divide(100 * double(sum(profit)), double(sum(IF(profit IS NULL, NULL, revenue))))",
+        "defect_pct": "try_divide(100D * count_if(returned), count(returned))",
+        "on_time_pct": f"try_divide(100D * count_if(lead_days <= {promised_days}), count(lead_days))",
+        "avg_delivery_days": "avg(lead_days)",
     }
-    attributed = _shipments(lineitem, orders, part).selectExpr("*", _ENTITIES).where("entity_id IS NOT NULL")
-    figures = attributed.groupBy("entity_type", "entity_id").agg(*columns(measures))
-    products = part.selectExpr("'product' AS entity_type", "CAST(p_partkey AS string) AS entity_id", "p_name AS name")
-    names = products.union(supplier.selectExpr("'supplier'", "CAST(s_suppkey AS string)", "s_name"))
-    labelled = figures.join(names, ["entity_type", "entity_id"], "left").selectExpr(
-        "entity_type", "entity_id", "coalesce(name, entity_id) AS entity_name", *measures
-    )
-    return _with_scores(checkpoint(labelled))
+    ids = {"product": "l_partkey", "supplier": "l_suppkey", "logistics": "o_orderpriority"}
+    figures = _per_entity(_shipments(lineitem, orders, part), ids, measures)
+    return _cards(figures, part.select("p_partkey", "p_name"), supplier.select("s_suppkey", "s_name"), targets)

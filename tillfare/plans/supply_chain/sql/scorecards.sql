@@ -12,38 +12,22 @@ WITH shipments AS (
     LEFT JOIN supplier ON l_suppkey = s_suppkey
 ),
 figures AS (
-    SELECT entity_type, entity_id, coalesce(name, entity_id) AS entity_name, count(*) AS shipments,
-           round(sum(takings), 2)::DECIMAL(22, 2) AS revenue, round(sum(gain), 2)::DECIMAL(22, 2) AS margin,
-           round((1000000000 * sum(gain))::HUGEINT
-                 // nullif(10000 * sum(takings) FILTER (gain IS NOT NULL), 0)::HUGEINT * 0.001, 2)::DECIMAL(22, 2)
-               AS margin_pct,
-           round(100000 * count(*) FILTER (l_returnflag = 'R') // nullif(count(l_returnflag), 0) * 0.001, 2)
-               ::DECIMAL(5, 2) AS return_rate_pct,
-           round(100000 * count(*) FILTER (lead_days <= 90) // nullif(count(lead_days), 0) * 0.001, 2)
-               ::DECIMAL(5, 2) AS on_time_pct,
-           avg(lead_days) AS avg_lead_days
+    SELECT entity_type, entity_id, coalesce(nullif(trim(name, ' '), ''), entity_id) AS entity_name, count(*) AS shipments,
+           count(gain) AS priced_shipments, count(l_returnflag) AS inspected_shipments, count(lead_days) AS timed_shipments,
+           round(sum(takings), 2)::DECIMAL(22, 2) AS revenue, round(sum(gain), 2)::DECIMAL(22, 2) AS profit,
+           100 * sum(gain)::DOUBLE / nullif(sum(takings) FILTER (gain IS NOT NULL), 0)::DOUBLE AS margin_pct,
+           100 * count(*) FILTER (l_returnflag = 'R') / nullif(inspected_shipments, 0) AS defect_pct,
+           100 * count(*) FILTER (lead_days <= 90) / nullif(timed_shipments, 0) AS on_time_pct,
+           avg(lead_days) AS avg_delivery_days
     FROM shipments
     WHERE entity_id IS NOT NULL
     GROUP BY 1, 2, 3
 ),
-scores AS (
-    SELECT entity_type, entity_id, aspect,
-           CASE WHEN merit = max(merit) OVER peers THEN 100
-                ELSE round(10000 * (merit - min(merit) OVER peers)
-                           // nullif(max(merit) OVER peers - min(merit) OVER peers, 0) * 0.01, 1)
-           END::DECIMAL(4, 1) AS score
-    FROM (SELECT *, unnest([1, 2, 3]) AS aspect,
-                 (100 * unnest([margin_pct, -return_rate_pct, on_time_pct]))::BIGINT AS merit
-          FROM figures)
-    WINDOW peers AS (PARTITION BY entity_type, aspect)
-),
-cards AS (
-    SELECT entity_type, entity_id,
-           max(score) FILTER (aspect = 1) AS profitability_score,
-           max(score) FILTER (aspect = 2) AS quality_score,
-           max(score) FILTER (aspect = 3) AS delivery_score,
-           round((100 * sum(score))::BIGINT // count(score) * 0.01, 1)::DECIMAL(4, 1) AS overall_score
-    FROM scores
-    GROUP BY ALL
+scored AS (
+    SELECT *, [IF(score < 0, 0, IF(score > 100, 100, score))
+               FOR score IN [100 * margin_pct / 40, 100 * (10 - defect_pct) / 10, 100 * (on_time_pct - 50) / 50]] AS scores
+    FROM figures
 )
-SELECT *, 'DCBAA'[1 + floor(overall_score / 25)::INT] AS grade FROM figures JOIN cards USING (entity_type, entity_id)
+SELECT * EXCLUDE (scores), scores[1] AS profitability_score, scores[2] AS quality_score, scores[3] AS delivery_score,
+       list_avg(scores) AS overall_score, 'DCBAA'[1 + floor(round(overall_score, 6) / 25)::INT] AS grade
+FROM scored
