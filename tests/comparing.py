@@ -1,12 +1,12 @@
 """Comparing Spark's results with DuckDB's."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import isclose
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.crosscheck import statement
 
@@ -16,6 +16,14 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def typed_rows(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> list[dict]:
+    """Return a query's rows, after asserting that it has the columns and types that ``result_types.txt`` lists."""
+    listed = dict(line.split(": ") for line in Path(__file__).with_name("result_types.txt").read_text().splitlines())
+    result = query(spark, data_dir)
+    assert ", ".join(map(" ".join, result.dtypes)) == listed[f"{query.__module__.split('.')[-2]}.{query.__name__}"]
+    return rows_of(result)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Return an in-process DuckDB with one view per table of a data folder."""
     connection = duckdb.connect()

@@ -93,3 +93,12 @@ def test_show_prints_a_query_and_refuses_unknown_ones(spark, awkward_dir, capsys
     assert "31-02-2023" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["show", "retail.read_table", "--data", awkward_dir], spark)
+
+
+def test_the_daily_chain_and_the_supply_jobs(spark, awkward_dir, store, run, schema):
+    run("retail-daily", "--data", awkward_dir)
+    assert_matches_sql(store.read("monthly_kpi"), awkward_dir, "delivered_monthly_kpi")
+    run("supply-facts", "--data", awkward_dir, "--schema", schema)
+    assert_matches_sql(spark.table(f"{schema}.shipment_facts"), awkward_dir, "shipment_facts")
+    run("supply-scenarios", "--data", awkward_dir, "--days", "30", "--safety-days", "baseline=2", "bold=0.5")
+    assert store.read("daily_totals").count() == 2 * 30

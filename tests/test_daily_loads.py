@@ -2,13 +2,16 @@
 
 import pytest
 
-from tests.awkward import day, line, order, write_folder
+from tests.awkward import add_file, day, line, order, write_folder
 from tests.comparing import assert_matches_sql, executed_plan, tuples_of
+from tillfare.errors import ChangedBatchError, MissingColumnsError
+from tillfare.operators import joins
 from tillfare.operators.incremental import loaded_batches, not_yet_stored
 from tillfare.plans.mobility import warehouse as mobility
 from tillfare.plans.mobility.schema import read_reports
 from tillfare.plans.retail import loads
 from tillfare.plans.retail.schema import Staging, read_orders
+from tillfare.sources.store import Snapshot
 
 # Each job with the reader of its input, the reader of its result, and the SQL that states that result.
 JOBS = {
@@ -95,3 +98,57 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, store, configure):
     fresh = not_yet_stored(store.snapshot(), "large", spark.range(99_998, 100_002), ["id"])
     assert tuples_of(fresh) == [(100_000,), (100_001,)]
     assert "LeftSemi, BuildRight" in executed_plan(fresh)
+
+
+def test_other_rows_for_a_loaded_day_are_refused_but_rewritten_files_are_not(spark, tmp_path, store):
+    def load(name, *orders):
+        add_file(tmp_path / name, "stg_orders", list(orders))
+        loads.append_new_orders(read_orders(spark, str(tmp_path / name)), store)
+
+    load("first", order("A"))
+    for name in ("first", "replaced"):
+        with pytest.raises(ChangedBatchError, match=str(day(1))):
+            load(name, order("B"), order("C", loaded=2))
+    load("restaged", order("A"), order("B", loaded=2))
+    assert tuples_of(store.read(loads.ORDERS), "order_id") == [("A",), ("B",)]
+
+
+def test_a_missing_column_fails_a_load_before_its_day_is_recorded(spark, tmp_path, store):
+    folder, table = write_folder(tmp_path), str(tmp_path / "stg_details.parquet")
+    renamed = spark.read.parquet(table).withColumnRenamed("profit", "gain").toArrow()
+    spark.createDataFrame(renamed).write.parquet(table, mode="append")
+    with pytest.raises(Exception, match="lacks required columns: profit"):
+        loads.append_lines(Staging.from_folder(spark, folder), store)
+    assert store.snapshot().version == 0
+
+    spark.createDataFrame(renamed).write.parquet(table, mode="overwrite")
+    with pytest.raises(MissingColumnsError, match="stg_details lacks required columns: profit"):
+        Staging.from_folder(spark, folder)
+
+
+@pytest.mark.parametrize("job", list(JOBS)[:4], ids=lambda job: job.__name__)
+def test_a_day_reads_only_the_stored_range_that_it_touches(spark, tmp_path, store, monkeypatch, job):
+    orders = [order(f"K-{n}000000", f"05-0{n}-2023") for n in (1, 2, 3)] + [order("K-3000001", "06-03-2023", loaded=2)]
+    lines = [line(f"K-{n}000000") for n in (1, 2, 3)] + [line("K-1000009"), line("K-3000001", loaded=2)]
+    folder, (read_input, read_result, sql_name) = write_folder(
+        tmp_path, stg_orders=orders, stg_details=lines
+    ), JOBS[job]
+    job(until(read_input(spark, folder), 1), store)
+
+    folders, opened = Snapshot.folders, []
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "folders", lambda *arguments: opened.extend(folders(*arguments)) or folders(*arguments))
+        job(read_input(spark, folder), store)
+    assert opened and all("/part=3" in path for path in opened)
+    assert_matches_sql(read_result(store), folder, sql_name)
+
+
+def test_a_huge_order_among_the_waiting_lines_is_still_salted(spark, tmp_path, store, no_broadcast, monkeypatch):
+    lines = [line("HUGE", str(amount)) for amount in range(30_000)]
+    staging = Staging.from_folder(
+        spark, write_folder(tmp_path, stg_orders=[order("HUGE", loaded=2)], stg_details=lines)
+    )
+    hot_keys, found = joins.hot_keys, []
+    monkeypatch.setattr(joins, "hot_keys", lambda *arguments: found.append(hot_keys(*arguments)) or found[-1])
+    loads.append_lines(staging, store, runs=2)
+    assert len(found[-1]) == 1 and store.read(loads.BOOKED_LINES).count() == 30_000

@@ -8,7 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import line, order, write_folder
-from tests.comparing import assert_same_rows, connect, expected_rows, rows_of
+from tests.comparing import assert_same_rows, connect, expected_rows, rows_of, typed_rows
+from tests.test_results import CASES
+from tillfare.cli import all_queries
+from tillfare.errors import NotConvergedError
+from tillfare.operators import regression
 from tillfare.operators.clustering import fit_clusters
 from tillfare.operators.sketches import frequent_values, with_approx_percentile
 from tillfare.plans.mobility import learned_forecast
@@ -158,7 +162,7 @@ def test_the_loss_model_ranks_held_out_lines_without_seeing_their_profit(spark,
     found = rows_of(loss_model.train_and_test(lines, store))
     assert area_under_roc(found) >= 0.8
     score = store.read(loss_model.HELD_OUT_SCORE).first()
-    assert (score.examples, score.area_under_roc) == pytest.approx((len(found), area_under_roc(found)), abs=1e-3)
+    assert (score.examples, score.area_under_roc) == pytest.approx((len(found), area_under_roc(found)), abs=1e-12)
 
     held_out = f"order_date >= DATE'{min(row['order_date'] for row in found)}'"
     tampered = lines.withColumn("profit", F.expr(f"IF({held_out}, -profit, profit)"))
@@ -210,3 +214,22 @@ def test_the_learned_forecast_beats_the_naive_one_without_seeing_the_last_year(s
     tampered = reports.withColumn("trips_per_day", F.expr(f"IF({held_out}, 1, trips_per_day)"))
     again = learned_forecast.train_and_test(tampered, store)
     assert_same_rows(rows_of(again.drop("actual_trips")), rows_of(found.drop("actual_trips")))
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(spark):
+    rows = spark.createDataFrame(
+        [(0.5, False), (0.5 + 1e-12, True), (0.7, True), (0.7, False)], "p double, hit boolean"
+    )
+    assert tuple(regression.area_under_roc(rows, "p", "hit").first()) == (4, 2.5 / 4)
+
+
+def test_clustering_that_has_not_settled_fails(spark):
+    with pytest.raises(NotConvergedError):
+        fit_clusters(spark.range(1_000), ["id"], start="id < 5", k=2, tolerance=0, max_steps=3)
+
+
+@pytest.mark.parametrize(
+    "name", [name for name, query in all_queries().items() if query not in [c.query for c in CASES]]
+)
+def test_queries_without_sql_have_their_declared_types(spark, awkward_dir, name):
+    typed_rows(all_queries()[name], spark, awkward_dir)

@@ -84,7 +84,7 @@ def test_scenario_input_refuses_what_it_cannot_use(staged, store):
 def test_staging_load_counts_rows_and_quarantines_ragged_records(spark, awkward_dir, store, schema):
     for _ in range(2):
         counts = retail_staging.load_staging(read_inbox(spark, awkward_dir), store, schema)
-        assert counts == {"stg_orders": 7, "stg_details": 1}
+        assert counts == {"stg_orders": 8, "stg_details": 2}
     assert tuples_of(spark.table(f"{schema}.stg_orders").where("file_id = 7"), "customer_name", "state", "city") == [
         ("3", "4", "5"),
         ('Rao, "Asha"\r\nJr', None, ""),
@@ -110,3 +110,29 @@ def test_faulty_mobility_files_and_records_are_listed(spark, awkward_dir, store)
     assert refused == {12: "collision", 13: "missing_columns", 14: "empty", 15: "empty"}
     assert tuples_of(store.read(mobility_files.RAGGED_RECORDS), "file_id", "record_number") == [(10, 8), (11, 8)]
     assert tuples_of(store.read(warehouse.QUARANTINE), "file_id") == [(10,), (11,)]
+
+
+def test_one_cell_can_decide_an_inferred_type(spark, tmp_path, store, schema):
+    reports = [
+        awkward.report("2023-01", "NA", " 7", unique_drivers="1"),
+        awkward.report("x", "Cab", "+8", unique_drivers="n/a"),
+    ]
+    folder = awkward.write_folder(tmp_path, stg_mobility=reports * 2)
+    warehouse.load_inferred(read_reports(spark, folder), store, schema)
+    stored = spark.table(f"{schema}.raw_reports")
+    assert tuples_of(
+        stored, "license_class", "trips_per_day", "unique_drivers"
+    ) == [("Cab", 8, None)] * 2 + [(None, 7, 1.0)] * 2
+    profiled = {
+        row["column_name"]: row["inferred_type"].replace("integer", "bigint")
+        for row in expected_rows(folder, "raw_profile")
+    }
+    assert dict(stored.dtypes) == store.snapshot().notes["column_types"] == profiled | {"loaded_date": "date"}
+    assert store.snapshot().notes["shape"] == {"rows": 4, "columns": 15}
+
+    def by_type(row):
+        return row.loaded_date, *(
+            [row[name] for name in COLUMNS if profiled[name] == kind] for kind in ("string", "bigint", "double")
+        )
+
+    assert tuples_of(queries.inferred_load(spark, folder)) == sorted(map(by_type, stored.collect()), key=repr)

@@ -17,7 +17,7 @@ def plan_of(spark, small_dir, no_broadcast, configure):
 
 
 # Plans with runs have one shuffle more than their data needs: that of the small run table. Retail plans
-# start from the checkpointed sums per product and month.
+# start from the checkpointed sums per product and month, and views from the stored tables.
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -27,10 +27,10 @@ def plan_of(spark, small_dir, no_broadcast, configure):
         (retail.many_to_one_join, 1),
         (retail.headline_kpis, 3),
         (retail.top_customers, 4),
-        (retail.monthly_kpi, 5),
+        (retail.monthly_kpi, 4),
         (retail.demand_profile, 1),
         (retail.policy_comparison, 1 + 1),
-        (mobility.productivity_kpis, 1),
+        (mobility.productivity_kpis, 0),
         (mobility.demand_forecast, 2),
         (mobility.shortfall_risk, 2 + 1),
     ],

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.comparing import assert_same_rows, expected_rows, rows_of
+from tests.comparing import assert_same_rows, expected_rows, typed_rows
 from tillfare.plans.inbox import queries as inbox
 from tillfare.plans.mobility import queries as mobility
 from tillfare.plans.retail import queries as retail
@@ -114,6 +114,12 @@ CASES = [
     Case(streams.quality_monitor, "weekly_quality"),
     Case(streams.mobility_totals, "current_monthly_totals"),
     Case(supply_chain.supply_chain_scorecards, "scorecards"),
+    Case(supply_chain.shipment_facts, "shipment_facts"),
+    Case(supply_chain.shipment_kpis, "shipment_kpis", "dimension member"),
+    Case(supply_chain.shipment_scorecards, "shipment_scorecards"),
+    Case(supply_chain.product_segments, "product_segments"),
+    Case(supply_chain.scenario_job, "stock_policy_outcomes"),
+    Case(inbox.retail_daily_load, "delivered_monthly_kpi", "year_month"),
 ]
 
 # The awkward tables take the join paths of large data.
@@ -132,7 +138,7 @@ def outcomes(request, spark):
     for key, value in SETTINGS[request.param].items():
         spark.conf.set(key, value)
     with ThreadPoolExecutor(max_workers=6) as pool:
-        results = {case: pool.submit(lambda query: rows_of(query(spark, data_dir)), case.query) for case in cases}
+        results = {case: pool.submit(typed_rows, case.query, spark, data_dir) for case in cases}
     for key in SETTINGS[request.param]:
         spark.conf.unset(key)
     return data_dir, results

@@ -1,16 +1,15 @@
 """What the retail jobs store and publish, beyond the result that they return."""
 
 from datetime import datetime
-from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.awkward import line, order, write_folder
+from tests.awkward import change, line, order, write_folder
 from tests.comparing import assert_matches_sql, executed_plan, scanned_tables, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError
 from tillfare.operators.constraints import enforce
-from tillfare.plans.retail import audits, changes, cleaning, layout, validation, views, warehouse
+from tillfare.plans.retail import audits, changes, cleaning, layout, validation, warehouse
 from tillfare.plans.retail.export import export_dashboard
 from tillfare.plans.retail.quarantine import check_balance
 from tillfare.plans.retail.schema import Staging
@@ -118,13 +117,6 @@ def test_the_strict_join_fails_on_problems_and_else_joins(staging, stage):
     assert tuples_of(joined, "order_id", "city") == [("A", "Panaji"), ("A", "Panaji"), (None, "Agra")]
 
 
-def test_a_session_view_follows_its_input(spark, staging):
-    totals = views.order_totals(cleaning.clean_orders(staging.orders), cleaning.valid_lines(staging.lines))
-    views.MONTHLY_KPI.publish_in_session(order_totals=totals)
-    totals.where("order_id = 'A-2'").createOrReplaceTempView("vw_monthly_kpi_order_totals")
-    assert tuples_of(spark.table("vw_monthly_kpi"), "year_month", "total_sales") == [("2018-12", Decimal("9.06"))]
-
-
 def test_the_export_gives_a_line_one_number(staging, awkward_dir, store):
     export_dashboard(staging, store)
     export = store.snapshot()
@@ -183,3 +175,45 @@ def test_rekeying_explains_every_refusal(spark, staging, awkward_dir, store):
 def test_staging_without_a_column_is_refused(staging):
     with pytest.raises(MissingColumnsError, match="stg_details lacks required columns: profit"):
         Staging(staging.orders, staging.lines.drop("profit"))
+
+
+def test_order_changes_can_be_stopped_and_run_again(spark, tmp_path, store, stop_before_publishing):
+    requests = [
+        change(1, "rekey", "A", "B"),
+        change(2, "rekey", "B", "C"),
+        change(3, "delete", "X"),
+        change(4, "rekey", "Y", "X"),
+    ]
+    tables = {"stg_orders": list(map(order, "AXY")), "stg_details": list(map(line, "AXY")), "order_changes": requests}
+    folder = write_folder(tmp_path, **tables)
+    for _ in range(2):
+        warehouse.load_clean_tables(Staging.from_folder(spark, folder), store)
+        with stop_before_publishing():
+            changes.apply_changes(store, read_table(spark, folder, "order_changes"))
+        for _ in range(2):
+            changes.apply_changes(store, read_table(spark, folder, "order_changes"))
+            for table in ("cleaned_orders", "cleaned_details"):
+                assert tuples_of(store.read(table), "order_id") == [("B",), ("X",)]
+
+
+def test_no_task_joins_all_lines_of_a_huge_order(spark, stage, store, tmp_path, schema, no_broadcast, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    lines = [line(f"K-{n % 500 if n % 3 else 0}", str(n)) for n in range(60_000)]
+    warehouse.load_clean_tables(stage([order(f"K-{n}") for n in range(500)], lines), store)
+    warehouse.publish(store.snapshot(), schema)
+    layout.write_clustered(store.read("cleaned_orders"), store.read("cleaned_details"), str(tmp_path), schema)
+    for view in ("vw_order_enriched", "vw_clustered_order_lines"):
+        by_task = spark.table(f"{schema}.{view}").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes = [size for _, size in by_task.collect()]
+        assert sum(sizes) == 60_000 and len(sizes) >= 8 and max(sizes) < 12_000
+    assert "Exchange hashpartitioning" not in executed_plan(spark.table(f"{schema}.vw_clustered_order_lines"))
+
+
+def test_csv_is_parsed_only_once(spark, tmp_path, store, schema):
+    exports = {tmp_path / "orders.csv": order("A"), tmp_path / "lines.csv": line("A")}
+    for path, row in exports.items():
+        path.write_text("header\n" + ",".join(row[:-1]))
+    staging = Staging.from_csv(spark, *map(str, exports), line_breaks_in_cells=False)
+    for path in exports:
+        path.write_text("no longer readable\n")
+    assert dict(warehouse.rebuild(staging, store, schema).collect())["Total Sales"] == "100.00"

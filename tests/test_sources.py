@@ -101,7 +101,7 @@ def test_jobs_run_together_return_in_order_and_raise(spark):
 
 def test_csv_round_trips_awkward_cells(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote"', '"', "a,b", "x\ny", "x\r\ny", "x\ry"]
-    texts += ["back\\", "#", "a\0b", "é\t", "\ufeffx"]
+    texts += ["back\\", "#", "a\0b", "é\t", "\ufeffx", "\uffff"]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
     folder = str(tmp_path / "new" / "folder")
     csv_files.write_csv(rows, folder)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward
 from tests.awkward import add_file, day, line, order
 from tests.comparing import assert_matches_sql, expected_rows, tuples_of
+from tillfare.plans.inbox.deliveries import ARCHIVE
 from tillfare.sources import files
 from tillfare.streaming import inbox, lines, mobility, orders
 from tillfare.streaming.folder_jobs import JOB_NAMES, folder_job
@@ -19,7 +20,7 @@ JOBS = {
     "order-upsert": (["stg_orders"], orders.current_orders, "newest_valid_orders"),
     "orphan-alerts": (["stg_details", "stg_orders"], orders.overdue_lines, "overdue_lines"),
     "category-sales": (["stg_details"], lambda store: store.read(lines.CATEGORY_SALES), "monthly_category_sales"),
-    "customer-tiers": (["stg_details"], lambda store: store.read(lines.CUSTOMERS), "customer_tiers"),
+    "customer-tiers": (["stg_details"], lines.current_customers, "customer_tiers"),
     "quality-monitor": (["stg_details"], lambda store: store.read(lines.WEEKLY_QUALITY), "weekly_quality"),
     "mobility-totals": (["stg_mobility"], lambda store: store.read(mobility.MONTHLY_TOTALS), "current_monthly_totals"),
 }
@@ -45,26 +46,63 @@ def test_shuffled_arrivals_over_restarts_give_the_batch_result(awkward_dir, tmp_
     assert_matches_sql(read_result(store), awkward_dir, sql_name)
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_stop_within_a_micro_batch_neither_loses_nor_doubles(awkward_dir, tmp_path, store, monkeypatch, published):
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_stops_before_and_after_publishing_neither_lose_nor_double(awkward_dir, tmp_path, store, monkeypatch, name):
+    tables, read_result, sql_name = JOBS[name]
     create_text = files.create_text
 
-    def stop(*arguments):
-        if published:
-            create_text(*arguments)
+    def stop(*_):
         raise InterruptedError
 
-    deliver(tmp_path, ["stg_details"], 0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(files, "create_text", stop)
-        folder_job("clean-lines", str(tmp_path), store).catch_up()
-    add_file(tmp_path, "stg_details", awkward.LINES)
-    folder_job("clean-lines", str(tmp_path), store).catch_up()
+    def publish_and_stop(*arguments):
+        create_text(*arguments)
+        stop()
+
+    if "stg_orders" not in tables:
+        add_file(tmp_path, "stg_orders", awkward.ORDERS)
+    deliver(tmp_path, tables, 0)
+    for interruption in (stop, publish_and_stop):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patch.setattr(files, "create_text", interruption)
+            folder_job(name, str(tmp_path), store).catch_up()
+    for number in range(1, DELIVERIES):
+        deliver(tmp_path, tables, number)
+    folder_job(name, str(tmp_path), store).catch_up()
+
+    assert_matches_sql(read_result(store), awkward_dir, sql_name)
+    if name == "clean-lines":
+        judged = expected_rows(awkward_dir, "judged_lines")
+        invalid = [(row["fault"], row["cells"]) for row in judged if row["fault"] and row["place"] == 1]
+        assert tuples_of(store.read(lines.QUARANTINE)) == sorted(invalid, key=repr)
+
+
+def test_a_few_changed_customers_do_not_rewrite_the_table(tmp_path, store):
+    add_file(tmp_path, "stg_orders", [order(f"K-{n}000000", customer=f"Buyer {n}") for n in range(5)])
+    add_file(tmp_path, "stg_details", [line(f"K-{n}000000") for n in range(5)])
+    before = folder_job("customer-tiers", str(tmp_path), store).catch_up().snapshot()
+    add_file(tmp_path, "stg_details", [line("K-3000000", "5000")])
+    after = folder_job("customer-tiers", str(tmp_path), store).catch_up().snapshot()
+    assert after.folders(lines.CUSTOMERS) == before.folders(lines.CUSTOMERS)
+    promoted = lines.current_customers(store).where("customer_tier = 'Gold'")
+    assert tuples_of(promoted, "customer_name", "total_spend") == [("Buyer 3", 5100)]
+
+
+def test_staged_records_get_the_stamp_of_a_delivery_that_turns_up_late(tmp_path, store):
+    for file_id, loaded in ((9, 32), (1, 40), (5, 1)):
+        add_file(tmp_path, "inbox_files", [(file_id, "orders", "a.csv", day(loaded), awkward.ORDER_FILE + "\nragged")])
+        folder_job("inbox-ingest", str(tmp_path), store).catch_up()
+    for rows in (inbox.ingested_files(store), store.read("stg_orders"), store.read("ragged_records")):
+        assert set(tuples_of(rows, "file_id", "loaded_date")) == {(1, day(1))}
+
 
-    assert_matches_sql(store.read(lines.VALID_LINES), awkward_dir, "valid_lines")
-    judged = expected_rows(awkward_dir, "judged_lines")
-    invalid = [(row["fault"], row["cells"]) for row in judged if row["fault"] and row["place"] == 1]
-    assert tuples_of(store.read(lines.QUARANTINE)) == sorted(invalid, key=repr)
+def test_a_later_file_without_a_column_stops_the_stream(spark, tmp_path, store):
+    add_file(tmp_path, "stg_details", [line("A")])
+    job = folder_job("clean-lines", str(tmp_path), store)
+    table = str(tmp_path / "stg_details.parquet")
+    spark.read.parquet(table).withColumnRenamed("profit", "gain").write.parquet(table, mode="append")
+    with pytest.raises(StreamingQueryException, match="lacks required columns: profit"):
+        job.catch_up()
+    assert store.snapshot().version == 0
 
 
 def test_an_alert_waits_for_its_deadline_and_is_withdrawn_by_a_timely_order(spark, tmp_path, store):
@@ -85,9 +123,9 @@ def test_an_alert_waits_for_its_deadline_and_is_withdrawn_by_a_timely_order(spar
 def test_ingested_files_are_staged_and_archived_once(awkward_dir, store):
     folder_job("inbox-ingest", awkward_dir, store).catch_up()
     counts = {table: store.read(table).count() for table in ("stg_orders", "stg_details", "ragged_records")}
-    assert counts == {"stg_orders": 4, "stg_details": 1, "ragged_records": 3}
+    assert counts == {"stg_orders": 5, "stg_details": 2, "ragged_records": 3}
     delivered = {(name, text) for _, feed, name, _, text in awkward.FILES if feed in ("orders", "details")}
-    assert tuples_of(store.read(inbox.ARCHIVE), "file_name", "csv_text") == sorted(delivered, key=repr)
+    assert tuples_of(store.read(ARCHIVE), "file_name", "csv_text") == sorted(delivered, key=repr)
 
 
 def test_invalid_orders_are_quarantined(awkward_dir, store):

@@ -2,13 +2,14 @@
 
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.operators import scenarios
-from tillfare.plans.inbox import mobility_files, retail_staging
+from tillfare.plans.inbox import daily_load, mobility_files, retail_staging
 from tillfare.plans.inbox import queries as inbox_queries
 from tillfare.plans.inbox.files import read_inbox
 from tillfare.plans.mobility import capacity
@@ -22,6 +23,8 @@ from tillfare.plans.retail import warehouse as retail_warehouse
 from tillfare.plans.retail.cleaning import materialize_clean
 from tillfare.plans.retail.schema import Staging, read_orders
 from tillfare.plans.supply_chain import queries as supply_chain_queries
+from tillfare.plans.supply_chain import replenishment
+from tillfare.plans.supply_chain.facts import Wholesaler, load_facts
 from tillfare.session import get_session
 from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Store
@@ -57,8 +60,14 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _retail_input(spark: SparkSession, args: Namespace) -> Staging:
-    return Staging.from_csv(spark, *args.csv) if args.csv else Staging.from_folder(spark, args.data, verify=True)
+@contextmanager
+def _retail_input(spark: SparkSession, args: Namespace) -> Iterator[tuple[Staging, Workspace]]:
+    """Yield the staging tables, and a workspace that lasts as long as they do."""
+    with Workspace(spark) as work:
+        if args.csv:
+            yield Staging.from_csv(spark, *args.csv, work, not args.one_line_records), work
+        else:
+            yield Staging.from_folder(spark, args.data), work
 
 
 def _planning_table(spark: SparkSession, path: str | None, default: DataFrame) -> DataFrame:
@@ -72,27 +81,28 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retail_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit, clean, check and publish the retail warehouse."""
-    return retail_warehouse.rebuild(_retail_input(spark, args), Store(spark, args.output), args.schema, args.strict)
+    with _retail_input(spark, args) as (staging, _):
+        return retail_warehouse.rebuild(staging, Store(spark, args.output), args.schema, args.strict)
 
 
 def _retail_export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the dashboard's datasets as one snapshot."""
-    return export.export_dashboard(_retail_input(spark, args), Store(spark, args.output))
+    with _retail_input(spark, args) as (staging, _):
+        return export.export_dashboard(staging, Store(spark, args.output))
 
 
 def _retail_layout(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the clean retail tables partitioned, bucketed and sorted."""
-    with Workspace(spark) as work:
-        orders, lines = retail_warehouse.clean_table_rows(_retail_input(spark, args), work)
+    with _retail_input(spark, args) as (staging, work):
+        orders, lines = retail_warehouse.clean_table_rows(staging, work)
         tables = layout.write_clustered(orders, lines, args.output, args.schema)
     return layout.rows_per_month(*map(spark.table, tables))
 
 
 def _retail_changes(spark: SparkSession, args: Namespace) -> None:
-    """Apply requested deletions, then id changes, to a retail warehouse. Offer each request once."""
-    store, requests = Store(spark, args.output), read_table(spark, args.data, "order_changes")
-    changes.cascade_delete(store, requests)
-    changes.cascade_rekey(store, requests)
+    """Apply the new deletions, then the new id changes, to a retail warehouse."""
+    store = Store(spark, args.output)
+    changes.apply_changes(store, read_table(spark, args.data, "order_changes"))
     retail_warehouse.publish(store.snapshot(), args.schema)
 
 
@@ -101,22 +111,26 @@ def _retail_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
     policies = _planning_table(spark, args.policies, inventory.standard_policies(spark))
     runs = _planning_table(spark, args.run_factors, scenarios.single_run(spark, inventory.FACTORS))
     store = Store(spark, args.output)
-    with Workspace(spark) as work:
-        orders, lines = materialize_clean(_retail_input(spark, args), work)
+    with _retail_input(spark, args) as (staging, work):
+        orders, lines = materialize_clean(staging, work)
         return inventory.run_scenario_job(orders, lines, policies, runs, store, args.months, args.scenarios)
 
 
 def _mobility_rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile, clean, validate and publish the mobility warehouse."""
-    staged = read_reports_csv(spark, *args.csv) if args.csv else read_reports(spark, args.data, verify=True)
-    return mobility_warehouse.rebuild(staged, Store(spark, args.output), args.schema, args.strict)
+    with Workspace(spark) as work:
+        staged = work.materialize(read_reports_csv(spark, *args.csv)) if args.csv else read_reports(spark, args.data)
+        return mobility_warehouse.rebuild(staged, Store(spark, args.output), args.schema, args.strict)
 
 
 def _mobility_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the capacity what-if and write its results."""
     policies = _planning_table(spark, args.policies, capacity.standard_policies(spark))
     runs = _planning_table(spark, args.run_factors, scenarios.single_run(spark, capacity.FACTORS))
-    panel = read_panel_csv(spark, *args.csv) if args.csv else clean_monthly(read_reports(spark, args.data, verify=True))
+    if args.csv:
+        panel = read_panel_csv(spark, *args.csv)
+    else:
+        panel = clean_monthly(read_reports(spark, args.data, for_planning=True))
     store = Store(spark, args.output)
     return capacity.run_scenario_job(panel, policies, runs, store, args.months, args.scenarios, args.strict)
 
@@ -131,6 +145,25 @@ def _inbox_mobility(spark: SparkSession, args: Namespace) -> DataFrame:
     return mobility_files.clean_files(read_inbox(spark, args.data), Store(spark, args.output))
 
 
+def _retail_daily(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take newly delivered order and line files through to the monthly KPIs."""
+    store = Store(spark, args.output)
+    daily_load.load_deliveries(read_inbox(spark, args.data), store, args.runs)
+    return store.read(daily_load.RUN_LOG).orderBy("run", ascending=False)
+
+
+def _supply_facts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Validate the wholesaler's shipments and publish their fact table."""
+    return load_facts(Wholesaler.from_folder(spark, args.data), Store(spark, args.output), args.schema)
+
+
+def _supply_scenarios(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replay the wholesaler's recent demand under several stock policies."""
+    store, safety_days = Store(spark, args.output), dict(args.safety_days or replenishment.SAFETY_DAYS)
+    replenishment.run_scenario_job(Wholesaler.from_folder(spark, args.data), store, args.days, safety_days)
+    return store.read(replenishment.SCENARIO_COMPARISON)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Take in the daily batches that the output has not seen."""
     job, read_input = DAILY_LOADS[args.job]
@@ -152,6 +185,11 @@ def _option(*flags: str, **settings) -> ArgumentParser:
     return parser
 
 
+def _named_number(text: str) -> tuple[str, float]:
+    name, _, number = text.partition("=")
+    return name, float(number)
+
+
 def _folder_or_csv(*files: str) -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     source = parser.add_mutually_exclusive_group(required=True)
@@ -163,6 +201,7 @@ def _folder_or_csv(*files: str) -> ArgumentParser:
 def _parser() -> ArgumentParser:
     data = _option("--data", required=True, help="folder of Parquet tables")
     retail = _folder_or_csv("ORDERS", "LINES")
+    retail.add_argument("--one-line-records", action="store_true", help="no CSV cell has a line break: split the files")
     output = _option("--output", required=True, help="folder that holds this job's results")
     schema = _option("--schema", required=True, help="catalog schema to publish in")
     strict = _option("--strict", action="store_true", help="fail on bad values instead of setting them aside")
@@ -172,6 +211,10 @@ def _parser() -> ArgumentParser:
         _option("--months", type=int, default=12, help="planning horizon (default: 12)"),
         _option("--scenarios", nargs="+", help="policies to run (default: all)"),
     ]
+    replay = [
+        _option("--days", type=int, default=90, help="days to replay (default: 90)"),
+        _option("--safety-days", nargs="+", type=_named_number, metavar="NAME=DAYS", help="one must be baseline"),
+    ]
     runs = _option("--runs", type=int, default=1, help="divide the backlog among this many runs")
     every = _option("--every", help="keep running at this interval, such as '1 minute' (default: catch up and stop)")
     commands = {
@@ -185,10 +228,13 @@ def _parser() -> ArgumentParser:
         "mobility-scenarios": (_mobility_scenarios, [_folder_or_csv("CLEANED_PANEL"), output, *planning, strict]),
         "inbox-retail": (_inbox_retail, [data, output, schema]),
         "inbox-mobility": (_inbox_mobility, [data, output]),
+        "retail-daily": (_retail_daily, [data, output, runs]),
+        "supply-facts": (_supply_facts, [data, output, schema]),
+        "supply-scenarios": (_supply_scenarios, [data, output, *replay]),
         "load": (_load, [_option("job", choices=DAILY_LOADS), data, output, runs]),
         "stream": (_stream, [_option("job", choices=JOB_NAMES), data, output, every]),
     }
-    parser = ArgumentParser(prog="tillfare", description="Retail and mobility analytics on Spark.")
+    parser = ArgumentParser(prog="tillfare", description="Retail, mobility and supply-chain analytics on Spark.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in commands.items():
         choices.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__).set_defaults(run=run)

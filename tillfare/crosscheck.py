@@ -2,6 +2,7 @@
 
 The ``sql`` folders hold one query per file, in DuckDB's dialect, written without regard to speed. A query
 may read the result of another by that file's name; a first line ``-- uses: name, name`` says which.
+An entry ``table=name`` puts a result in the place of a table for all the entries after it.
 """
 
 from functools import cache
@@ -15,8 +16,9 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _collect(name: str, found: dict[str, str]) -> None:
-    text = _files()[name].read_text(encoding="utf-8")
+def _collect(entry: str, found: dict[str, str]) -> None:
+    name, _, source = entry.partition("=")
+    text = _files()[source or name].read_text(encoding="utf-8")
     if text.startswith(_USES):
         uses, _, text = text.partition("\n")
         for used in uses.removeprefix(_USES).replace(",", " ").split():

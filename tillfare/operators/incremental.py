@@ -1,13 +1,16 @@
 """Applying daily batches to stored tables, each exactly once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillfare.errors import ChangedBatchError, DataQualityError
+from tillfare.functions.sql import literals, quoted
 from tillfare.operators.sizing import fits_broadcast
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
@@ -23,11 +26,16 @@ def partitions_of(rows: DataFrame, partition: str) -> set[str]:
     return {name for (name,) in rows.selectExpr(f"CAST({partition} AS string)").distinct().collect()}
 
 
-def not_yet_stored(snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return the rows whose key the table does not hold. For a small batch, the table is not shuffled."""
+def not_yet_stored(
+    snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+) -> DataFrame:
+    """Return the rows whose key the table does not hold, looking only in the ``partitions`` that could hold it.
+
+    For a small batch, the table is not shuffled.
+    """
     if table not in snapshot:
         return rows
-    stored, offered = snapshot.read(table).select(*keys), rows.select(*keys)
+    stored, offered = snapshot.read(table, partitions).select(*keys), rows.select(*keys)
     if not fits_broadcast(stored) and fits_broadcast(offered):
         stored = stored.join(F.broadcast(offered), list(keys), "left_semi")
     return rows.join(stored, list(keys), "left_anti").select(rows.columns)
@@ -37,22 +45,21 @@ def merge(
     draft: Draft,
     table: str,
     arrivals: DataFrame,
-    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     partition: str,
+    displaced: Callable[[DataFrame], DataFrame] | None = None,
 ) -> set[str]:
-    """Merge arrivals into a partitioned table, and return the partitions that were rewritten.
+    """Merge arrivals into a partitioned table, and return the partitions that were read and rewritten.
 
     ``combine`` reduces stored and arriving rows to one row per key; applying it in steps must give the same
-    as applying it once. Only partitions that receive a row, or hold a key that arrived, are read whole and
-    rewritten, so a key may move from one partition to another.
+    as applying it once. If a key can move between partitions, ``displaced(arrivals)`` must find the stored rows
+    of the arriving keys.
     """
     if table not in draft:
         draft.append(table, combine(arrivals), partition)
         return draft.partitions(table)
     arrivals = draft.work.materialize(combine(arrivals))
-    affected = draft.read(table).join(arrivals, list(keys), "left_semi")
-    touched = partitions_of(affected.unionByName(arrivals), partition)
+    touched = partitions_of(displaced(arrivals).unionByName(arrivals) if displaced else arrivals, partition)
     draft.replace_partitions(table, combine(draft.read(table, touched).unionByName(arrivals)), partition, touched)
     return touched
 
@@ -68,23 +75,57 @@ def _between(first: str, last: str, skipped: set[str]) -> str:
     return f"{span} AND loaded_date NOT IN ({', '.join(gaps)})" if gaps else span
 
 
+def _summarize_batches(rows: DataFrame, hashed: Column) -> dict[str, str]:
+    """Return the number of rows of each batch, together with a sum of hashes."""
+    summary = F.concat_ws(":", F.count("*"), F.sum(F.hash(hashed)))
+    return dict(rows.groupBy(F.expr("string(loaded_date)")).agg(summary).collect())
+
+
+def _offered_batches(snapshot: Snapshot, table: str, rows: DataFrame) -> dict[str, dict]:
+    """Describe the batches of a staging table, and fail if one that was loaded has other rows by now.
+
+    A batch that still has the same number of rows in the same files is not read beyond its dates.
+    """
+    loaded = snapshot.notes.get(_LOADED, {}).get(table, {})
+    try:
+        file = rows.metadataColumn("_metadata")
+        origins = _summarize_batches(rows, F.struct(file.file_path, file.file_size, file.file_modification_time))
+    except AnalysisException:
+        origins = {}
+    untouched = [day for day, batch in loaded.items() if origins.get(day, "") == batch["origin"]]
+    to_read = rows.where(f"(string(loaded_date) IN ({literals(untouched)})) IS NOT TRUE") if untouched else rows
+    contents = _summarize_batches(to_read, F.struct(*map(quoted, sorted(rows.columns))))
+    if None in contents:
+        raise DataQualityError({f"null loaded_date in {table}": int(contents[None].partition(":")[0])})
+    if changed := sorted(day for day in contents.keys() & loaded.keys() if contents[day] != loaded[day]["content"]):
+        raise ChangedBatchError(table, changed)
+    return {day: {"origin": origins.get(day), "content": content} for day, content in contents.items()}
+
+
+def in_runs(days: Collection[str], runs: int) -> Iterator[tuple[str, ...]]:
+    """Divide days among at most ``runs`` runs, oldest first."""
+    return batched(sorted(days), max(ceil(len(days) / runs), 1))
+
+
 def load_pending(store: Store, staged: Mapping[str, DataFrame], load: Callable[..., object], runs: int = 1) -> None:
     """Call ``load(draft, *batches)`` for the batches that the store has not taken in, oldest first.
 
-    A batch is all rows of a ``staged`` table with one ``loaded_date``, and must be complete when it is
-    offered. The backlog is divided among ``runs`` runs. Each publishes its rows together with the dates it
-    covered, so a stop loses at most the work of one run, and offering a batch again has no effect.
+    A batch is all rows of a ``staged`` table with one ``loaded_date``. The backlog is divided among ``runs``
+    runs. Each publishes its rows together with the batches it covered, so a stop loses at most the work of one
+    run. Offering a batch again has no effect, unless its rows have changed: then nothing at all is loaded.
     """
     before = store.snapshot()
-    dates = run_together(store.spark, *[partial(partitions_of, rows, "loaded_date") for rows in staged.values()])
-    offered = dict(zip(staged, dates))
-    pending = sorted({day for table in staged for day in offered[table] - loaded_batches(before, table)})
+    found = run_together(store.spark, *[partial(_offered_batches, before, *table) for table in staged.items()])
+    offered = dict(zip(staged, found))
+    pending = {day for table in staged for day in offered[table].keys() - loaded_batches(before, table)}
     if not pending and not before.version:
         with store.update() as draft:
             load(draft, *[rows.where("false") for rows in staged.values()])
 
-    for days in batched(pending, max(ceil(len(pending) / runs), 1)):
+    for days in in_runs(pending, runs):
         with store.update() as draft:
             loaded = {table: loaded_batches(draft, table) for table in staged}
             load(draft, *[rows.where(_between(days[0], days[-1], loaded[table])) for table, rows in staged.items()])
-            draft.notes[_LOADED] = {table: sorted(loaded[table] | (offered[table] & set(days))) for table in staged}
+            for table, batches in offered.items():
+                covered = {day: batches[day] for day in sorted(batches.keys() & {*loaded[table], *days})}
+                draft.notes.setdefault(_LOADED, {}).setdefault(table, {}).update(covered)

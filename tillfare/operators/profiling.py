@@ -109,7 +109,9 @@ def profile_typed(rows: DataFrame) -> DataFrame:
 
 def _without_markers(rows: DataFrame) -> DataFrame:
     markers = literals(MISSING_MARKERS)
-    cells = {name: f"IF({quoted(name)} IN ({markers}), NULL, {quoted(name)})" for name in rows.columns}
+    cells = {name: quoted(name) for name in rows.columns}
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    cells |= {name: f"IF({cells[name]} IN ({markers}), NULL, {cells[name]})" for name in texts}
     return rows.selectExpr(*named(cells))
 
 
@@ -141,9 +143,9 @@ def profile_text(rows: DataFrame) -> DataFrame:
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Cast all-text rows to the types that :func:`profile_text` reports, with missing cells as nulls."""
+    """Cast the text columns to the types that :func:`profile_text` reports, with missing cells as nulls."""
     present = _without_markers(rows)
-    cells = [quoted(name) for name in rows.columns]
-    kinds = present.selectExpr(*[_inferred_type(c, parse_measure(c), f"{c} IS NULL") for c in cells]).first()
+    cells = {name: quoted(name) for name, kind in rows.dtypes if kind == "string"}
+    kinds = present.selectExpr(*[_inferred_type(c, parse_measure(c), f"{c} IS NULL") for c in cells.values()]).first()
     types = ["bigint" if kind == "integer" else kind for kind in kinds]
-    return present.selectExpr(*[f"try_cast({cell} AS {kind}) AS {cell}" for cell, kind in zip(cells, types)])
+    return present.withColumns({name: F.col(cells[name]).try_cast(kind) for name, kind in zip(cells, types)})

@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame
 
 from tillfare.session import shuffle_width
 
-_SMALLEST_SCAN_TASK_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 2 << 20
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the size that Spark's optimiser assumes for the rows."""
@@ -25,11 +22,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input and would hand these few bytes to a single task.
     """
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
-
-
-def spread_small_scan(rows: DataFrame) -> DataFrame:
-    """Share costly parsing among all cores if the files are too small to occupy them; else do nothing."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < cores * _SMALLEST_SCAN_TASK_BYTES // 2:
-        return rows.repartition(cores)
-    return rows

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfare.functions.labels import first_match
 from tillfare.functions.sql import literals
 from tillfare.functions.text import header_name
-from tillfare.operators.sizing import spread_small_scan
 from tillfare.plans.mobility.schema import PLANNING_COLUMNS
 from tillfare.plans.retail.schema import LINE_HEADERS, ORDER_HEADERS
 from tillfare.sources import csv_text
@@ -21,7 +20,7 @@ MOBILITY_FEED = "mobility"
 
 def read_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open a data folder's inbox."""
-    return spread_small_scan(read_table(spark, data_dir, INBOX_FILES, INBOX_SCHEMA))
+    return read_table(spark, data_dir, INBOX_FILES, INBOX_SCHEMA, filter_on=["feed"])
 
 
 def _with_header(files: DataFrame) -> DataFrame:

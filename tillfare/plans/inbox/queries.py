@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillfare.plans.inbox import files, mobility_files, retail_staging
+from tillfare.operators.incremental import BACKFILL_RUNS
+from tillfare.plans.inbox import daily_load, files, mobility_files, retail_staging
+from tillfare.plans.retail.loads import KPI_BY_MONTH
 from tillfare.sources.catalog import PREVIEW_SCHEMA
 from tillfare.sources.store import Store
 
@@ -27,3 +29,10 @@ def retail_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark, "staging")
     retail_staging.load_staging(files.read_inbox(spark, data_dir), store, PREVIEW_SCHEMA)
     return retail_staging.staged_records(store.snapshot())
+
+
+def retail_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered retail files over several runs, and return the monthly KPIs that they lead to."""
+    store = Store.scratch(spark, "daily-load")
+    daily_load.load_deliveries(files.read_inbox(spark, data_dir), store, BACKFILL_RUNS)
+    return store.read(KPI_BY_MONTH).orderBy("year_month")

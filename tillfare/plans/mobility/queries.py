@@ -6,19 +6,20 @@ one never disturbs a production warehouse. To choose the location, call the job'
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillfare.functions.sql import name_list, named
 from tillfare.operators import scenarios
 from tillfare.operators.incremental import BACKFILL_RUNS
 from tillfare.operators.profiling import column_overview
 from tillfare.plans.mobility import capacity, cleaning, forecast, reports, warehouse
 from tillfare.plans.mobility.learned_forecast import train_and_test
-from tillfare.plans.mobility.schema import read_reports
-from tillfare.sources.catalog import PREVIEW_SCHEMA
+from tillfare.plans.mobility.schema import MONTHLY_MOBILITY, read_reports
+from tillfare.sources.catalog import PREVIEW_SCHEMA, View, open_published
 from tillfare.sources.store import Store
 from tillfare.sources.tables import read_table
 
 
-def _panel(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
-    return cleaning.clean_monthly(read_reports(spark, data_dir, verify))
+def _panel(spark: SparkSession, data_dir: str, for_planning: bool = False) -> DataFrame:
+    return cleaning.clean_monthly(read_reports(spark, data_dir, for_planning))
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,16 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw_profile(read_reports(spark, data_dir))
 
 
+def inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw reports with inferred types, and return each row's cells listed by their type."""
+    typed = warehouse.load_inferred(read_reports(spark, data_dir), Store.scratch(spark, "inferred"), PREVIEW_SCHEMA)
+    lists = {
+        f"{label}_cells": f"CAST(array({name_list(n for n, found in typed.dtypes if found == kind)}) AS array<{kind}>)"
+        for label, kind in (("string", "string"), ("integer", "bigint"), ("double", "double"))
+    }
+    return typed.selectExpr("loaded_date", *named(lists))
+
+
 def clean_monthly(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Clean the staged reports into the monthly panel, save it as CSV, and return it."""
     with Store.scratch(spark, "clean-monthly").update() as draft:
@@ -62,7 +73,7 @@ def key_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mobility warehouse, and return the checks of its table."""
-    staged = read_reports(spark, data_dir, verify=True)
+    staged = read_reports(spark, data_dir)
     return warehouse.rebuild(staged, Store.scratch(spark, "mobility-warehouse"), PREVIEW_SCHEMA)
 
 
@@ -106,14 +117,23 @@ def drivers_vs_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.drivers_vs_vehicles(_panel(spark, data_dir))
 
 
+def _published_view(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    """Load the warehouse table and store a view over it, which shows whatever is loaded there later."""
+    store = Store.scratch(spark, "mobility-table")
+    with store.update() as draft:
+        draft.replace(MONTHLY_MOBILITY.name, MONTHLY_MOBILITY.conform(_panel(spark, data_dir)))
+    table = MONTHLY_MOBILITY.publish(store.snapshot(), PREVIEW_SCHEMA)
+    return open_published(spark, view.publish(spark, PREVIEW_SCHEMA, panel=table))
+
+
 def productivity_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every report with its trips per vehicle and per driver."""
-    return reports.PRODUCTIVITY.publish_in_session(panel=_panel(spark, data_dir))
+    return _published_view(spark, data_dir, reports.PRODUCTIVITY)
 
 
 def monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly dashboard."""
-    return reports.MONTHLY_DASHBOARD.publish_in_session(panel=_panel(spark, data_dir))
+    return _published_view(spark, data_dir, reports.MONTHLY_DASHBOARD)
 
 
 # Forecasts
@@ -122,7 +142,7 @@ def monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_input(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Validate the panel for planning, quarantine what is unfit, and return the rest."""
     with Store.scratch(spark, "scenario-input").update() as draft:
-        return capacity.draft_scenario_input(draft, _panel(spark, data_dir, verify=True), strict)
+        return capacity.draft_scenario_input(draft, _panel(spark, data_dir, for_planning=True), strict)
 
 
 def trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +218,6 @@ def lever_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the capacity what-if from staging to its output files, and return the scenario summary."""
-    panel, run_factors = _panel(spark, data_dir, verify=True), read_table(spark, data_dir, "run_factors")
+    panel, run_factors = _panel(spark, data_dir, for_planning=True), read_table(spark, data_dir, "run_factors")
     store = Store.scratch(spark, "mobility-scenarios")
     return capacity.run_scenario_job(panel, _policies(spark, data_dir), run_factors, store)

@@ -60,11 +60,10 @@ def with_all_columns(staged: DataFrame) -> DataFrame:
     return staged.selectExpr("*", *absent)
 
 
-def read_reports(spark: SparkSession, data_dir: str, verify: bool = False) -> DataFrame:
-    """Open a data folder's staged reports. ``verify`` looks in the files for the required columns."""
-    if verify:
-        return with_all_columns(read_table(spark, data_dir, STG_MOBILITY))
-    return read_table(spark, data_dir, STG_MOBILITY, staging_schema(COLUMNS))
+def read_reports(spark: SparkSession, data_dir: str, for_planning: bool = False) -> DataFrame:
+    """Open a data folder's staged reports. All columns are required, or ``for_planning`` only those that it uses."""
+    optional = set(COLUMNS) - set(PLANNING_COLUMNS) if for_planning else ()
+    return read_table(spark, data_dir, STG_MOBILITY, staging_schema(COLUMNS), optional)
 
 
 def read_reports_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,13 +9,16 @@ from tillfare.functions.sql import columns
 from tillfare.operators.constraints import check_rows, enforce
 from tillfare.operators.dedupe import count_copies, first_per_key
 from tillfare.operators.incremental import load_pending, merge
-from tillfare.operators.profiling import profile_text, profile_typed
+from tillfare.operators.profiling import profile_text, profile_typed, with_inferred_types
 from tillfare.plans.mobility import cleaning, reports
 from tillfare.plans.mobility.schema import COLUMNS, MEASURES, MONTHLY_MOBILITY, REPORT_KEY, STG_MOBILITY
 from tillfare.session import run_together
+from tillfare.sources.catalog import Field, Table
 from tillfare.sources.store import Draft, Snapshot, Store
 
 RAW_PROFILE = "raw_profile"
+RAW_REPORTS = "raw_reports"
+SHAPE = "shape"
 CLEANED_CSV = "monthly_cleaned"
 CLEANING_REPORT = "cleaning_report"
 CLEANED_PROFILE = "cleaned_profile"
@@ -43,6 +46,20 @@ def raw_profile(staged: DataFrame) -> DataFrame:
     return profile_text(staged.select(*COLUMNS))
 
 
+def load_inferred(staged: DataFrame, store: Store, schema: str) -> DataFrame:
+    """Replace and publish ``raw_reports``: every staged row, uncleaned, with the column types that its cells allow.
+
+    This is a first look at a new export. Its shape and types are logged and kept in the store's notes.
+    """
+    with store.update() as draft:
+        typed = draft.replace(RAW_REPORTS, with_inferred_types(staged))
+        draft.notes |= {SHAPE: {"rows": typed.count(), "columns": len(typed.columns)}, COLUMN_TYPES: dict(typed.dtypes)}
+    _LOG.info("Loaded the raw reports: %s, %s", draft.notes[SHAPE], draft.notes[COLUMN_TYPES])
+    fields = tuple(Field(name, kind, "As staged", nullable=True) for name, kind in typed.dtypes)
+    Table(RAW_REPORTS, "The uncleaned reports, with inferred types", fields).publish(store.snapshot(), schema)
+    return typed
+
+
 def draft_cleaned_csv(draft: Draft, staged: DataFrame, strict: bool = False) -> DataFrame:
     """Put the panel into a draft as CSV, with its quarantine and row counts, and return it as saved.
 
@@ -116,7 +133,7 @@ def merge_revisions(draft: Draft, staged: DataFrame) -> set[str]:
     arrivals = cleaning.typed_reports(staged.where(f"{_KEY_FAULT} IS NULL"), "loaded_date")
     years, _ = run_together(
         draft.spark,
-        lambda: merge(draft, CURRENT_REPORTS, arrivals, REPORT_KEY, _latest_reports, REPORT_YEAR),
+        lambda: merge(draft, CURRENT_REPORTS, arrivals, _latest_reports, REPORT_YEAR),
         lambda: draft.append(QUARANTINE, keyless.where("reason IS NOT NULL")),
     )
     return years

@@ -1,4 +1,7 @@
-"""Deleting orders and changing their ids, with the lines following along."""
+"""Deleting orders and changing their ids, with the lines following along.
+
+A request is recorded in the same publication as its effect, so offering it again changes nothing.
+"""
 
 from collections.abc import Callable
 
@@ -10,8 +13,9 @@ from tillfare.functions.sql import columns
 from tillfare.functions.text import standard_id
 from tillfare.operators.chains import follow_chains
 from tillfare.operators.dedupe import first_per_key
+from tillfare.operators.incremental import not_yet_stored
 from tillfare.operators.joins import join_to_one
-from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS
+from tillfare.plans.retail.schema import APPLIED_CHANGES, CLEANED_DETAILS, CLEANED_ORDERS
 from tillfare.session import run_together
 from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Draft, Store
@@ -69,33 +73,56 @@ def _rewrite_both(draft: Draft, change: Callable[[DataFrame], DataFrame]) -> Non
     )
 
 
-def cascade_delete(store: Store, changes: DataFrame) -> None:
-    """Remove the orders that ``changes`` asks to delete, and all their lines, in one publication."""
-    doomed = _requests(changes, "delete").select("order_id").distinct()
+def _take_new_requests(draft: Draft, changes: DataFrame, change_type: str) -> DataFrame:
+    """Return the requests of a type that the store has not applied, and record in the draft that it has."""
+    requests = changes.where(f"change_type = '{change_type}'")
+    return draft.append(APPLIED_CHANGES, not_yet_stored(draft, APPLIED_CHANGES, requests, ["change_id"]))
+
+
+def _draft_deletes(draft: Draft, changes: DataFrame) -> None:
+    doomed = _requests(_take_new_requests(draft, changes, "delete"), "delete").select("order_id").distinct()
 
     def remove(rows: DataFrame) -> DataFrame:
         return join_to_one(rows, doomed, ["order_id"], "left_anti").select(rows.columns)
 
-    with store.update() as draft:
+    if not doomed.isEmpty():
         _rewrite_both(draft, remove)
 
 
+def _draft_rekeys(draft: Draft, changes: DataFrame) -> None:
+    requests = _take_new_requests(draft, changes, "rekey")
+    judged = draft.work.materialize(judge_rekeys(requests, draft.read(CLEANED_ORDERS.name), draft.work))
+    accepted = judged.where("reason IS NULL").select("order_id", "new_order_id")
+
+    def rename(rows: DataFrame) -> DataFrame:
+        matched = join_to_one(rows, accepted, ["order_id"], "left")
+        return matched.withColumn("order_id", F.coalesce("new_order_id", "order_id")).select(rows.columns)
+
+    run_together(
+        draft.spark,
+        lambda: accepted.isEmpty() or _rewrite_both(draft, rename),
+        lambda: draft.append(ACCEPTED_REKEYS, accepted.toDF("previous_order_id", "order_id")),
+        lambda: draft.append(REFUSED_REKEYS, judged.where("reason IS NOT NULL")),
+    )
+
+
+def cascade_delete(store: Store, changes: DataFrame) -> None:
+    """Remove the orders that ``changes`` asks to delete, and all their lines, in one publication."""
+    with store.update() as draft:
+        _draft_deletes(draft, changes)
+
+
 def cascade_rekey(store: Store, changes: DataFrame) -> None:
     """Apply the acceptable id changes to orders and lines in one publication, listing all verdicts."""
     with store.update() as draft:
-        judged = draft.work.materialize(judge_rekeys(changes, draft.read(CLEANED_ORDERS.name), draft.work))
-        accepted = judged.where("reason IS NULL").select("order_id", "new_order_id")
-
-        def rename(rows: DataFrame) -> DataFrame:
-            matched = join_to_one(rows, accepted, ["order_id"], "left")
-            return matched.withColumn("order_id", F.coalesce("new_order_id", "order_id")).select(rows.columns)
-
-        run_together(
-            store.spark,
-            lambda: _rewrite_both(draft, rename),
-            lambda: draft.replace(ACCEPTED_REKEYS, accepted.toDF("previous_order_id", "order_id")),
-            lambda: draft.replace(REFUSED_REKEYS, judged.where("reason IS NOT NULL")),
-        )
+        _draft_rekeys(draft, changes)
+
+
+def apply_changes(store: Store, changes: DataFrame) -> None:
+    """Apply the deletions and then the id changes, all in one publication."""
+    with store.update() as draft:
+        _draft_deletes(draft, changes)
+        _draft_rekeys(draft, changes)
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Month folders serve date filters. Equal buckets of ``order_id`` let the two tables join without a shuffle.
 Sorting within files, and Bloom filters on the columns with many values, let dimension filters skip data.
+
+A bucket is joined by one task, which a huge order would swamp. Such orders and their lines therefore have folders
+of their own, and the view ``vw_clustered_order_lines`` joins those by broadcast.
 """
 
 from collections.abc import Sequence
@@ -14,23 +17,36 @@ from pyspark.sql import functions as F
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY_TOTAL
 from tillfare.functions.sql import columns
-from tillfare.operators.joins import join_to_one
+from tillfare.operators.joins import hot_keys, join_to_one
 from tillfare.session import run_together
 from tillfare.sources import files
-from tillfare.sources.catalog import create_schema
+from tillfare.sources.catalog import View, create_schema
 
 CLUSTERED_ORDERS = "clustered_orders"
 CLUSTERED_DETAILS = "clustered_details"
 
-# With three years of months, this makes files of roughly 100 MB.
-_LINES_PER_BUCKET = 200_000_000
+_LINES_PER_BUCKET = 5_000_000
+# A file holds one month of one bucket, so more buckets than this would make too many files.
+_MOST_BUCKETS = 20_000
+
+_JOINED = """
+    SELECT {hint} lines.* EXCEPT (is_huge), order_date, customer_name, state, city
+    FROM {{lines}} AS lines JOIN {{orders}} AS orders ON lines.order_id = orders.order_id
+    WHERE lines.is_huge = {huge} AND orders.is_huge = {huge}
+"""
+# The broadcast holds the orders that hot_keys names, which are a thousand at most.
+CLUSTERED_ORDER_LINES = View(
+    "vw_clustered_order_lines",
+    "Every line with its order, joined without a shuffle",
+    _JOINED.format(hint="", huge="false") + "UNION ALL" + _JOINED.format(hint="/*+ BROADCAST(orders) */", huge="true"),
+)
 
 
 def _write(rows: DataFrame, table: str, folder: str, buckets: int, sort_by: Sequence[str], probe: str) -> None:
     # Ranges are cut from a sample and end in the table's key, so even one huge order fills many equal files.
     (
-        rows.repartitionByRange("year_month", F.expr(f"pmod(hash(order_id), {buckets})"), *sort_by)
-        .write.partitionBy("year_month")
+        rows.repartitionByRange("year_month", "is_huge", F.expr(f"pmod(hash(order_id), {buckets})"), *sort_by)
+        .write.partitionBy("year_month", "is_huge")
         .bucketBy(buckets, "order_id")
         .sortBy(*sort_by)
         .option(f"parquet.bloom.filter.enabled#{probe}", "true")
@@ -45,16 +61,18 @@ def write_clustered(
     """Replace the two clustered catalog tables with stored clean orders and lines; return their full names.
 
     Each run writes a new folder under ``output``, so the files of queries in progress stay in place. By
-    default the number of buckets grows with the lines.
+    default the number of buckets grows with the lines, and is enough to occupy every core.
     """
     spark = orders.sparkSession
-    buckets = buckets or max(2, ceil(lines.count() / _LINES_PER_BUCKET))
+    cores = spark.sparkContext.defaultParallelism
+    buckets = buckets or min(max(cores, ceil(lines.count() / _LINES_PER_BUCKET)), _MOST_BUCKETS)
     root = files.absolute(spark, output)
     home, folder = create_schema(spark, schema, root), f"{root}/load-{uuid4().hex[:12]}"
     orders_table, lines_table = f"{home}.{CLUSTERED_ORDERS}", f"{home}.{CLUSTERED_DETAILS}"
 
-    orders = orders.selectExpr("*", f"{year_month('order_date')} AS year_month")
-    lines = join_to_one(lines, orders.select("order_id", "year_month"), ["order_id"])
+    is_huge = F.xxhash64("order_id").isin(hot_keys(lines, ["order_id"]))
+    orders = orders.selectExpr("*", f"{year_month('order_date')} AS year_month").withColumn("is_huge", is_huge)
+    lines = join_to_one(lines, orders.select("order_id", "year_month", "is_huge"), ["order_id"])
     order_sort = ["state", "customer_name", "order_id"]
     line_sort = ["category", "sub_category", "payment_mode", "detail_id"]
     run_together(
@@ -62,6 +80,7 @@ def write_clustered(
         lambda: _write(lines, lines_table, f"{folder}/{CLUSTERED_DETAILS}", buckets, line_sort, "sub_category"),
         lambda: _write(orders, orders_table, f"{folder}/{CLUSTERED_ORDERS}", buckets, order_sort, "customer_name"),
     )
+    CLUSTERED_ORDER_LINES.publish(spark, schema, orders=orders_table, lines=lines_table)
     return orders_table, lines_table
 
 

@@ -2,6 +2,9 @@
 
 Every job takes the batches that its store has not seen, in as many ``runs`` as the caller wishes. How
 batches are divided among runs, a stop in between, or offering a batch twice does not change the outcome.
+
+Order numbers rise with time, so the tables are partitioned by ranges of them. A run reads only the ranges that
+its batches touch, and its cost does not grow with the history.
 """
 
 from datetime import datetime
@@ -14,7 +17,7 @@ from tillfare.functions.numbers import percent
 from tillfare.functions.sql import columns, named
 from tillfare.functions.text import fingerprint, is_blank
 from tillfare.operators.dedupe import count_copies, first_per_key
-from tillfare.operators.incremental import load_pending, merge, not_yet_stored
+from tillfare.operators.incremental import load_pending, merge, not_yet_stored, partitions_of
 from tillfare.plans.retail import cleaning
 from tillfare.plans.retail.definitions import SUBTOTALS
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, Staging
@@ -30,18 +33,27 @@ ORDER_LEDGER = "order_ledger"
 KPI_BY_MONTH = "monthly_kpi"
 LOAD_LOG = "load_log"
 
-ORDER_MONTH = year_month("order_date")
+# Ranges hold a million numbers and wrap around, so that stray ids cannot make partitions without end. Padding and
+# case do not matter, so staged ids fall into the same range as cleaned ones.
+ORDER_RANGE = "coalesce(try_cast(regexp_substr(order_id, '[0-9]{1,18}') AS bigint) DIV 1000000 % 10000, 0)"
 
+_LEDGER_PART = f"""concat({ORDER_RANGE}, '_', coalesce({year_month("order_date")}, 'waiting'))"""
 _FINGERPRINT = fingerprint(LINE_COLUMNS)
 
 
+def ranges_of(rows: DataFrame) -> set[str]:
+    """Return the partitions of ``ORDER_RANGE`` that the rows' order ids fall into."""
+    return partitions_of(rows, ORDER_RANGE)
+
+
 def _batch_orders(staged: DataFrame) -> DataFrame:
     return cleaning.clean_orders(staged, per=["loaded_date"])
 
 
 def _append_orders(draft: Draft, staged: DataFrame) -> None:
     earliest = first_per_key(_batch_orders(staged), ["order_id"], ["loaded_date"])
-    draft.append(ORDERS, not_yet_stored(draft, ORDERS, earliest, ["order_id"]))
+    new_orders = not_yet_stored(draft, ORDERS, earliest, ["order_id"], ranges_of(staged))
+    draft.append(ORDERS, new_orders, ORDER_RANGE)
 
 
 def append_new_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
@@ -60,37 +72,40 @@ def _latest_versions(versions: DataFrame) -> DataFrame:
 
 
 def upsert_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
-    """Insert new orders and overwrite corrected ones, rewriting only the months concerned."""
+    """Insert new orders and overwrite corrected ones, rewriting only the ranges concerned."""
 
     def load(draft: Draft, batches: DataFrame) -> None:
         dates = named({"first_loaded_date": "loaded_date", "last_loaded_date": "loaded_date"})
         versions = _batch_orders(batches).selectExpr(*ORDER_COLUMNS, *dates)
-        merge(draft, ORDERS, versions, ["order_id"], _latest_versions, ORDER_MONTH)
+        merge(draft, ORDERS, versions, _latest_versions, ORDER_RANGE)
 
     load_pending(store, {STG_ORDERS: staged}, load, runs)
 
 
-def _unseen_lines(snapshot: Snapshot, staged: DataFrame, *tables: str) -> DataFrame:
+def unseen_lines(snapshot: Snapshot, staged: DataFrame, ranges: set[str], *tables: str) -> DataFrame:
     """Return the distinct valid lines that are in none of the tables, known by their raw text's ``fingerprint``."""
     distinct = staged.groupBy(*LINE_COLUMNS).agg(F.expr("min(loaded_date) AS received_date"))
     usable = distinct.where(f"IF({cleaning.LINE_FAULT} IS NULL, received_date, NULL) IS NOT NULL")
     lines = usable.selectExpr(*named(cleaning.LINE_VALUES), "received_date", f"{_FINGERPRINT} AS fingerprint")
     for table in tables:
-        lines = not_yet_stored(snapshot, table, lines, ["fingerprint"])
+        lines = not_yet_stored(snapshot, table, lines, ["fingerprint"], ranges)
     return lines
 
 
 def _append_lines(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame) -> None:
     _append_orders(draft, staged_orders)
-    candidates = draft.plus_stored(WAITING_LINES, _unseen_lines(draft, staged_lines, BOOKED_LINES, WAITING_LINES))
-    arrivals = draft.read(ORDERS).select("order_id", "loaded_date")
-    matched = cleaning.join_orders(candidates, arrivals, staged_lines, "left")
+    ranges = ranges_of(staged_orders.select("order_id").union(staged_lines.select("order_id")))
+    unseen = unseen_lines(draft, staged_lines, ranges, BOOKED_LINES, WAITING_LINES)
+    candidates = draft.plus_stored(WAITING_LINES, unseen, ranges)
+    their_origin = draft.plus_stored(WAITING_LINES, staged_lines.select("order_id"), ranges)
+    arrivals = draft.read(ORDERS, ranges).select("order_id", "loaded_date")
+    matched = cleaning.join_orders(candidates, arrivals, their_origin, "left")
     booked_date = "IF(loaded_date IS NULL, NULL, greatest(received_date, loaded_date)) AS booked_date"
     lines = draft.work.materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "fingerprint"))
     run_together(
         draft.spark,
-        lambda: draft.append(BOOKED_LINES, lines.where("booked_date IS NOT NULL")),
-        lambda: draft.replace(WAITING_LINES, lines.where("booked_date IS NULL")),
+        lambda: draft.append(BOOKED_LINES, lines.where("booked_date IS NOT NULL"), ORDER_RANGE),
+        lambda: draft.replace_partitions(WAITING_LINES, lines.where("booked_date IS NULL"), ORDER_RANGE, ranges),
     )
 
 
@@ -107,23 +122,41 @@ def received_lines(snapshot: Snapshot) -> DataFrame:
 def _settle_ledger(entries: DataFrame) -> DataFrame:
     """Reduce order versions and line totals to one row per order: its latest version and all its lines."""
     latest = {
-        "order_date": "max_by(order_date, loaded_date)",
-        "customer_name": "max_by(customer_name, loaded_date)",
-        "loaded_date": "max(loaded_date)",
+        "order_date": "max_by(order_date, version)",
+        "customer_name": "max_by(customer_name, version)",
+        "version": "max(version)",
     }
     return entries.groupBy("order_id").agg(*columns(latest | SUBTOTALS))
 
 
-def _refresh_kpi(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame) -> None:
-    unseen = _unseen_lines(draft, staged_lines, SEEN_LINES).select("fingerprint", "order_id", *SUBTOTALS)
-    new_lines = draft.append(SEEN_LINES, unseen).drop("fingerprint")
-    versions = _batch_orders(staged_orders).select("order_id", "order_date", "customer_name", "loaded_date")
-    entries = versions.unionByName(new_lines, allowMissingColumns=True)
-    touched = merge(draft, ORDER_LEDGER, entries, ["order_id"], _settle_ledger, f"coalesce({ORDER_MONTH}, 'waiting')")
+def draft_monthly_kpi(draft: Draft, versions: DataFrame, new_lines: DataFrame, ranges: set[str]) -> None:
+    """Enter orders and lines of the given ranges in the ledger, and refresh the months that this touches.
+
+    Of an order's ``versions``, the highest ``version`` counts. One without a date withdraws the order.
+    """
+
+    def ledger_of(place: int, names: set[str]) -> DataFrame:
+        parts = {part for part in draft.partitions(ORDER_LEDGER) if part.split("_")[place] in names}
+        return draft.read(ORDER_LEDGER, parts)
+
+    def displaced(arrivals: DataFrame) -> DataFrame:
+        return ledger_of(0, ranges).join(arrivals, "order_id", "left_semi")
+
+    entries = versions.select("order_id", "order_date", "customer_name", "version")
+    entries = entries.unionByName(new_lines.select("order_id", *SUBTOTALS), allowMissingColumns=True)
+    touched = merge(draft, ORDER_LEDGER, entries, _settle_ledger, _LEDGER_PART, displaced)
 
     # Distinct counts cannot be adjusted, so touched months are computed anew, from orders and not lines.
-    totals = draft.read(ORDER_LEDGER, touched).where("order_date IS NOT NULL AND quantity IS NOT NULL")
-    draft.replace_partitions(KPI_BY_MONTH, MONTHLY_KPI.over(order_totals=totals), "year_month", touched)
+    months = {part.split("_")[1] for part in touched} - {"waiting"}
+    totals = ledger_of(1, months).where("quantity IS NOT NULL")
+    draft.replace_partitions(KPI_BY_MONTH, MONTHLY_KPI.over(order_totals=totals), "year_month", months)
+
+
+def _refresh_kpi(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame) -> None:
+    ranges = ranges_of(staged_orders.select("order_id").union(staged_lines.select("order_id")))
+    unseen = unseen_lines(draft, staged_lines, ranges, SEEN_LINES).select("fingerprint", "order_id", *SUBTOTALS)
+    versions = _batch_orders(staged_orders).withColumnRenamed("loaded_date", "version")
+    draft_monthly_kpi(draft, versions, draft.append(SEEN_LINES, unseen, ORDER_RANGE), ranges)
 
 
 def refresh_monthly_kpi(staging: Staging, store: Store, runs: int = 1) -> None:

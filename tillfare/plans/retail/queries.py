@@ -7,7 +7,6 @@ one never disturbs a production warehouse. To choose the location, call the job'
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.operators.incremental import BACKFILL_RUNS
-from tillfare.operators.numbering import number_rows
 from tillfare.operators.profiling import row_counts
 from tillfare.operators.sketches import with_approx_percentile
 from tillfare.plans.retail import (
@@ -39,8 +38,8 @@ from tillfare.plans.retail.schema import (
     read_lines,
     read_orders,
 )
-from tillfare.sources.catalog import PREVIEW_SCHEMA
-from tillfare.sources.scratch import Workspace, checkpoint, materialize, new_folder
+from tillfare.sources.catalog import PREVIEW_SCHEMA, View, open_published
+from tillfare.sources.scratch import Workspace, checkpoint, new_folder
 from tillfare.sources.store import Store
 from tillfare.sources.tables import read_table
 
@@ -169,7 +168,7 @@ def post_load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse, and return its closing summary."""
-    staging = Staging.from_folder(spark, data_dir, verify=True)
+    staging = Staging.from_folder(spark, data_dir)
     return warehouse.rebuild(staging, Store.scratch(spark, "warehouse"), PREVIEW_SCHEMA)
 
 
@@ -186,29 +185,33 @@ def clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.rows_per_month(*map(spark.table, tables))
 
 
-# Dashboard views. These last for the session; warehouse.publish stores the same views over the clean tables.
+# Dashboard views. Each is stored over the clean tables, and shows whatever is loaded into them later.
+
+
+def _published_view(spark: SparkSession, data_dir: str, view: View) -> DataFrame:
+    loaded = _stored_clean_tables(Staging.from_folder(spark, data_dir), "clean-tables").snapshot()
+    orders, lines = (table.publish(loaded, PREVIEW_SCHEMA) for table in (CLEANED_ORDERS, CLEANED_DETAILS))
+    return open_published(spark, *views.publish_views(spark, PREVIEW_SCHEMA, orders, lines, [view]))
 
 
 def order_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every line with its order and derived features."""
-    joined = materialize(_lines(spark, data_dir, *ORDER_COLUMNS[1:]))
-    return views.ORDER_ENRICHED.publish_in_session(order_lines=number_rows(joined, "detail_id"))
+    return _published_view(spark, data_dir, views.ORDER_ENRICHED)
 
 
 def monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the monthly KPI summary."""
-    return views.MONTHLY_KPI.publish_in_session(order_totals=_order_totals(spark, data_dir))
+    return _published_view(spark, data_dir, views.MONTHLY_KPI)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every customer with spend, lifespan, tier and spend percentile."""
-    return views.CUSTOMER_SEGMENTS.publish_in_session(customer_totals=checkpoint(_customer_totals(spark, data_dir)))
+    return _published_view(spark, data_dir, views.CUSTOMER_SEGMENTS)
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every product with its totals, average price and ranks."""
-    products = checkpoint(views.PRODUCT_TOTALS.over(lines=_lines(spark, data_dir)))
-    return views.PRODUCT_PERFORMANCE.publish_in_session(product_totals=products)
+    return _published_view(spark, data_dir, views.PRODUCT_PERFORMANCE)
 
 
 # Reports
@@ -414,7 +417,7 @@ def inventory_cover_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the inventory what-if from staging to its output files, and return the scenario summary."""
-    staging = Staging.from_folder(spark, data_dir, verify=True)
+    staging = Staging.from_folder(spark, data_dir)
     policies, run_factors = _policies(spark, data_dir), read_table(spark, data_dir, "run_factors")
     with Workspace(spark) as work:
         orders, lines = cleaning.materialize_clean(staging, work)
@@ -433,7 +436,8 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_line_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of amount, profit and quantity per category."""
-    return estimates.line_quantiles(_lines(spark, data_dir))
+    figures = _lines(spark, data_dir).select("category", "amount", "profit", "quantity")
+    return estimates.line_quantiles(checkpoint(figures))
 
 
 def approx_spend_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,22 @@
 """The retail tables, as staged and as cleaned."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.functions.numbers import MONEY
 from tillfare.operators.constraints import require_columns
+from tillfare.session import run_together
 from tillfare.sources.catalog import Field, Table
 from tillfare.sources.csv_files import read_staging
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.tables import read_table, staging_schema
 
 STG_ORDERS = "stg_orders"
 STG_DETAILS = "stg_details"
+# The requests that have been applied to the clean tables since these were last loaded in full.
+APPLIED_CHANGES = "applied_changes"
 
 # The staged columns, each with its header in the shop's CSV exports.
 ORDER_HEADERS = {
@@ -84,16 +89,30 @@ class Staging:
         return {STG_ORDERS: self.orders, STG_DETAILS: self.lines}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, verify: bool = False) -> "Staging":
-        """Open a data folder's staging tables. ``verify`` looks in the files for the required columns."""
-        if verify:
-            return cls(read_table(spark, data_dir, STG_ORDERS), read_table(spark, data_dir, STG_DETAILS))
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> "Staging":
+        """Open a data folder's staging tables."""
         return cls(read_orders(spark, data_dir), read_lines(spark, data_dir))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, orders_path: str, lines_path: str) -> "Staging":
-        """Open two headered CSV exports, taking their columns by position."""
-        return cls(read_staging(spark, orders_path, ORDER_COLUMNS), read_staging(spark, lines_path, LINE_COLUMNS))
+    def from_csv(
+        cls,
+        spark: SparkSession,
+        orders_path: str,
+        lines_path: str,
+        work: Workspace | None = None,
+        line_breaks_in_cells: bool = True,
+    ) -> "Staging":
+        """Parse two headered CSV exports once, by position, into Parquet in ``work`` that all tasks can share.
+
+        Promising that no cell has a line break lets several tasks parse one file.
+        """
+        work = work or Workspace(spark)
+
+        def stage(path: str, names: tuple[str, ...]) -> DataFrame:
+            return work.materialize(read_staging(spark, path, names, line_breaks_in_cells))
+
+        exports = ((orders_path, ORDER_COLUMNS), (lines_path, LINE_COLUMNS))
+        return cls(*run_together(spark, *[partial(stage, *export) for export in exports]))
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The views that dashboards read. Each can be stored in the catalog or applied to DataFrames."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from tillfare.functions.dates import day_name, month_name, padded, year_month
 from tillfare.functions.labels import first_match
 from tillfare.functions.numbers import MONEY, MONEY_TOTAL, ratio
 from tillfare.functions.sql import named
+from tillfare.operators.joins import HOT_KEY_ROWS
 from tillfare.operators.ranking import PERCENTILE, Ranking, ranked_sql
 from tillfare.plans.retail import definitions
 from tillfare.plans.retail.definitions import MARGIN, MONTH_LABELS, ORDER_VALUE, PROFIT, SALES, TOTALS
@@ -41,6 +43,25 @@ _LINE_FEATURES = {
     "year_month": year_month("order_date"),
 }
 
+# A stored view cannot choose its plan by the data, so it looks for huge orders itself, among every hundredth line.
+_IS_HUGE_ORDER = f"""array_contains((SELECT collect_list(order_id) FROM (
+    SELECT order_id, count(*) AS sampled FROM {{lines}} WHERE detail_id % 100 = 0
+    GROUP BY order_id HAVING sampled >= {HOT_KEY_ROWS // 100} ORDER BY sampled DESC, order_id LIMIT 100
+)), order_id)"""
+_SLICES = 4_096
+
+ORDER_LINES = View(
+    "vw_order_lines",
+    "Every line with its order; the lines of huge orders are joined in slices",
+    f"""
+    SELECT * EXCEPT (slice)
+    FROM (SELECT * EXCEPT (etl_loaded_at), int(IF({_IS_HUGE_ORDER}, detail_id % {_SLICES}, 0)) AS slice FROM {{lines}})
+    JOIN (SELECT * EXCEPT (etl_loaded_at), explode_outer(sequence(0, IF({_IS_HUGE_ORDER}, {_SLICES - 1}, 0))) AS slice
+          FROM {{orders}})
+    USING (order_id, slice)
+    """,
+)
+
 ORDER_ENRICHED = View(
     "vw_order_enriched",
     "Every line with its order, margin, calendar parts, region, payment group and value segment",
@@ -132,19 +153,29 @@ PRODUCT_PERFORMANCE = View(
     f"SELECT * FROM ({ranked_sql('{product_totals}', _SALES_RANKS)}) ORDER BY total_sales DESC",
 )
 
+DASHBOARD_VIEWS = (ORDER_ENRICHED, MONTHLY_KPI, CUSTOMER_SEGMENTS, PRODUCT_PERFORMANCE)
+# The view behind each placeholder that does not stand for a table.
+_BUILDING_BLOCKS = {
+    "order_lines": ORDER_LINES,
+    "order_totals": ORDER_TOTALS,
+    "customer_totals": CUSTOMER_TOTALS,
+    "product_totals": PRODUCT_TOTALS,
+}
+
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Return one row per order that has lines. Lines of other orders drop out."""
     return ORDER_TOTALS.over(orders=orders, lines=lines)
 
 
-def publish_views(spark: SparkSession, schema: str, orders: str, lines: str) -> None:
-    """Store all views in a catalog schema, on top of the two named tables."""
-    per_order = ORDER_TOTALS.publish(spark, schema, orders=orders, lines=lines)
-    per_customer = CUSTOMER_TOTALS.publish(spark, schema, order_totals=per_order)
-    per_product = PRODUCT_TOTALS.publish(spark, schema, lines=lines)
-    # Both sides of this join are plain scans, the shape in which adaptive execution splits a huge order.
-    ORDER_ENRICHED.publish(spark, schema, order_lines=f"{lines} JOIN {orders} USING (order_id)")
-    MONTHLY_KPI.publish(spark, schema, order_totals=per_order)
-    CUSTOMER_SEGMENTS.publish(spark, schema, customer_totals=per_customer)
-    PRODUCT_PERFORMANCE.publish(spark, schema, product_totals=per_product)
+def publish_views(
+    spark: SparkSession, schema: str, orders: str, lines: str, views: Sequence[View] = DASHBOARD_VIEWS
+) -> list[str]:
+    """Store views, and those that they read, in a catalog schema on top of two named tables. Returns their names."""
+
+    @cache
+    def publish(view: View) -> str:
+        inputs = {role: publish(block) for role, block in _BUILDING_BLOCKS.items() if f"{{{role}}}" in view.select}
+        return view.publish(spark, schema, orders=orders, lines=lines, **inputs)
+
+    return list(map(publish, views))

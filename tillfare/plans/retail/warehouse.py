@@ -15,7 +15,7 @@ from tillfare.plans.retail import cleaning, validation, views
 from tillfare.plans.retail.audits import staging_audit
 from tillfare.plans.retail.quarantine import QUARANTINE, check_balance, left_out_rows
 from tillfare.plans.retail.reports import kpi_summary
-from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, Staging
+from tillfare.plans.retail.schema import APPLIED_CHANGES, CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, Staging
 from tillfare.session import run_together
 from tillfare.sources.catalog import Table
 from tillfare.sources.scratch import Workspace
@@ -41,6 +41,8 @@ def clean_table_rows(staging: Staging, work: Workspace, at: datetime | None = No
 
 
 def _draft_orders(draft: Draft, staged: DataFrame, loaded_at: str, name: str = CLEANED_ORDERS.name) -> DataFrame:
+    # Orders fresh from staging have seen none of the requested changes.
+    draft.tables.pop(APPLIED_CHANGES, None)
     return draft.replace(name, _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at))
 
 

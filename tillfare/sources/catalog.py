@@ -1,8 +1,13 @@
 """Declared tables and views, and how they are made known to SQL clients through Spark's catalog."""
 
+import json
+import logging
 from dataclasses import dataclass
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tillfare.functions.sql import literal, quoted
 from tillfare.sources.store import Snapshot
@@ -10,6 +15,9 @@ from tillfare.sources.store import Snapshot
 # Where jobs publish when they are run on a data folder for their result alone.
 PREVIEW_SCHEMA = "tillfare_preview"
 
+_LOG = logging.getLogger(__name__)
+_CATALOG_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class Field:
@@ -46,24 +54,41 @@ class Table:
         return rows.selectExpr(*[f"CAST({field.name} AS {field.type}) AS {field.name}" for field in self.fields])
 
     def publish(self, snapshot: Snapshot, schema: str) -> str:
-        """Point the catalog table at the snapshot's files, and return its full name.
+        """Make the snapshot's files the catalog table, and return its full name. No file is ever deleted.
 
-        The table is external and is only ever moved, so it never disappears and no file is deleted.
+        A table that is already as declared is only moved, so it never disappears. Any other is replaced.
         """
-        spark = snapshot.spark
-        name = create_schema(spark, schema, snapshot.root) + "." + quoted(self.name)
-        (folder,) = snapshot.folders(self.name)
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
-            spark.catalog.refreshTable(name)
-        else:
-            fields = ", ".join(f"{field.name} {field.type} COMMENT {literal(field.comment)}" for field in self.fields)
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING parquet "
-                f"COMMENT {literal(self.comment)} LOCATION {literal(folder)}"
-            )
+        spark, (folder,) = snapshot.spark, snapshot.folders(self.name)
+        fields = ", ".join(f"{field.name} {field.type} COMMENT {literal(field.comment)}" for field in self.fields)
+        with _CATALOG_LOCK:
+            name = create_schema(spark, schema, snapshot.root) + "." + quoted(self.name)
+            if spark.catalog.tableExists(name):
+                found = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+                if self._is_described_by(found) and spark.table(name).schema == DataType.fromDDL(fields):
+                    spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder)}")
+                    spark.catalog.refreshTable(name)
+                    return name
+                _withdraw(spark, schema, found, snapshot.root)
+            comment, location = literal(self.comment), literal(folder)
+            spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet COMMENT {comment} LOCATION {location}")
         return name
 
+    def _is_described_by(self, found: dict) -> bool:
+        wanted = {"type": "EXTERNAL", "provider": "parquet", "comment": self.comment}
+        return all(found.get(key) == wanted.get(key) for key in (*wanted, "partition_columns", "bucket_columns"))
+
+
+def _withdraw(spark: SparkSession, schema: str, found: dict, root: str) -> None:
+    """Free the name of a described table or view. Its files stay, though a plain drop would delete managed ones."""
+    name, unique = f"{quoted(schema)}.{quoted(found['table_name'])}", uuid4().hex[:12]
+    _LOG.warning("Replacing %s, which is not as declared. It was at %s", name, found.get("location"))
+    if found["type"] == "MANAGED" and found.get("partition_columns"):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {quoted(schema)}.{found['table_name']}_replaced_{unique}")
+        return
+    if found["type"] == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(f'{root}/_nothing-{unique}')}")
+    spark.sql(f"DROP {'VIEW' if found['type'] == 'VIEW' else 'TABLE'} {name}")
+
 
 @dataclass(frozen=True)
 class View:
@@ -80,24 +105,16 @@ class View:
     def publish(self, spark: SparkSession, schema: str, **relations: str) -> str:
         """Store the view in the catalog, where it follows the named relations. Returns its full name."""
         name = f"{quoted(schema)}.{quoted(self.name)}"
-        self._create(spark, f"VIEW {name}", relations)
+        query = self.select.format(**relations)
+        with _CATALOG_LOCK:
+            spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {literal(self.comment)} AS {query}")
         return name
 
-    def publish_in_session(self, **inputs: DataFrame) -> DataFrame:
-        """Publish the view for this session only, and open it.
 
-        Each input becomes the temporary view ``<view>_<input>``; the view follows whatever has that name.
-        """
-        spark = next(iter(inputs.values())).sparkSession
-        relations = {role: f"{self.name}_{role}" for role in inputs}
-        for role, rows in inputs.items():
-            rows.createOrReplaceTempView(relations[role])
-        self._create(spark, f"TEMPORARY VIEW {self.name}", relations)
-        return spark.table(self.name)
-
-    def _create(self, spark: SparkSession, target: str, relations: dict[str, str]) -> None:
-        query = self.select.format(**relations)
-        spark.sql(f"CREATE OR REPLACE {target} COMMENT {literal(self.comment)} AS {query}")
+def open_published(spark: SparkSession, name: str) -> DataFrame:
+    """Open a table or view, waiting while another thread replaces one."""
+    with _CATALOG_LOCK:
+        return spark.table(name)
 
 
 def create_schema(spark: SparkSession, schema: str, root: str) -> str:

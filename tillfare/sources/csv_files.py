@@ -1,6 +1,7 @@
 """Headered UTF-8 CSV files, read and written so that every cell survives unchanged."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,40 +9,40 @@ from pyspark.sql.types import StructType
 from tillfare.sources.tables import text_schema
 
 # Quoted cells may hold line breaks, so Spark cannot split a file; many modest files keep reads parallel.
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "2000000",
 }
-# With a null marker that never occurs, an unquoted empty cell is null and a quoted one the empty string.
-READ_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": "\uffff",
-    "mode": "FAILFAST",
-}
+_READ_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | str | None = None,
+    line_breaks_in_cells: bool = True,
+) -> DataFrame:
     """Read CSV by position into a schema, or without one as text under the header's own names.
 
-    A record that does not fit fails the read. :mod:`tillfare.sources.csv_text` sets such records aside.
+    Only without ``line_breaks_in_cells`` can several tasks share a file. A record that does not fit fails the
+    read; :mod:`tillfare.sources.csv_text` sets such records aside.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    # With a null marker that never occurs, an unquoted empty cell is null and a quoted one the empty string.
+    reader = spark.read.options(**_READ_OPTIONS, nullValue=uuid4().hex, multiLine=line_breaks_in_cells)
     return reader.csv(path, schema=schema) if schema else reader.csv(path, enforceSchema=False)
 
 
-def read_staging(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+def read_staging(spark: SparkSession, path: str, names: Sequence[str], line_breaks_in_cells: bool = True) -> DataFrame:
     """Read CSV by position into text columns, skipping the header whatever it says."""
-    return read_csv(spark, path, text_schema(names))
+    return read_csv(spark, path, text_schema(names), line_breaks_in_cells)
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write rows as CSV files in a folder, creating it. ``mode`` is Spark's save mode."""
-    rows.write.options(**WRITE_OPTIONS).csv(folder, mode=mode)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows as CSV files in a new folder."""
+    rows.write.options(**_WRITE_OPTIONS).csv(folder)
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +30,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def first_parquet_columns(rows: DataFrame) -> list[str] | None:
+    """Return the columns in the footer of one of the Parquet files that a DataFrame reads. No job runs."""
+    spark, paths = rows.sparkSession, rows._jdf.inputFiles()
+    if not len(paths):
+        return None
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(paths[0]))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getSchema()
+    return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
+
 def delete_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all that it holds."""
     file_system, location = _locate(spark, folder)

@@ -62,12 +62,13 @@ class Snapshot:
         """Open a table, or some of its partitions."""
         entry = self.tables[table]
         schema = StructType.fromJson(entry["schema"])
-        options = csv_files.READ_OPTIONS if entry["format"] == "csv" else {}
-        return self.spark.read.load(self.folders(table, partitions), entry["format"], schema, **options)
+        if entry["format"] == "csv":
+            return csv_files.read_csv(self.spark, self.folders(table, partitions), schema)
+        return self.spark.read.load(self.folders(table, partitions), entry["format"], schema)
 
-    def plus_stored(self, table: str, rows: DataFrame) -> DataFrame:
-        """Return the rows together with those of the table, if it exists yet."""
-        return self.read(table).unionByName(rows, allowMissingColumns=True) if table in self else rows
+    def plus_stored(self, table: str, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """Return the rows together with those of the table, or of some of its partitions, if it exists yet."""
+        return self.read(table, partitions).unionByName(rows, allowMissingColumns=True) if table in self else rows
 
 
 @dataclass
@@ -87,7 +88,7 @@ class Draft(Snapshot):
 
     def append(self, table: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
-        held = self._folders_by_partition(table)
+        held = self._folders_by_partition(table, partition)
         added = self._write(table, rows, "parquet", partition)
         grown = {name: held.get(name, []) + added[name] for name in added}
         self._record(table, rows, "parquet", partition, held | grown)
@@ -96,14 +97,16 @@ class Draft(Snapshot):
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str, names: Collection[str]) -> None:
         """Put the rows in place of the named partitions. One that gets no rows disappears."""
-        kept = {name: held for name, held in self._folders_by_partition(table).items() if name not in names}
+        kept = {name: held for name, held in self._folders_by_partition(table, partition).items() if name not in names}
         written = self._write(table, rows, "parquet", partition)
         strays = sorted(written.keys() - set(names))
         if strays:
             raise ValueError(f"Rows for {table} fall outside the partitions being replaced: {', '.join(strays)}")
         self._record(table, rows, "parquet", partition, kept | written)
 
-    def _folders_by_partition(self, table: str) -> _Folders:
+    def _folders_by_partition(self, table: str, partition: str | None) -> _Folders:
+        if table in self and self.tables[table]["partition"] != partition:
+            raise ValueError(f"{table} in {self.root} is partitioned in another way; load into a new store")
         return dict(self.tables[table]["folders"]) if table in self else {}
 
     def _record(self, table: str, rows: DataFrame, file_format: str, partition: str | None, folders: _Folders) -> None:
@@ -114,8 +117,10 @@ class Draft(Snapshot):
         folder = f"{table}/v{self.version + 1}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         if partition is None:
-            options = csv_files.WRITE_OPTIONS if file_format == "csv" else {"ignoreNullFields": "false"}
-            rows.write.save(path, file_format, **options)
+            if file_format == "csv":
+                csv_files.write_csv(rows, path)
+            else:
+                rows.write.save(path, file_format, ignoreNullFields="false")
             return {_WHOLE_TABLE: [folder]}
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         labelled = rows.selectExpr("*", f"CAST({partition} AS string) AS {_PARTITION}")

@@ -1,12 +1,18 @@
 """A data folder: one Parquet file or directory per table, called ``<table>.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType, StringType
 
-from tillfare.functions.sql import quoted
+from tillfare.errors import MissingColumnsError
+from tillfare.functions.sql import literal, named, quoted
 from tillfare.sources import files
 
+_ABSENT = literal(f"absent-{uuid4().hex}")
+
 
 def text_schema(names: Iterable[str]) -> str:
     """Return a schema in which every column is text."""
@@ -18,18 +24,57 @@ def staging_schema(names: Iterable[str]) -> str:
     return f"{text_schema(names)}, loaded_date date"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Open a table. Declaring the schema saves a Spark job, but a column the files lack then reads as null."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+def _open(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, schema: str, unchecked: Collection[str]
+) -> DataFrame:
+    """Read with a declared schema, and fail at the first row of any file that lacks a text column in use.
+
+    Spark would fill such a column with nulls, and cleaning would then drop every row. With a default value for
+    the column, it fills in that instead, which no extra pass is needed to notice.
+    """
+    declared = DataType.fromDDL(schema)
+    values = {field.name: quoted(field.name) for field in declared}
+    for field in declared:
+        if field.dataType == StringType() and field.name not in unchecked:
+            field.metadata = {"EXISTS_DEFAULT": _ABSENT}
+            error = f"raise_error({literal(f'A file of {name} lacks required columns: {field.name}')})"
+            values[field.name] = f"IF({values[field.name]} = {_ABSENT}, {error}, {values[field.name]})"
+    return reader.schema(declared).parquet(path).selectExpr(*named(values))
+
+
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    schema: str | None = None,
+    optional: Collection[str] = (),
+    filter_on: Collection[str] = (),
+) -> DataFrame:
+    """Open a table. All columns of a declared ``schema`` must exist, but for ``optional`` ones, which read as null.
+
+    One file is checked at once, and the text columns of the others as they are read. That second check skips the
+    columns ``filter_on``, since it would keep filters on them from reaching the scan.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if not schema:
+        return spark.read.parquet(path)
+    rows = _open(spark.read, path, name, schema, [*optional, *filter_on])
+    present = files.first_parquet_columns(rows) or rows.columns
+    if missing := sorted(set(rows.columns) - set(present) - set(optional)):
+        raise MissingColumnsError(name, missing)
+    return rows
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, batch_bytes: int = 256 << 30
 ) -> DataFrame:
-    """Open a table as a stream that takes in new files, about ``batch_bytes`` of them per micro-batch."""
+    """Open a table as a stream that takes in new files, about ``batch_bytes`` of them per micro-batch.
+
+    Its columns are checked as by :func:`read_table`.
+    """
     if not files.exists(spark, f"{data_dir}/{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
+    read_table(spark, data_dir, name, schema)
     # As a glob, the path may name a single file as well as a directory.
     path = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return _open(spark.readStream.option("maxBytesPerTrigger", batch_bytes), path, name, schema, ())

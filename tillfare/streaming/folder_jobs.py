@@ -6,7 +6,6 @@ from tillfare.plans.inbox.files import INBOX_FILES, INBOX_SCHEMA
 from tillfare.plans.mobility.schema import COLUMNS, STG_MOBILITY
 from tillfare.plans.retail.cleaning import clean_orders
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, read_orders
-from tillfare.sources.scratch import materialize
 from tillfare.sources.store import Store
 from tillfare.sources.tables import staging_schema, stream_table
 from tillfare.streaming import inbox, lines, mobility, orders
@@ -32,8 +31,7 @@ class _Folder:
         return stream_table(self.spark, self.data_dir, STG_MOBILITY, staging_schema(COLUMNS))
 
     def fixed_orders(self) -> DataFrame:
-        cleaned = clean_orders(read_orders(self.spark, self.data_dir))
-        return materialize(cleaned.select("order_id", "order_date", "customer_name"))
+        return clean_orders(read_orders(self.spark, self.data_dir))
 
 
 _BUILDERS = {

@@ -1,54 +1,17 @@
 """Staging delivered retail files as they arrive, each once however often it is delivered."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from tillfare.functions.sql import columns
-from tillfare.operators.incremental import not_yet_stored
-from tillfare.plans.inbox.retail_staging import IS_RETAIL, fits_feed, split_files
-from tillfare.session import run_together
-from tillfare.sources import csv_text
-from tillfare.sources.store import Draft, Store
+from tillfare.plans.inbox import deliveries
+from tillfare.sources.store import Store
 from tillfare.streaming.job import StreamJob
 
-DELIVERIES = "deliveries"
-ARCHIVE = "archive"
-
-_FILE = ("feed", "file_name", "digest")
-_EARLIEST = {"file_id": "min(file_id)", "loaded_date": "min(loaded_date)"}
-
-
-def _with_record_counts(files: DataFrame) -> DataFrame:
-    fitting = f"size(filter(records, (record, number) -> number > 0 AND {fits_feed('record')}))"
-    return (
-        files.selectExpr("*", f"{csv_text.records('csv_text')} AS records")
-        .selectExpr("*", f"CAST({fitting} AS bigint) AS staged_rows")
-        .selectExpr(*files.columns, "staged_rows", "greatest(size(records) - 1, 0) - staged_rows AS bad_records")
-    )
-
-
-def _apply(draft: Draft, deliveries: DataFrame) -> None:
-    files = deliveries.groupBy(*_FILE).agg(*columns({**_EARLIEST, "csv_text": "first(csv_text)"}))
-    archived = draft.append(ARCHIVE, _with_record_counts(not_yet_stored(draft, ARCHIVE, files, _FILE)))
-    outputs = split_files(archived) | {DELIVERIES: deliveries.drop("csv_text")}
-    run_together(draft.spark, *[partial(draft.append, table, rows) for table, rows in outputs.items()])
-
 
 def ingest(files: DataFrame, store: Store) -> StreamJob:
-    """Archive each new file, and append its records to the staging tables or the quarantine.
-
-    Deliveries with the same feed, name and SHA-256 digest of their text are one file.
-    """
-    digest = "coalesce(sha2(csv_text, 256), 'no text') AS digest"
-    return StreamJob(files.where(IS_RETAIL).selectExpr("*", digest), store, _apply)
+    """Archive each new file, and append its records to the staging tables or the quarantine."""
+    return StreamJob(deliveries.retail_deliveries(files), store, deliveries.stage_deliveries)
 
 
 def ingested_files(store: Store) -> DataFrame:
-    """Return one row per file: its first delivery, how often it came, and what became of its records."""
-    snapshot = store.snapshot()
-    files = snapshot.read(DELIVERIES).groupBy(*_FILE).agg(*columns({**_EARLIEST, "deliveries": "count(*)"}))
-    counts = snapshot.read(ARCHIVE).select(*_FILE, "staged_rows", "bad_records")
-    return files.join(counts, list(_FILE)).select(
-        "file_id", "feed", "file_name", "loaded_date", "deliveries", "staged_rows", "bad_records"
-    )
+    """Return one row per file that :func:`ingest` has taken in."""
+    return deliveries.ingested_files(store.snapshot())

@@ -1,27 +1,34 @@
 """Streams of order lines: cleaning them, running totals, and their defect rate."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillfare.functions.dates import week_start, year_month
 from tillfare.functions.numbers import MONEY_TOTAL, percent
 from tillfare.functions.sql import any_of, columns, named
 from tillfare.functions.text import any_blank
-from tillfare.operators.incremental import merge, partitions_of
+from tillfare.operators.incremental import not_yet_stored
 from tillfare.plans.retail.audits import NON_NUMERIC, NON_POSITIVE
 from tillfare.plans.retail.cleaning import LINE_CELLS, LINE_FAULT, LINE_VALUES
 from tillfare.plans.retail.definitions import CUSTOMER_TIER, SALES, TOTALS
+from tillfare.plans.retail.loads import ORDER_RANGE, ranges_of
 from tillfare.plans.retail.schema import LINE_COLUMNS
 from tillfare.session import run_together
+from tillfare.sources.scratch import Workspace
 from tillfare.sources.store import Draft, Store
 from tillfare.streaming.job import StreamJob, first_sightings
 
 VALID_LINES = "valid_lines"
 QUARANTINE = "quarantine"
 CUSTOMERS = "customers"
+CUSTOMER_CHANGES = "customer_changes"
 CATEGORY_SALES = "monthly_category_sales"
 COUNTED_ORDERS = "counted_orders"
 WEEKLY_QUALITY = "weekly_quality"
 
+_MOST_CHANGE_FOLDERS = 100
+
 
 def _new_lines(staged: DataFrame, *names: str) -> DataFrame:
     """Stream each distinct line once: typed in the named columns, or else with its ``reason`` and ``cells``."""
@@ -43,40 +50,61 @@ def clean_lines(staged: DataFrame, store: Store) -> StreamJob:
     return StreamJob(_new_lines(staged, *LINE_COLUMNS), store, apply)
 
 
+def _order_lookup(orders: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Store fixed orders by range, and return a function that opens those that some lines can belong to."""
+    ranged = orders.selectExpr("*", f"{ORDER_RANGE} AS order_range").hint("rebalance", "order_range")
+    stored = Workspace(orders.sparkSession).materialize(ranged, split_by="order_range")
+    return lambda lines: stored.where(stored.order_range.isin(*map(int, ranges_of(lines)))).drop("order_range")
+
+
 def _add_up_customers(parts: DataFrame) -> DataFrame:
     totals = {
         "line_count": "sum(line_count)",
         "total_spend": f"CAST(sum(total_spend) AS {MONEY_TOTAL})",
         "last_order_date": "max(last_order_date)",
     }
-    return parts.groupBy("customer_name").agg(*columns(totals)).selectExpr("*", f"{CUSTOMER_TIER} AS customer_tier")
+    return parts.groupBy("customer_name").agg(*columns(totals))
 
 
-def customer_tiers(staged: DataFrame, orders: DataFrame, store: Store, buckets: int = 16) -> StreamJob:
-    """Keep every customer's spend and tier current, given the clean ``orders`` as a fixed table.
+def _draft_customers(draft: Draft, changes: DataFrame) -> None:
+    """Append what customers gained. Only once that is as much as the table holds is the table rewritten."""
+    sizes = draft.notes.setdefault("customer_rows", {CUSTOMERS: 0, CUSTOMER_CHANGES: 0})
+    sizes[CUSTOMER_CHANGES] += draft.append(CUSTOMER_CHANGES, changes).count()
+    pending = draft.read(CUSTOMER_CHANGES)
+    if sizes[CUSTOMER_CHANGES] >= sizes[CUSTOMERS]:
+        customers = draft.replace(CUSTOMERS, _add_up_customers(draft.plus_stored(CUSTOMERS, pending)))
+        draft.replace(CUSTOMER_CHANGES, pending.where("false"))
+        sizes.update({CUSTOMERS: customers.count(), CUSTOMER_CHANGES: 0})
+    elif len(draft.folders(CUSTOMER_CHANGES)) > _MOST_CHANGE_FOLDERS:
+        sizes[CUSTOMER_CHANGES] = draft.replace(CUSTOMER_CHANGES, _add_up_customers(pending)).count()
 
-    Customers are stored in hash ``buckets``, whose number must stay the same for the life of the store.
-    Only the buckets of changed customers are rewritten.
-    """
+
+def customer_tiers(staged: DataFrame, orders: DataFrame, store: Store) -> StreamJob:
+    """Keep every customer's spend for :func:`current_customers`, given the clean ``orders`` as a fixed table."""
+    buyers_for = _order_lookup(orders.selectExpr("order_id", "customer_name", "order_date AS last_order_date"))
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         totals = columns({"line_count": "count(*)", "total_spend": SALES})
-        per_order = lines.where("reason IS NULL").groupBy("order_id").agg(*totals)
-        buyers = orders.selectExpr("order_id", "customer_name", "order_date AS last_order_date")
-        bucket = f"pmod(xxhash64(customer_name), {buckets})"
-        merge(draft, CUSTOMERS, per_order.join(buyers, "order_id"), ["customer_name"], _add_up_customers, bucket)
+        valid = lines.where("reason IS NULL")
+        per_order = valid.groupBy("order_id").agg(*totals)
+        _draft_customers(draft, _add_up_customers(per_order.join(buyers_for(valid), "order_id")))
 
     return StreamJob(_new_lines(staged, "order_id", "amount"), store, apply)
 
 
+def current_customers(store: Store) -> DataFrame:
+    """Return every customer that :func:`customer_tiers` keeps, with the latest changes and the tier."""
+    snapshot = store.snapshot()
+    customers = _add_up_customers(snapshot.plus_stored(CUSTOMERS, snapshot.read(CUSTOMER_CHANGES)))
+    return customers.selectExpr("*", f"{CUSTOMER_TIER} AS customer_tier")
+
+
 def _draft_category_sales(draft: Draft, sales: DataFrame) -> None:
     """Add stored sales per order and category to the totals. An order counts once in each category."""
     keys = ["year_month", "category"]
-    uncounted = sales.select(*keys, "order_id")
-    if COUNTED_ORDERS in draft:
-        counted = draft.read(COUNTED_ORDERS, partitions_of(sales, "year_month"))
-        uncounted = uncounted.join(counted, uncounted.columns, "left_anti")
-    new_orders = draft.append(COUNTED_ORDERS, uncounted, "year_month").selectExpr(*keys, "1L AS order_count")
+    offered = sales.select(*keys, "order_id")
+    uncounted = not_yet_stored(draft, COUNTED_ORDERS, offered, offered.columns, ranges_of(sales))
+    new_orders = draft.append(COUNTED_ORDERS, uncounted, ORDER_RANGE).selectExpr(*keys, "1L AS order_count")
 
     additions = sales.drop("order_id").unionByName(new_orders, allowMissingColumns=True)
     totals = {name: f"CAST(sum({name}) AS {MONEY_TOTAL})" for name in ("total_sales", "total_profit")}
@@ -86,11 +114,12 @@ def _draft_category_sales(draft: Draft, sales: DataFrame) -> None:
 
 def monthly_category_sales(staged: DataFrame, orders: DataFrame, store: Store) -> StreamJob:
     """Keep sales per order month and category current, given the clean ``orders`` as a fixed table."""
+    months_for = _order_lookup(orders.selectExpr("order_id", f"{year_month('order_date')} AS year_month"))
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        per_order = lines.where("reason IS NULL").groupBy("order_id", "category").agg(*columns(TOTALS))
-        months = orders.selectExpr("order_id", f"{year_month('order_date')} AS year_month")
-        _draft_category_sales(draft, draft.work.materialize(per_order.join(months, "order_id")))
+        valid = lines.where("reason IS NULL")
+        per_order = valid.groupBy("order_id", "category").agg(*columns(TOTALS))
+        _draft_category_sales(draft, draft.work.materialize(per_order.join(months_for(valid), "order_id")))
 
     return StreamJob(_new_lines(staged, "order_id", "category", "amount", "profit", "quantity"), store, apply)
 

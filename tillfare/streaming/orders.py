@@ -9,7 +9,7 @@ from tillfare.functions.text import is_blank
 from tillfare.operators.dedupe import first_per_key
 from tillfare.operators.incremental import merge
 from tillfare.plans.retail.cleaning import ORDER_CELLS, ORDER_FAULT, ORDER_KEY, ORDER_VALUES
-from tillfare.plans.retail.loads import ORDER_MONTH
+from tillfare.plans.retail.loads import ORDER_RANGE
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Store
 from tillfare.streaming.job import StreamJob
@@ -32,7 +32,7 @@ def order_upsert(staged: DataFrame, store: Store) -> StreamJob:
         invalid = rows.where("reason IS NOT NULL").selectExpr("reason", cells, "loaded_date")
         run_together(
             draft.spark,
-            lambda: merge(draft, ORDERS, versions, ["order_id"], _newest, ORDER_MONTH),
+            lambda: merge(draft, ORDERS, versions, _newest, ORDER_RANGE),
             lambda: draft.append(QUARANTINE, invalid),
         )
 

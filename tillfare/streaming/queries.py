@@ -42,7 +42,7 @@ def monthly_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's spend and tier."""
-    return _caught_up(spark, data_dir, "customer-tiers").read(lines.CUSTOMERS)
+    return lines.current_customers(_caught_up(spark, data_dir, "customer-tiers"))
 
 
 def quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
