@@ -1,8 +1,8 @@
 """From raw documents to training tokens: filter toxic text, deduplicate, decontaminate, tokenise.
 
-Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared folder and read
-again, so a lost executor never sends the job back further than one stage. All stages but the last keep the columns of the
-documents, extra ones included, and bring ``n_chars`` up to date where they edit texts.
+Each stage takes all that the one before it kept. Its result is written as Parquet to the cluster's shared folder and
+read again, so a lost executor never sends the job back further than one stage. All stages but the last keep the
+columns of the documents, extra ones included, and bring ``n_chars`` up to date where they edit texts.
 
 Null and empty texts pass every stage and end with no tokens. Rows without an id are filtered and cleaned, but not
 deduplicated. Of repeated rows one stays. Texts of any length are handled whole, and no documents give no rows.
