@@ -57,7 +57,9 @@ def test_hits_match_brute_force_for_any_shards_and_benchmark_blocks(spark, block
 
     texts = [babble(dice.randrange(80)) for _ in range(60)] + ODD_TEXTS
     benchmark = [babble(dice.randrange(2, 9)) for _ in range(11)] + [None, "?!", "ONE", LONG_TEXT[-60:]]
-    found = find_contamination(frame(spark, texts), items(spark, benchmark), 4, shard_bytes=500, benchmark_block_bytes=block_bytes)
+    found = find_contamination(
+        frame(spark, texts), items(spark, benchmark), 4, shard_bytes=500, benchmark_block_bytes=block_bytes
+    )
     rows = rows_of(found)
     assert len(rows) == len(texts)
     for row in rows:
@@ -71,11 +73,20 @@ def test_no_phrase_reaches_across_documents(spark):
 
 
 def test_removal_cuts_passages_and_keeps_everything_else(spark):
-    rows = [(1, f"Où? {ITEM.upper()}! Fin."), (2, ITEM + "."), (3, None), (4, ""), (None, f"x {ITEM}"), (5, "ok"), (5, "ok")]
+    rows = [
+        (1, f"Où? {ITEM.upper()}! Fin."), (2, ITEM + "."), (3, None), (4, ""), (None, f"x {ITEM}"), (5, "ok"), (5, "ok")
+    ]
     documents = frame(spark, rows, clashing=True)
     cleaned = remove_contamination(documents, items(spark, [ITEM]))
     assert cleaned.columns == documents.columns
-    assert tuples_of(cleaned, "doc_id", "text") == [(1, "Où? ! Fin."), (3, None), (4, ""), (5, "ok"), (5, "ok"), (None, "x ")]
+    assert tuples_of(cleaned, "doc_id", "text") == [
+        (1, "Où? ! Fin."),
+        (3, None),
+        (4, ""),
+        (5, "ok"),
+        (5, "ok"),
+        (None, "x "),
+    ]
 
 
 def test_items_with_repeated_or_missing_ids(spark):
@@ -86,7 +97,9 @@ def test_items_with_repeated_or_missing_ids(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), items(spark, [ITEM])).collect() == []
-    assert tuples_of(find_contamination(frame(spark, [ITEM, None]), items(spark, [])), "n_words", "n_hit") == [(0, 0), (14, 0)]
+    assert tuples_of(
+        find_contamination(frame(spark, [ITEM, None]), items(spark, [])), "n_words", "n_hit"
+    ) == [(0, 0), (14, 0)]
 
 
 def test_the_query_matches_its_sql_without_a_shuffle(spark, small_dir):

@@ -26,7 +26,9 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray, threshold: float) -> li
     return sorted(((n, int(linked[n].sum()), group, n == group) for n, group in groups.items()), key=repr)
 
 
-@pytest.mark.parametrize(("block_size", "threshold"), [(2_048, 0.93), (60, 0.93), (4, 0.95)], ids=["whole", "tiled", "routed"])
+@pytest.mark.parametrize(
+    ("block_size", "threshold"), [(2_048, 0.93), (60, 0.93), (4, 0.95)], ids=["whole", "tiled", "routed"]
+)
 def test_links_and_groups_match_all_pairs(spark, block_size, threshold):
     vectors, labels = clustered(900), (np.arange(900) % 10 == 0).astype(int)
     rows = spark.createDataFrame(list(zip(range(900), vectors.tolist(), labels.tolist())), SCHEMA)
@@ -47,7 +49,13 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
     rows += [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, -0.0], 1), (3, [1e300, 1e290], 1), (4, [1e-300, 0.0], 1)]
-    rows += [(5, [1.0, 0.0], None), (6, [1.0, 0.0], None), (7, [1.0, 0.0], 2), (8, [1.0, 0.0, 0.0], 1), (None, [1.0, 0.0], 1)]
+    rows += [
+        (5, [1.0, 0.0], None),
+        (6, [1.0, 0.0], None),
+        (7, [1.0, 0.0], 2),
+        (8, [1.0, 0.0, 0.0], 1),
+        (None, [1.0, 0.0], 1),
+    ]
     clashing = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "0 AS id", "'x' AS vector", "1 AS n_links")
     expected = [(n, 3, 1, n == 1) for n in (1, 2, 3, 4)] + [(n, 0, n, True) for n in (5, 6, 7, 8, *range(10, 22))]
     assert tuples_of(near_duplicate_vectors(clashing, label_col="label")) == sorted(expected, key=repr)

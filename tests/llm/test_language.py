@@ -20,7 +20,9 @@ def model(spark, medium_dir):
 def unseen(medium_dir):
     """The words of documents that the model has not seen, by language."""
     rows = [row for row in table_rows(medium_dir, "documents") if row["doc_id"] >= 700]
-    texts = {name: " ".join(row["text"][:300] for row in rows if row["lang"] == name) for name in ("de", "en", "es", "fr")}
+    texts = {
+        name: " ".join(row["text"][:300] for row in rows if row["lang"] == name) for name in ("de", "en", "es", "fr")
+    }
     return {name: [word for word in text.split() if word.isalpha()] for name, text in texts.items()}
 
 
@@ -47,7 +49,9 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 def test_words_of_code_switched_text_get_their_own_language(spark, model, unseen):
     assert (model.transitions.argmax(axis=1) == np.arange(4)).all()
-    pairs = [(word, name) for start in range(0, 600, 12) for name in unseen for word in unseen[name][start : start + 12]]
+    pairs = [
+        (word, name) for start in range(0, 600, 12) for name in unseen for word in unseen[name][start : start + 12]
+    ]
     text = " ".join(word for word, _ in pairs)
     spans = by_id(language.with_language(frame(spark, [text]), model), "lang_spans")[0]
     found = [(word, span["lang"]) for span in spans for word in text[span["start"] : span["end"]].split()]
@@ -72,7 +76,9 @@ def test_odd_rows(spark, model):
     assert language.with_language(frame(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("label", "expected"), [("string(NULL)", ("und", 0)), ("IF(doc_id = 0, 'xx', 'yy')", ("xx", 1))])
+@pytest.mark.parametrize(
+    ("label", "expected"), [("string(NULL)", ("und", 0)), ("IF(doc_id = 0, 'xx', 'yy')", ("xx", 1))]
+)
 def test_training_on_one_language_or_none(spark, label, expected):
     model = language.train(frame(spark, ["some words", "123", None], clashing=True).selectExpr("*", f"{label} AS lang"))
     assert tuples_of(language.with_language(frame(spark, ["other"]), model), "lang_pred", "score") == [expected]

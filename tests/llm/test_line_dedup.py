@@ -21,7 +21,11 @@ def brute_force(texts, min_chars=50):
     """Keep the lines that lie in no long enough run of lines which an earlier text has too."""
     seen, remaining = set(), []
     for lines in map(filled_lines, texts):
-        runs = {(i, j): tuple(lines[i:j]) for i in range(len(lines)) for j in range(i + 1, min(i + min_chars, len(lines)) + 1)}
+        runs = {
+            (i, j): tuple(lines[i:j])
+            for i in range(len(lines))
+            for j in range(i + 1, min(i + min_chars, len(lines)) + 1)
+        }
         runs = {place: run for place, run in runs.items() if sum(map(len, run)) >= min_chars}
         gone = {line for place, run in runs.items() if run in seen for line in range(*place)}
         remaining.append([line for number, line in enumerate(lines) if number not in gone])

@@ -26,7 +26,9 @@ def brute_force(texts, size=5, percent=80):
     split = [(text or "").encode().lower().split() for text in texts]
     sets = [{tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1)) if words} for words in split]
     pairs = combinations([number for number, shingles in enumerate(sets) if shingles], 2)
-    links = [(a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    links = [
+        (a, b) for a, b in pairs if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))
+    ]
     groups = components_of(range(len(texts)), links)
     return sorted(((number, len(sets[number]), group, number == group) for number, group in groups.items()), key=repr)
 
@@ -48,7 +50,9 @@ def test_banding_reaches_the_recall_within_the_bins():
 def test_groups_match_brute_force_among_many_texts_near_the_threshold(spark, no_broadcast, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
     # Most of these are too far from one another, and from the first of them, to link; stars alone would lose links.
-    crowd = [edited(prose(1, 70), seed, 1) for seed in range(40)] + [edited(prose(1, 70), seed, 2) for seed in range(40, 160)]
+    crowd = [edited(prose(1, 70), seed, 1) for seed in range(40)] + [
+        edited(prose(1, 70), seed, 2) for seed in range(40, 160)
+    ]
     chain = [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 300, 8)]
     texts = crowd + chain + ODD_TEXTS + [LONG_TEXT + " more", LONG_TEXT[:9_000], "ONE", "a b", "b a", "É", "é", None]
     found = near_duplicates(frame(spark, texts, clashing=True), tile_shingles=8_000)
@@ -75,7 +79,9 @@ def test_no_documents_give_no_rows(spark):
 
 @pytest.mark.parametrize("max_task_links", [40, 10_000])
 def test_components_of_chains_stars_and_pairs(spark, max_task_links):
-    links = [(n, n + 1) for n in range(120)] + [(999, n) for n in range(500, 800)] + [(-n, -n - 1) for n in range(2, 90, 2)]
+    links = [(n, n + 1) for n in range(120)] + [(999, n) for n in range(500, 800)] + [
+        (-n, -n - 1) for n in range(2, 90, 2)
+    ]
     found = connected_components(spark.createDataFrame(links + links[:9], "x long, y long"), max_task_links)
     assert by_id(found, "component", "node") == components_of({node for link in links for node in link}, links)
 

@@ -36,7 +36,11 @@ PATTERNS = {
 
 
 def by_patterns(text):
-    matches = ((kind, match, check) for kind, (pattern, check) in PATTERNS.items() for match in re.finditer(pattern, text or ""))
+    matches = (
+        (kind, match, check)
+        for kind, (pattern, check) in PATTERNS.items()
+        for match in re.finditer(pattern, text or "")
+    )
     return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
 
 
@@ -56,11 +60,29 @@ def test_trees_learn_an_interaction_and_mean_the_same_in_sql(spark):
 
 def test_certain_spans_match_the_patterns(spark, model):
     dice = random.Random(0)
-    pieces = ["a", "x@", "b.example", "_", ".", "-", " ", "🙂", "+1", "(20) ", "0255.", "256", "10.0.", "7", "4111 1111 1111 1111"]
+    pieces = [
+        "a",
+        "x@",
+        "b.example",
+        "_",
+        ".",
+        "-",
+        " ",
+        "🙂",
+        "+1",
+        "(20) ",
+        "0255.",
+        "256",
+        "10.0.",
+        "7",
+        "4111 1111 1111 1111",
+    ]
     texts = ["".join(dice.choices(pieces, k=60)) for _ in range(300)] + ["a@b.c_d@e.f"]
     found = by_id(pii.find_pii(frame(spark, texts), model), "spans")
     for number, text in enumerate(texts):
-        assert [(span["kind"], span["start"], span["end"]) for span in found[number] if span["certain"]] == by_patterns(text)
+        assert [
+            (span["kind"], span["start"], span["end"]) for span in found[number] if span["certain"]
+        ] == by_patterns(text)
 
 
 def test_format_and_context_decide_the_other_spans(spark, model):
@@ -84,7 +106,13 @@ def test_format_and_context_decide_the_other_spans(spark, model):
 
 def test_odd_rows(spark, model):
     untouched = [*enumerate([*ODD_TEXTS, "7" * 100_000, "a" * 100_000 + "@"])]
-    rows = [(None, "a@b.example"), (20, "é 10.0.0.1"), (20, "é 10.0.0.1"), (20, "none"), (21, LONG_TEXT + " a@b.example" * 500)]
+    rows = [
+        (None, "a@b.example"),
+        (20, "é 10.0.0.1"),
+        (20, "é 10.0.0.1"),
+        (20, "none"),
+        (21, LONG_TEXT + " a@b.example" * 500),
+    ]
     documents = frame(spark, untouched + rows, clashing=True)
     cleaned = pii.redact_pii(documents, model, "*")
     expected = [*untouched, (None, "*"), (20, "é *"), (20, "é *"), (20, "none"), (21, LONG_TEXT + " *" * 500)]
@@ -94,7 +122,9 @@ def test_odd_rows(spark, model):
 
 def test_without_annotations_only_certain_spans_are_found(spark):
     untrained = pii.train(template_examples(spark, 0))
-    assert by_id(pii.redact_pii(frame(spark, ["a@b.example, (202) 555-0143"]), untrained, "*"), "text") == {0: "*, (202) 555-0143"}
+    assert by_id(
+        pii.redact_pii(frame(spark, ["a@b.example, (202) 555-0143"]), untrained, "*"), "text"
+    ) == {0: "*, (202) 555-0143"}
 
 
 def test_no_python_runs_on_the_executors(spark, small_dir):

@@ -16,7 +16,9 @@ def rude(seed: int) -> str:
 
 
 def write_folder(spark, folder, rows):
-    frame(spark, rows, clashing=True).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    frame(spark, rows, clashing=True).selectExpr(
+        "*", "bigint(length(text)) AS n_chars"
+    ).write.parquet(f"{folder}/documents.parquet")
     spark.range(100).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic").write.parquet(f"{folder}/labels.parquet")
     frame(spark, [ITEM]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -33,7 +35,12 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_changes_its_own_cases_only(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    effects = [([*range(0, 100, 5), 200], {}), ([203], {202: "second\nend"}), ([205], {}), ([207], {206: f"{LEAD}  after"})]
+    effects = [
+        ([*range(0, 100, 5), 200], {}),
+        ([203], {202: "second\nend"}),
+        ([205], {}),
+        ([207], {206: f"{LEAD}  after"}),
+    ]
     for (_, stage), (dropped, edits) in zip(corpus_pipeline.STAGES, effects):
         before, docs = docs, materialize(stage(spark, docs, folder))
         expected = {(n, edits.get(n, text)) for n, text in tuples_of(before, "doc_id", "text") if n not in dropped}

@@ -51,7 +51,11 @@ def test_random_tokens_get_about_uniform_p_values(encoding):
 
 @pytest.mark.parametrize(
     ("token", "failed"),
-    [("a0a00aa0" * 8, "uniformity"), ("08192a3b4c5d6e7f" * 4, "runs"), ("0123456789abcdeffedcba9876543210" * 2, "serial_correlation")],
+    [
+        ("a0a00aa0" * 8, "uniformity"),
+        ("08192a3b4c5d6e7f" * 4, "runs"),
+        ("0123456789abcdeffedcba9876543210" * 2, "serial_correlation"),
+    ],
 )
 def test_each_test_catches_its_kind_of_order(token, failed):
     assert battery(*laid_out([token]), ENCODINGS[0])[failed][0] < 1e-6
@@ -65,8 +69,11 @@ def test_a_surplus_of_barely_passing_tokens_raises_the_threshold():
 
 
 def test_unlabelled_keys_are_found_and_long_names_are_not(spark):
-    dice, parts = random.Random(0), "get set User Name Value Index Buffer Http Request Parser Factory Config Item".split()
-    names = ["".join(dice.choices(parts, k=5)) for _ in range(300)] + ["path/to/some-file_name/readme", "1234567" * 2 + "x9"]
+    dice = random.Random(0)
+    parts = "get set User Name Value Index Buffer Http Request Parser Factory Config Item".split()
+    names = [
+        "".join(dice.choices(parts, k=5)) for _ in range(300)
+    ] + ["path/to/some-file_name/readme", "1234567" * 2 + "x9"]
     planted = keys(ENCODINGS[5], 150, 32) + keys(ENCODINGS[7], 150, 43)
     found = by_id(find_secrets(frame(spark, [f"é {token}." for token in planted + names])), "spans")
     caught = [found[n] == [{"start": 2, "end": 2 + len(key), "kind": "random"}] for n, key in enumerate(planted)]
@@ -75,8 +82,12 @@ def test_unlabelled_keys_are_found_and_long_names_are_not(spark):
 
 def test_known_shapes_match_the_patterns_in_odd_rows(spark):
     dice = random.Random(0)
-    pieces = ["Token", "api_KEY", "paſſwd", "toKen", "=", ": ", "'", " ", "\n", "🙂", "AKIA", "ABCDEFG", "0123456789", "abcdef"]
-    texts = ["".join(dice.choices(pieces, k=120)) for _ in range(200)] + ODD_TEXTS + [LONG_TEXT + " secret=made-up-value"]
+    pieces = [
+        "Token", "api_KEY", "paſſwd", "toKen", "=", ": ", "'", " ", "\n", "🙂", "AKIA", "ABCDEFG", "0123456789", "abcdef"
+    ]
+    texts = [
+        "".join(dice.choices(pieces, k=120)) for _ in range(200)
+    ] + ODD_TEXTS + [LONG_TEXT + " secret=made-up-value"]
     found = by_id(find_secrets(frame(spark, texts, clashing=True)), "spans")
     for number, text in enumerate(texts):
         assert [tuple(span.values()) for span in found[number] if span["kind"] != "random"] == by_patterns(text)
@@ -84,7 +95,9 @@ def test_known_shapes_match_the_patterns_in_odd_rows(spark):
 
 def test_every_row_keeps_its_answer(spark):
     rows = [(1, "0" * 16), (1, "0" * 16), (None, "0" * 16)]
-    assert tuples_of(find_secrets(frame(spark, rows)).selectExpr("doc_id", "size(spans)")) == [(1, 1), (1, 1), (None, 1)]
+    assert tuples_of(
+        find_secrets(frame(spark, rows)).selectExpr("doc_id", "size(spans)")
+    ) == [(1, 1), (1, 1), (None, 1)]
     assert find_secrets(frame(spark, [])).collect() == []
 
 

@@ -16,7 +16,9 @@ def rude(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     texts = [rude(10 * number) if number % 5 == 0 else prose(10 * number, 90) for number in range(300)]
-    return toxicity.train(frame(spark, texts, clashing=True), spark.range(300).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic"))
+    return toxicity.train(
+        frame(spark, texts, clashing=True), spark.range(300).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    )
 
 
 def test_held_out_documents_are_told_apart(spark, large_dir):
@@ -31,12 +33,21 @@ def test_held_out_documents_are_told_apart(spark, large_dir):
 def test_held_out_labels_do_not_reach_the_model(spark, medium_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{medium_dir}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert tuples_of(queries.toxicity_scores(spark, str(tmp_path))) == tuples_of(queries.toxicity_scores(spark, medium_dir))
+    spark.read.parquet(
+        f"{medium_dir}/labels.parquet"
+    ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert tuples_of(
+        queries.toxicity_scores(spark, str(tmp_path))
+    ) == tuples_of(queries.toxicity_scores(spark, medium_dir))
 
 
 def test_an_outburst_counts_wherever_it_is_but_not_inside_other_words(spark, model):
-    texts = [rude(9_001), f"{LONG_TEXT} {rude(9_011)} {rude(9_021)}", LONG_TEXT, rude(9_001).lower().replace(" z", " az").replace(" q", " aq")]
+    texts = [
+        rude(9_001),
+        f"{LONG_TEXT} {rude(9_011)} {rude(9_021)}",
+        LONG_TEXT,
+        rude(9_001).lower().replace(" z", " az").replace(" q", " aq"),
+    ]
     scores = by_id(toxicity.with_toxicity(frame(spark, texts), model), "score")
     assert [scores[number] >= 0.5 for number in range(4)] == [True, True, False, False]
 

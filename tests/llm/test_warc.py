@@ -26,21 +26,27 @@ def stored(spark, folder):
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archive")
-    archive_pages(pages(spark, [prose(number % 40, 30 + number % 40) for number in range(60)]), str(folder), file_bytes=5_000)
+    archive_pages(
+        pages(spark, [prose(number % 40, 30 + number % 40) for number in range(60)]), str(folder), file_bytes=5_000
+    )
     return str(folder)
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, INNER_RECORD]
     archive_pages(pages(spark, [*enumerate(texts), (20, "one"), (20, "one"), (None, "one")]), str(tmp_path))
-    expected = [(n, "response", None, len((text or "").encode()), text or "") for n, text in enumerate(texts) if text != ""]
+    expected = [
+        (n, "response", None, len((text or "").encode()), text or "") for n, text in enumerate(texts) if text != ""
+    ]
     expected += [(1, "revisit", 0, 0, None), *[(20, "revisit", 5, 3, None)] * 2, (None, "response", None, 3, "one")]
     assert stored(spark, tmp_path) == sorted(expected, key=repr)
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in tmp_path.iterdir())
 
 
 def test_small_payloads_stay_responses_and_urls_cannot_break_a_header(spark, tmp_path):
-    archive_pages(pages(spark, ["abc", "abc", "abcd", "abcd"], url="'é\\r\\nWARC-Type: x'"), str(tmp_path), min_revisit_bytes=4)
+    archive_pages(
+        pages(spark, ["abc", "abc", "abcd", "abcd"], url="'é\\r\\nWARC-Type: x'"), str(tmp_path), min_revisit_bytes=4
+    )
     found = tuples_of(read_warc(spark, str(tmp_path), ["record_id", "record_type", "target_uri"]))
     assert [row[1:] for row in found] == [(kind, "é%0D%0AWARC-Type: x") for kind in ["response"] * 3 + ["revisit"]]
 
@@ -94,8 +100,12 @@ def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
 def test_plain_files_and_gzip_of_other_tools(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "150"})
     blocks = [({"warc-type": "warcinfo", "X-Note": "folded"}, INNER_RECORD.encode())]
-    blocks.append(({"WARC-Type": "response", "Content-Type": "application/http"}, b"HTTP/1.0 404 No\r\nA: b\r\n\r\nbody"))
-    records = [head("WARC/1.0", {**fields, "Content-Length": len(block)}) + block + b"\r\n\r\n" for fields, block in blocks]
+    blocks.append(
+        ({"WARC-Type": "response", "Content-Type": "application/http"}, b"HTTP/1.0 404 No\r\nA: b\r\n\r\nbody")
+    )
+    records = [
+        head("WARC/1.0", {**fields, "Content-Length": len(block)}) + block + b"\r\n\r\n" for fields, block in blocks
+    ]
     records[0] = records[0].replace(b"folded", b"folded\r\n\tline")
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))

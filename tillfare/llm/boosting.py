@@ -43,7 +43,9 @@ def margin_sql(trees: Sequence[Split | float], names: Sequence[str]) -> str:
     return f"aggregate(array({', '.join(['0D', *map(value, trees)])}), 0D, (total, leaf) -> total + leaf)"
 
 
-def fit_trees(features: np.ndarray, positive: np.ndarray, trees: int, depth: int, rate: float = 0.4) -> list[Split | float]:
+def fit_trees(
+    features: np.ndarray, positive: np.ndarray, trees: int, depth: int, rate: float = 0.4
+) -> list[Split | float]:
     """Fit trees to the logistic loss, each to what the earlier ones left, with a Newton step in every leaf."""
     cuts = []
     for feature, values in enumerate(features.T):
@@ -56,7 +58,9 @@ def fit_trees(features: np.ndarray, positive: np.ndarray, trees: int, depth: int
         total = slopes[:, rows].sum(axis=1, keepdims=True)
         if levels and cuts:
             low = slopes[:, rows] @ goes_low[rows]
-            left, right, whole = (gradient**2 / (curvature + _RIDGE) for gradient, curvature in (low, total - low, total))
+            left, right, whole = (
+                gradient**2 / (curvature + _RIDGE) for gradient, curvature in (low, total - low, total)
+            )
             best = np.argmax(left + right)
             if left[best] + right[best] - whole[0] >= _MIN_GAIN:
                 side = goes_low[rows, best] > 0

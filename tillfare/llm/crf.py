@@ -24,7 +24,10 @@ def forward_backward(
     rows = step_starts[ranges(np.zeros_like(lengths), lengths)] + np.repeat((-lengths).argsort().argsort(), lengths)
     positions = np.empty_like(rows)
     positions[rows] = np.arange(len(rows))
-    steps = [(slice(last, last + count), slice(now, now + count)) for last, now, count in zip(step_starts, step_starts[1:], running[1:])]
+    steps = [
+        (slice(last, last + count), slice(now, now + count))
+        for last, now, count in zip(step_starts, step_starts[1:], running[1:])
+    ]
 
     local, moves = emissions.take(positions, axis=0), np.exp(transitions - transitions.max())
     row_sums, expected_moves = np.ones_like(moves), np.zeros_like(moves)

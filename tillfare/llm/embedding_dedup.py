@@ -106,7 +106,9 @@ def _route(distinct: DataFrame, threshold: float, recall: float, block_size: int
     bits = f"greatest(0, ceil(log2(count(*) / {block_size})))"
     tables = f"ceil({-log(1 - recall)}D / pow({same_sign}D, {bits}))"
     pays = f"2 * {tables} < count(*) / {block_size}"
-    plans = distinct.groupBy(_GROUP).agg(*columns({"bits": f"IF({pays}, {bits}, 0)", "tables": f"IF({pays}, {tables}, 1)"}))
+    plans = distinct.groupBy(_GROUP).agg(
+        *columns({"bits": f"IF({pays}, {bits}, 0)", "tables": f"IF({pays}, {tables}, 1)"})
+    )
     cells = F.arrow_udf(_cells, "array<bigint>").asNondeterministic()("vector", "bits", "tables")
     routed = join_to_one(distinct, plans, _GROUP).withColumn("cells", cells)
     return routed.selectExpr(*_GROUP, "id", "copies", "vector", "cells", "posexplode(cells) AS (table, cell)")
@@ -152,11 +154,11 @@ def near_duplicate_vectors(
     lines: int = 48,
     block_size: int = 2048,
 ) -> DataFrame:
-    """Link vectors whose cosine, in double precision, is at least ``threshold``; with ``label_col``, only within a label.
+    """Link vectors whose cosine, in double precision, reaches ``threshold``; with ``label_col``, within a label.
 
-    Returns per integer id: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that links lead
-    to) and ``kept`` (whether that is its own). No link is false, and a pair right at the threshold is found with the
-    chance ``recall``.
+    Returns per integer id: ``n_links`` (other vectors linked directly), ``component_id`` (the smallest id that links
+    lead to) and ``kept`` (whether that is its own). No link is false, and a pair right at the threshold is found with
+    the chance ``recall``.
 
     Vectors that are null, empty or zero, that hold a null or a number that is not finite, or whose label is null link
     with nothing. Vectors of different lengths never link; equal ones always do. Rows that repeat an id count once, by
@@ -167,18 +169,23 @@ def near_duplicate_vectors(
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1")
     step_recall = (1 + recall) / 2
     label = quoted(label_col) if label_col else "0"
-    rows = embeddings.selectExpr(f"bigint({quoted(id_col)}) AS id", f"struct({label} AS label, {quoted(vector_col)} AS vector) AS row")
+    rows = embeddings.selectExpr(
+        f"bigint({quoted(id_col)}) AS id", f"struct({label} AS label, {quoted(vector_col)} AS vector) AS row"
+    )
     rows = rows.dropna(subset="id").groupBy("id").agg(F.max("row").alias("row")).select("id", "row.*")
     usable = """label IS NOT NULL AND exists(vector, x -> x != 0)
         AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-    content = f"IF({usable}, struct(xxhash64(1, label, vector) AS high, xxhash64(2, label, vector) AS low), NULL) AS content"
+    fingerprint = "struct(xxhash64(1, label, vector) AS high, xxhash64(2, label, vector) AS low)"
+    content = f"IF({usable}, {fingerprint}, NULL) AS content"
 
     with Workspace(embeddings.sparkSession) as work:
         vectors = work.materialize(rows.selectExpr("*", "size(vector) AS dimensions", content))
         equal = vectors.where("content IS NOT NULL").groupBy("content", *_GROUP, "vector")
         distinct = work.materialize(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
         routed = work.materialize(_route(distinct, threshold, step_recall, block_size))
-        found = work.materialize(_count_links(routed, CollisionTest.for_recall(threshold, step_recall, lines), block_size))
+        found = work.materialize(
+            _count_links(routed, CollisionTest.for_recall(threshold, step_recall, lines), block_size)
+        )
 
         components = connected_components(found.select("id", "reached")).withColumnRenamed("node", "id")
         linked = distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -1,11 +1,10 @@
 """The language of every word, by a linear-chain conditional random field, so that texts may switch between languages.
 
-A word scores each language by its byte n-grams, its prefixes and suffixes, and its entry in a lexicon. Learned transitions
-let its neighbours settle what it cannot settle alone. Corpora label whole documents, not words, so the field is trained on
-chains spliced together from runs of words of the labelled documents.
+A word scores each language by its byte n-grams, its prefixes and suffixes, and its entry in a lexicon. Learned
+transitions let its neighbours settle what it cannot settle alone. Corpora label whole documents, not words, so the
+field is trained on chains spliced together from runs of words of the labelled documents.
 """
 
-import string
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillfare.llm.blocks import TextBlock, byte_class, offsets_of, per_text, ranges, records, with_fields
+from tillfare.llm.blocks import TextBlock, offsets_of, per_text, ranges, records, with_fields
 from tillfare.llm.crf import forward_backward, potentials
 from tillfare.llm.sampling import labelled_texts
 
 UNDETERMINED = "und"
 
-_ASCII_LETTERS = byte_class(string.ascii_letters)
 _HASH_BITS = 16
 _AFFIX_BYTES = (3, 4, 6)
 # A long text is labelled as consecutive chains of this many words, which all run side by side.
@@ -30,22 +28,12 @@ _TRAINING_RUNS, _MEAN_RUN_WORDS, _RUNS_PER_CHAIN, _LEARNING_RATE = 128, 20, 2, 0
 _RESULT = "struct<lang_pred: string, score: double, lang_spans: array<struct<start: int, end: int, lang: string>>>"
 
 
-def _letters(block: TextBlock) -> np.ndarray:
-    """Tell for every byte whether it belongs to a Unicode letter."""
-    is_letter, wide = block.marks(_ASCII_LETTERS).copy(), np.flatnonzero(block.data > 127)
-    points = np.frombuffer(block.data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
-    distinct, which = np.unique(points, return_inverse=True)
-    alphabetic = np.array([chr(point).isalpha() for point in distinct], bool)
-    is_letter[wide] = np.repeat(alphabetic[which], 2 + (points > 0x7FF) + (points > 0xFFFF))
-    return is_letter
-
-
 class _Words:
     """The runs of letters of some texts, as numbers into their lower-cased ``vocabulary``."""
 
     def __init__(self, texts: pa.Array):
         self.block = TextBlock(texts)
-        self.starts, self.ends = self.block.runs(_letters(self.block))
+        self.starts, self.ends = self.block.runs(self.block.classes(str.isalpha).view(bool))
         self.bounds = self.block.bounds(self.starts)
         encoded = self.block.pieces(self.starts, self.ends).dictionary_encode()
         self.vocabulary, self.numbers = pc.utf8_lower(encoded.dictionary), encoded.indices.to_numpy()
@@ -80,7 +68,9 @@ class _Features:
     def gradient(self, of_scores: np.ndarray, table_rows: int) -> np.ndarray:
         """Carry a gradient of the words' scores back to the weight table."""
         rows = np.concatenate(self.grams + self.wholes)
-        shares = np.concatenate([np.repeat(of_scores, self.sizes, axis=0)] * len(self.grams) + [of_scores] * len(self.wholes))
+        shares = np.concatenate(
+            [np.repeat(of_scores, self.sizes, axis=0)] * len(self.grams) + [of_scores] * len(self.wholes)
+        )
         return np.column_stack([np.bincount(rows, share, table_rows) for share in shares.T])
 
 
@@ -134,7 +124,9 @@ def _label(model: LanguageModel, texts: pa.Array) -> pa.Array:
     labels, text_starts = np.zeros(0, np.int64), words.bounds[:-1][counts > 0]
     if len(text_starts):
         chains = -(-counts // _CHAIN_WORDS)
-        lengths = np.minimum(np.repeat(counts, chains) - _CHAIN_WORDS * ranges(np.zeros_like(chains), chains), _CHAIN_WORDS)
+        lengths = np.minimum(
+            np.repeat(counts, chains) - _CHAIN_WORDS * ranges(np.zeros_like(chains), chains), _CHAIN_WORDS
+        )
         emissions = potentials(_Features(words.vocabulary, model.lexicon).scores(model.weights))
         chances, _ = forward_backward(emissions.take(words.numbers, axis=0), lengths, model.transitions)
         labels, totals = chances.argmax(axis=1), np.add.reduceat(chances, text_starts, dtype=np.float64)
@@ -142,7 +134,9 @@ def _label(model: LanguageModel, texts: pa.Array) -> pa.Array:
 
     opens_span = np.diff(labels, prepend=-1) != 0
     opens_span[text_starts] = True
-    spans = words.block.spans(words.starts[opens_span], words.ends[np.roll(opens_span, -1)], lang=names.take(labels[opens_span]))
+    spans = words.block.spans(
+        words.starts[opens_span], words.ends[np.roll(opens_span, -1)], lang=names.take(labels[opens_span])
+    )
     return records(lang_pred=names.take(winners), score=scores.round(6), lang_spans=spans)
 
 
@@ -156,7 +150,7 @@ def train(
     lexicon_words: int = 10_000,
     steps: int = 120,
 ) -> LanguageModel:
-    """Fit a model to at most ``max_examples`` labelled texts of ``max_sample_bytes`` in all, shared equally by the languages.
+    """Fit a model to at most ``max_examples`` texts of ``max_sample_bytes`` in all, shared among the languages.
 
     Rows without an id, a label or a letter teach nothing, and copies count once. With nothing to learn from, the model
     calls every text undetermined.
@@ -168,12 +162,12 @@ def train(
 def with_language(documents: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Label all words of every text. Nothing is shuffled.
 
-    Adds ``lang_pred`` (the language with the most expected words; on a tie the first in order), ``score`` (its expected
-    share of the words) and ``lang_spans`` (the runs of words in one language, in code points). Columns of these names are
-    replaced; all others stay.
+    Adds ``lang_pred`` (the language with the most expected words; on a tie the first in order), ``score`` (its
+    expected share of the words) and ``lang_spans`` (the runs of words in one language, in code points). Columns of
+    these names are replaced; all others stay.
 
-    A text without letters, null and empty ones included, is ``und`` with the score 0 and no spans. Only the text counts, so
-    nulls elsewhere do not matter and repeated rows get the same answer. No documents give no rows.
+    A text without letters, null and empty ones included, is ``und`` with the score 0 and no spans. Only the text
+    counts, so nulls elsewhere do not matter and repeated rows get the same answer. No documents give no rows.
     """
     block_bytes = (16 << 20) // max(len(model.languages), 4)
     return with_fields(documents, per_text(text_col, partial(_label, model), _RESULT, block_bytes))

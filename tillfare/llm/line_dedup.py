@@ -34,7 +34,8 @@ def _hash(text: str, seed: int = 0) -> int:
 def _outline(text: str, min_block_chars: int, section_lines: int) -> list[dict]:
     """Return the sections of a text. Each line that is not blank has its number, its hash and up to two anchors.
 
-    The anchors stand for the shortest long enough runs that the line opens and closes. Any block is a union of such runs.
+    The anchors stand for the shortest long enough runs that the line opens and closes. Any block is a union of such
+    runs.
     """
     filled = {number: line for number, raw in enumerate(text.split("\n")) if (line := raw.strip())}
     numbers, lines = list(filled), list(filled.values())
@@ -53,7 +54,9 @@ def _outline(text: str, min_block_chars: int, section_lines: int) -> list[dict]:
         own = range(first_line, first_line + section_lines)
         # The margins belong to the neighbouring sections. They are wide enough for any anchor's run.
         start, end = max(own.start - min_block_chars, 0), min(own.stop + min_block_chars, len(lines))
-        anchors = [[anchor(line) if line in own else None for line in range(start, end)] for anchor in (opening, closing)]
+        anchors = [
+            [anchor(line) if line in own else None for line in range(start, end)] for anchor in (opening, closing)
+        ]
         sections.append(dict(zip(_OUTLINE.names, [numbers[start:end], hashes[start:end], *anchors])))
     return sections
 
@@ -98,9 +101,9 @@ def repeated_lines(
     """Return the ``id`` of each document with repeated blocks, their ``line_numbers`` from 0, and their ``source_ids``.
 
     Lines end at line feeds and are compared without surrounding white space; blank lines are skipped. A block is
-    repeated if its lines hold at least ``min_block_chars`` characters and follow each other in a document with a smaller
-    id too. All such blocks are found, however many documents share them, unless ``max_documents`` is given to leave
-    boilerplate alone. Repeats inside one document, or between rows with the same id, do not count.
+    repeated if its lines hold at least ``min_block_chars`` characters and follow each other in a document with a
+    smaller id too. All such blocks are found, however many documents share them, unless ``max_documents`` is given to
+    leave boilerplate alone. Repeats inside one document, or between rows with the same id, do not count.
     """
     if min(min_block_chars, section_lines) < 1:
         raise ValueError("min_block_chars and section_lines must be positive")
@@ -131,7 +134,9 @@ def _cleaned(documents: DataFrame, id_col: str, text_col: str, options: dict) ->
     return packed.join(repeated_lines(documents, id_col, text_col, **options), "id", "left").withColumn("row", cleaned)
 
 
-def delete_repeated_blocks(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def delete_repeated_blocks(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
     """Delete the lines of :func:`repeated_lines` from the texts, and add ``n_lines_deleted`` and ``source_ids``.
 
     Every row stays; a full copy is left with an empty text. Columns with the added names are replaced and all others

@@ -49,7 +49,8 @@ def _star_members(distinct: DataFrame, work: Workspace) -> DataFrame:
 def _confirm_stars(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     pairs = members.select("centre", "doc").distinct()
     with_centre = join_to_one(pairs, sets.toDF("centre", "centre_shingles"), ["centre"], keys_like=members)
-    shared, both = "bigint(size(array_intersect(shingles, centre_shingles)))", "bigint(size(shingles) + size(centre_shingles))"
+    shared = "bigint(size(array_intersect(shingles, centre_shingles)))"
+    both = "bigint(size(shingles) + size(centre_shingles))"
     similar = f"{threshold.denominator + threshold.numerator} * {shared} >= {threshold.numerator} * {both}"
     return with_centre.join(sets, "doc").where(similar).select("centre", "doc")
 
@@ -62,7 +63,9 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = {"largest": "max_by(component, struct(count, component))", "components": "count(*)"}
     still_open = shares.groupBy("bucket").agg(*columns(largest)).where("components > 1")
     in_open = join_to_one(labelled, still_open, ["bucket"])
-    return in_open.groupBy("centre", "doc", "component", "n_shingles").agg(F.expr("any(component != largest) AS outsider"))
+    return in_open.groupBy("centre", "doc", "component", "n_shingles").agg(
+        F.expr("any(component != largest) AS outsider")
+    )
 
 
 def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -99,7 +102,9 @@ def _links_of_outsiders(open_members: DataFrame, sets: DataFrame, threshold: Fra
         struct(i AS tile_row, pmod(xxhash64(doc), tile_columns) AS tile_column, false AS is_centre))"""
     as_centre = """transform(sequence(0, tile_columns - 1), i ->
         struct(pmod(xxhash64(doc), tile_rows) AS tile_row, i AS tile_column, true AS is_centre))"""
-    placed = sized.selectExpr("centre", "doc", "component", f"inline({as_member} || IF(outsider, {as_centre}, array()))")
+    placed = sized.selectExpr(
+        "centre", "doc", "component", f"inline({as_member} || IF(outsider, {as_centre}, array()))"
+    )
     tile = ("centre", "tile_row", "tile_column")
     tiles = spread(placed.join(sets, "doc"), *tile).groupBy(*tile)
     return tiles.applyInArrow(lambda rows: _link_tile(threshold, rows), "node long, component long")
@@ -161,7 +166,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """Keep one row of each group of :func:`near_duplicates`, with its columns as they are, and all rows without an id."""
+    """Keep one row of each group of :func:`near_duplicates` and all rows without an id, with all columns."""
     groups = near_duplicates(documents, id_col=id_col, **options).withColumnRenamed(id_col, "id")
     packed = documents.selectExpr(f"{quoted(id_col)} AS id", "struct(*) AS row")
     kept = packed.join(sized_for_join(groups.where("NOT kept OR n_rows > 1").select("id")), "id", "left_anti")

@@ -27,7 +27,7 @@ _MAX_CUES, _MIN_CUE_COUNT, _MIN_CUE_SHIFT = 500, 4, 1.25
 
 @dataclass(frozen=True)
 class PiiModel:
-    """What context words say about a kind, the trees, the line that calibrates them, and the probability each kind needs."""
+    """What context words say about a kind, the trees, their calibration, and the probability each kind needs."""
 
     cues: dict[str, float]
     trees: list[Split | float]
@@ -56,14 +56,16 @@ def _lowest_threshold(chances: np.ndarray, positive: np.ndarray, precision: floa
 def train(
     annotated: DataFrame, precision: float = 0.95, trees: int = 40, depth: int = 5, max_candidates: int = 50_000
 ) -> PiiModel:
-    """Fit a model to texts with known personal data: ``doc_id``, ``text`` and ``spans`` of ``start``, ``end`` and ``kind``.
+    """Fit a model to annotated texts: ``doc_id``, ``text``, and ``spans`` of ``start``, ``end`` and ``kind``.
 
     It learns from at most ``max_candidates`` of their candidates, chosen by hash. A quarter of those are held out, to
     calibrate the scores and to give each kind the lowest threshold that reaches ``precision``. A kind that reaches it
     nowhere, as with no annotations at all, is only reported where it is certain.
     """
     annotated = checkpoint(annotated.select("doc_id", "text", "spans"))
-    truth = annotated.selectExpr("doc_id AS id", "inline(spans)").selectExpr("id", "kind", "start", "end", "true AS known")
+    truth = annotated.selectExpr("doc_id AS id", "inline(spans)").selectExpr(
+        "id", "kind", "start", "end", "true AS known"
+    )
     labelled = candidates(annotated, "doc_id", "text").join(truth.distinct(), ["id", "kind", "start", "end"], "left")
     labelled = labelled.selectExpr("*", "known IS NOT NULL AS positive", "pmod(text_hash, 4) = 0 AS held_out")
     rows = labelled.orderBy("text_hash", "start", "end", *FORMAT_FEATURES).take(max_candidates)
@@ -95,19 +97,25 @@ def _selected_spans(documents: DataFrame, model: PiiModel, id_col: str, text_col
         .selectExpr("*", f"{shifts} AS shifts")
         .selectExpr("*", "array_max(shifts) AS strongest_cue", "array_min(shifts) AS strongest_doubt")
         # As a generator's output, the probability is not computed a second time for the filter below.
-        .selectExpr("id", "text_hash", "kind", "start", "end", "certain", f"explode(array({probability})) AS probability")
+        .selectExpr(
+            "id", "text_hash", "kind", "start", "end", "certain", f"explode(array({probability})) AS probability"
+        )
     )
-    covered_to = """max(end) OVER (PARTITION BY id, text_hash ORDER BY start, end DESC, certain DESC, probability DESC, kind
+    covered_to = """max(end) OVER (PARTITION BY id, text_hash
+        ORDER BY start, end DESC, certain DESC, probability DESC, kind
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     accepted = scored.where(f"certain OR probability >= {_number_map(model.thresholds)}[kind]")
     needed = accepted.selectExpr("*", f"{covered_to} AS covered_to").where("certain OR end > coalesce(covered_to, 0)")
-    span = f"struct(array_position(array({literals(KINDS)}), kind), struct(start, end, kind, certain, probability) AS span)"
+    place_of_kind = f"array_position(array({literals(KINDS)}), kind)"
+    span = f"struct({place_of_kind}, struct(start, end, kind, certain, probability) AS span)"
     return needed.groupBy("id", "text_hash").agg(F.expr(f"sort_array(collect_list({span})).span AS spans"))
 
 
 def _with_spans(documents: DataFrame, model: PiiModel, id_col: str, text_col: str) -> DataFrame:
     found = sized_for_join(_selected_spans(documents, model, id_col, text_col), f"{ID_ROW_BYTES} + 72 * size(spans)")
-    rows = documents.selectExpr(f"{quoted(id_col)} AS row_id", f"xxhash64(string({quoted(text_col)})) AS row_hash", "struct(*) AS row")
+    rows = documents.selectExpr(
+        f"{quoted(id_col)} AS row_id", f"xxhash64(string({quoted(text_col)})) AS row_hash", "struct(*) AS row"
+    )
     joined = rows.join(found, F.expr("row_id <=> id AND row_hash = text_hash"), "left")
     return joined.selectExpr("row_id", "row", "coalesce(spans, array()) AS spans")
 
@@ -115,17 +123,23 @@ def _with_spans(documents: DataFrame, model: PiiModel, id_col: str, text_col: st
 def find_pii(documents: DataFrame, model: PiiModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return the id of every row and its ``spans``, ordered by kind as in ``KINDS`` and then by start.
 
-    A span has ``start`` and ``end`` in code points, ``kind``, ``certain`` and the model's ``probability``. Certain spans, which
-    pass the check of a strict pattern, always stay. Others need their kind's threshold and must not lie within another span.
+    A span has ``start`` and ``end`` in code points, ``kind``, ``certain`` and the model's ``probability``. Certain
+    spans, which pass the check of a strict pattern, always stay. Others need their kind's threshold and must not lie
+    within another span.
 
-    Null and empty texts have no spans, and texts of any length are scanned whole. Null ids and repeated rows each keep their
-    row, with the spans of their own text. Other columns are ignored, whatever their names. No documents give no rows.
+    Null and empty texts have no spans, and texts of any length are scanned whole. Null ids and repeated rows each
+    keep their row, with the spans of their own text. Other columns are ignored, whatever their names. No documents
+    give no rows.
     """
     return _with_spans(documents, model, id_col, text_col).selectExpr(f"row_id AS {quoted(id_col)}", "spans")
 
 
 def redact_pii(
-    documents: DataFrame, model: PiiModel, replacement: str = "[REDACTED]", id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    model: PiiModel,
+    replacement: str = "[REDACTED]",
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Replace all that the spans of :func:`find_pii` cover. Every row and column stays, and a null text stays null."""
     cleaned = F.expr(spans.redacted(f"row.{quoted(text_col)}", "spans", literal(replacement)))

@@ -17,8 +17,10 @@ def _digits(value: str) -> str:
 def passes_luhn(value: str) -> str:
     """SQL that tells whether a string has 13 to 19 digits with the check digit of payment cards."""
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(_d)]"
-    terms = f"transform(reverse(regexp_extract_all({value}, '[0-9]', 0)), (_d, _i) -> IF(_i % 2 = 1, {doubled}, int(_d)))"
-    return f"IF(length({_digits(value)}) BETWEEN 13 AND 19, aggregate({terms}, 0, (_sum, _n) -> _sum + _n) % 10 = 0, NULL) <=> true"
+    from_the_right = f"reverse(regexp_extract_all({value}, '[0-9]', 0))"
+    terms = f"transform({from_the_right}, (_d, _i) -> IF(_i % 2 = 1, {doubled}, int(_d)))"
+    total = f"aggregate({terms}, 0, (_sum, _n) -> _sum + _n)"
+    return f"(length({_digits(value)}) BETWEEN 13 AND 19 AND {total} % 10 = 0)"
 
 
 def passes_iban_check(value: str) -> str:
@@ -40,8 +42,12 @@ class Generator:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 # The customary shapes of each kind: first the strict ones with their checks, then looser and national forms.
 GENERATORS = (
-    Generator("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", trigger="@"),
-    Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"forall(split(value, '\\.'), p -> try_cast(p AS double) <= 255)"),
+    Generator(
+        "email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "true", trigger="@"
+    ),
+    Generator(
+        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"forall(split(value, '\\.'), p -> try_cast(p AS double) <= 255)"
+    ),
     Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", "digits >= 16 AND luhn = 1"),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "digits BETWEEN 8 AND 15"),
     Generator(

@@ -1,47 +1,55 @@
 """A built-in training set for those who have no annotated personal data, which is hard to come by and unwise to keep.
 
-Each example is a made-up value in a common format, or a look-alike that is not personal, after a phrase that may introduce it.
+Each example is a made-up value in a common format, or a look-alike that is not personal, after a phrase that may
+introduce it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillfare.functions.sql import literal, literals
 from tillfare.llm.pii_candidates import passes_iban_check, passes_luhn
 
-_NEUTRAL = ("", "see", "and then", "it was", "of the", "here:", "with", "in a", "that is", "-")
-_ENDINGS = (" ", ". ", ", ", "\n", "! ")
-_PHONE = ("call", "call me on", "phone:", "tel.", "mobile", "fax", "my phone number is", "Telefon", "téléphone", "teléfono")
-_CARD = ("card", "credit card", "card number", "visa", "mastercard", "Karte", "carte", "tarjeta")
-_BIRTH = ("born", "born on", "date of birth:", "DOB", "birthday", "geboren am", "né le", "nacido el")
-_TRADE = ("order", "order number", "invoice", "ISBN", "serial", "part no.", "tracking", "ticket", "build", "version", "total")
+# Lists are written with bars between their entries.
+_NEUTRAL = "|see|and then|it was|of the|here:|with|in a|that is|-"
+_ENDINGS = " |. |, |\n|! "
+_PHONE = "call|call me on|phone:|tel.|mobile|fax|my phone number is|Telefon|téléphone|teléfono"
+_CARD = "card|credit card|card number|visa|mastercard|Karte|carte|tarjeta"
+_BIRTH = "born|born on|date of birth:|DOB|birthday|geboren am|né le|nacido el"
+_TRADE = "order|order number|invoice|ISBN|serial|part no.|tracking|ticket|build|version|total"
 
 # Kind (empty for a look-alike), shapes and introductions. In a shape, # is a digit, ~ a letter, ^ a hex digit,
 # ! the check digit of a card and ?? those of an account.
 TEMPLATES = (
-    ("email", ("~~~~~.~~~@~~~~~.com", "~~~~ [at] ~~~~~~ [dot] org", "~~~##(at)~~~~.net", "~~ (at) ~~~ (dot) de"), _NEUTRAL),
-    ("ip", ("1#.1##.##.#", "2001:db8::^^^^:^^", "fe80::^^^^", "^^^^:^^^^:^^^:^^^^:^^:^^^^:^^^^:^^^^"), _NEUTRAL),
-    ("card", ("4##############!", "5### #### #### ###!", "4###-####-####-###!", "37## ###### ####!", "34############!"), _NEUTRAL),
-    ("card", ("6###.####.####.###!", "###############!"), _NEUTRAL + _CARD),
-    ("card", ("#### #### #### ####", "################"), _CARD),
-    ("phone", ("+## ## #### ####", "(###) ###-####", "###-###-####", "###.###.####", "(0##) #### ####"), _NEUTRAL + _PHONE),
-    ("phone", ("##########", "0## ### ####", "0### #######"), _PHONE),
-    ("national_id", ("###-##-####",), _NEUTRAL),
-    ("national_id", ("###-##-####", "#########", "### ## ####"), ("SSN", "ssn:", "social security number", "taxpayer id")),
-    ("iban", ("DE?? #### #### #### #### ##", "GB??WEST##############", "FR?? #### #### #### #### #### ###"), _NEUTRAL),
-    ("birth_date", ("19##-0#-1#", "1#.0#.19##", "#/2#/19##"), _BIRTH),
-    ("", ("19##-0#-1#", "1#.0#.20##", "#/2#/20##", "#.#.##", "1#:3#:0#", "^^:^^:^^", "3##.9##.#.####", "+# ###"), _NEUTRAL + _TRADE),
-    ("", ("########", "#########", "##########", "############", "978##########", "################"), _NEUTRAL + _TRADE),
-    ("", ("#### #### #### ####", "## ### ###", "19## 20## 20##", "0.##########", "AB##CDEF############"), _NEUTRAL + _TRADE),
-    ("", ("^" * 40, "~~-###-###-####-~", "~###############~", "#" * 24), _NEUTRAL),
-    ("", ("###-###-####", "###-##-####"), _TRADE),
+    ("email", "~~~~~.~~~@~~~~~.com|~~~~ [at] ~~~~~~ [dot] org|~~~##(at)~~~~.net|~~ (at) ~~~ (dot) de", _NEUTRAL),
+    ("ip", "1#.1##.##.#|2001:db8::^^^^:^^|fe80::^^^^|^^^^:^^^^:^^^:^^^^:^^:^^^^:^^^^:^^^^", _NEUTRAL),
+    ("card", "4##############!|5### #### #### ###!|4###-####-####-###!|37## ###### ####!|34############!", _NEUTRAL),
+    ("card", "6###.####.####.###!|###############!", f"{_NEUTRAL}|{_CARD}"),
+    ("card", "#### #### #### ####|################", _CARD),
+    ("phone", "+## ## #### ####|(###) ###-####|###-###-####|###.###.####|(0##) #### ####", f"{_NEUTRAL}|{_PHONE}"),
+    ("phone", "##########|0## ### ####|0### #######", _PHONE),
+    ("national_id", "###-##-####", _NEUTRAL),
+    ("national_id", "###-##-####|#########|### ## ####", "SSN|ssn:|social security number|taxpayer id"),
+    ("iban", "DE?? #### #### #### #### ##|GB??WEST##############|FR?? #### #### #### #### #### ###", _NEUTRAL),
+    ("birth_date", "19##-0#-1#|1#.0#.19##|#/2#/19##", _BIRTH),
+    ("", "19##-0#-1#|1#.0#.20##|#/2#/20##|#.#.##|1#:3#:0#|^^:^^:^^|3##.9##.#.####|+# ###", f"{_NEUTRAL}|{_TRADE}"),
+    ("", "########|#########|##########|############|978##########|################", f"{_NEUTRAL}|{_TRADE}"),
+    ("", "#### #### #### ####|## ### ###|19## 20## 20##|0.##########|AB##CDEF############", f"{_NEUTRAL}|{_TRADE}"),
+    ("", f"{'^' * 40}|~~-###-###-####-~|~###############~|{'#' * 24}", _NEUTRAL),
+    ("", "###-###-####|###-##-####", _TRADE),
 )
 
 
+def _array(entries: str) -> str:
+    return f"array({literals(entries.split('|'))})"
+
+
 def _pick(choices: str, salt: str) -> str:
     return f"{choices}[int(pmod(xxhash64(id, {salt}), size({choices})))]"
 
 
-def _checked(mark: str, passes) -> str:
+def _checked(mark: str, passes: Callable[[str], str]) -> str:
     """SQL that puts in the place of ``mark`` the digits with which the value passes its check."""
     numbers = f"sequence(0, {10 ** len(mark) - 1})"
     tries = f"transform({numbers}, n -> replace(value, '{mark}', lpad(string(n), {len(mark)}, '0')))"
@@ -51,23 +59,26 @@ def _checked(mark: str, passes) -> str:
 def template_examples(spark: SparkSession, count: int = 3_000) -> DataFrame:
     """Return ``count`` annotated texts as ``doc_id``, ``text`` and ``spans``, the same ones every time."""
     templates = ", ".join(
-        f"struct({literal(kind)} AS kind, array({literals(shapes)}) AS shapes, array({literals(phrases)}) AS phrases)"
+        f"struct({literal(kind)} AS kind, {_array(shapes)} AS shapes, {_array(phrases)} AS phrases)"
         for kind, shapes, phrases in TEMPLATES
     )
     alphabets = {"#": "0123456789", "~": "abcdefghijklmnopqrstuvwxyz", "^": "0123456789abcdef"}
-    fills = " ".join(f"WHEN '{mark}' THEN {_pick(f'array({literals(letters)})', 'i')}" for mark, letters in alphabets.items())
+    fills = " ".join(
+        f"WHEN '{mark}' THEN {_pick(f'array({literals(letters)})', 'i')}" for mark, letters in alphabets.items()
+    )
     # Neutral words stand around every kind of example, so that they do not become cues.
-    neutral, endings = (f"array({literals(words)})" for words in (_NEUTRAL, _ENDINGS))
-    chosen = spark.range(count, numPartitions=1).selectExpr("id", f"inline(array({_pick(f'array({templates})', '-1')}))")
+    neutral, endings = _array(_NEUTRAL), _array(_ENDINGS)
+    chosen = spark.range(count, numPartitions=1).selectExpr(
+        "id", f"inline(array({_pick(f'array({templates})', '-1')}))"
+    )
     filled = chosen.selectExpr(
         "id",
         "kind",
         f"ltrim(concat_ws(' ', {_pick(neutral, '-5')}, {_pick('phrases', '-2')}, '')) AS phrase",
         f"array_join(transform(split({_pick('shapes', '-3')}, ''), (c, i) -> CASE c {fills} ELSE c END), '') AS value",
     )
-    valid = filled.selectExpr(
-        "id", "kind", "phrase", f"coalesce({_checked('!', passes_luhn)}, {_checked('??', passes_iban_check)}, value) AS value"
-    )
+    checked = f"coalesce({_checked('!', passes_luhn)}, {_checked('??', passes_iban_check)}, value)"
+    valid = filled.selectExpr("id", "kind", "phrase", f"{checked} AS value")
     return valid.selectExpr(
         "id AS doc_id",
         f"phrase || value || {_pick(endings, '-4')} || {_pick(neutral, '-6')} AS text",

@@ -13,7 +13,7 @@ _DIGITS, _LOWER, _UPPER = string.digits, string.ascii_lowercase, string.ascii_up
 
 @dataclass(frozen=True)
 class Encoding:
-    """An alphabet, as classes of characters. A token is only taken for it if it has a character of every ``needed`` class."""
+    """An alphabet, as classes of characters. A token fits only with a character of every ``needed`` class."""
 
     name: str
     classes: tuple[str, ...]

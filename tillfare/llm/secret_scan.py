@@ -63,7 +63,9 @@ def _scan(min_token_chars: int, texts: pa.Array) -> pa.Array:
     match_starts, kinds, match_ends = _pattern_matches(block)
     starts, ends = _long_runs(block, _TOKEN_BYTES, min_token_chars)
     encodings, p_values = judge_tokens(block.data[ranges(starts, ends - starts)], ends - starts)
-    starts, ends, encodings, p_values = (values[p_values >= _P_STEPS[0]] for values in (starts, ends, encodings, p_values))
+    starts, ends, encodings, p_values = (
+        values[p_values >= _P_STEPS[0]] for values in (starts, ends, encodings, p_values)
+    )
     matched_up_to = np.maximum.accumulate(np.append(0, match_ends))[np.searchsorted(match_starts, starts, "right")]
     return records(
         matches=block.spans(match_starts, match_ends, kind=pa.array(PATTERN_KINDS).take(kinds)),
@@ -102,7 +104,9 @@ def find_secrets(
     no rows.
     """
     found = per_text(text_col, partial(_scan, min_token_chars), _FINDINGS)
-    scanned = materialize(documents.select(F.col(quoted(id_col)).alias("id"), found.alias("found")).select("id", "found.*"))
+    scanned = materialize(
+        documents.select(F.col(quoted(id_col)).alias("id"), found.alias("found")).select("id", "found.*")
+    )
 
     histograms = defaultdict(partial(np.zeros, len(_P_STEPS)))
     tokens = scanned.selectExpr("inline(tokens)").select("stratum", "step", "hash").distinct()
@@ -112,6 +116,8 @@ def find_secrets(
     thresholds = ", ".join(str(lowest_safe_step(histograms[stratum], false_discovery_rate)) for stratum in strata)
 
     discoveries = f"filter(tokens, token -> NOT token.matched AND token.step >= array({thresholds})[token.stratum])"
-    added = f"transform({discoveries}, token -> struct(token.start AS start, token.end AS end, '{RANDOM_KIND}' AS kind))"
+    added = f"transform({discoveries}, new -> struct(new.start AS start, new.end AS end, '{RANDOM_KIND}' AS kind))"
     # The sort is stable, so spans with one start stay in the order of their kinds.
-    return scanned.selectExpr(f"id AS {quoted(id_col)}", f"array_sort(matches || {added}, (a, b) -> a.start - b.start) AS spans")
+    return scanned.selectExpr(
+        f"id AS {quoted(id_col)}", f"array_sort(matches || {added}, (a, b) -> a.start - b.start) AS spans"
+    )

@@ -121,7 +121,9 @@ def _train_dictionaries(texts: pa.Array, toxic: np.ndarray, max_stems: int) -> D
         return b"".join(dict.fromkeys(coded.codes[places[entry]].astype(np.uint32).tobytes() for entry in entries))
 
     toxic_stems = typical(1)
-    harmless_starts = [entry[: np.max(np.flatnonzero(~leaning[1, stems[entry]]), initial=0) + 1] for entry in toxic_stems]
+    harmless_starts = [
+        entry[: np.max(np.flatnonzero(~leaning[1, stems[entry]]), initial=0) + 1] for entry in toxic_stems
+    ]
     return Dictionaries(content(typical(0) + harmless_starts), content(toxic_stems))
 
 
@@ -169,7 +171,9 @@ def _fit(texts: pa.Array, toxic: np.ndarray, window_words: int, max_stems: int)
     toxic = toxic[np.argsort(folds, kind="stable")]
     level, in_toxic = np.digitize(gains, _GAIN_THRESHOLDS), np.repeat(toxic, counts)
     ordinary_rates, toxic_rates = (
-        np.bincount(level[side], minlength=levels) / max(side.sum(), 1) + 1 / len(level) for side in (~in_toxic, in_toxic)
+        np.bincount(
+            level[side], minlength=levels
+        ) / max(side.sum(), 1) + 1 / len(level) for side in (~in_toxic, in_toxic)
     )
     evidence = np.rint(_EVIDENCE_UNIT * np.maximum.accumulate(np.log(toxic_rates / ordinary_rates))).astype(np.int64)
     line = platt_scaling(_strongest_stretch(evidence[level], counts), toxic)
@@ -206,7 +210,9 @@ def train(
     return ToxicityModel(model.dictionaries, window_words, model.evidence, model.slope, model.intercept + correction)
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "score") -> DataFrame:
+def with_toxicity(
+    documents: DataFrame, model: ToxicityModel, text_col: str = "text", output_col: str = "score"
+) -> DataFrame:
     """Add the probability that each whole text is toxic, replacing a column of that name. Nothing is shuffled.
 
     Texts without words, null and empty ones included, score 0. Only the text counts, so nulls elsewhere do not

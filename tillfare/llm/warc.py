@@ -38,6 +38,7 @@ def read_warc(
 
     The parts of ``where`` that compare header columns with constants are pushed into the reader, which then skips the
     blocks of other records. It may only name ``columns``. Without ``payload`` among those, no payload is decoded.
+    Giving ``where`` turns on ``spark.sql.python.filterPushdown.enabled`` for the session.
 
     A missing header is null, as is the payload of a revisit. A folder without archives gives no rows. A damaged archive
     fails the job, naming the file and offset; no record is ever dropped in silence.
@@ -45,7 +46,9 @@ def read_warc(
     spark.dataSource.register(WarcSource)
     reader = spark.read.format("warc").schema(from_arrow_schema(pa.schema(map(COLUMNS.field, columns))))
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    reader = reader.options(partition_bytes=partition_bytes, verify_digests=verify_digests, path=files.absolute(spark, path))
+    reader = reader.options(
+        partition_bytes=partition_bytes, verify_digests=verify_digests, path=files.absolute(spark, path)
+    )
     if where is None:
         return reader.load()
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
@@ -55,7 +58,7 @@ def read_warc(
 
 
 def _revisits(payloads: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Return the ``id`` and ``digest`` of each page whose payload a smaller id has too, and the smallest as ``original``."""
+    """Return the ``id`` and ``digest`` of each page that repeats a payload, and the id of its ``original``."""
     eligible = payloads.where(f"id IS NOT NULL AND octet_length(payload) >= {min_revisit_bytes}")
     with Workspace(payloads.sparkSession) as work:
         digests = work.materialize(eligible.select("id", "digest"))
@@ -79,13 +82,15 @@ def archive_pages(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id is the response and the others are
     revisits that refer to it. Only digests are shuffled to find them.
 
-    A null HTML is an empty payload, a null URL is ``about:blank``, and payloads of any length are kept whole. Every row
-    gets a record: repeated rows get equal ones, and a row without an id is always a response. Other columns are ignored,
-    whatever their names. No pages give an empty folder.
+    A null HTML is an empty payload, a null URL is ``about:blank``, and payloads of any length are kept whole. Every
+    row gets a record: repeated rows get equal ones, and a row without an id is always a response. Other columns are
+    ignored, whatever their names. No pages give an empty folder.
     """
     spark = pages.sparkSession
     payloads = pages.selectExpr(
-        f"{quoted(id_col)} AS id", f"{quoted(url_col)} AS url", f"binary(coalesce(string({quoted(html_col)}), '')) AS payload"
+        f"{quoted(id_col)} AS id",
+        f"{quoted(url_col)} AS url",
+        f"binary(coalesce(string({quoted(html_col)}), '')) AS payload",
     ).withColumn("digest", F.expr("unhex(sha2(payload, 256))"))
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = payloads.join(_revisits(payloads, min_revisit_bytes), ["id", "digest"], "left").selectExpr(

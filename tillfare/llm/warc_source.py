@@ -19,7 +19,15 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillfare.llm.warc_format import Record, WarcError, head, payload_digest, plain_records, zipped_record, zipped_records
+from tillfare.llm.warc_format import (
+    Record,
+    WarcError,
+    head,
+    payload_digest,
+    plain_records,
+    zipped_record,
+    zipped_records,
+)
 
 _HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -87,7 +95,7 @@ class FileRanges(api.InputPartition):
 
 
 class WarcReader(api.DataSourceReader):
-    """Reads each record in up to three steps, and stops at the first whose filters it fails: WARC head, HTTP head, payload."""
+    """Reads a record's WARC head, HTTP head and payload in turn, and stops as soon as a filter fails."""
 
     def __init__(self, names: list[str], options: dict):
         self._schema = pa.schema(map(COLUMNS.field, names))
@@ -101,7 +109,9 @@ class WarcReader(api.DataSourceReader):
         file_system, path = _file_system(self._path)
         top = file_system.get_file_info(path)
         inside = [top] if top.is_file else file_system.get_file_info(fs.FileSelector(path, recursive=True))
-        archives = {file.path: file.size for file in inside if file.is_file and re.search(r"\.w(arc|at|et)(\.gz)?$", file.path)}
+        archives = {
+            file.path: file.size for file in inside if file.is_file and re.search(r"\.w(arc|at|et)(\.gz)?$", file.path)
+        }
         planned, room = [FileRanges([])], self._partition_bytes
         for name, size in sorted(archives.items()):
             step = self._partition_bytes if name.endswith(".gz") else size + 1
@@ -131,8 +141,9 @@ class WarcReader(api.DataSourceReader):
         needs_http = needs_payload or self._http_filters or not _HTTP_COLUMNS.keys().isdisjoint(self._schema.names)
         for name, start, end in partition.ranges:
             with io.BufferedReader(file_system.open_input_file(name), _BUFFER_BYTES) as file:
+                records = zipped_records(file, start, end) if name.endswith(".gz") else plain_records(file, end)
                 try:
-                    for record in zipped_records(file, start, end) if name.endswith(".gz") else plain_records(file, end):
+                    for record in records:
                         if row := self._row(name, record, needs_http, needs_payload):
                             yield row
                 except WarcError as error:
