@@ -15,13 +15,14 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64, xxh32_intdigest
@@ -140,7 +141,12 @@ def _encode_words(ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]) ->
         letters, edges = zstandard.decompress(part["values"]), offsets_of(_unpack(part["lengths"])).tolist()
         ids = [known[letters[start:end]] for start, end in zip(edges, edges[1:])]
         lengths, values = np.fromiter(map(len, ids), np.uint32) // 4, np.frombuffer(b"".join(ids), "<u4")
-        return {"block": part["block"], "bucket": -1 - part["route"], "lengths": _pack(lengths), "values": _pack(values)}
+        return {
+            "block": part["block"],
+            "bucket": -1 - part["route"],
+            "lengths": _pack(lengths),
+            "values": _pack(values),
+        }
 
     for batch in batches:
         yield pa.RecordBatch.from_pylist(list(map(answer, batch.to_pylist())), _ANSWERS)
@@ -194,23 +200,27 @@ def encode(
     return joined.applyInArrow(_reassemble, from_arrow_schema(_ENCODED)).withColumnRenamed("id", id_col)
 
 
+def token_byte_table(spark: SparkSession, vocabulary: Vocabulary) -> DataFrame:
+    """Return every ``token_id`` up to the highest with its ``bytes``, which are null if the id is unused."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    ids = range(max(by_id) + 1)
+    return spark.createDataFrame(pa.table({"token_id": ids, "bytes": pa.array(map(by_id.get, ids), pa.binary())}))
+
+
 def decode(
     encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", output_col: str = "decoded"
 ) -> DataFrame:
     """Add the bytes that each row's ids stand for, replacing a column of that name.
 
-    Every task joins its ids to its own copy of the token-byte table, so nothing is shuffled. No ids give no bytes.
-    The result is null if the list is null, or holds a null or an id that is not in the vocabulary.
+    The ids are joined to the token-byte table where they lie: every task gets the table, ordered by id, so tokens
+    keep their order and nothing is shuffled. No ids give no bytes. The result is null if the list is null, or holds a
+    null or an id that is not in the vocabulary.
     """
-    table_ids = pa.array(vocabulary.ranks.values(), pa.int32())
-    table_bytes = pa.array(vocabulary.ranks.keys(), pa.binary())
-
-    def join_block(lists: pa.Array) -> pa.Array:
-        tokens = table_bytes.take(pc.index_in(lists.flatten(), table_ids))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null()), b"")
-
-    def join_token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(join_block, in_blocks(lists, lists.value_lengths(), 1 << 20))))
-
-    return encoded.withColumn(output_col, F.arrow_udf(join_token_bytes, "binary")(quoted(ids_col)))
+    tokens = token_byte_table(encoded.sparkSession, vocabulary).coalesce(1)
+    by_id = tokens.selectExpr("sort_array(collect_list(struct(token_id, string(bytes) AS piece))).piece").scalar()
+    table = f"_{uuid4().hex}"
+    joined = f"transform({quoted(ids_col)}, _id -> get({table}, _id))"
+    # No token is empty, so the search for one only tells whether an id found no partner.
+    text = "IF(array_contains(_pieces, '') IS NULL, NULL, array_join(_pieces, ''))"
+    decoded = F.expr(f"binary(transform(array({joined}), _pieces -> {text})[0])")
+    return encoded.withColumn(table, by_id).withColumn(output_col, decoded).drop(table)
