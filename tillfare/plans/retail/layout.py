@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from math import ceil
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillfare.functions.dates import year_month
 from tillfare.functions.numbers import MONEY_TOTAL
-from tillfare.functions.sql import columns
+from tillfare.functions.sql import columns, literal
 from tillfare.operators.joins import hot_keys, join_to_one
 from tillfare.session import run_together
 from tillfare.sources import files
@@ -31,14 +31,16 @@ _MOST_BUCKETS = 20_000
 
 _JOINED = """
     SELECT {hint} lines.* EXCEPT (is_huge), order_date, customer_name, state, city
-    FROM {{lines}} AS lines JOIN {{orders}} AS orders ON lines.order_id = orders.order_id
+    FROM {lines} AS lines JOIN {{orders}} AS orders ON lines.order_id = orders.order_id
     WHERE lines.is_huge = {huge} AND orders.is_huge = {huge}
 """
 # The broadcast holds the orders that hot_keys names, which are a thousand at most.
 CLUSTERED_ORDER_LINES = View(
     "vw_clustered_order_lines",
     "Every line with its order, joined without a shuffle",
-    _JOINED.format(hint="", huge="false") + "UNION ALL" + _JOINED.format(hint="/*+ BROADCAST(orders) */", huge="true"),
+    _JOINED.format(hint="", lines="{lines}", huge="false")
+    + "UNION ALL"
+    + _JOINED.format(hint="/*+ BROADCAST(orders) */", lines="{unbucketed_lines}", huge="true"),
 )
 
 
@@ -55,6 +57,17 @@ def _write(rows: DataFrame, table: str, folder: str, buckets: int, sort_by: Sequ
     )
 
 
+def _publish_unbucketed(spark: SparkSession, table: str, folder: str) -> str:
+    """Show a table's files a second time without their buckets, since Spark gives a whole bucket to one task."""
+    name, fields = f"{table}_unbucketed", spark.table(table).schema.toDDL()
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY (year_month, is_huge) LOCATION {literal(folder)}"
+    )
+    spark.catalog.recoverPartitions(name)
+    return name
+
+
 def write_clustered(
     orders: DataFrame, lines: DataFrame, output: str, schema: str, buckets: int | None = None
 ) -> tuple[str, str]:
@@ -80,7 +93,8 @@ def write_clustered(
         lambda: _write(lines, lines_table, f"{folder}/{CLUSTERED_DETAILS}", buckets, line_sort, "sub_category"),
         lambda: _write(orders, orders_table, f"{folder}/{CLUSTERED_ORDERS}", buckets, order_sort, "customer_name"),
     )
-    CLUSTERED_ORDER_LINES.publish(spark, schema, orders=orders_table, lines=lines_table)
+    unbucketed = _publish_unbucketed(spark, lines_table, f"{folder}/{CLUSTERED_DETAILS}")
+    CLUSTERED_ORDER_LINES.publish(spark, schema, orders=orders_table, lines=lines_table, unbucketed_lines=unbucketed)
     return orders_table, lines_table
 
 
