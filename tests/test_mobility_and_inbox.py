@@ -120,9 +120,8 @@ def test_one_cell_can_decide_an_inferred_type(spark, tmp_path, store, schema):
     folder = awkward.write_folder(tmp_path, stg_mobility=reports * 2)
     warehouse.load_inferred(read_reports(spark, folder), store, schema)
     stored = spark.table(f"{schema}.raw_reports")
-    assert tuples_of(
-        stored, "license_class", "trips_per_day", "unique_drivers"
-    ) == [("Cab", 8, None)] * 2 + [(None, 7, 1.0)] * 2
+    cells = tuples_of(stored, "license_class", "trips_per_day", "unique_drivers")
+    assert cells == [("Cab", 8, None)] * 2 + [(None, 7, 1.0)] * 2
     profiled = {
         row["column_name"]: row["inferred_type"].replace("integer", "bigint")
         for row in expected_rows(folder, "raw_profile")

@@ -77,23 +77,20 @@ def _draft_rejects_and_log(draft: Draft, staged: Staged, at: datetime | None) ->
         for table, (fault, cells) in rules.items()
     )
     run = f"{draft.version + 1} AS run"
+    rejected = orders.union(lines).where("reason IS NOT NULL").selectExpr(run, "*")
     counted = {
         "deliveries": staged.added[DELIVERIES],
         "new_files": staged.added[ARCHIVE],
         "order_rows": staged.added[STG_ORDERS],
         "line_rows": staged.added[STG_DETAILS],
         "ragged_records": staged.added[RAGGED_RECORDS],
-        "rejected_rows": draft.append(
-            REJECTED_ROWS, orders.union(lines).where("reason IS NOT NULL").selectExpr(run, "*")
-        ),
+        "rejected_rows": draft.append(REJECTED_ROWS, rejected),
     }
-    counts = row_counts(counted).toDF("name", "rows").selectExpr(
-        *named({name: f"sum(IF(name = '{name}', rows, 0))" for name in counted})
-    )
+    one_column_each = {name: f"sum(IF(name = '{name}', rows, 0))" for name in counted}
+    counts = row_counts(counted).toDF("name", "rows").selectExpr(*named(one_column_each))
     error_rate = percent("ragged_records + rejected_rows", "order_rows + line_rows + ragged_records", precision=5)
-    draft.append(
-        RUN_LOG, counts.selectExpr(run, f"{load_time(at)} AS logged_at", "*", f"{error_rate} AS error_rate_pct")
-    )
+    entry = counts.selectExpr(run, f"{load_time(at)} AS logged_at", "*", f"{error_rate} AS error_rate_pct")
+    draft.append(RUN_LOG, entry)
 
 
 def _run(draft: Draft, deliveries: DataFrame, at: datetime | None) -> None:
@@ -124,6 +121,8 @@ def load_deliveries(inbox: DataFrame, store: Store, runs: int = 1, at: datetime
         for days in in_runs(partitions_of(pending, "loaded_date"), runs)
     ]
     # Even a first run without deliveries creates the tables.
-    for span in spans if spans or store.snapshot().version else ["false"]:
+    if not spans and not store.snapshot().version:
+        spans = ["false"]
+    for span in spans:
         with store.update() as draft:
             _run(draft, pending.where(span), at)
