@@ -24,7 +24,9 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encode_whole(vocabulary):
-    return tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
+    ).encode_ordinary
 
 
 def merge_slowly(word: str, ranks: dict) -> list[int]:
@@ -64,7 +66,9 @@ def test_odd_rows_survive_the_round_trip_in_blocks_of_any_size(spark, vocabulary
 
 
 def test_ids_that_mean_nothing_decode_to_null(spark, vocabulary):
-    rows = spark.createDataFrame([(0, None), (1, []), (2, [64, None]), (3, [-1]), (4, [64, 65])], "n int, token_ids array<int>")
+    rows = spark.createDataFrame(
+        [(0, None), (1, []), (2, [64, None]), (3, [-1]), (4, [64, 65])], "n int, token_ids array<int>"
+    )
     assert by_id(bpe.decode(rows, vocabulary), "decoded", "n") == {0: None, 1: b"", 2: None, 3: None, 4: b"ab"}
 
 
@@ -81,7 +85,9 @@ def test_a_vocabulary_must_cover_all_bytes(tmp_path):
 def test_the_query_digests_whole_texts_and_splits_them_once(spark, small_dir, encode_whole):
     def digests(row):
         ids = encode_whole(row["text"])
-        return row["doc_id"], len(ids), *(hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"]))
+        return row["doc_id"], len(ids), *(
+            hashlib.sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), row["text"])
+        )
 
     result = queries.token_round_trip(spark, small_dir)
     assert tuples_of(result) == sorted(map(digests, table_rows(small_dir, "documents")), key=repr)

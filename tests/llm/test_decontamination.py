@@ -97,9 +97,8 @@ def test_items_with_repeated_or_missing_ids(spark):
 
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), items(spark, [ITEM])).collect() == []
-    assert tuples_of(
-        find_contamination(frame(spark, [ITEM, None]), items(spark, [])), "n_words", "n_hit"
-    ) == [(0, 0), (14, 0)]
+    found = find_contamination(frame(spark, [ITEM, None]), items(spark, []))
+    assert tuples_of(found, "n_words", "n_hit") == [(0, 0), (14, 0)]
 
 
 def test_the_query_matches_its_sql_without_a_shuffle(spark, small_dir):

@@ -122,9 +122,8 @@ def test_odd_rows(spark, model):
 
 def test_without_annotations_only_certain_spans_are_found(spark):
     untrained = pii.train(template_examples(spark, 0))
-    assert by_id(
-        pii.redact_pii(frame(spark, ["a@b.example, (202) 555-0143"]), untrained, "*"), "text"
-    ) == {0: "*, (202) 555-0143"}
+    cleaned = pii.redact_pii(frame(spark, ["a@b.example, (202) 555-0143"]), untrained, "*")
+    assert by_id(cleaned, "text") == {0: "*, (202) 555-0143"}
 
 
 def test_no_python_runs_on_the_executors(spark, small_dir):

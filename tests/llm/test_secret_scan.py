@@ -95,9 +95,8 @@ def test_known_shapes_match_the_patterns_in_odd_rows(spark):
 
 def test_every_row_keeps_its_answer(spark):
     rows = [(1, "0" * 16), (1, "0" * 16), (None, "0" * 16)]
-    assert tuples_of(
-        find_secrets(frame(spark, rows)).selectExpr("doc_id", "size(spans)")
-    ) == [(1, 1), (1, 1), (None, 1)]
+    found = find_secrets(frame(spark, rows)).selectExpr("doc_id", "size(spans)")
+    assert tuples_of(found) == [(1, 1), (1, 1), (None, 1)]
     assert find_secrets(frame(spark, [])).collect() == []
 
 

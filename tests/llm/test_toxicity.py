@@ -36,9 +36,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, medium_dir, tmp_path):
     spark.read.parquet(
         f"{medium_dir}/labels.parquet"
     ).selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    assert tuples_of(
-        queries.toxicity_scores(spark, str(tmp_path))
-    ) == tuples_of(queries.toxicity_scores(spark, medium_dir))
+    with_flipped = queries.toxicity_scores(spark, str(tmp_path))
+    assert tuples_of(with_flipped) == tuples_of(queries.toxicity_scores(spark, medium_dir))
 
 
 def test_an_outburst_counts_wherever_it_is_but_not_inside_other_words(spark, model):

@@ -42,9 +42,8 @@ def _contract(links: DataFrame, max_task_links: int, level: int) -> tuple[DataFr
     for end, other in ("ab", "ba"):
         led = join_to_one(links, leaders.withColumnRenamed("node", end), [end])
         links = led.selectExpr(f"leader AS {end}", other)
-    merged, _ = _contract(
-        links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), max_task_links, level + 1
-    )
+    between_leaders = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    merged, _ = _contract(between_leaders, max_task_links, level + 1)
     followed = join_to_one(leaders, merged.withColumnRenamed("node", "leader"), ["leader"], "left")
     return checkpoint(followed.selectExpr("node", "coalesce(component, leader) AS component")), False
 
@@ -56,9 +55,8 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     factor, long chains as well as huge stars. What is left when at most ``max_task_links`` links remain is finished in
     one task. Nodes that only link to themselves are left out.
     """
-    labelled, smallest = _contract(
-        links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b"), max_task_links, 0
-    )
+    ends = links.toDF("a", "b").selectExpr("bigint(a) AS a", "bigint(b) AS b")
+    labelled, smallest = _contract(ends, max_task_links, level=0)
     if smallest:
         return labelled
     names = labelled.groupBy("component").agg(F.min("node").alias("smallest"))

@@ -62,6 +62,7 @@ def _windows(items: pa.Table, window_words: int) -> _Windows:
 
 
 def _search_shard(windows: _Windows, texts: pa.Array) -> pa.Array:
+    """Index a shard, search it for every window whose words it knows, and locate what is found."""
     words = _Words(texts)
     index = FMIndex(np.insert(words.numbers + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
 

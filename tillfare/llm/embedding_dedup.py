@@ -106,9 +106,8 @@ def _route(distinct: DataFrame, threshold: float, recall: float, block_size: int
     bits = f"greatest(0, ceil(log2(count(*) / {block_size})))"
     tables = f"ceil({-log(1 - recall)}D / pow({same_sign}D, {bits}))"
     pays = f"2 * {tables} < count(*) / {block_size}"
-    plans = distinct.groupBy(_GROUP).agg(
-        *columns({"bits": f"IF({pays}, {bits}, 0)", "tables": f"IF({pays}, {tables}, 1)"})
-    )
+    plan = {"bits": f"IF({pays}, {bits}, 0)", "tables": f"IF({pays}, {tables}, 1)"}
+    plans = distinct.groupBy(_GROUP).agg(*columns(plan))
     cells = F.arrow_udf(_cells, "array<bigint>").asNondeterministic()("vector", "bits", "tables")
     routed = join_to_one(distinct, plans, _GROUP).withColumn("cells", cells)
     return routed.selectExpr(*_GROUP, "id", "copies", "vector", "cells", "posexplode(cells) AS (table, cell)")
@@ -134,6 +133,7 @@ def _count_tile(test: CollisionTest, tile: pa.Table) -> pa.Table:
 
 
 def _count_links(routed: DataFrame, test: CollisionTest, block_size: int) -> DataFrame:
+    """Deal each cell into blocks, and count collisions for every two of its blocks in a task of their own."""
     cell = [*_GROUP, "table", "cell"]
     sizes = routed.groupBy(cell).agg(F.expr(f"ceil(count(*) / {block_size}) AS blocks"))
     blocked = join_to_one(routed, sizes, cell).withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))

@@ -80,6 +80,7 @@ def _aligned_lines(earlier_outlines: pa.Array, later_outlines: pa.Array) -> pa.A
 
 
 def _overlapping_pairs(sections: DataFrame, max_documents: int | None, work: Workspace) -> DataFrame:
+    """Pair each section with the ``source`` sections in which its anchors first occur."""
     distinct = "array_compact(array_union(outline.openings, outline.closings))"
     anchors = sections.selectExpr("doc", "section", f"explode({distinct}) AS anchor")
     holders = {"first": "min(struct(doc, section))", "last": "max(doc)"}

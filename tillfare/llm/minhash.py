@@ -47,6 +47,7 @@ def _star_members(distinct: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _confirm_stars(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return the star edges whose full sets reach the threshold, judged in whole numbers."""
     pairs = members.select("centre", "doc").distinct()
     with_centre = join_to_one(pairs, sets.toDF("centre", "centre_shingles"), ["centre"], keys_like=members)
     shared = "bigint(size(array_intersect(shingles, centre_shingles)))"
@@ -63,9 +64,8 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     largest = {"largest": "max_by(component, struct(count, component))", "components": "count(*)"}
     still_open = shares.groupBy("bucket").agg(*columns(largest)).where("components > 1")
     in_open = join_to_one(labelled, still_open, ["bucket"])
-    return in_open.groupBy("centre", "doc", "component", "n_shingles").agg(
-        F.expr("any(component != largest) AS outsider")
-    )
+    outsider = F.expr("any(component != largest) AS outsider")
+    return in_open.groupBy("centre", "doc", "component", "n_shingles").agg(outsider)
 
 
 def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
@@ -92,6 +92,7 @@ def _link_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _links_of_outsiders(open_members: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Deal a centre's outsiders into rows and all its members into columns, and link each tile in one task."""
     weight = f"greatest(n_shingles, {_SMALLEST_WEIGHT})"
     slices = {
         "tile_rows": f"ceil(sum(IF(outsider, {weight}, 0)) / {tile_shingles})",

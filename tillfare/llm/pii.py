@@ -63,9 +63,8 @@ def train(
     nowhere, as with no annotations at all, is only reported where it is certain.
     """
     annotated = checkpoint(annotated.select("doc_id", "text", "spans"))
-    truth = annotated.selectExpr("doc_id AS id", "inline(spans)").selectExpr(
-        "id", "kind", "start", "end", "true AS known"
-    )
+    known = annotated.selectExpr("doc_id AS id", "inline(spans)")
+    truth = known.selectExpr("id", "kind", "start", "end", "true AS known")
     labelled = candidates(annotated, "doc_id", "text").join(truth.distinct(), ["id", "kind", "start", "end"], "left")
     labelled = labelled.selectExpr("*", "known IS NOT NULL AS positive", "pmod(text_hash, 4) = 0 AS held_out")
     rows = labelled.orderBy("text_hash", "start", "end", *FORMAT_FEATURES).take(max_candidates)

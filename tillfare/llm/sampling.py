@@ -33,9 +33,8 @@ def labelled_texts(
     # Thinning first leaves the windows about twice a class's share to sort, however large the class is.
     rates = [F.lit(value) for label, size in sizes for value in (label, (2 * class_rows + 20) / size)]
     if rates:
-        known = known.where(
-            F.expr("shiftrightunsigned(xxhash64(id), 11) / pow(2, 53)") < F.create_map(*rates)[known.label]
-        )
+        draw = F.expr("shiftrightunsigned(xxhash64(id), 11) / pow(2, 53)")
+        known = known.where(draw < F.create_map(*rates)[known.label])
     place = F.expr("row_number() OVER (PARTITION BY label ORDER BY xxhash64(id), id)")
     chosen = known.withColumn("place", place).where(f"place <= {class_rows}")
 

@@ -10,7 +10,7 @@ noise. Three things bring out the signal:
 - Texts are compressed in short windows, and judged by their most toxic stretch of windows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -85,6 +85,7 @@ def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -
 
 
 def _train_dictionaries(texts: pa.Array, toxic: np.ndarray, max_stems: int) -> Dictionaries:
+    """Count every stem in both classes, and fill each dictionary with those that a G-test finds typical of it."""
     coded = _CodedTexts(texts, np.uint64)
     # A word counts once per text, so that one repetitive text cannot make it typical of a class.
     owners = np.repeat(np.arange(len(texts)), np.diff(coded.text_bounds))
@@ -154,6 +155,7 @@ def _score(model: ToxicityModel, texts: pa.Array) -> pa.Array:
 
 
 def _fit(texts: pa.Array, toxic: np.ndarray, window_words: int, max_stems: int) -> ToxicityModel:
+    """Train the dictionaries, then calibrate what their gains mean for a window and for a text."""
     levels = len(_GAIN_THRESHOLDS) + 1
     dictionaries = _train_dictionaries(texts, toxic, max_stems)
     if not dictionaries.toxic:
@@ -171,9 +173,8 @@ def _fit(texts: pa.Array, toxic: np.ndarray, window_words: int, max_stems: int)
     toxic = toxic[np.argsort(folds, kind="stable")]
     level, in_toxic = np.digitize(gains, _GAIN_THRESHOLDS), np.repeat(toxic, counts)
     ordinary_rates, toxic_rates = (
-        np.bincount(
-            level[side], minlength=levels
-        ) / max(side.sum(), 1) + 1 / len(level) for side in (~in_toxic, in_toxic)
+        np.bincount(level[side], minlength=levels) / max(side.sum(), 1) + 1 / len(level)
+        for side in (~in_toxic, in_toxic)
     )
     evidence = np.rint(_EVIDENCE_UNIT * np.maximum.accumulate(np.log(toxic_rates / ordinary_rates))).astype(np.int64)
     line = platt_scaling(_strongest_stretch(evidence[level], counts), toxic)
@@ -207,7 +208,7 @@ def train(
     # The sample is more balanced than the corpus, whose odds the scores should reflect.
     share = marked.agg(F.avg(marked[label_col])).first()[0]
     correction = np.log(share / (1 - share)) - np.log(toxic.sum() / (~toxic).sum())
-    return ToxicityModel(model.dictionaries, window_words, model.evidence, model.slope, model.intercept + correction)
+    return replace(model, intercept=model.intercept + correction)
 
 
 def with_toxicity(
