@@ -79,7 +79,7 @@ def test_incremental_commands_fill_their_output(run, store, awkward_dir, command
     [
         ("retail-export", "retail_customer_segments"),
         ("retail-layout --schema {schema}", "2018-12"),
-        ("inbox-retail --schema {schema}", "'stg_orders': 7"),
+        ("inbox-retail --schema {schema}", "'stg_orders': 8"),
         ("inbox-mobility", "Cab, 5"),
     ],
 )
