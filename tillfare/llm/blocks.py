@@ -7,7 +7,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,7 @@ from tillfare.functions.sql import quoted
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
 
 def byte_class(members: str, non_ascii: bool = False) -> bytes:
@@ -68,7 +69,9 @@ class TextBlock:
     def classes(self, classify: Callable[[str], int]) -> np.ndarray:
         """Give every byte the class, below 256, of its character. Each distinct character is classified once."""
         ascii_classes = bytes(classify(chr(byte)) for byte in range(128)) + bytes(128)
-        classes, wide = np.frombuffer(self.raw.translate(ascii_classes), np.uint8).copy(), np.flatnonzero(self.data > 127)
+        classes, wide = np.frombuffer(
+            self.raw.translate(ascii_classes), np.uint8
+        ).copy(), np.flatnonzero(self.data > 127)
         points = np.frombuffer(self.data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
         distinct = pa.array(points).dictionary_encode()
         wide_classes = np.array([classify(chr(point)) for point in distinct.dictionary.to_pylist()], np.uint8)
@@ -83,7 +86,9 @@ class TextBlock:
     def pieces(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Cut out ordered ranges that do not overlap."""
         edges = np.append(np.column_stack([starts, ends]), len(self.raw))
-        with_gaps = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, self.raw))])
+        with_gaps = pa.Array.from_buffers(
+            pa.large_string(), len(edges) - 1, [None, *map(pa.py_buffer, (edges, self.raw))]
+        )
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
     def numbers(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -128,6 +133,20 @@ def in_blocks(values: pa.Array, sizes: pa.Array, block_size: int) -> Iterator[pa
     return (values[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the Arrow batches of the session to a few megabytes, unless its user has chosen a size.
+
+    Spark's default suits short rows. A batch of texts is held several times over, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, which a Python worker would otherwise keep through all later jobs."""
+    pa.default_memory_pool().release_unused()
+
+
 def valid_text(name: str) -> Column:
     """Read a text column with null as empty, and with bytes that are no UTF-8 as U+FFFD."""
     return F.expr(f"coalesce(make_valid_utf8(CAST({quoted(name)} AS string)), '')")
@@ -135,9 +154,11 @@ def valid_text(name: str) -> Column:
 
 def per_text(text_col: str, analyse: Callable[[pa.Array], pa.Array], result: str, block_bytes: int = 1 << 20) -> Column:
     """Compute one value of the SQL type ``result`` per text, handing ``analyse`` a block of whole texts at a time."""
+    use_small_batches(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def analyse_blocks(texts: pa.Array) -> pa.Array:
+        release_memory()
         blocks = in_blocks(texts, pc.binary_length(texts), block_bytes)
         return pa.concat_arrays([analyse(block).cast(arrow_type) for block in blocks])
 

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64, xxh32_intdigest
 
 from tillfare.functions.sql import quoted
-from tillfare.llm.blocks import in_blocks, offsets_of, valid_text
+from tillfare.llm.blocks import in_blocks, offsets_of, release_memory, use_small_batches, valid_text
 from tillfare.llm.pretokens import SPLIT_PATTERN, split_words
 from tillfare.session import shuffle_width
 
@@ -92,6 +92,7 @@ def _distinct_words(texts: pa.Array, pattern: str) -> tuple[np.ndarray, np.ndarr
 
 def _split_block(number: int, ids: list[int | None], texts: list[str], pattern: str, buckets: int) -> pa.RecordBatch:
     words, positions, counts = _distinct_words(pa.array(texts, pa.large_string()), pattern)
+    release_memory()
     homes = np.fromiter(map(xxh32_intdigest, words), np.uint32) % buckets
     layout = {"lengths": _pack(counts), "values": _pack(positions), "buckets": _pack(homes), "documents": ids}
     # A block is named after its content, so a task that is run again gives it the same name.
@@ -135,6 +136,7 @@ class _EncodedWords(dict):
 
 
 def _encode_words(ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     known = _EncodedWords(ranks)
 
     def answer(part: dict) -> dict:
@@ -153,6 +155,7 @@ def _encode_words(ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]) ->
 
 
 def _reassemble(layouts: pa.Table, answers: pa.Table) -> pa.Table:
+    release_memory()
     [layout] = layouts.to_pylist()
     answers = answers.sort_by("bucket")
     lengths, ids = (
@@ -187,6 +190,7 @@ def encode(
     any length is encoded whole. The id is only carried along, so null ids and repeated rows each keep their row.
     No documents give no rows. There is one bucket of words per shuffle partition.
     """
+    use_small_batches(documents.sparkSession)
     width = shuffle_width(documents.sparkSession)
     texts = documents.select(F.col(quoted(id_col)).cast("long").alias("id"), valid_text(text_col).alias("text"))
     # With a fixed order, a task that is run again forms the same blocks.
