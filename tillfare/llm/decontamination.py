@@ -175,5 +175,5 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, text_col: s
     """
     packed = documents.selectExpr("struct(*) AS row", f"{quoted(text_col)} AS text")
     found = find_contamination(packed, benchmark, **options).where("n_hit = 0 OR n_hit < n_words")
-    cleaned = F.expr(f"""IF(n_hit = 0, text, {spans.replace_disjoint("make_valid_utf8(text)", "spans", "''")})""")
+    cleaned = F.expr(f"""IF(n_hit = 0, text, {spans.replace_disjoint("text", "spans", "''")})""")
     return found.select(F.col("row").withField(quoted(text_col), cleaned).alias("row")).select("row.*")

@@ -1,5 +1,8 @@
 """SQL for lists of spans: structs with a ``start`` and an exclusive ``end``, in code points counted from 0."""
 
+# The decoder swallows one leading mark. Giving it this one saves a U+FEFF that belongs to the text.
+_BYTE_ORDER_MARK = "X'0000FEFF'"
+
 
 def listing(spans: str) -> str:
     """Write spans that have a ``kind`` as ``kind:start:end``, joined by commas."""
@@ -8,21 +11,26 @@ def listing(spans: str) -> str:
 
 def merged(spans: str, start: str = "start", end: str = "end") -> str:
     """Return the ``start`` and ``end`` of the ordered, disjoint ranges that spans in any order cover."""
-    ordered = f"sort_array(transform({spans}, _span -> struct(_span.{start} AS start, _span.{end} AS end)))"
-    last = "try_element_at(_done, -1)"
-    widened = f"array(struct({last}.start AS start, greatest({last}.end, _next.end) AS end))"
-    return f"""aggregate({ordered}, CAST(array() AS array<struct<start: int, end: int>>), (_done, _next) ->
-        IF(_next.start < {last}.end, slice(_done, 1, size(_done) - 1) || {widened}, _done || array(_next)))"""
+    # Sorted apart, starts and ends still show the gaps: wherever a start is not before the previous end.
+    edges = f"struct(sort_array(({spans}).{start}) AS starts, sort_array(({spans}).{end}) AS ends)"
+    starts = "filter(_edges.starts, (_at, _i) -> coalesce(_at >= get(_edges.ends, _i - 1), true))"
+    ends = "filter(_edges.ends, (_at, _i) -> coalesce(_at <= get(_edges.starts, _i + 1), true))"
+    ranges = f"zip_with({starts}, {ends}, (_start, _end) -> struct(_start AS start, _end AS end))"
+    return f"transform(array({edges}), _edges -> {ranges})[0]"
 
 
 def replace_disjoint(text: str, spans: str, replacement: str) -> str:
-    """Put the SQL string ``replacement`` in place of each of the ordered, disjoint spans of a text."""
-    rest = f"""transform(array({spans}), _spans -> array_join(transform(sequence(0, size(_spans)), _i -> substring(
-        {text},
-        coalesce(get(_spans, _i - 1).end, 0) + 1,
-        coalesce(get(_spans, _i).start, length({text})) - coalesce(get(_spans, _i - 1).end, 0)
-    )), {replacement}))[0]"""
-    return f"IF({text} IS NULL, NULL, {rest})"
+    """Put the SQL string ``replacement`` in place of each of the ordered, disjoint spans of a text, in linear time.
+
+    The text is cut as UTF-32, since in UTF-8 every cut would count the characters from the start again. Bytes that
+    are no UTF-8 become U+FFFD, as they do when spans are sought.
+    """
+    given = f"struct(encode(make_valid_utf8({text}), 'UTF-32') AS points, {spans} AS spans)"
+    first = "coalesce(4 * get(_given.spans, _i - 1).end, 0)"
+    end = "coalesce(4 * get(_given.spans, _i).start, length(_given.points))"
+    gap = f"decode({_BYTE_ORDER_MARK} || substring(_given.points, {first} + 1, {end} - {first}), 'UTF-32')"
+    gaps = f"transform(sequence(0, size(_given.spans)), _i -> {gap})"
+    return f"IF({text} IS NULL, NULL, transform(array({given}), _given -> array_join({gaps}, {replacement}))[0])"
 
 
 def redacted(text: str, spans: str, replacement: str = "'[REDACTED]'") -> str:
