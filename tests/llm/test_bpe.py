@@ -56,6 +56,12 @@ def test_ids_match_a_plain_merge_loop(spark, vocabulary):
         assert found[number] == [token for word in words for token in merge_slowly(word, vocabulary.ranks)]
 
 
+def test_words_beyond_a_full_word_table_get_the_same_ids(spark, vocabulary, encode_whole):
+    texts = [prose(number % 5, 200) for number in range(20)]
+    encoded = bpe.encode(frame(spark, texts), vocabulary, block_bytes=2_000, word_table_bytes=3_000)
+    assert by_id(encoded, "token_ids") == dict(enumerate(map(encode_whole, texts)))
+
+
 @pytest.mark.parametrize("block_bytes", [1, 1 << 24])
 def test_odd_rows_survive_the_round_trip_in_blocks_of_any_size(spark, vocabulary, encode_whole, block_bytes):
     rows = [*enumerate(TRICKY + ODD_TEXTS), (None, "no id"), (99, prose(1, 9)), (99, prose(1, 9))]

@@ -47,7 +47,7 @@ _PARTS = pa.schema(
 )
 _ANSWERS = pa.schema({"block": pa.int64(), "bucket": pa.int64(), "lengths": pa.binary(), "values": pa.binary()})
 _ENCODED = pa.schema({"id": pa.int64(), "token_ids": pa.list_(pa.int32())})
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES, _WORD_OVERHEAD_BYTES = 64, 128
 
 
 @dataclass(frozen=True)
@@ -124,20 +124,28 @@ def _split(pattern: str, buckets: int, block_bytes: int, batches: Iterable[pa.Re
 
 
 class _EncodedWords(dict):
-    """The ids of the words of one task's buckets, as four bytes each. A word is merged when it is first looked up."""
+    """The ids of the words of one task's buckets, as four bytes each. A word is merged when it is first looked up.
 
-    def __init__(self, ranks: dict[bytes, int]):
+    A dictionary cannot spill, so it takes no new words beyond ``max_bytes``. The frequent ones have come by then.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], max_bytes: int):
         whole_words = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._merge = whole_words.encode_ordinary
+        self._merge, self._room = whole_words.encode_ordinary, max_bytes
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = np.array(self._merge(word.decode()), "<u4").tobytes()
+        ids = np.array(self._merge(word.decode()), "<u4").tobytes()
+        if (size := _WORD_OVERHEAD_BYTES + len(word) + len(ids)) <= self._room:
+            self[word] = ids
+            self._room -= size
         return ids
 
 
-def _encode_words(ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_words(
+    ranks: dict[bytes, int], word_table_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     release_memory()
-    known = _EncodedWords(ranks)
+    known = _EncodedWords(ranks, word_table_bytes)
 
     def answer(part: dict) -> dict:
         letters, edges = zstandard.decompress(part["values"]), offsets_of(_unpack(part["lengths"])).tolist()
@@ -183,12 +191,16 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_bytes: int = 8 << 20,
+    word_table_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Return the integer id and the ``token_ids`` of every row. Other columns are ignored, whatever their names.
 
     There are no special tokens: their spellings are ordinary text. Null and empty texts have no ids, and a text of
     any length is encoded whole. The id is only carried along, so null ids and repeated rows each keep their row.
-    No documents give no rows. There is one bucket of words per shuffle partition.
+    No documents give no rows.
+
+    There is one bucket of words per shuffle partition. A task remembers up to ``word_table_bytes`` of encoded words;
+    any further word is merged once per block that holds it, with the same result.
     """
     use_small_batches(documents.sparkSession)
     width = shuffle_width(documents.sparkSession)
@@ -199,7 +211,7 @@ def encode(
     parts = ordered.mapInArrow(split, from_arrow_schema(_PARTS)).repartition(width, "route")
 
     words, layouts = _after_shuffle(parts, "route < 0"), _after_shuffle(parts, "route >= 0")
-    answers = words.mapInArrow(partial(_encode_words, vocabulary.ranks), from_arrow_schema(_ANSWERS))
+    answers = words.mapInArrow(partial(_encode_words, vocabulary.ranks, word_table_bytes), from_arrow_schema(_ANSWERS))
     joined = layouts.groupBy("route").cogroup(answers.groupBy("block"))
     return joined.applyInArrow(_reassemble, from_arrow_schema(_ENCODED)).withColumnRenamed("id", id_col)
 
