@@ -8,11 +8,11 @@ import pytest
 from tests.awkward import change, line, order, write_folder
 from tests.comparing import assert_matches_sql, executed_plan, scanned_tables, tuples_of
 from tillfare.errors import DataQualityError, MissingColumnsError
-from tillfare.operators.constraints import enforce
+from tillfare.operators.constraints import check_cells, enforce
 from tillfare.plans.retail import audits, changes, cleaning, layout, validation, warehouse
 from tillfare.plans.retail.export import export_dashboard
 from tillfare.plans.retail.quarantine import check_balance
-from tillfare.plans.retail.schema import Staging
+from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, Staging
 from tillfare.sources.scratch import Workspace
 from tillfare.sources.tables import read_table
 
@@ -101,6 +101,22 @@ def test_rows_that_break_a_table_rule_never_replace_the_table(stage, store, monk
     assert store.read("cleaned_orders").count() == 1 and "cleaned_details" not in store.snapshot()
 
 
+@pytest.mark.parametrize(
+    ("step", "column", "value", "rule"),
+    [
+        ("clean_orders", "city", "repeat('c', 101)", "overlong city"),
+        ("clean_lines", "category", "string(NULL)", "null category"),
+    ],
+)
+def test_cells_are_checked_while_they_are_written(stage, store, monkeypatch, step, column, value, rule):
+    clean = getattr(cleaning, step)
+    spoilt = (f"* EXCEPT ({column})", f"{value} AS {column}")
+    monkeypatch.setattr(cleaning, step, lambda *tables: clean(*tables).selectExpr(*spoilt))
+    with pytest.raises(DataQualityError) as raised:
+        warehouse.load_clean_tables(stage([order("A")], [line("A")]), store)
+    assert raised.value.violations == {rule: 1} and store.snapshot().version == 0
+
+
 def test_the_balance_check_notices_a_lost_row(spark, stage):
     staging = stage([order("A")], [line("A"), line("A")])
     nothing_quarantined = spark.sql("SELECT '' AS table_name WHERE false")
@@ -169,7 +185,8 @@ def test_rekeying_explains_every_refusal(spark, staging, awkward_dir, store):
         17: "malformed",
     }
     assert tuples_of(store.read("cleaned_details"), "detail_id", "amount") == numbers
-    validation.enforce_table_rules(store.read("cleaned_orders"), store.read("cleaned_details"))
+    validation.enforce_keys(store.read("cleaned_orders"), store.read("cleaned_details"))
+    enforce(*(check_cells(store.read(table.name), table) for table in (CLEANED_ORDERS, CLEANED_DETAILS)))
 
 
 def test_staging_without_a_column_is_refused(staging):

@@ -3,10 +3,10 @@
 A check returns ``(rule, offenders)`` rows. :func:`enforce` runs any number of checks as one query.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tillfare.errors import DataQualityError, MissingColumnsError
 from tillfare.functions.sql import columns, literal
@@ -45,11 +45,15 @@ def check_unique_numbers(rows: DataFrame, name: str) -> DataFrame:
     return tally(words, {f"repeated {name}": "sum(repeats)"})
 
 
-def check_cells(rows: DataFrame, table: Table) -> DataFrame:
-    """Count the offenders against a declared table's not-null and length rules."""
+def _cell_faults(table: Table) -> dict[str, str]:
     nulls = {f"null {field.name}": f"{field.name} IS NULL" for field in table.fields if not field.nullable}
     lengths = {f"overlong {name}": f"length({name}) > {most}" for name, most in table.max_lengths.items()}
-    return check_rows(rows, nulls | lengths)
+    return nulls | lengths
+
+
+def check_cells(rows: DataFrame, table: Table) -> DataFrame:
+    """Count the offenders against a declared table's not-null and length rules."""
+    return check_rows(rows, _cell_faults(table))
 
 
 def key_relation(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
@@ -71,9 +75,27 @@ def check_many_to_one(children: DataFrame, parents: DataFrame, key: str) -> Data
     return tally(key_relation(children, parents, key), measures)
 
 
-def enforce(*checks: DataFrame) -> None:
-    """Run the checks, and fail with all broken rules if any has offenders."""
-    findings = reduce(DataFrame.unionByName, checks).collect()
+def _refuse_offenders(findings: Iterable[tuple[str, int]]) -> None:
     violations = {rule: offenders for rule, offenders in findings if offenders}
     if violations:
         raise DataQualityError(violations)
+
+
+def enforce(*checks: DataFrame) -> None:
+    """Run the checks, and fail with all broken rules if any has offenders."""
+    _refuse_offenders(reduce(DataFrame.unionByName, checks).collect())
+
+
+def write_checking_cells[T](rows: DataFrame, table: Table, write: Callable[[DataFrame], T]) -> T:
+    """Return ``write(rows)``, or fail after it if the rows break a declared table's not-null or length rules.
+
+    Offenders are counted on their way into the files, which takes no second scan. ``write`` must use all rows, in
+    one action, and publish nothing.
+    """
+    counts = columns({rule: f"count_if({fault})" for rule, fault in _cell_faults(table).items()})
+    if not counts:
+        return write(rows)
+    offenders = Observation()
+    written = write(rows.observe(offenders, *counts))
+    _refuse_offenders(offenders.get.items())
+    return written

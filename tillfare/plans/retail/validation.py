@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tillfare.functions.numbers import is_digits, is_plain_number
 from tillfare.functions.sql import columns, named
 from tillfare.operators.constraints import (
-    check_cells,
     check_many_to_one,
     check_rows,
     check_unique,
@@ -35,19 +34,14 @@ def refuse_unloadable_lines(staged: DataFrame) -> None:
     enforce(check_rows(staged.selectExpr("*", f"{cleaning.LINE_FAULT} AS fault"), faults))
 
 
-def enforce_order_rules(orders: DataFrame) -> None:
-    """Fail unless the clean orders meet their not-null, length and unique-key rules."""
-    enforce(check_cells(orders, CLEANED_ORDERS), check_unique(orders, CLEANED_ORDERS.key))
+def enforce_order_key(orders: DataFrame) -> None:
+    """Fail unless the key of the clean orders is unique."""
+    enforce(check_unique(orders, CLEANED_ORDERS.key))
 
 
-def enforce_table_rules(orders: DataFrame, lines: DataFrame) -> None:
-    """Fail unless both clean tables meet their not-null, length, unique-key and foreign-key rules."""
-    enforce(
-        check_cells(orders, CLEANED_ORDERS),
-        check_cells(lines, CLEANED_DETAILS),
-        check_unique_numbers(lines, *CLEANED_DETAILS.key),
-        check_many_to_one(lines, orders, "order_id"),
-    )
+def enforce_keys(orders: DataFrame, lines: DataFrame) -> None:
+    """Fail unless the keys of both clean tables are unique and every line has its order."""
+    enforce(check_unique_numbers(lines, *CLEANED_DETAILS.key), check_many_to_one(lines, orders, "order_id"))
 
 
 def post_load_validation(staging: Staging, orders: DataFrame, lines: DataFrame) -> DataFrame:

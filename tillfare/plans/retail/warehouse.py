@@ -5,11 +5,12 @@ every rule holds, and all tables of a load are replaced together.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillfare.functions.dates import load_time
-from tillfare.operators.constraints import enforce
+from tillfare.operators.constraints import enforce, write_checking_cells
 from tillfare.operators.numbering import number_rows
 from tillfare.plans.retail import cleaning, validation, views
 from tillfare.plans.retail.audits import staging_audit
@@ -43,7 +44,12 @@ def clean_table_rows(staging: Staging, work: Workspace, at: datetime | None = No
 def _draft_orders(draft: Draft, staged: DataFrame, loaded_at: str, name: str = CLEANED_ORDERS.name) -> DataFrame:
     # Orders fresh from staging have seen none of the requested changes.
     draft.tables.pop(APPLIED_CHANGES, None)
-    return draft.replace(name, _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at))
+    orders = _stamped(CLEANED_ORDERS, cleaning.clean_orders(staged), loaded_at)
+    return write_checking_cells(orders, CLEANED_ORDERS, partial(draft.replace, name))
+
+
+def _draft_lines(draft: Draft, numbered: DataFrame, name: str = CLEANED_DETAILS.name) -> DataFrame:
+    return write_checking_cells(numbered, CLEANED_DETAILS, partial(draft.replace, name))
 
 
 def draft_clean_tables(
@@ -56,7 +62,7 @@ def draft_clean_tables(
     (orders_name, lines_name), loaded_at = names, load_time(at)
     orders = _draft_orders(draft, staging.orders, loaded_at, orders_name)
     kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
-    return orders, draft.replace(lines_name, _numbered(kept, loaded_at))
+    return orders, _draft_lines(draft, _numbered(kept, loaded_at), lines_name)
 
 
 def load_orders(staged: DataFrame, store: Store, strict: bool = False, at: datetime | None = None) -> None:
@@ -64,7 +70,7 @@ def load_orders(staged: DataFrame, store: Store, strict: bool = False, at: datet
     if strict:
         validation.refuse_unloadable_orders(staged)
     with store.update() as draft:
-        validation.enforce_order_rules(_draft_orders(draft, staged, load_time(at)))
+        validation.enforce_order_key(_draft_orders(draft, staged, load_time(at)))
 
 
 def load_clean_tables(staging: Staging, store: Store, strict: bool = False, at: datetime | None = None) -> None:
@@ -73,7 +79,7 @@ def load_clean_tables(staging: Staging, store: Store, strict: bool = False, at:
         validation.refuse_unloadable_orders(staging.orders)
         validation.refuse_unloadable_lines(staging.lines)
     with store.update() as draft:
-        validation.enforce_table_rules(*draft_clean_tables(draft, staging, at))
+        validation.enforce_keys(*draft_clean_tables(draft, staging, at))
 
 
 def _draft_quarantine(draft: Draft, staging: Staging, orders: DataFrame, judged_lines: DataFrame) -> None:
@@ -99,10 +105,10 @@ def publish(snapshot: Snapshot, schema: str) -> None:
 
 
 def _draft_checked_lines(draft: Draft, staging: Staging, orders: DataFrame, numbered: DataFrame) -> DataFrame:
-    lines = draft.replace(CLEANED_DETAILS.name, numbered)
+    lines = _draft_lines(draft, numbered)
     run_together(
         draft.spark,
-        lambda: validation.enforce_table_rules(orders, lines),
+        lambda: validation.enforce_keys(orders, lines),
         lambda: draft.replace(POST_LOAD_VALIDATION, validation.post_load_validation(staging, orders, lines)),
     )
     return lines
