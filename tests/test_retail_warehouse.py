@@ -117,6 +117,11 @@ def test_cells_are_checked_while_they_are_written(stage, store, monkeypatch, ste
     assert raised.value.violations == {rule: 1} and store.snapshot().version == 0
 
 
+def test_empty_staging_loads_as_empty_tables(spark, empty_dir, store):
+    warehouse.load_clean_tables(Staging.from_folder(spark, empty_dir), store)
+    assert store.read("cleaned_orders").isEmpty() and store.read("cleaned_details").isEmpty()
+
+
 def test_the_balance_check_notices_a_lost_row(spark, stage):
     staging = stage([order("A")], [line("A"), line("A")])
     nothing_quarantined = spark.sql("SELECT '' AS table_name WHERE false")
