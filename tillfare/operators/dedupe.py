@@ -1,19 +1,59 @@
-"""Collapsing repeated rows and keys. Each task collapses its own copies before anything is shuffled."""
+"""Collapsing repeated rows and keys. However many copies a row has, no task receives them all."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfare.functions.sql import all_of, columns, name_list, quoted
+from tillfare.functions.sql import all_of, columns, name_list, named, quoted
+from tillfare.operators.joins import TASK, Placement, has_hot_key, hot_keys
 from tillfare.operators.sizing import spread
 
 _COPIES_PER_CHUNK = 100_000
+_CELL_SEPARATOR = "chr(31)"
 
 
-def count_copies(rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Return each distinct combination of the columns (default: all) with its ``copies``. Nulls are equal."""
-    return rows.groupBy(*map(quoted, names or rows.columns)).agg(F.expr("count(*) AS copies"))
+def count_copies(rows: DataFrame, names: Sequence[str] | None = None, placement: Placement | None = None) -> DataFrame:
+    """Return each distinct combination of the columns (default: all) with its ``copies``. Nulls are equal.
+
+    For text rows that are mostly distinct, give a ``placement``: see :func:`merge_copies`.
+    """
+    names = names or rows.columns
+    if placement:
+        singles = rows.selectExpr(*map(quoted, names), "1L AS copies")
+        return merge_copies(singles, names, {"copies": "sum(copies)"}, placement)
+    return rows.groupBy(*map(quoted, names)).agg(F.expr("count(*) AS copies"))
+
+
+def merge_copies(rows: DataFrame, names: Sequence[str], measures: Mapping[str, str], placement: Placement) -> DataFrame:
+    """Return each distinct combination of the text columns with its measures, in the ``TASK`` of a placement.
+
+    Each measure aggregates the column of its name; applying it in steps must give the same as applying it once.
+    Only rows with very many copies are merged before the shuffle. Trying that on all rows would make every
+    reading task hold its whole input in memory, for hardly any gain.
+    """
+    rows = rows.select(*map(quoted, [*names, *measures]))
+    if placement.hot and (frequent := hot_keys(rows, list(map(quoted, names)))):
+        is_frequent = has_hot_key(name_list(names), frequent)
+        collapsed = rows.where(is_frequent).groupBy(*map(quoted, names)).agg(*columns(measures))
+        rows = rows.where(f"NOT {is_frequent}").unionByName(collapsed)
+    sent = placement.send(_pack(placement.label(rows), names))
+    return _unpack(sent.groupBy("_text", "_cells", TASK).agg(*columns(measures)), names)
+
+
+def _pack(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Join text columns into one, which is much smaller to shuffle. Cells that it would not give back stay apart."""
+    text, cells = f"concat_ws({_CELL_SEPARATOR}, {name_list(names)})", f"array({name_list(names)})"
+    plain = all_of(f"NOT contains({cell}, {_CELL_SEPARATOR}) AND is_valid_utf8({cell})" for cell in map(quoted, names))
+    joined = rows.selectExpr("*", f"IF({plain}, {text}, NULL) AS _text")
+    return joined.selectExpr("*", f"IF(_text IS NULL, {cells}, NULL) AS _cells").drop(*names)
+
+
+def _unpack(packed: DataFrame, names: Sequence[str]) -> DataFrame:
+    # Behind a generator, the text is split once and not again for every cell that a later filter tests.
+    row = f"explode_outer(array(coalesce(_cells, split(_text, {_CELL_SEPARATOR})))) AS _row"
+    cells = named({name: f"_row[{place}]" for place, name in enumerate(names)})
+    return packed.selectExpr("*", row).selectExpr(*cells, "* EXCEPT (_text, _cells, _row)")
 
 
 def repeat_copies(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillfare.errors import ChangedBatchError, DataQualityError
 from tillfare.functions.sql import literals, quoted
+from tillfare.operators.joins import TASK, Placement
 from tillfare.operators.sizing import fits_broadcast
 from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
@@ -27,18 +28,27 @@ def partitions_of(rows: DataFrame, partition: str) -> set[str]:
 
 
 def not_yet_stored(
-    snapshot: Snapshot, table: str, rows: DataFrame, keys: Sequence[str], partitions: Collection[str] | None = None
+    snapshot: Snapshot,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    partitions: Collection[str] | None = None,
+    placement: Placement | None = None,
 ) -> DataFrame:
     """Return the rows whose key the table does not hold, looking only in the ``partitions`` that could hold it.
 
-    For a small batch, the table is not shuffled.
+    For a small batch, the table is not shuffled. Rows that are in their ``TASK`` already are not shuffled either,
+    given the ``placement`` that sends a stored row to the same task as an offered one with its key.
     """
     if table not in snapshot:
         return rows
-    stored, offered = snapshot.read(table, partitions).select(*keys), rows.select(*keys)
-    if not fits_broadcast(stored) and fits_broadcast(offered):
-        stored = stored.join(F.broadcast(offered), list(keys), "left_semi")
-    return rows.join(stored, list(keys), "left_anti").select(rows.columns)
+    stored, offered = snapshot.read(table, partitions), rows.select(*keys)
+    if not fits_broadcast(stored.select(*keys)):
+        if fits_broadcast(offered):
+            stored = stored.join(F.broadcast(offered), list(keys), "left_semi")
+        if placement:
+            stored, keys = placement.send(placement.label(stored).select(*keys, TASK)), [*keys, TASK]
+    return rows.join(stored.select(*keys), list(keys), "left_anti").select(rows.columns)
 
 
 def merge(

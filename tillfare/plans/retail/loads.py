@@ -7,22 +7,23 @@ Order numbers rise with time, so the tables are partitioned by ranges of them. A
 its batches touch, and its cost does not grow with the history.
 """
 
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillfare.functions.dates import load_time, year_month
 from tillfare.functions.numbers import percent
 from tillfare.functions.sql import columns, named
 from tillfare.functions.text import fingerprint, is_blank
-from tillfare.operators.dedupe import count_copies, first_per_key
+from tillfare.operators.dedupe import count_copies, first_per_key, merge_copies
 from tillfare.operators.incremental import load_pending, merge, not_yet_stored, partitions_of
+from tillfare.operators.joins import TASK, Placement, join_to_one
 from tillfare.plans.retail import cleaning
 from tillfare.plans.retail.definitions import SUBTOTALS
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, Staging
 from tillfare.plans.retail.views import MONTHLY_KPI
-from tillfare.session import run_together
 from tillfare.sources.store import Draft, Snapshot, Store
 
 ORDERS = "orders"
@@ -82,31 +83,49 @@ def upsert_orders(staged: DataFrame, store: Store, runs: int = 1) -> None:
     load_pending(store, {STG_ORDERS: staged}, load, runs)
 
 
-def unseen_lines(snapshot: Snapshot, staged: DataFrame, ranges: set[str], *tables: str) -> DataFrame:
-    """Return the distinct valid lines that are in none of the tables, known by their raw text's ``fingerprint``."""
-    distinct = staged.groupBy(*LINE_COLUMNS).agg(F.expr("min(loaded_date) AS received_date"))
-    usable = distinct.where(f"IF({cleaning.LINE_FAULT} IS NULL, received_date, NULL) IS NOT NULL")
-    lines = usable.selectExpr(*named(cleaning.LINE_VALUES), "received_date", f"{_FINGERPRINT} AS fingerprint")
+def _place_by_order(snapshot: Snapshot, staged: DataFrame, ranges: set[str], *tables: str) -> Placement:
+    """Plan where staged lines meet their copies and the tables' rows of their order, range by range."""
+    sources = [staged, *(snapshot.read(table, ranges) for table in tables if table in snapshot)]
+    ids = reduce(DataFrame.union, [rows.select("order_id") for rows in sources])
+    return Placement.plan(ids, cleaning.ORDER_KEY, _FINGERPRINT, ORDER_RANGE)
+
+
+def _of_stored(placement: Placement) -> Placement:
+    return replace(placement, key="order_id", identity="fingerprint")
+
+
+def _unseen_in_place(
+    snapshot: Snapshot, staged: DataFrame, ranges: set[str], placement: Placement, *tables: str
+) -> DataFrame:
+    distinct = merge_copies(staged, LINE_COLUMNS, {"loaded_date": "min(loaded_date)"}, placement)
+    usable = distinct.where(f"IF({cleaning.LINE_FAULT} IS NULL, loaded_date, NULL) IS NOT NULL")
+    values = cleaning.LINE_VALUES | {"received_date": "loaded_date", "fingerprint": _FINGERPRINT}
+    lines = usable.selectExpr(*named(values), TASK)
     for table in tables:
-        lines = not_yet_stored(snapshot, table, lines, ["fingerprint"], ranges)
+        lines = not_yet_stored(snapshot, table, lines, ["fingerprint"], ranges, _of_stored(placement))
     return lines
 
 
+def unseen_lines(snapshot: Snapshot, staged: DataFrame, ranges: set[str], *tables: str) -> DataFrame:
+    """Return the distinct valid lines that are in none of the tables, known by their raw text's ``fingerprint``."""
+    placement = _place_by_order(snapshot, staged, ranges, *tables)
+    return _unseen_in_place(snapshot, staged, ranges, placement, *tables).drop(TASK)
+
+
 def _append_lines(draft: Draft, staged_orders: DataFrame, staged_lines: DataFrame) -> None:
+    """Shuffle each line once: the task that receives it drops repeats, finds its order and writes it."""
     _append_orders(draft, staged_orders)
     ranges = ranges_of(staged_orders.select("order_id").union(staged_lines.select("order_id")))
-    unseen = unseen_lines(draft, staged_lines, ranges, BOOKED_LINES, WAITING_LINES)
-    candidates = draft.plus_stored(WAITING_LINES, unseen, ranges)
-    their_origin = draft.plus_stored(WAITING_LINES, staged_lines.select("order_id"), ranges)
+    placement = _place_by_order(draft, staged_lines, ranges, BOOKED_LINES, WAITING_LINES, ORDERS)
+    candidates = [_unseen_in_place(draft, staged_lines, ranges, placement, BOOKED_LINES, WAITING_LINES)]
+    if WAITING_LINES in draft:
+        candidates.append(placement.send(_of_stored(placement).label(draft.read(WAITING_LINES, ranges))))
     arrivals = draft.read(ORDERS, ranges).select("order_id", "loaded_date")
-    matched = cleaning.join_orders(candidates, arrivals, their_origin, "left")
-    booked_date = "IF(loaded_date IS NULL, NULL, greatest(received_date, loaded_date)) AS booked_date"
-    lines = draft.work.materialize(matched.selectExpr(*LINE_COLUMNS, "received_date", booked_date, "fingerprint"))
-    run_together(
-        draft.spark,
-        lambda: draft.append(BOOKED_LINES, lines.where("booked_date IS NOT NULL"), ORDER_RANGE),
-        lambda: draft.replace_partitions(WAITING_LINES, lines.where("booked_date IS NULL"), ORDER_RANGE, ranges),
-    )
+    matched = [join_to_one(rows, arrivals, ["order_id"], "left", placement=placement) for rows in candidates]
+    dates = ("received_date", "IF(loaded_date IS NULL, NULL, greatest(received_date, loaded_date)) AS booked_date")
+    lines = reduce(DataFrame.union, [rows.selectExpr(*LINE_COLUMNS, *dates, "fingerprint") for rows in matched])
+    waiting = draft.append_where(BOOKED_LINES, lines, ORDER_RANGE, "booked_date IS NOT NULL")
+    draft.replace_partitions(WAITING_LINES, waiting, ORDER_RANGE, ranges)
 
 
 def append_lines(staging: Staging, store: Store, runs: int = 1) -> None:

@@ -27,11 +27,16 @@ _LOG = logging.getLogger(__name__)
 _VERSIONS = "_versions"
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+_SET_ASIDE = "set-aside"
 
 # The folders of each partition of a table, relative to the store.
 _Folders = dict[str, list[str]]
 
 
+def _combined(held: _Folders, added: _Folders) -> _Folders:
+    return held | {name: held.get(name, []) + added[name] for name in added}
+
+
 @dataclass
 class Snapshot:
     """The tables of a store as of one version. ``notes`` holds what the job wants to remember."""
@@ -90,10 +95,21 @@ class Draft(Snapshot):
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         held = self._folders_by_partition(table, partition)
         added = self._write(table, rows, "parquet", partition)
-        grown = {name: held.get(name, []) + added[name] for name in added}
-        self._record(table, rows, "parquet", partition, held | grown)
-        paths = [f"{self.root}/{folder}" for (folder,) in added.values()]
-        return self.spark.read.load(paths, "parquet", rows.schema)
+        self._record(table, rows, "parquet", partition, _combined(held, added))
+        return self._open([folder for (folder,) in added.values()], rows.schema)
+
+    def append_where(self, table: str, rows: DataFrame, partition: str, condition: str) -> DataFrame:
+        """Add the rows that meet a condition to a table, and return the others, computing all of them once.
+
+        Nothing is shuffled, so each task should hold rows of few partitions. The other rows are kept beside the
+        added ones, in a folder that no version lists.
+        """
+        held = self._folders_by_partition(table, partition)
+        destination = f"IF({condition}, CAST({partition} AS string), '{_SET_ASIDE}')"
+        added = self._write(table, rows, "parquet", destination, rebalance=False)
+        others = added.pop(_SET_ASIDE, [])
+        self._record(table, rows, "parquet", partition, _combined(held, added))
+        return self._open(others, rows.schema)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition: str, names: Collection[str]) -> None:
         """Put the rows in place of the named partitions. One that gets no rows disappears."""
@@ -104,6 +120,9 @@ class Draft(Snapshot):
             raise ValueError(f"Rows for {table} fall outside the partitions being replaced: {', '.join(strays)}")
         self._record(table, rows, "parquet", partition, kept | written)
 
+    def _open(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load([f"{self.root}/{folder}" for folder in folders], "parquet", schema)
+
     def _folders_by_partition(self, table: str, partition: str | None) -> _Folders:
         if table in self and self.tables[table]["partition"] != partition:
             raise ValueError(f"{table} in {self.root} is partitioned in another way; load into a new store")
@@ -113,7 +132,9 @@ class Draft(Snapshot):
         schema = rows.schema.jsonValue()
         self.tables[table] = {"format": file_format, "schema": schema, "partition": partition, "folders": folders}
 
-    def _write(self, table: str, rows: DataFrame, file_format: str, partition: str | None) -> _Folders:
+    def _write(
+        self, table: str, rows: DataFrame, file_format: str, partition: str | None, rebalance: bool = True
+    ) -> _Folders:
         folder = f"{table}/v{self.version + 1}-{uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         if partition is None:
@@ -122,9 +143,10 @@ class Draft(Snapshot):
             else:
                 rows.write.save(path, file_format, ignoreNullFields="false")
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         labelled = rows.selectExpr("*", f"CAST({partition} AS string) AS {_PARTITION}")
-        labelled.hint("rebalance", _PARTITION).write.save(path, file_format, partitionBy=_PARTITION)
+        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+        arranged = labelled.hint("rebalance", _PARTITION) if rebalance else labelled
+        arranged.write.save(path, file_format, partitionBy=_PARTITION)
         written = [name for name in files.list_names(self.spark, path) if name.startswith(f"{_PARTITION}=")]
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}
 
