@@ -8,7 +8,7 @@ from tests.awkward import line, order
 from tests.comparing import assert_matches_sql, tuples_of
 from tillfare.operators.dedupe import count_copies
 from tillfare.operators.joins import TASK, Placement
-from tillfare.plans.retail import loads
+from tillfare.plans.retail import cleaning, loads, warehouse
 from tillfare.plans.retail.schema import LINE_COLUMNS, Staging
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -72,3 +72,14 @@ def test_daily_lines_are_booked_by_the_task_that_deduplicates_them(staging, lops
     # Beyond the placement, only the much-copied line of the first run takes a shuffle, to be collapsed.
     assert [plan.count("Exchange hashpartitioning") for plan in plans_writing(loads.BOOKED_LINES)] == [1, 0]
     assert store.read(loads.BOOKED_LINES).where("booked_date IS NULL").isEmpty()
+
+
+def without_much_copied_line(staging):
+    return Staging(staging.orders, staging.lines.where("order_id <> 'K-0'"))
+
+
+def test_a_rebuild_judges_lines_where_it_deduplicates_them(staging, lopsided_dir, store, schema):
+    assert_matches_sql(warehouse.rebuild(staging, store, schema), lopsided_dir, "kpi_summary")
+    assert_matches_sql(store.read("quarantine"), lopsided_dir, "left_out_rows")
+    judged = cleaning.judge_lines(without_much_copied_line(staging).lines, store.read("cleaned_orders"))
+    assert plan_of(judged).toString().count("Exchange") == 2

@@ -10,7 +10,7 @@ from tillfare.functions.numbers import MONEY, is_money, is_positive_int
 from tillfare.functions.sql import any_of, literals, named
 from tillfare.functions.text import any_blank, standard_id, title_case
 from tillfare.operators.dedupe import count_copies, first_per_key
-from tillfare.operators.joins import join_to_one
+from tillfare.operators.joins import TASK, Placement, join_to_one
 from tillfare.plans.retail.schema import CLEANED_DETAILS, CLEANED_ORDERS, LINE_COLUMNS, ORDER_COLUMNS, Staging
 from tillfare.sources.scratch import Workspace
 
@@ -87,6 +87,11 @@ def clean_orders(staged: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return usable.selectExpr(*named({**ORDER_VALUES, "order_id": "order_key"}), *per)
 
 
+def _place_by_order(staged: DataFrame, orders: DataFrame) -> Placement:
+    """Plan where staged lines meet both their copies and their order, after a single shuffle."""
+    return Placement.plan(staged.select("order_id").union(orders.select("order_id")), ORDER_KEY, LINE_CELLS)
+
+
 def valid_lines(staged: DataFrame) -> DataFrame:
     """Return the distinct lines without a fault, typed. Their orders are not looked up."""
     # Testing the count keeps Spark from moving the rules ahead of the shuffle, where every copy is judged.
@@ -122,10 +127,12 @@ def judge_lines(staged: DataFrame, orders: DataFrame) -> DataFrame:
     Kept lines have their cleaned columns and the others a ``reason``. ``cells`` holds the raw text if any
     copy is left out. One pass thus serves both the fact table and the quarantine.
     """
-    distinct = count_copies(staged, LINE_COLUMNS).selectExpr(
-        f"{ORDER_KEY} AS order_id", f"struct({', '.join(LINE_COLUMNS)}) AS raw", "copies"
+    placement = _place_by_order(staged, orders)
+    distinct = count_copies(staged, LINE_COLUMNS, placement).selectExpr(
+        f"{ORDER_KEY} AS order_id", f"struct({', '.join(LINE_COLUMNS)}) AS raw", "copies", TASK
     )
-    linked = join_orders(distinct, orders.selectExpr("order_id", "true AS has_order"), staged, "left")
+    known = orders.selectExpr("order_id", "true AS has_order")
+    linked = join_to_one(distinct, known, ["order_id"], "left", placement=placement)
     reason = f"coalesce({LINE_FAULT}, IF(has_order, NULL, 'orphan'))"
     judged = linked.select("raw.*", "copies", "has_order").selectExpr("*", f"{reason} AS reason")
     return judged.selectExpr(

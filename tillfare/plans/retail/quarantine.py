@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillfare.functions.sql import columns
 from tillfare.functions.text import is_blank
-from tillfare.operators.dedupe import repeat_copies
-from tillfare.plans.retail.cleaning import ORDER_CELLS, ORDER_FAULT, pick_orders
+from tillfare.operators.dedupe import count_copies, repeat_copies
+from tillfare.operators.joins import TASK, Placement, has_hot_key
+from tillfare.plans.retail.cleaning import ORDER_CELLS, ORDER_FAULT, ORDER_KEY, SMALLEST_TEXT_FIRST, pick_orders
 from tillfare.plans.retail.schema import ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, Staging
 from tillfare.sources.catalog import Field, Table
 
@@ -22,11 +22,13 @@ QUARANTINE = Table(
 
 
 def _left_out_orders(staged: DataFrame) -> DataFrame:
-    # Tallying the picked rows together with all rows avoids a window over every version of a hot id.
-    everything = staged.selectExpr(*ORDER_COLUMNS, "false AS is_pick")
-    picks = pick_orders(staged).selectExpr(*ORDER_COLUMNS, "true AS is_pick")
-    counts = {"copies": "count_if(NOT is_pick)", "picks": "count_if(is_pick)"}
-    versions = everything.unionByName(picks).groupBy(*ORDER_COLUMNS).agg(*columns(counts))
+    placement = Placement.plan(staged, ORDER_KEY, ORDER_CELLS)
+    distinct = count_copies(staged, ORDER_COLUMNS, placement).selectExpr("*", f"{ORDER_KEY} AS order_key")
+    first_in_task = f"row_number() OVER (PARTITION BY order_key, {TASK} ORDER BY {', '.join(SMALLEST_TEXT_FIRST)}) = 1"
+    # The versions of a hot id lie in many tasks, so its row is picked apart. There are a thousand such ids at most.
+    hot_picks = pick_orders(staged.where(has_hot_key(ORDER_KEY, placement.hot)))
+    told = distinct.join(F.broadcast(hot_picks.selectExpr("order_key", f"{ORDER_CELLS} AS pick")), "order_key", "left")
+    versions = told.selectExpr("*", f"bigint(coalesce(pick = {ORDER_CELLS}, {first_in_task})) AS picks")
     return versions.selectExpr(
         f"'{STG_ORDERS}' AS table_name",
         f"{ORDER_CELLS} AS cells",
