@@ -8,7 +8,7 @@ from tests.awkward import line, order
 from tests.comparing import assert_matches_sql, tuples_of
 from tillfare.operators.dedupe import count_copies
 from tillfare.operators.joins import TASK, Placement
-from tillfare.plans.retail import cleaning, loads, warehouse
+from tillfare.plans.retail import cleaning, export, loads, views, warehouse
 from tillfare.plans.retail.schema import LINE_COLUMNS, Staging
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -83,3 +83,13 @@ def test_a_rebuild_judges_lines_where_it_deduplicates_them(staging, lopsided_dir
     assert_matches_sql(store.read("quarantine"), lopsided_dir, "left_out_rows")
     judged = cleaning.judge_lines(without_much_copied_line(staging).lines, store.read("cleaned_orders"))
     assert plan_of(judged).toString().count("Exchange") == 2
+
+
+def test_the_export_joins_lines_to_orders_only_once(staging, lopsided_dir, store, plans_writing):
+    assert_matches_sql(export.export_dashboard(staging, store), lopsided_dir, "export_reconciliation")
+    assert_matches_sql(store.read(export.ENRICHED).drop("detail_id"), lopsided_dir, "enriched_lines")
+    assert_matches_sql(store.read(export.MONTHS), lopsided_dir, "monthly_kpi")
+    assert_matches_sql(store.read(export.PRODUCTS), lopsided_dir, "product_performance")
+    lines = store.read(export.LINES)
+    assert views.product_totals(lines).dtypes == views.PRODUCT_TOTALS.over(lines=lines).dtypes
+    assert [plan.count("SortMergeJoin") for plan in plans_writing(export.ENRICHED)] == [0]

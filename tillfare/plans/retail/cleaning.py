@@ -92,11 +92,15 @@ def _place_by_order(staged: DataFrame, orders: DataFrame) -> Placement:
     return Placement.plan(staged.select("order_id").union(orders.select("order_id")), ORDER_KEY, LINE_CELLS)
 
 
-def valid_lines(staged: DataFrame) -> DataFrame:
-    """Return the distinct lines without a fault, typed. Their orders are not looked up."""
+def valid_lines(staged: DataFrame, placement: Placement | None = None) -> DataFrame:
+    """Return the distinct lines without a fault, typed, with their ``TASK`` if placed. Orders are not looked up."""
     # Testing the count keeps Spark from moving the rules ahead of the shuffle, where every copy is judged.
-    usable = count_copies(staged, LINE_COLUMNS).where(f"IF({LINE_FAULT} IS NULL, copies, 0) > 0")
-    return usable.selectExpr(*named(LINE_VALUES))
+    usable = count_copies(staged, LINE_COLUMNS, placement).where(f"IF({LINE_FAULT} IS NULL, copies, 0) > 0")
+    return usable.selectExpr(*named(LINE_VALUES), *([TASK] if placement else []))
+
+
+def _with_orders(staged: DataFrame, orders: DataFrame, placement: Placement) -> DataFrame:
+    return join_to_one(valid_lines(staged, placement), orders, ["order_id"], placement=placement).drop(TASK)
 
 
 def join_orders(lines: DataFrame, orders: DataFrame, staged_lines: DataFrame, how: str = "inner") -> DataFrame:
@@ -110,9 +114,9 @@ def order_lines(staging: Staging, *order_columns: str) -> DataFrame:
     return join_orders(valid_lines(staging.lines), orders, staging.lines)
 
 
-def clean_lines(staged: DataFrame, orders: DataFrame) -> DataFrame:
-    """Return the valid lines of the given clean orders."""
-    return join_orders(valid_lines(staged), orders.select("order_id"), staged)
+def clean_lines(staged: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
+    """Return the valid lines of the given clean orders, with the named columns of their order."""
+    return _with_orders(staged, orders.select("order_id", *order_columns), _place_by_order(staged, orders))
 
 
 def materialize_clean(staging: Staging, work: Workspace) -> tuple[DataFrame, DataFrame]:

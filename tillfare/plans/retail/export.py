@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillfare.functions.numbers import MONEY_TOTAL
 from tillfare.operators.constraints import check_many_to_one, enforce
-from tillfare.operators.joins import join_to_one
 from tillfare.plans.retail import views
 from tillfare.plans.retail.schema import ORDER_COLUMNS, Staging
-from tillfare.plans.retail.warehouse import draft_clean_tables
+from tillfare.plans.retail.warehouse import draft_joined_tables
 from tillfare.session import run_together
 from tillfare.sources.scratch import checkpoint
 from tillfare.sources.store import Draft, Snapshot, Store
@@ -32,11 +31,11 @@ _SALES_COLUMNS = {
 }
 
 
-def _draft_views(draft: Draft, orders: DataFrame, lines: DataFrame) -> None:
-    totals = views.order_totals(orders, lines)
+def _draft_views(draft: Draft, orders: DataFrame, lines: DataFrame, joined: DataFrame) -> None:
+    # Months and customers both start from these totals, and neither tells orders apart by id or place.
+    totals = draft.work.materialize(views.order_totals(orders, lines).drop("order_id", "state", "city"))
 
     def enriched() -> None:
-        joined = join_to_one(lines, orders.select(*ORDER_COLUMNS), ["order_id"])
         draft.replace(ENRICHED, views.ORDER_ENRICHED.over(order_lines=joined))
 
     def months() -> None:
@@ -47,7 +46,7 @@ def _draft_views(draft: Draft, orders: DataFrame, lines: DataFrame) -> None:
         draft.replace(CUSTOMERS, views.CUSTOMER_SEGMENTS.over(customer_totals=per_customer))
 
     def products() -> None:
-        per_product = checkpoint(views.PRODUCT_TOTALS.over(lines=lines))
+        per_product = checkpoint(views.product_totals(lines))
         draft.replace(PRODUCTS, views.PRODUCT_PERFORMANCE.over(product_totals=per_product))
 
     run_together(draft.spark, products, customers, enriched, months)
@@ -67,10 +66,10 @@ def reconcile(snapshot: Snapshot) -> DataFrame:
 def export_dashboard(staging: Staging, store: Store) -> DataFrame:
     """Replace the exported clean tables and views, all from one load, and return their reconciliation."""
     with store.update() as draft:
-        orders, lines = draft_clean_tables(draft, staging, names=(ORDERS, LINES))
+        orders, lines, joined = draft_joined_tables(draft, staging, (ORDERS, LINES), ORDER_COLUMNS[1:])
         run_together(
             store.spark,
             lambda: enforce(check_many_to_one(lines, orders, "order_id")),
-            lambda: _draft_views(draft, orders, lines),
+            lambda: _draft_views(draft, orders, lines, joined),
         )
     return reconcile(store.snapshot())

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillfare.functions.dates import day_name, month_name, padded, year_month
 from tillfare.functions.labels import first_match
 from tillfare.functions.numbers import MONEY, MONEY_TOTAL, ratio
-from tillfare.functions.sql import named
-from tillfare.operators.joins import HOT_KEY_ROWS
+from tillfare.functions.sql import columns, name_list, named
+from tillfare.operators.dedupe import count_copies
+from tillfare.operators.joins import HOT_KEY_ROWS, Placement
 from tillfare.operators.ranking import PERCENTILE, Ranking, ranked_sql
 from tillfare.plans.retail import definitions
-from tillfare.plans.retail.definitions import MARGIN, MONTH_LABELS, ORDER_VALUE, PROFIT, SALES, TOTALS
+from tillfare.plans.retail.definitions import MARGIN, MONTH_LABELS, ORDER_VALUE, PROFIT, SALES, SUBTOTALS, TOTALS
+from tillfare.plans.retail.schema import PRODUCT
 from tillfare.sources.catalog import View
 
 
@@ -129,18 +131,23 @@ CUSTOMER_SEGMENTS = View(
     """,
 )
 
-PRODUCT_TOTALS = View(
-    "vw_product_totals",
-    "Every product with sales, profit, units, orders, margin and average price",
-    f"""
-    SELECT category, sub_category, {_items(TOTALS)},
-           count(DISTINCT order_id) AS order_count,
-           {MARGIN} AS profit_margin_pct,
-           {ratio(SALES, "sum(quantity)")} AS avg_selling_price
-    FROM {{lines}}
-    GROUP BY category, sub_category
-    """,
-)
+
+def _product_totals(order_count: str) -> View:
+    return View(
+        "vw_product_totals",
+        "Every product with sales, profit, units, orders, margin and average price",
+        f"""
+        SELECT category, sub_category, {_items(TOTALS)},
+               {order_count} AS order_count,
+               {MARGIN} AS profit_margin_pct,
+               {ratio(SALES, "sum(quantity)")} AS avg_selling_price
+        FROM {{lines}}
+        GROUP BY category, sub_category
+        """,
+    )
+
+
+PRODUCT_TOTALS = _product_totals("count(DISTINCT order_id)")
 
 _SALES_RANKS = {
     "rank_in_category": Ranking("total_sales", within=("category",)),
@@ -168,6 +175,15 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return ORDER_TOTALS.over(orders=orders, lines=lines)
 
 
+def product_totals(stored_lines: DataFrame) -> DataFrame:
+    """Return the rows of ``PRODUCT_TOTALS``, shuffling only which order has which product and not the figures."""
+    pair = ("order_id", *PRODUCT)
+    pairs = count_copies(stored_lines, pair, Placement.plan(stored_lines, "order_id", name_list(pair)))
+    sums = stored_lines.groupBy(*PRODUCT).agg(*columns(SUBTOTALS))
+    entries = sums.unionByName(pairs.select(*pair), allowMissingColumns=True)
+    return _product_totals("count(order_id)").over(lines=entries)
+
+
 def publish_views(
     spark: SparkSession, schema: str, orders: str, lines: str, views: Sequence[View] = DASHBOARD_VIEWS
 ) -> list[str]:

@@ -4,6 +4,7 @@ New rows go into a draft of the store and are checked there. They replace the pu
 every rule holds, and all tables of a load are replaced together.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -52,6 +53,20 @@ def _draft_lines(draft: Draft, numbered: DataFrame, name: str = CLEANED_DETAILS.
     return write_checking_cells(numbered, CLEANED_DETAILS, partial(draft.replace, name))
 
 
+def draft_joined_tables(
+    draft: Draft, staging: Staging, names: tuple[str, str], order_columns: Sequence[str], at: datetime | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Do as :func:`draft_clean_tables`, and also return the numbered lines with the named columns of their order.
+
+    Cleaning joins lines to orders anyway, so this takes no further shuffle. The joined rows last as long as the draft.
+    """
+    (orders_name, lines_name), loaded_at = names, load_time(at)
+    orders = _draft_orders(draft, staging.orders, loaded_at, orders_name)
+    kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders, *order_columns))
+    joined = number_rows(kept, "detail_id")
+    return orders, _draft_lines(draft, _stamped(CLEANED_DETAILS, joined, loaded_at), lines_name), joined
+
+
 def draft_clean_tables(
     draft: Draft,
     staging: Staging,
@@ -59,10 +74,8 @@ def draft_clean_tables(
     names: tuple[str, str] = (CLEANED_ORDERS.name, CLEANED_DETAILS.name),
 ) -> tuple[DataFrame, DataFrame]:
     """Put the cleaned orders and numbered lines into a draft under the two ``names``; return them as stored."""
-    (orders_name, lines_name), loaded_at = names, load_time(at)
-    orders = _draft_orders(draft, staging.orders, loaded_at, orders_name)
-    kept = draft.work.materialize(cleaning.clean_lines(staging.lines, orders))
-    return orders, _draft_lines(draft, _numbered(kept, loaded_at), lines_name)
+    orders, lines, _ = draft_joined_tables(draft, staging, names, (), at)
+    return orders, lines
 
 
 def load_orders(staged: DataFrame, store: Store, strict: bool = False, at: datetime | None = None) -> None:
