@@ -8,7 +8,7 @@ from tests.awkward import line, order
 from tests.comparing import assert_matches_sql, tuples_of
 from tillfare.operators.dedupe import count_copies
 from tillfare.operators.joins import TASK, Placement
-from tillfare.plans.retail import cleaning, export, loads, views, warehouse
+from tillfare.plans.retail import cleaning, export, loads, queries, views, warehouse
 from tillfare.plans.retail.schema import LINE_COLUMNS, Staging
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -93,3 +93,10 @@ def test_the_export_joins_lines_to_orders_only_once(staging, lopsided_dir, store
     lines = store.read(export.LINES)
     assert views.product_totals(lines).dtypes == views.PRODUCT_TOTALS.over(lines=lines).dtypes
     assert [plan.count("SortMergeJoin") for plan in plans_writing(export.ENRICHED)] == [0]
+
+
+def test_planning_cleans_its_lines_in_one_shuffle(spark, staging, lopsided_dir):
+    assert_matches_sql(queries.scenario_job(spark, lopsided_dir), lopsided_dir, "inventory_summary")
+    # One shuffle of the lines, and two of the orders: to pick their rows, and to meet their lines.
+    dated = cleaning.order_lines(without_much_copied_line(staging), "order_date")
+    assert plan_of(dated).toString().count("Exchange") == 3

@@ -103,15 +103,10 @@ def _with_orders(staged: DataFrame, orders: DataFrame, placement: Placement) ->
     return join_to_one(valid_lines(staged, placement), orders, ["order_id"], placement=placement).drop(TASK)
 
 
-def join_orders(lines: DataFrame, orders: DataFrame, staged_lines: DataFrame, how: str = "inner") -> DataFrame:
-    """Join lines to their order. ``staged_lines``, their origin, is where huge orders are spotted."""
-    return join_to_one(lines, orders, ["order_id"], how, staged_lines.selectExpr(f"{ORDER_KEY} AS order_id"))
-
-
 def order_lines(staging: Staging, *order_columns: str) -> DataFrame:
     """Return the valid lines that have a clean order, with the named columns of that order."""
     orders = clean_orders(staging.orders).select("order_id", *order_columns)
-    return join_orders(valid_lines(staging.lines), orders, staging.lines)
+    return _with_orders(staging.lines, orders, _place_by_order(staging.lines, staging.orders))
 
 
 def clean_lines(staged: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
