@@ -8,7 +8,7 @@ from tests.awkward import line, order
 from tests.comparing import assert_matches_sql, tuples_of
 from tillfare.operators.dedupe import count_copies
 from tillfare.operators.joins import TASK, Placement
-from tillfare.plans.retail import cleaning, export, loads, queries, views, warehouse
+from tillfare.plans.retail import audits, cleaning, export, loads, queries, views, warehouse
 from tillfare.plans.retail.schema import LINE_COLUMNS, Staging
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -100,3 +100,14 @@ def test_planning_cleans_its_lines_in_one_shuffle(spark, staging, lopsided_dir):
     # One shuffle of the lines, and two of the orders: to pick their rows, and to meet their lines.
     dated = cleaning.order_lines(without_much_copied_line(staging), "order_date")
     assert plan_of(dated).toString().count("Exchange") == 3
+
+
+@pytest.mark.parametrize("line_count", [100_000, 400_000])
+def test_an_audit_task_holds_no_more_rows_when_the_table_grows(spark, awkward_dir, configure, line_count):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"})
+    lines = spark.range(line_count, numPartitions=1).selectExpr(*[f"string(id) AS {name}" for name in LINE_COLUMNS])
+    audit = audits.staging_audit(Staging(Staging.from_folder(spark, awkward_dir).orders, lines))
+    assert ("stg_details", "total_rows", line_count) in tuples_of(audit)
+    groupings = steps(plan_of(audit), "HashAggregate")
+    held = [step.metrics().apply("numOutputRows").value() / step.execute().getNumPartitions() for step in groupings]
+    assert 0 < max(held) <= 20_000

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillfare.functions.dates import has_day_first_shape
 from tillfare.functions.labels import first_match
 from tillfare.functions.numbers import is_at_most_zero, is_plain_number
-from tillfare.functions.sql import any_of, columns, named
+from tillfare.functions.sql import any_of, columns, name_list, named
 from tillfare.functions.text import is_blank
 from tillfare.operators.constraints import check_many_to_one, enforce, key_relation, tally
 from tillfare.operators.dedupe import count_copies
-from tillfare.operators.joins import join_to_one
+from tillfare.operators.joins import Placement, join_to_one
 from tillfare.operators.profiling import repeated_keys, value_counts
 from tillfare.plans.retail.cleaning import ORDER_DATE, ORDER_FAULT, ORDER_KEY, pick_orders
 from tillfare.plans.retail.schema import LINE_COLUMNS, ORDER_COLUMNS, STG_DETAILS, STG_ORDERS, Staging
@@ -31,8 +31,12 @@ def _row_checks(names: Sequence[str], defects: Mapping[str, str]) -> dict[str, s
     return counts | {check: f"sum(IF({condition}, copies, 0))" for check, condition in conditions.items()}
 
 
+def _distinct_rows(staged: DataFrame, names: Sequence[str]) -> DataFrame:
+    return count_copies(staged, names, Placement.plan(staged, "order_id", name_list(names)))
+
+
 def staging_audit(staging: Staging) -> DataFrame:
-    """Count every kind of defect in both staging tables, reading each once."""
+    """Count every kind of defect in both staging tables. Larger tables take more tasks, not more memory in each."""
     order_checks = _row_checks(
         ORDER_COLUMNS, {"bad_date_format": _BAD_DATE_FORMAT, "blank_order_id": "trim(order_id) = ''"}
     )
@@ -40,10 +44,10 @@ def staging_audit(staging: Staging) -> DataFrame:
         LINE_COLUMNS,
         {"blank_category": "trim(category) = ''", "non_numeric": NON_NUMERIC, "non_positive": NON_POSITIVE},
     )
-    per_id = count_copies(staging.orders, ORDER_COLUMNS).groupBy("order_id").agg(*columns(order_checks))
+    per_id = _distinct_rows(staging.orders, ORDER_COLUMNS).groupBy("order_id").agg(*columns(order_checks))
     over_ids = {check: f"sum({check})" for check in order_checks}
     orders = tally(per_id, over_ids | {"duplicate_order_ids": "count_if(total_rows > 1)"})
-    lines = tally(count_copies(staging.lines, LINE_COLUMNS), line_checks)
+    lines = tally(_distinct_rows(staging.lines, LINE_COLUMNS), line_checks)
     both = orders.selectExpr(f"'{STG_ORDERS}'", "*").union(lines.selectExpr(f"'{STG_DETAILS}'", "*"))
     return both.toDF("table_name", "check_name", "findings")
 
